@@ -49,3 +49,8 @@ def hundredths(value: Column) -> Column:
 def is_true(condition: Column) -> Column:
     """The condition as a flag that is never null: unknown counts as false."""
     return F.coalesce(condition, F.lit(False))
+
+
+def clipped(value: Column, lowest: float, highest: float) -> Column:
+    """The value, moved to the nearer bound if it lies outside them. Null stays null."""
+    return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
