@@ -26,5 +26,6 @@ MONTHLY_RUNS = (
 
 FRESHNESS_CHECKED_AT = datetime(2025, 7, 1, 2, 30)
 SNAPSHOT_LOOKUPS = (datetime(2025, 5, 15), datetime(2025, 6, 15))
+BOOKS_CLOSED_ON = date(2025, 6, 1)
 FRAUD_TRAINING_ENDS = datetime(2025, 5, 15)
 CHURN_PREDICTED_ON = date(2025, 6, 1)

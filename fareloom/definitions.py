@@ -1,28 +1,44 @@
 """What each job must return, stated in plain DuckDB SQL over the raw tables. The tests hold the jobs to it.
 
 The statements lie in a `sql` folder beside the code they describe. They are written for clarity, not for scale, and
-no job runs them.
+no job runs them. A statement reads another's rows by its name. `{name}` pastes the other's text instead, which
+applies it to whatever tables are defined at that place.
 """
 
 from __future__ import annotations
 
 import re
+from functools import cache
 from pathlib import Path
 
 _NAMED_TABLE = re.compile(r"\b(?:from|join)\s+(\w+)")
+_PASTED = re.compile(r"\{([a-z_]+)\}")
 
 
-def definition(name: str, **overrides: str) -> str:
-    """The named statement, preceded by those it builds on. `overrides` swaps some of them for other SQL."""
-    files = Path(__file__).parent.glob("*/sql/*.sql")
-    statements = {path.stem: path.read_text(encoding="utf-8").strip() for path in files} | overrides
+def definition(name: str) -> str:
+    """The named statement, preceded by those it builds on."""
     needed: dict[str, str] = {}
 
     def include(table: str) -> None:
-        for used in _NAMED_TABLE.findall(statements[table]):
-            if used in statements and used not in needed:
+        for used in _NAMED_TABLE.findall(_text(table)):
+            if used in _files() and used not in needed:
                 include(used)
-        needed[table] = f"{table} as (\n{statements[table]}\n)"
+        needed[table] = f"{table} as (\n{_text(table)}\n)"
 
     include(name)
     return "with " + ",\n".join(needed.values()) + f"\nselect * from {name}"
+
+
+def is_defined(name: str) -> bool:
+    """Whether there is a statement of that name."""
+    return name in _files()
+
+
+@cache
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+@cache
+def _text(name: str) -> str:
+    return _PASTED.sub(lambda pasted: _text(pasted[1]), _files()[name].read_text(encoding="utf-8").strip())

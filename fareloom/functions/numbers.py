@@ -16,13 +16,18 @@ MONEY_TOTAL = "decimal(28,2)"
 PAYMENT_AMOUNT = "decimal(38,9)"
 
 
+def whole_quotient(numerator: Column, denominator: Column | int) -> Column:
+    """The quotient as an integer, cut toward zero."""
+    return F.call_function("div", numerator, F.lit(denominator))
+
+
 def rounded_ratio(numerator: Column, denominator: Column, scale: int = 2) -> Column:
     """The quotient of two integers or decimals, rounded half away from zero; null if the denominator is 0.
 
     One digit beyond the scale, cut toward zero, decides the rounding just as the exact quotient would.
     """
     digits = scale + 1
-    cut = F.call_function("div", numerator * F.lit(10**digits).cast("bigint"), F.when(denominator != 0, denominator))
+    cut = whole_quotient(numerator * F.lit(10**digits).cast("bigint"), F.when(denominator != 0, denominator))
     return (cut * F.lit(Decimal(1).scaleb(-digits))).cast(f"decimal(18,{scale})")
 
 

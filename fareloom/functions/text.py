@@ -1,7 +1,9 @@
-"""Cleaning of hand-entered text."""
+"""Cleaning of hand-entered text, and translation of names."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,8 +16,13 @@ WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODE_POINTS))
 
 
 def trimmed(text: Column | str) -> Column:
-    """The text without white space of any kind at either end."""
-    return F.trim(text, F.lit(WHITE_SPACE))
+    """The text without white space of any kind at either end.
+
+    Trimming a set of characters is slow, so text that begins and ends in visible ASCII is passed through.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    is_tidy = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_tidy, text).otherwise(F.trim(text, F.lit(WHITE_SPACE)))
 
 
 def lower_trimmed(text: Column | str) -> Column:
@@ -26,3 +33,8 @@ def lower_trimmed(text: Column | str) -> Column:
 def upper_trimmed(text: Column | str) -> Column:
     """The canonical form of a code, such as a currency."""
     return F.upper(trimmed(text))
+
+
+def mapped(column: str, values: Mapping[str, str]) -> Column:
+    """The value that a short, fixed list gives for the column's text; null if it isn't listed."""
+    return F.create_map(*(F.lit(text) for pair in values.items() for text in pair))[F.col(column)]

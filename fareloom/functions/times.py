@@ -11,19 +11,25 @@ from datetime import date, datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fareloom.functions.text import upper_trimmed
+from fareloom.functions.numbers import whole_quotient
+
+MICROS_PER_SECOND = 1_000_000
+MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
+
+_ORIGIN = date.min
 
 _DATE = r"\d{4}-\d{2}-\d{2}"
 _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 _OFFSET = r"[+-](?:(?:0\d|1[0-3]):[0-5]\d|14:00)"
-_ISO_TIMESTAMP = rf"\A{_DATE}(?:[ T]{_TIME}(?:Z|{_OFFSET})?)?\z"
+_PADDING = r"\p{IsWhite_Space}*+"
+_ISO_TIMESTAMP = rf"\A{_PADDING}({_DATE}(?:[ Tt]{_TIME}(?:[Zz]|{_OFFSET})?)?){_PADDING}\z"
 
 
-def instant(moment: datetime | date) -> Column:
+def instant(moment: datetime | date | None) -> Column:
     """A literal time. A date means its midnight, and a time without a zone means UTC."""
     if isinstance(moment, datetime) and moment.tzinfo:
         moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
 
 
 def parse_timestamp(text: Column | str) -> Column:
@@ -31,10 +37,11 @@ def parse_timestamp(text: Column | str) -> Column:
 
     Anything else gives null: other layouts, impossible dates, and times outside the years 1 to 9999.
     """
-    iso = F.regexp_extract(upper_trimmed(text), _ISO_TIMESTAMP, 0)
-    local = F.regexp_replace(iso, rf"(?:Z|{_OFFSET})\z", "").try_cast("timestamp_ntz")
-    offset = F.coalesce(F.regexp_substr(iso, F.lit(rf"{_OFFSET}\z")), F.lit("+00:00"))
-    utc = local - offset.cast("interval hour to minute")
+    iso = F.upper(F.regexp_extract(text, _ISO_TIMESTAMP, 1))
+    # The cast drops the offset, so that is read on its own: -05:30 as the number -530.
+    offset = F.when(iso.rlike(rf"{_OFFSET}\z"), F.replace(F.substring(iso, -6, 6), F.lit(":")).cast("int")).otherwise(0)
+    minutes_ahead = (offset / 100).cast("int") * 60 + offset % 100
+    utc = iso.try_cast("timestamp_ntz") - minutes_ahead * F.expr("interval 1 minute")
     return F.when(F.year(utc).between(1, 9999), utc)
 
 
@@ -48,19 +55,24 @@ def whole_minutes(start: Column, end: Column) -> Column:
     return (end - start).cast("interval minute").cast("bigint")
 
 
-def exact_seconds(start: Column, end: Column) -> Column:
-    """Seconds from start to end, to the microsecond."""
-    return (end - start).cast("decimal(18,6)")
-
-
 def days_between(start: Column, end: Column) -> Column:
     """Calendar days from the date of start to the date of end."""
     return F.datediff(end.cast("date"), start.cast("date")).cast("bigint")
 
 
+def to_micros(time: Column) -> Column:
+    """The microseconds since the year 1 began. Plain numbers are much quicker to calculate with than times."""
+    return whole_quotient(time - instant(_ORIGIN), F.expr("interval 1 microsecond"))
+
+
+def from_micros(micros: Column) -> Column:
+    """The reverse of `to_micros`."""
+    return instant(_ORIGIN) + micros * F.expr("interval 1 microsecond")
+
+
 def floor_hour(time: Column) -> Column:
     """The start of the clock hour that holds the time."""
-    return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
+    return time.cast("date").cast("timestamp_ntz") + hours(F.hour(time))
 
 
 def ceil_hour(time: Column) -> Column:
@@ -75,4 +87,4 @@ def floor_month(time: Column) -> Column:
 
 def hours(count: int | Column) -> Column:
     """A span of so many hours."""
-    return F.make_dt_interval(hours=F.lit(count))
+    return F.expr("interval 1 hour") * count

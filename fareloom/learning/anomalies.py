@@ -6,6 +6,8 @@ and currencies. What is left is then compared with the other trips of the same d
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -48,7 +50,7 @@ def fraud_anomaly_scores(spark: SparkSession, raw_dir: str, warehouse_dir: str |
     trips = materialize(_against_city(with_pairing(materialize(measured, "measures"))), "deviations")
 
     people = ("driver", "rider")
-    records = in_parallel(spark, lambda person: materialize(_records(trips, f"{person}_id"), "records"), people)
+    records = in_parallel(spark, (partial(materialize, _records(trips, f"{person}_id"), "records") for person in people))
     trips = trips.withColumn("city_score", _distance([F.col(name) for name in LEAST_SPREAD]))
     for person, record in zip(people, records):
         compared = lookup(trips, record, [f"{person}_id"], spread_by="trip_id")

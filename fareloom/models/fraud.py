@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.functions.numbers import is_true
+from fareloom.functions.numbers import hundredths, is_true
 from fareloom.models.revenue import with_payments
 from fareloom.models.trips import is_completed
 
@@ -32,19 +32,21 @@ FLAGGED_COLUMNS = (
 )
 
 
-def surge_thresholds(trips: DataFrame) -> DataFrame:
-    """One row that describes the surge of all trips that have one.
+def surge_thresholds(trips: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """One row that describes the surge of all trips that have one. A `weight` of -1 takes a trip out again.
 
-    The percentiles are exact, so the flags don't depend on partitioning. That is cheap here: Spark keeps a count per
-    distinct value, and a multiplier of four digits has fewer than 20,000 of those.
+    The percentiles are exact, so the flags don't depend on partitioning. That is cheap here: they are read off a
+    histogram, and a multiplier of four digits has fewer than 20,000 values.
     """
-    return trips.agg(
-        F.expr("percentile_disc(0.95) within group (order by surge_multiplier)").alias("p95_surge"),
-        F.expr("percentile_disc(0.99) within group (order by surge_multiplier)").alias("p99_surge"),
-        F.avg("surge_multiplier").alias("avg_surge"),
-        F.max("surge_multiplier").alias("max_surge"),
-        F.count("surge_multiplier").alias("total_trips_analysed"),
+    surge, count = F.col("surge_multiplier"), F.col("trips")
+    counts = trips.groupBy(surge).agg(F.sum(F.lit(weight)).alias("trips")).where(surge.isNotNull() & (count > 0))
+    summary = counts.agg(
+        F.sort_array(F.collect_list(F.struct(surge, count))).alias("histogram"),
+        (F.sum(hundredths(surge) * count) / F.sum(100 * count)).alias("avg_surge"),
+        F.max(surge).alias("max_surge"),
+        F.coalesce(F.sum(count), F.lit(0)).alias("total_trips_analysed"),
     )
+    return summary.select(_percentile(95), _percentile(99), "*").drop("histogram")
 
 
 def surge_limit(thresholds: DataFrame) -> Column:
@@ -74,3 +76,20 @@ def with_signals(paid_trips: DataFrame, limit: Column) -> DataFrame:
 def flagged_trips(enriched: DataFrame, payments: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Every enriched trip with its fraud signals, score and tier."""
     return with_signals(with_payments(enriched, payments), surge_limit(thresholds)).select(*FLAGGED_COLUMNS)
+
+
+def _percentile(percent: int) -> Column:
+    """Walk up the histogram until that share of the trips has been passed."""
+    return F.expr(
+        f"""
+        aggregate(
+            histogram,
+            struct(0L as passed, double(null) as surge),
+            (so_far, bar) -> if(
+                100 * so_far.passed < {percent} * total_trips_analysed,
+                struct(so_far.passed + bar.trips as passed, bar.surge_multiplier as surge),
+                so_far
+            )
+        ).surge as p{percent}_surge
+        """
+    )

@@ -10,23 +10,34 @@ from fareloom.functions.times import whole_minutes
 from fareloom.operators.timelines import with_next
 
 
-def online_sessions(events: DataFrame) -> DataFrame:
-    """One row per 'online' report that the same driver follows with a strictly later report.
+def online_spells(events: DataFrame) -> DataFrame:
+    """One row per 'online' report, lasting until the same driver's next report; `offline_at` is null without one.
 
-    Reports get lost, so statuses don't alternate: a session ends at the very next report, whatever that says. A
-    driver's last report opens no session, and reports without a driver count as one driver.
+    Reports get lost, so statuses don't alternate: a spell ends at the very next report, whatever that says. One that
+    ends in the instant it began is left out. Reports without a driver count as one driver.
     """
-    reports = events.where(F.col("event_timestamp").isNotNull()).select(
-        "event_id", "driver_id", F.col("event_timestamp").alias("online_at"), (F.col("status") == "online").alias("opens")
-    )
     start, end = F.col("online_at"), F.col("offline_at")
+    reports = events.dropna(subset="event_timestamp").select(
+        "event_id", "driver_id", F.col("event_timestamp").alias("online_at"), F.expr("status = 'online' as opens")
+    )
     return (
         with_next(reports, "driver_id", ["online_at", "event_id"], {"offline_at": start})
-        .where(F.col("opens") & (end > start))
-        .select("event_id", "driver_id", start, end, whole_minutes(start, end).alias("session_duration_minutes"))
+        .where(F.col("opens") & (end.isNull() | (end > start)))
+        .drop("opens")
     )
 
 
+def ended_sessions(spells: DataFrame) -> DataFrame:
+    """The spells that have ended, with their length in whole minutes."""
+    minutes = whole_minutes(F.col("online_at"), F.col("offline_at"))
+    return spells.where(F.col("offline_at").isNotNull()).withColumn("session_duration_minutes", minutes)
+
+
+def online_sessions(events: DataFrame) -> DataFrame:
+    """One row per 'online' report that the same driver follows with a strictly later report."""
+    return ended_sessions(online_spells(events))
+
+
 def driver_activity(events: DataFrame) -> DataFrame:
     """One row per driver with a session: how long, how often and between which dates they were online."""
     return (

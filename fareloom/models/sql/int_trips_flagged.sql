@@ -10,5 +10,5 @@ select trip_id, rider_id, driver_id, city_id, city_name, status, actual_fare, su
         is_suspicious_duration, is_zero_fare_completed
     ]::int[])::bigint as fraud_signal_score,
     ['clean', 'low', 'medium', 'high', 'high', 'high'][fraud_signal_score + 1] as risk_tier
-from (select *, (select p99_surge from int_surge_thresholds) as surge_limit from int_trips_enriched)
+from trips_with_surge_limit
 left join payments_per_trip using (trip_id)

@@ -9,6 +9,9 @@ from fareloom.functions.numbers import hundredths, rounded_ratio
 from fareloom.functions.times import whole_minutes
 from fareloom.operators.joins import lookup
 
+# How a trip can end.
+OUTCOMES = ("completed", "cancelled", "no_show")
+
 ENRICHED_COLUMNS = (
     "trip_id", "rider_id", "driver_id", "vehicle_id", "city_id", "city_name", "city_country",
     "requested_at", "pickup_at", "dropoff_at", "created_at", "updated_at",
@@ -54,8 +57,7 @@ def enriched_trips(trips: DataFrame, cities: DataFrame) -> DataFrame:
 
 def outcome_counts() -> list[Column]:
     """Aggregates: the number of trips, and of those with each outcome."""
-    outcomes = ("completed", "cancelled", "no_show")
     return [
         F.count("*").alias("total_trips"),
-        *(F.count_if(F.col("status") == outcome).alias(f"{outcome}_trips") for outcome in outcomes),
+        *(F.count_if(F.col("status") == outcome).alias(f"{outcome}_trips") for outcome in OUTCOMES),
     ]

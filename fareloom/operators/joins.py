@@ -12,47 +12,42 @@ from fareloom.sources.files import reads_at_most
 
 BROADCAST_FILE_BYTES = 8 * 1024 * 1024
 SALTED_KEYS = 64
+SALTS_PER_TASK = 4
 
 
 def lookup(
-    rows: DataFrame,
-    dimension: DataFrame,
-    key: Sequence[str],
-    spread_by: str,
-    null_matches: bool = False,
+    rows: DataFrame, dimension: DataFrame, key: Sequence[str], spread_by: str, null_matches: bool = False
 ) -> DataFrame:
     """Left-join a dimension that has at most one row per key, and no more rows than the files it is read from.
 
-    The dimension is broadcast if those files are small. Otherwise the join shuffles, and the rows of the most
-    frequent keys are spread over all tasks by a hash of `spread_by`, with their dimension rows copied to match.
+    The dimension is broadcast if those files are small. Otherwise the join is salted.
     """
     if reads_at_most(dimension, BROADCAST_FILE_BYTES):
-        return _join(rows, F.broadcast(dimension), key, "left", null_matches)
+        return join_on(rows, F.broadcast(dimension), key, "left", null_matches)
+    return salted_join(rows, dimension, key, "left", spread_by, null_matches)
 
-    salts = 4 * shuffle_width(rows.sparkSession)
+
+def salted_join(
+    rows: DataFrame, dimension: DataFrame, key: Sequence[str], how: str, spread_by: str, null_matches: bool = False
+) -> DataFrame:
+    """A shuffled join with a dimension that has at most one row per key.
+
+    The rows of the most frequent keys are spread over all tasks by a hash of `spread_by`, and their dimension rows
+    are copied to match. All other keys are joined as usual.
+    """
+    salts = SALTS_PER_TASK * shuffle_width(rows.sparkSession)
     is_hot = F.array_contains(_most_frequent(rows, key), F.xxhash64(*key))
     salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0))
     copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return _join(salted, copied, [*key, "_salt"], "left", null_matches).drop("_salt")
-
-
-def with_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `keys`, null being a key like any other."""
-    return _join(rows, keys.select(*key), key, "left_semi", null_matches=True)
-
-
-def without_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key doesn't occur in `keys`, null being a key like any other."""
-    return _join(rows, keys.select(*key), key, "left_anti", null_matches=True)
+    return join_on(salted, copied, [*key, "_salt"], how, null_matches).drop("_salt")
 
 
-def _join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str, null_matches: bool) -> DataFrame:
+def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str, null_matches: bool = False) -> DataFrame:
+    """Join on columns of the same name, keeping the left ones. With `null_matches`, null is a key like any other."""
     others = {name: f"_other_{name}" for name in key}
-    equal = [
-        F.col(name).eqNullSafe(F.col(other)) if null_matches else F.col(name) == F.col(other)
-        for name, other in others.items()
-    ]
-    return left.join(right.withColumnsRenamed(others), equal, how).drop(*others.values())
+    equals = "<=>" if null_matches else "="
+    condition = " and ".join(f"`{name}` {equals} `{other}`" for name, other in others.items())
+    return left.join(right.withColumnsRenamed(others), F.expr(condition), how).drop(*others.values())
 
 
 def _most_frequent(rows: DataFrame, key: Sequence[str]) -> Column:

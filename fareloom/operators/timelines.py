@@ -52,8 +52,9 @@ def with_running(
     """
     sliced = _with_slices(rows.withColumn("_value", value), [key, *order], _slice=F.struct(key, *order))
     next_key = F.get("_cuts", F.col("_slice"))[key]
-    handed_on = sliced.groupBy("_slice", next_key.alias(key)).agg(
-        aggregate(F.when(next_key.eqNullSafe(F.col(key)), F.col("_value"))).alias("_value")
+    handed_on = sliced.groupBy("_slice").agg(
+        F.max(next_key).alias(key),
+        aggregate(F.when(next_key.eqNullSafe(F.col(key)), F.col("_value"))).alias("_value"),
     )
     # One opening row per cut carries in all earlier slices of its key. Having no order, it sorts first.
     openings = handed_on.select(
@@ -137,7 +138,8 @@ def _with_slices(rows: DataFrame, sort_columns: Sequence[str], **positions: Colu
         *(position.alias(f"{name}_of") for name, position in positions.items()),
         *(F.lit(0).alias(name) for name in positions),
     )
-    # A binary search with one projection per step, which Spark compiles into a single pass over the rows.
+    # A binary search with one projection per step, which Spark compiles into a single pass over the rows. Never
+    # filter on a slice: pushing the filter down would paste each step into the next, doubling in size every time.
     for step in (2**bit for bit in reversed(range(bits))):
         sliced = sliced.withColumns(
             {name: F.expr(f"{name} + if(get(_cuts, {name} + {step - 1}) <= {name}_of, {step}, 0)") for name in positions}

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more parts, matched by column name."""
-    return reduce(lambda stacked, part: stacked.unionByName(part), parts)
+    """All rows of one or more parts, matched by column name.
+
+    Spark analyses the whole plan at every union, so the parts are united in halves and not one by one.
+    """
+    parts = list(parts)
+    half = len(parts) // 2
+    return stack(parts[:half]).unionByName(stack(parts[half:])) if half else parts[0]
 
 
 def labelled(rows: DataFrame, **labels: object) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Runs over many tables: the full build, the routine scheduled run and a team's own rebuild.
+"""Runs over many tables: the full build, the routine scheduled run and partial rebuilds.
 
 Each table is published whole or not at all, so a run that stopped is finished by starting it again. A run returns
 the row count and control total of every table, read back from what was stored.
@@ -15,37 +15,45 @@ from pyspark.sql import functions as F
 
 from fareloom.defaults import AS_OF, MONTHLY_RUNS, Run
 from fareloom.functions.numbers import MONEY_TOTAL, money_total
+from fareloom.functions.text import mapped
 from fareloom.models import staging
 from fareloom.operators.unions import labelled, stack
 from fareloom.plans import catalog, snapshots
+from fareloom.plans.catalog import MODELS
 from fareloom.plans.loads import load
 from fareloom.plans.warehouse import Warehouse
 from fareloom.session import in_parallel
 
+# Beyond this, a table's removed rows are too many to broadcast, and every model that reads it would shuffle it.
+COMPACT_ABOVE_BYTES = 32 * 1024 * 1024
+
+LAYERS = {**{name: model.layer for name, model in MODELS.items()}, snapshots.SNAPSHOT: "snapshot"}
+
 
 def warehouse_full_build(
     spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Rebuild every model from the whole raw tables: staging, the business models and the star schema."""
-    tables = Warehouse(spark, raw_dir, warehouse_dir, as_of).build(catalog.MODELS)
-    return _totals([_measured(name, rows, layer=catalog.MODELS[name].layer) for name, rows in tables.items()])
+    return _totals(_measured(Warehouse(spark, raw_dir, warehouse_dir, as_of).build(MODELS)), layer=LAYERS)
 
 
 def warehouse_scheduled_run(
-    spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, runs: Sequence[Run] = MONTHLY_RUNS
+    spark: SparkSession,
+    raw_dir: str,
+    warehouse_dir: str | None = None,
+    runs: Sequence[Run] = MONTHLY_RUNS,
+    lookback_hours: int = 0,
 ) -> DataFrame:
     """Carry out routine runs: load new raw rows, advance the driver snapshot, rebuild business models and marts.
 
     The first run on an empty warehouse and all later ones are the same job. A scheduler passes one run at a time.
     """
     warehouse = Warehouse(spark, raw_dir, warehouse_dir)
-    layers = {**{name: model.layer for name, model in catalog.MODELS.items()}, snapshots.SNAPSHOT: "snapshot"}
-    measured = []
-    for number, run in enumerate(runs, start=1):
-        tables = routine_run(warehouse.during(run))
-        parts = [_measured(name, rows, layer=layers[name]) for name, rows in tables.items()]
-        measured.append(labelled(stack(parts), run_number=number))
-    return _totals(measured)
+    measured = stack(
+        labelled(_measured(routine_run(warehouse.during(run), lookback_hours)), run_number=number)
+        for number, run in enumerate(runs, start=1)
+    )
+    return _totals(measured, layer=LAYERS)
 
 
 def warehouse_build_by_tag(
@@ -59,41 +67,69 @@ def warehouse_build_by_tag(
 
     Staging tables that don't exist yet are built first.
     """
-    selections = {tag: catalog.tagged(tag) for tag in tags}
+    selections = [catalog.tagged(tag) for tag in dict.fromkeys(tags)]
+    selected = [name for names in selections for name in names]
     warehouse = Warehouse(spark, raw_dir, warehouse_dir, as_of)
-    warehouse.build(table.name for table in staging.INCREMENTAL if not warehouse.stored(table.name).version())
+    _build_missing_staging(warehouse, selected)
     return _totals(
-        [
-            _measured(name, rows, tag=tag, domain=catalog.MODELS[name].domain)
-            for tag, names in selections.items()
-            for name, rows in warehouse.build(names).items()
-        ]
+        stack(_measured(warehouse.build(names)) for names in selections),
+        tag={name: MODELS[name].tag for name in selected},
+        domain={name: MODELS[name].domain for name in selected},
     )
 
 
-def routine_run(warehouse: Warehouse) -> Mapping[str, DataFrame]:
+def warehouse_build_downstream(
+    spark: SparkSession,
+    raw_dir: str,
+    warehouse_dir: str | None = None,
+    models: Sequence[str] = ("stg_payments",),
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Rebuild the given models and all that depend on them, as is needed after a change to their logic or source.
+
+    Staging tables that don't exist yet are built first.
+    """
+    selected = catalog.with_downstream(models)
+    warehouse = Warehouse(spark, raw_dir, warehouse_dir, as_of)
+    _build_missing_staging(warehouse, selected)
+    return _totals(_measured(warehouse.build(selected)), layer=LAYERS)
+
+
+def routine_run(warehouse: Warehouse, lookback_hours: int = 0) -> Mapping[str, DataFrame]:
     """One scheduled run. Returns all models and the driver snapshot as they stand afterwards."""
-    steps = [partial(load, warehouse, table) for table in staging.INCREMENTAL]
-    in_parallel(warehouse.spark, lambda step: step(), [*steps, partial(snapshots.take_snapshot, warehouse)])
-    return {
-        **{name: warehouse.table(name) for name in catalog.in_layers("staging")},
-        **warehouse.build(catalog.in_layers("intermediate", "marts")),
-        snapshots.SNAPSHOT: snapshots.snapshot_table(warehouse).read(),
-    }
-
-
-def _measured(name: str, rows: DataFrame, **labels: str) -> DataFrame:
-    """The control value of each row, and one uncounted row that keeps an empty table in the result."""
-    model = catalog.MODELS.get(name)
-    value = F.col(model.control_column) if model and model.control_column else F.lit(None)
-    counted = rows.select(F.lit(1).alias("counted"), value.cast(MONEY_TOTAL).alias("value"))
-    placeholder = rows.sparkSession.range(1, numPartitions=1).select()
-    return labelled(counted.unionByName(placeholder, allowMissingColumns=True), model=name, **labels)
-
-
-def _totals(measured: Sequence[DataFrame]) -> DataFrame:
-    """Sum up any number of tables in a single stage."""
-    rows = stack(measured)
-    return rows.groupBy(*rows.columns[:-2]).agg(
-        F.count("counted").alias("row_count"), money_total("value").alias("control_total")
+
+    def load_for_reading(table: staging.Staging) -> None:
+        load(warehouse, table, lookback_hours).table.compact(COMPACT_ABOVE_BYTES)
+
+    loads = [partial(load_for_reading, table) for table in staging.INCREMENTAL]
+    in_parallel(warehouse.spark, [*loads, partial(snapshots.take_snapshot, warehouse)])
+    loaded = {table.name: warehouse.table(table.name) for table in staging.INCREMENTAL}
+    rebuilt = warehouse.build(MODELS.keys() - loaded)
+    return {**loaded, **rebuilt, snapshots.SNAPSHOT: snapshots.snapshot_table(warehouse).read()}
+
+
+def _build_missing_staging(warehouse: Warehouse, selected: Sequence[str]) -> None:
+    needed = {source for name in selected for source in catalog.upstream(name)}.difference(selected)
+    stored = (table.name for table in staging.INCREMENTAL)
+    warehouse.build(name for name in stored if name in needed and not warehouse.stored(name).version())
+
+
+def _measured(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The control value of each row, and per table one uncounted row that keeps it in the result even if empty."""
+
+    def counted(name: str, rows: DataFrame) -> DataFrame:
+        column = (name in MODELS and MODELS[name].control_column) or "null"
+        return rows.selectExpr(f"'{name}' as model", "1 as counted", f"cast({column} as {MONEY_TOTAL}) as value")
+
+    rows = stack(counted(name, rows) for name, rows in tables.items())
+    names = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(tables))).alias("model"))
+    return rows.unionByName(names, allowMissingColumns=True)
+
+
+def _totals(measured: DataFrame, **labels: Mapping[str, str]) -> DataFrame:
+    """Sum up any number of tables in a single stage. Each label is a further column, given by model."""
+    group = measured.drop("counted", "value").columns
+    described = [mapped("model", values).alias(name) for name, values in labels.items()]
+    return measured.groupBy(*group).agg(
+        *described, F.count("counted").alias("row_count"), money_total("value").alias("control_total")
     )

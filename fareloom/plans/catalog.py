@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -27,9 +28,13 @@ class Model:
     key: tuple[str, ...] = ()
     domain: str | None = None
     control_column: str | None = None
+    sorted_by: str | None = None
     dated: bool = False
     is_view: bool = False
 
+    def rows(self, inputs: Sequence[DataFrame], as_of: date) -> DataFrame:
+        return self.build(*inputs, as_of) if self.dated else self.build(*inputs)
+
     @property
     def area(self) -> str:
         return f"{self.layer}/{self.domain}" if self.domain else self.layer
@@ -39,16 +44,15 @@ class Model:
         return DOMAIN_TAGS.get(self.domain)
 
 
-def _staged(table: staging.Staging, control_column: str | None = None) -> Model:
-    return Model(
-        table.name, "staging", table.stage, inputs=(table.source,), key=(table.key,),
-        control_column=control_column, is_view=table not in staging.INCREMENTAL,
-    )
+def _staged(table: staging.Staging, **options: str) -> Model:
+    is_view = table not in staging.INCREMENTAL
+    return Model(table.name, "staging", table.stage, (table.source,), (table.key,), is_view=is_view, **options)
 
 
 _MODELS = (
     _staged(staging.TRIPS, control_column="actual_fare"),
-    _staged(staging.PAYMENTS, control_column="amount"),
+    # Payments are looked up by trip whenever a trip changes.
+    _staged(staging.PAYMENTS, control_column="amount", sorted_by="trip_id"),
     _staged(staging.RIDERS),
     _staged(staging.DRIVERS),
     _staged(staging.CITIES),
@@ -115,3 +119,17 @@ def tagged(tag: str) -> list[str]:
 def in_layers(*layers: str) -> list[str]:
     """The models of the given layers."""
     return [model.name for model in _MODELS if model.layer in layers]
+
+
+def upstream(name: str) -> set[str]:
+    """The models that this one is built from, directly or through others."""
+    direct = {source for source in MODELS[name].inputs if source in MODELS}
+    return direct.union(*map(upstream, direct))
+
+
+def with_downstream(names: Iterable[str]) -> list[str]:
+    """The given models and all that are built from them, directly or through others."""
+    chosen = set(names)
+    if unknown := chosen - MODELS.keys():
+        raise ValueError(f"Unknown models {sorted(unknown)}; choose from {list(MODELS)}.")
+    return [name for name in MODELS if name in chosen or chosen & upstream(name)]

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.defaults import MONTHLY_RUNS, Run
@@ -27,7 +27,7 @@ from fareloom.operators.timelines import with_running
 from fareloom.operators.unions import labelled, stack
 from fareloom.plans.warehouse import Warehouse
 from fareloom.session import in_parallel, materialize
-from fareloom.sources.tables import StoredTable, Version
+from fareloom.sources.tables import SIGN, StoredTable, Version
 
 LOOKBACK_HOURS = 72
 
@@ -53,10 +53,31 @@ def load(
     """Load one staging table, without the columns in `omit`. A full refresh ignores the mark and replaces the table."""
     table = warehouse.stored(staged.name)
     before = table.version()
-    mark = None if full_refresh else table.greatest(staged.cursor)
+    mark = None if full_refresh else high_water_mark(table, staged.cursor)
     taken = after_mark(warehouse.table(staged.source), staged.cursor, mark, lookback_hours)
     rows = staged.stage(taken).drop(*omit)
-    return Load(table, mark, taken, before, table.replace(rows) if full_refresh else table.upsert(rows))
+    after = table.replace(rows) if full_refresh else table.upsert(rows, notes=mark_note(mark))
+    return Load(table, mark, taken, before, after)
+
+
+def high_water_mark(table: StoredTable, cursor: str) -> datetime | None:
+    """The greatest cursor in the stored table; None without a table or a cursor.
+
+    A row is never replaced by an older one, so replaced rows needn't be sorted out, and the scan can skip all that
+    lies below the mark that the last load noted.
+    """
+    version = table.version()
+    if version is None:
+        return None
+    rows = table.changes(version).where(F.col(SIGN) > 0)
+    if noted := version.notes.get("mark"):
+        rows = rows.where(F.col(cursor) >= instant(datetime.fromisoformat(noted)))
+    return rows.agg(F.max(cursor)).collect()[0][0]
+
+
+def mark_note(mark: datetime | None) -> dict[str, str]:
+    """What a load notes with the version it writes."""
+    return {"mark": mark.isoformat()} if mark else {}
 
 
 def after_mark(rows: DataFrame, cursor: str, mark: datetime | None, lookback_hours: int = 0) -> DataFrame:
@@ -152,9 +173,10 @@ def incremental_load_log(
     """
     warehouse = Warehouse(spark, raw_dir, warehouse_dir)
     log = warehouse.stored_in("audit", "load_log", ["model", "run_number"])
-    for number, run in enumerate(runs, start=(log.greatest("run_number") or 0) + 1):
-        loads = in_parallel(spark, partial(load, warehouse.during(run)), staging.INCREMENTAL)
-        log.upsert(stack(_log_entry(done, number) for done in loads))
+    logged = log.version()
+    for number, run in enumerate(runs, start=logged.notes["last_run"] + 1 if logged else 1):
+        loads = in_parallel(spark, (partial(load, warehouse.during(run), staged) for staged in staging.INCREMENTAL))
+        log.append(stack(_log_entry(done, number) for done in loads), notes={"last_run": number})
     return log.read()
 
 
@@ -168,7 +190,7 @@ def full_refresh_repair(
         _loads(warehouse, staged, runs)
         return labelled(_repairs(load(warehouse, staged, full_refresh=True), staged), model=staged.name)
 
-    return stack(in_parallel(spark, repair, staging.INCREMENTAL))
+    return stack(in_parallel(spark, (partial(repair, staged) for staged in staging.INCREMENTAL)))
 
 
 def late_arrival_profile(spark: SparkSession, raw_dir: str, lookback_hours: int = LOOKBACK_HOURS) -> DataFrame:
@@ -184,12 +206,12 @@ def late_arrival_profile(spark: SparkSession, raw_dir: str, lookback_hours: int
         .select(F.lit(staged.source).alias("source_table"), "synced_at", F.col(staged.cursor).alias("cursor"))
         for staged in staging.INCREMENTAL
     )
-    syncs = landed.groupBy(*sync).agg(F.max("cursor").alias("newest"))
+    syncs = materialize(landed.groupBy(*sync).agg(F.max("cursor").alias("newest")), "syncs")
     marks = with_running(syncs, "source_table", ["synced_at"], "mark", F.max, F.col("newest")).drop("newest")
 
     cursor, mark = F.col("cursor"), F.col("mark")
     return (
-        lookup(landed, materialize(marks, "sync-marks"), sync, spread_by="cursor")
+        lookup(landed, marks, sync, spread_by="cursor")
         .groupBy("source_table", F.col("synced_at").cast("date").alias("sync_date"))
         .agg(
             F.count("*").alias("rows_landed"),
@@ -212,24 +234,24 @@ def _loaded(warehouse: Warehouse, staged: Staging, runs: Sequence[Run], **option
 
 
 def _log_entry(done: Load, run_number: int) -> DataFrame:
-    """One log row, counted from the keys taken and the keys that the table held before."""
-    (key,) = done.table.key
-    keys = done.taken.where(F.col(key).isNotNull()).select(key, F.lit(False).alias("held"))
-    if done.before:
-        keys = keys.unionByName(done.table.read(done.before).select(key, F.lit(True).alias("held")))
-    held, taken = F.col("held"), F.col("times_taken") > 0
-    counts = (
-        keys.groupBy(key)
-        .agg(F.count_if(~held).alias("times_taken"), F.bool_or(held).alias("held"))
-        .agg(
-            F.coalesce(F.sum("times_taken"), F.lit(0)).alias("rows_taken"),
-            F.count_if(taken & ~held).alias("keys_inserted"),
-            F.count_if(taken & held).alias("keys_replaced"),
-            F.count("*").alias("rows_after"),
-        )
+    """One log row. The stored rows are only counted, which Parquet does without reading them."""
+    counted = {
+        "taken": done.taken.dropna(subset=done.table.key).withColumn(SIGN, F.lit(1)),
+        "changed": done.table.changes(done.after, since=done.before.number if done.before else 0),
+        "held": done.table.changes(done.after),
+    }
+    signs = stack(labelled(rows.select(SIGN), kind=kind) for kind, rows in counted.items() if rows is not None)
+
+    def count(kind: str, sign: int) -> Column:
+        return F.count_if((F.col("kind") == kind) & (F.col(SIGN) == sign))
+
+    counts = signs.agg(
+        count("taken", 1).alias("rows_taken"),
+        (count("changed", 1) - count("changed", -1)).alias("keys_inserted"),
+        count("changed", -1).alias("keys_replaced"),
+        (count("held", 1) - count("held", -1)).alias("rows_after"),
     )
-    mark = instant(done.mark) if done.mark else F.lit(None).cast("timestamp_ntz")
-    return labelled(counts, model=done.table.name, run_number=run_number, mark=mark)
+    return labelled(counts, model=done.table.name, run_number=run_number, mark=instant(done.mark))
 
 
 def _repairs(refresh: Load, staged: Staging) -> DataFrame:

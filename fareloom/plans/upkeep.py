@@ -1,107 +1,138 @@
-"""Bring a derived table up to date by reworking only what changes in its inputs have touched.
+"""Bring a derived table up to date from the changes of its sources, at a cost that follows the changes.
 
-A derived table is published together with the versions of the inputs it reflects. The next refresh starts from
-those, not from what some job remembers, so a stop between writing an input and writing the derived table loses
-nothing, and refreshing twice does nothing.
+A derived table is published together with the versions of the sources it reflects. The next refresh starts from
+those, not from what some job remembers, so a stop between writing a source and writing the derived table loses
+nothing, and refreshing twice does nothing. If a source was replaced whole, the derived table is too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.operators.joins import lookup, with_keys
+from fareloom.functions.times import instant
+from fareloom.operators.joins import join_on, lookup
+from fareloom.operators.keysets import KeySet
 from fareloom.operators.unions import stack
-from fareloom.session import materialize
-from fareloom.sources.tables import StoredTable
+from fareloom.sources.tables import SIGN, Selection, StoredTable
 
 
-@dataclass(frozen=True)
-class _Inputs:
-    """The inputs of a derived table. `changed` holds their old and new changed rows, or is None if that's unknown."""
+class _Backlog:
+    """What a derived table has yet to take in from its sources, each pinned to its newest version."""
 
-    versions: dict[str, int]
-    rows: list[DataFrame]
-    changed: list[DataFrame] | None
+    def __init__(self, target: StoredTable, sources: Sequence[StoredTable]):
+        built = target.version()
+        self._reflected = built.notes if built else {}
+        self._versions = {source: source.version() for source in sources}
+        self.notes = {source.name: version.number for source, version in self._versions.items()}
+        self.needs_rebuild = any(
+            self._reflected.get(source.name, 0) < version.replaced_in for source, version in self._versions.items()
+        )
+
+    def rows(self, source: StoredTable, only: Selection | None = None) -> DataFrame:
+        return source.read(self._versions[source], only)
+
+    def changes(self) -> list[DataFrame]:
+        """The signed rows of each source that has changed. For a rebuild these are all its rows."""
+        found = (
+            source.changes(version, since=0 if self.needs_rebuild else self._reflected[source.name])
+            for source, version in self._versions.items()
+        )
+        return [rows for rows in found if rows is not None]
+
+
+def refresh_groups(target: StoredTable, sources: Sequence[StoredTable], build: Callable[..., DataFrame]) -> None:
+    """Keep `target` equal to `build(*sources)`, where each target row depends on the source rows of its key alone.
+
+    Keys that gained, lost or changed a source row are built again, and removed if they no longer give a row.
+    """
+    backlog = _Backlog(target, sources)
+    if backlog.needs_rebuild:
+        target.replace(build(*map(backlog.rows, sources)), backlog.notes)
+    elif changes := backlog.changes():
+        touched = KeySet(stack(rows.select(*target.key) for rows in changes))
+        picked = (
+            backlog.rows(source, partial(touched.pick, spread_by=_finer_key(source, target.key))) for source in sources
+        )
+        target.upsert(build(*picked), touched.pick, backlog.notes)
 
 
-def refresh_groups(
+def refresh_totals(
     target: StoredTable,
-    sources: Sequence[StoredTable],
-    build: Callable[..., DataFrame],
-    group: Mapping[str, Column] | None = None,
+    source: StoredTable,
+    group: Sequence[Column | str],
+    count: str,
+    amounts: Mapping[str, Column],
 ) -> None:
-    """Keep `target` equal to `build(*sources)`, where each target row depends on the source rows of its key alone.
+    """Keep in `target` the number of source rows in each group, under the name `count`, and the sums of `amounts`.
 
-    `group` works out from a source row those key columns that it doesn't have. Groups that gained, lost or changed a
-    row are built again, and removed if they no longer give a row.
+    What a removed row once added is subtracted again, so no group's older rows are ever read, however many it has.
+    A sum keeps the type of its amount and counts null as 0. Groups that run empty are removed.
     """
-    inputs = _inputs(target, sources)
+    backlog = _Backlog(target, [source])
+    if not (changes := backlog.changes()):
+        return
+    entries = stack(changes).select(
+        *group, F.lit(1).cast("bigint").alias(count), *(value.alias(name) for name, value in amounts.items()), SIGN
+    )
+    sums = [
+        F.coalesce(F.sum(F.col(name) * F.col(SIGN)), F.lit(0)).cast(entries.schema[name].dataType).alias(name)
+        for name in (count, *amounts)
+    ]
 
-    def keyed(rows: DataFrame) -> DataFrame:
-        return rows.withColumns(dict(group)) if group else rows
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*target.key).agg(*sums).where(F.col(count) > 0)
 
-    if inputs.changed is None:
-        target.replace(build(*map(keyed, inputs.rows)), inputs.versions)
-    elif inputs.changed:
-        touched = materialize(stack(keyed(rows).select(*target.key) for rows in inputs.changed).distinct(), "touched")
-        fresh = build(*(with_keys(keyed(rows), touched, target.key) for rows in inputs.rows))
-        target.upsert(fresh, deleted=with_keys(target.read(), touched, target.key), inputs=inputs.versions)
+    if backlog.needs_rebuild:
+        target.replace(totals(entries), backlog.notes)
+    else:
+        touched = KeySet(entries.select(*target.key))
+        held = target.read(only=touched.pick).withColumn(SIGN, F.lit(1))
+        target.upsert(totals(entries.unionByName(held)), touched.pick, backlog.notes)
 
 
-def refresh_timelines(
-    target: StoredTable, source: StoredTable, build: Callable[[DataFrame], DataFrame], owner: str, time: str
+def refresh_intervals(
+    target: StoredTable,
+    source: StoredTable,
+    build: Callable[[DataFrame], DataFrame],
+    owner: str,
+    time: str,
+    start: str,
+    end: str,
 ) -> None:
-    """Keep `target` equal to `build(source)`, where each row's result depends on it and its owner's next row in time.
+    """Keep `target` equal to `build(source)`, whose rows last from a source row's `time` until its owner's next.
 
-    Both tables have the same key. Per owner, only the stretch from the first change to the last is built again,
-    together with the row just before it, not the owner's whole past.
+    Both tables have the same key, and `end` is null where there is no next row yet. An owner's intervals are built
+    again from their earliest change on. Of the earlier ones, only the one that reaches that change gets a new end.
     """
-    inputs = _inputs(target, [source])
-    if inputs.changed is None:
-        target.replace(build(*inputs.rows), inputs.versions)
-    elif inputs.changed:
-        (rows,), (changed,) = inputs.rows, inputs.changed
-        at = F.col(time)
-
-        def beside(per_owner: DataFrame) -> DataFrame:
-            return lookup(rows, materialize(per_owner, "stretches"), [owner], spread_by=time, null_matches=True)
-
-        stretches = changed.groupBy(owner).agg(F.min(at).alias("first"), F.max(at).alias("last"))
-        neighbours = (
-            beside(stretches)
-            .where(F.col("first").isNotNull())
-            .groupBy(owner, "first", "last")
-            .agg(
-                F.coalesce(F.max(F.when(at < F.col("first"), at)), "first").alias("before"),
-                F.coalesce(F.min(F.when(at > F.col("last"), at)), "last").alias("after"),
-            )
-        )
-        nearby = materialize(beside(neighbours).where(at.between(F.col("before"), F.col("after"))), "nearby")
-        affected = nearby.where(at <= F.col("last")).select(*target.key)
-        target.upsert(
-            with_keys(build(nearby.select(*rows.columns)), affected, target.key),
-            deleted=affected.unionByName(changed.select(*target.key)),
-            inputs=inputs.versions,
-        )
-
-
-def _inputs(target: StoredTable, sources: Sequence[StoredTable]) -> _Inputs:
-    built = target.version()
-    reflected = built.inputs if built else {}
-    newest = [(source, source.version()) for source in sources]
-    changed = None
-    if all(reflected.get(source.name, 0) >= version.replaced_in for source, version in newest):
-        changed = [
-            source.changed_between(source.version(reflected[source.name]), version)
-            for source, version in newest
-            if reflected[source.name] < version.number
-        ]
-    return _Inputs(
-        versions={source.name: version.number for source, version in newest},
-        rows=[source.read(version) for source, version in newest],
-        changed=changed,
-    )
+    backlog = _Backlog(target, [source])
+    if backlog.needs_rebuild:
+        target.replace(build(backlog.rows(source)), backlog.notes)
+    elif changes := backlog.changes():
+        changed = stack(changes)
+        first_changes = changed.groupBy(owner).agg(F.min(time).alias("_since"))
+        earliest, since = instant(changed.agg(F.min(time)).collect()[0][0]), F.col("_since")
+
+        def with_first_change(rows: DataFrame) -> DataFrame:
+            return lookup(rows, first_changes, [owner], _finer_key(source, [owner]), null_matches=True)
+
+        def affected(intervals: DataFrame) -> DataFrame:
+            recent = intervals.where(F.col(end).isNull() | (F.col(end) >= earliest))
+            return with_first_change(recent).where(F.coalesce(end, since) >= since)
+
+        def from_first_change(rows: DataFrame) -> DataFrame:
+            return with_first_change(rows.where(F.col(time) >= earliest)).where(F.col(time) >= since)
+
+        tail = backlog.rows(source, from_first_change)
+        reaching = target.read(only=lambda intervals: affected(intervals).where(F.col(start) < since))
+        new_ends = tail.groupBy(owner).agg(F.min(time).alias(end))
+        mended = join_on(reaching.drop(end), new_ends, [owner], "left", null_matches=True)
+        target.upsert(build(tail).unionByName(mended), affected, backlog.notes)
+
+
+def _finer_key(table: StoredTable, group: Sequence[str]) -> str | None:
+    """A column that tells the table's rows within one group apart; None if a group has only one."""
+    return next((name for name in table.key if name not in group), None)

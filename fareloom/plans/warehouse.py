@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date, datetime
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.defaults import AS_OF, Run
-from fareloom.plans.catalog import MODELS
+from fareloom.plans.catalog import MODELS, upstream
 from fareloom.session import new_folder
 from fareloom.sources import raw
-from fareloom.sources.tables import StoredTable
+from fareloom.sources.tables import StoredTable, find_tables
+
+Result = TypeVar("Result")
 
 
 class Warehouse:
@@ -43,57 +46,79 @@ class Warehouse:
     def stored(self, name: str) -> StoredTable:
         """Where a model is kept: one area per layer and per intermediate domain, so each can have its own access."""
         model = MODELS[name]
-        return self.stored_in(model.area, name, model.key)
+        return self.stored_in(model.area, name, model.key, model.sorted_by)
 
-    def stored_in(self, area: str, name: str, key: Sequence[str]) -> StoredTable:
+    def stored_in(self, area: str, name: str, key: Sequence[str], sorted_by: str | None = None) -> StoredTable:
         """A table of this warehouse that isn't one of the models, such as a snapshot or a log."""
-        return StoredTable(self.spark, f"{self.location}/{area}/{name}", key)
+        return StoredTable(self.spark, f"{self.location}/{area}/{name}", key, sorted_by)
 
     def table(self, name: str) -> DataFrame:
         """A raw table or a model. A model is read as stored, and worked out from its inputs if it isn't."""
-        if name in raw.SCHEMAS:
-            return raw.read_raw(self.spark, self.raw_dir, name, self.synced_through)
-        if not MODELS[name].is_view:
-            stored = self.stored(name)
-            if version := stored.version():
-                return stored.read(version)
-        return self.derive(name)
+        return self._resolve(name, {})
+
+    def tables(self, *names: str) -> list[DataFrame]:
+        """Several tables at once. What they have in common is read once, so all rest on the same version of it."""
+        resolved: dict[str, DataFrame] = {}
+        return [self._resolve(name, resolved) for name in names]
 
     def derive(self, name: str) -> DataFrame:
         """A model worked out from its inputs, whether or not it is stored."""
-        model = MODELS[name]
-        inputs = [self.table(source) for source in model.inputs]
-        return model.build(*inputs, self.as_of) if model.dated else model.build(*inputs)
+        return MODELS[name].rows(self.tables(*MODELS[name].inputs), self.as_of)
+
+    def publish(self, name: str, audit: Callable[[DataFrame], object] = lambda rows: None) -> DataFrame:
+        """Replace a model's table, or register its view under the model's name, and return its rows.
 
-    def publish(self, name: str) -> DataFrame:
-        """Replace a model's table, or register its view under the model's name, and return its rows."""
+        `audit` sees the new rows before anyone else does. If it raises, the old table stays.
+        """
         rows = self.derive(name)
         if MODELS[name].is_view:
+            audit(rows)
             rows.createOrReplaceTempView(name)
             return rows
         stored = self.stored(name)
-        return stored.read(stored.replace(rows))
+        draft = stored.draft(rows)
+        written = stored.read(draft)
+        audit(written)
+        stored.publish(draft)
+        return written
 
     def build(self, names: Iterable[str]) -> dict[str, DataFrame]:
-        """Publish the given models and no others. Each starts as soon as those it reads are done.
+        """Publish the given models and no others.
 
         If one fails, the models built from it keep their old tables, the others finish, and the error is raised.
         """
-        selected = sorted(set(names), key=list(MODELS).index)
-        builds: dict[str, Future[DataFrame]] = {}
+        return {name: done.result() for name, done in self.in_build_order(names, self.publish).items()}
 
-        def publish_after(inputs: list[Future[DataFrame]], name: str) -> DataFrame:
-            for build in inputs:
-                build.result()
-            return self.publish(name)
+    def in_build_order(self, names: Iterable[str], action: Callable[[str], Result]) -> dict[str, Future[Result]]:
+        """Act on each model as soon as those it is built from are done. It inherits the error of any that failed."""
+        outcomes: dict[str, Future[Result]] = {}
 
-        with ThreadPoolExecutor(max_workers=len(MODELS)) as pool:
-            for name in selected:
-                inputs = [builds[source] for source in _upstream(name) if source in builds]
-                builds[name] = pool.submit(inheritable_thread_target(self.spark)(publish_after), inputs, name)
-        return {name: build.result() for name, build in builds.items()}
+        def act_after(inputs: list[Future[Result]], name: str) -> Result:
+            for outcome in inputs:
+                outcome.result()
+            return action(name)
 
+        with ThreadPoolExecutor(max_workers=len(MODELS)) as pool:
+            for name in sorted(set(names), key=list(MODELS).index):
+                inputs = [outcome for source, outcome in outcomes.items() if source in upstream(name)]
+                outcomes[name] = pool.submit(inheritable_thread_target(self.spark)(act_after), inputs, name)
+        return outcomes
+
+    def register_views(self) -> None:
+        """Make the raw tables and models available to `spark.sql` by name, and other tables as `<area>_<name>`."""
+        for table in find_tables(self.spark, self.location):
+            table.read().createOrReplaceTempView(table.path.removeprefix(f"{self.location}/").replace("/", "_"))
+        names = [*raw.SCHEMAS, *MODELS]
+        for name, rows in zip(names, self.tables(*names)):
+            rows.createOrReplaceTempView(name)
 
-def _upstream(name: str) -> set[str]:
-    direct = {source for source in MODELS[name].inputs if source in MODELS}
-    return direct.union(*map(_upstream, direct))
+    def _resolve(self, name: str, resolved: dict[str, DataFrame]) -> DataFrame:
+        if name in resolved:
+            return resolved[name]
+        if name in raw.SCHEMAS:
+            rows = raw.read_raw(self.spark, self.raw_dir, name, self.synced_through)
+        elif not MODELS[name].is_view and (version := self.stored(name).version()):
+            rows = self.stored(name).read(version)
+        else:
+            rows = MODELS[name].rows([self._resolve(source, resolved) for source in MODELS[name].inputs], self.as_of)
+        return resolved.setdefault(name, rows)

@@ -1,17 +1,19 @@
-"""The kinds of check. A check never raises on bad data: it counts its failures, and none means pass."""
+"""The kinds of check, and how their failures are counted. A check never raises on bad data; no failures means pass.
+
+Every check draws one whole number from each row, its `probe`, or null if the row is of no concern. Counting the rows
+per check and probe then answers all checks at once, so each table is read once, however many checks it has.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.operators.joins import lookup
-from fareloom.operators.unions import labelled, stack
-
-Tables = Callable[[str], DataFrame]
+from fareloom.operators.unions import stack
 
 
 @dataclass(frozen=True)
@@ -22,59 +24,59 @@ class RowCheck:
     name: str
     fails_when: str
 
+    @property
+    def probe(self) -> str:
+        return f"if({self.fails_when}, 0, null)"
+
     def failing_rows(self, rows: DataFrame) -> DataFrame:
         return rows.where(self.fails_when)
 
 
 @dataclass(frozen=True)
 class Unique:
-    """Fails once for each non-null value that occurs more than once."""
+    """Fails once for each non-null id that occurs more than once."""
 
     column: str
     name = "unique"
 
-    def failures(self, rows: DataFrame, tables: Tables) -> DataFrame:
-        return _occurrences(rows, self.column).where("count > 1").select(F.lit(1).alias("failures"))
+    @property
+    def probe(self) -> str:
+        return self.column
 
 
 @dataclass(frozen=True)
-class UniqueVersions:
-    """Uniqueness in a history: fails once for each key with two open versions, or two that begin at the same time."""
+class UniqueVersions(Unique):
+    """Uniqueness in a history: fails once for each id with two open versions, or two that begin at the same time."""
 
-    column: str
-    name = "unique"
+    @property
+    def probe(self) -> str:
+        return f"if(valid_to is null, {self.column}, null)"
 
-    def failures(self, rows: DataFrame, tables: Tables) -> DataFrame:
-        return (
-            rows.where(F.col(self.column).isNotNull())
-            .groupBy(self.column, "valid_from")
-            .agg(F.count("*").alias("versions"), F.count_if(F.col("valid_to").isNull()).alias("open"))
-            .groupBy(self.column)
-            .agg(((F.max("versions") > 1) | (F.sum("open") > 1)).cast("int").alias("failures"))
-            .select("failures")
-        )
+    def clashes(self, rows: DataFrame) -> DataFrame:
+        """Two further probes for each id with versions that begin together."""
+        together = rows.groupBy(self.column, "valid_from").count().where("count > 1")
+        return together.select(F.explode(F.array(self.column, self.column)).alias("probe"))
 
 
 @dataclass(frozen=True)
 class RefersTo:
-    """Fails once for each row whose non-null value is missing from the same column of the parent table."""
+    """Fails once for each row whose non-null id is missing from the same column of the parent table."""
 
     column: str
     parent: str
     name = "relationships"
 
-    def failures(self, rows: DataFrame, tables: Tables) -> DataFrame:
-        """Values are counted before they are looked up, so a busy account is one row in the join."""
-        unknown = _occurrences(rows, self.column).join(tables(self.parent), self.column, "left_anti")
-        return unknown.select(F.col("count").alias("failures"))
+    @property
+    def probe(self) -> str:
+        return self.column
 
-    def failing_rows(self, rows: DataFrame, tables: Tables, key: str) -> DataFrame:
-        known = tables(self.parent).select(self.column, F.lit(True).alias("_known"))
+    def failing_rows(self, rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+        known = parent.select(self.column, F.lit(True).alias("_known"))
         referring = rows.where(F.col(self.column).isNotNull())
         return lookup(referring, known, [self.column], spread_by=key).where("_known is null").drop("_known")
 
 
-Check = RowCheck | Unique | UniqueVersions | RefersTo
+Check = RowCheck | Unique | RefersTo
 
 
 def not_null(*columns: str, where: str = "true") -> list[RowCheck]:
@@ -98,26 +100,54 @@ def accepted_range(column: str, lowest: float, highest: float) -> RowCheck:
     return RowCheck(column, "accepted_range", f"{column} not between {lowest} and {highest}")
 
 
-def count_failures(rows: DataFrame, checks: Sequence[Check], tables: Tables) -> DataFrame:
-    """Rows of `column_name`, `check_name` and `failures` that add up to each check's total, at least one per check.
+def tables_needed(checks: Mapping[str, Sequence[Check]]) -> list[str]:
+    """The checked tables and those they refer to."""
+    parents = (check.parent for listed in checks.values() for check in listed if isinstance(check, RefersTo))
+    return list(dict.fromkeys([*checks, *parents]))
 
-    All row checks of a table share a single scan, however many there are.
+
+def count_failures(checks: Mapping[str, Sequence[Check]], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row of `table_name`, `column_name`, `check_name` and `failures` for each of the checks, given by table.
+
+    There are no joins, and probes are counted before the shuffle, so a busy account is one row per task.
     """
-    totals = [
-        F.struct(
-            F.lit(check.column).alias("column_name"),
-            F.lit(check.name).alias("check_name"),
-            F.expr(f"count_if({check.fails_when})" if isinstance(check, RowCheck) else "0L").alias("failures"),
+    numbered = [(table, check) for table, listed in checks.items() for check in listed]
+    probes = stack(_probes(name, tables[name], numbered) for name in tables_needed(checks))
+    every_check = probes.sparkSession.range(len(numbered), numPartitions=1).select(F.col("id").cast("int").alias("check"))
+
+    def of_check(values: Sequence[str]) -> str:
+        return f"array({', '.join(map(repr, values))})[check]"
+
+    must_be_unique = F.col("check").isin([at for at, (_, check) in enumerate(numbered) if isinstance(check, Unique)])
+    rows = F.count_if(~F.col("is_parent"))
+    failures = F.when(must_be_unique, (rows > 1).cast("bigint")).when(F.bool_or("is_parent"), 0).otherwise(rows)
+    return (
+        probes.unionByName(every_check, allowMissingColumns=True)
+        .groupBy("check", "probe")
+        .agg(failures.alias("failures"))
+        .groupBy("check")
+        .agg(F.sum("failures").alias("failures"))
+        .selectExpr(
+            f"{of_check([table for table, _ in numbered])} as table_name",
+            f"{of_check([check.column for _, check in numbered])} as column_name",
+            f"{of_check([check.name for _, check in numbered])} as check_name",
+            "failures",
         )
-        for check in checks
-    ]
-    across_rows = [
-        labelled(check.failures(rows, tables), column_name=check.column, check_name=check.name)
-        for check in checks
-        if not isinstance(check, RowCheck)
-    ]
-    return stack([rows.groupBy().agg(F.array(*totals).alias("totals")).select(F.inline("totals")), *across_rows])
+    )
 
 
-def _occurrences(rows: DataFrame, column: str) -> DataFrame:
-    return rows.where(F.col(column).isNotNull()).groupBy(column).count()
+def _probes(name: str, rows: DataFrame, numbered: Sequence[tuple[str, Check]]) -> DataFrame:
+    """The non-null probes of one table: for its own checks, and as the parent of other tables' references."""
+    own = {at: check for at, (table, check) in enumerate(numbered) if table == name}
+    as_parent = {at: check for at, (_, check) in enumerate(numbered) if getattr(check, "parent", None) == name}
+    entries = [
+        f"struct({at} as check, bigint({check.probe}) as probe, {is_parent} as is_parent)"
+        for is_parent, checks in ((False, own), (True, as_parent))
+        for at, check in checks.items()
+    ]
+    clashes = [
+        check.clashes(rows).withColumns({"check": F.lit(at), "is_parent": F.lit(False)})
+        for at, check in own.items()
+        if isinstance(check, UniqueVersions)
+    ]
+    return stack([rows.selectExpr(f"inline(array({', '.join(entries)}))"), *clashes]).dropna(subset="probe")

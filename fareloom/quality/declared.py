@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from fareloom.models.fraud import RISK_TIERS
+from fareloom.models.trips import OUTCOMES
 from fareloom.quality.checks import (
     Check,
     RefersTo,
@@ -15,7 +16,6 @@ from fareloom.quality.checks import (
 )
 
 # The values that each category may take.
-TRIP_STATUSES = ("completed", "cancelled", "no_show")
 PAYMENT_METHODS = ("card", "wallet", "cash")
 DRIVER_STATUSES = ("active", "suspended", "inactive")
 PAYMENT_STATUSES = ("success", "failed")
@@ -36,7 +36,7 @@ COMPLETED_TRIPS_HAVE_PAYMENT = RowCheck(
 # These hold for a raw table and for its staged form alike. Staging adds those that only cleaning can fulfil.
 _TRIPS = [
     *not_null("rider_id", "driver_id", "vehicle_id", "city_id", "requested_at", "created_at", "updated_at"),
-    accepted_values("status", TRIP_STATUSES),
+    accepted_values("status", OUTCOMES),
     accepted_values("payment_method", PAYMENT_METHODS),
 ]
 _PAYMENTS = [
@@ -112,7 +112,7 @@ CHECKS: dict[str, dict[str, list[Check]]] = {
         "fct_trips": [
             *primary_key("trip_id"),
             *not_null("rider_id", "driver_id", "city_id", "trip_date", "trip_status", "is_revenue_realised"),
-            accepted_values("trip_status", TRIP_STATUSES),
+            accepted_values("trip_status", OUTCOMES),
             *_RISK,
             NO_NEGATIVE_REVENUE,
             TRIP_DURATION_POSITIVE,

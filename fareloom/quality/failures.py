@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from fareloom.plans.catalog import MODELS
 from fareloom.plans.snapshots import stored_snapshot
 from fareloom.plans.warehouse import Warehouse
 from fareloom.quality import declared
-from fareloom.quality.checks import RowCheck
+from fareloom.quality.checks import RowCheck, tables_needed
 
 
 def missing_required_values(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -59,15 +58,17 @@ def duplicate_source_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def orphan_references(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """List the staged records that name a rider, driver, city or trip that doesn't exist."""
-    tables = cache(Warehouse(spark, raw_dir, warehouse_dir).table)
+    references = declared.checks_named("relationships", "staging")
+    names = tables_needed(references)
+    tables = dict(zip(names, Warehouse(spark, raw_dir, warehouse_dir).tables(*names)))
     return stack(
-        check.failing_rows(tables(name), tables, *MODELS[name].key).select(
+        check.failing_rows(tables[name], tables[check.parent], *MODELS[name].key).select(
             F.lit(name).alias("table_name"),
             _record_id(name),
             F.lit(check.column).alias("column_name"),
             F.col(check.column).alias("missing_id"),
         )
-        for name, checks in declared.checks_named("relationships", "staging").items()
+        for name, checks in references.items()
         for check in checks
     )
 

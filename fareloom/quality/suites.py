@@ -3,48 +3,46 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import cache
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.defaults import AS_OF
-from fareloom.operators.unions import labelled, stack
+from fareloom.functions.text import mapped
 from fareloom.plans.catalog import MODELS
 from fareloom.plans.snapshots import SNAPSHOT, stored_snapshot
 from fareloom.plans.warehouse import Warehouse
-from fareloom.quality.checks import count_failures
+from fareloom.quality.checks import count_failures, tables_needed
 from fareloom.quality.declared import CHECKS
 from fareloom.session import in_parallel
 
-CHECK_KEY = ("table_name", "column_name", "check_name")
-
 
 def checks_sources(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Check the raw tables as they landed, uncleaned and with their repeats."""
-    return run_checks(Warehouse(spark, raw_dir), "source").drop("layer")
+    return run_checks(Warehouse(spark, raw_dir), "source")
 
 
 def checks_staging(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Check the staging models and the references between them."""
-    return run_checks(Warehouse(spark, raw_dir, warehouse_dir), "staging").drop("layer")
+    return run_checks(Warehouse(spark, raw_dir, warehouse_dir), "staging")
 
 
 def checks_intermediate(
     spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Check the business models."""
-    return run_checks(Warehouse(spark, raw_dir, warehouse_dir, as_of), "intermediate").drop("layer")
+    return run_checks(Warehouse(spark, raw_dir, warehouse_dir, as_of), "intermediate")
 
 
 def checks_marts(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
     """Check the star schema: its keys and categories, and three business rules on the facts."""
-    return run_checks(Warehouse(spark, raw_dir, warehouse_dir, as_of), "marts").drop("layer")
+    return run_checks(Warehouse(spark, raw_dir, warehouse_dir, as_of), "marts")
 
 
 def checks_snapshot(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Check all versions in the driver snapshot."""
-    return run_checks(Warehouse(spark, raw_dir, warehouse_dir), "snapshot").drop("layer")
+    return run_checks(Warehouse(spark, raw_dir, warehouse_dir), "snapshot")
 
 
 def warehouse_test_run(
@@ -55,34 +53,30 @@ def warehouse_test_run(
     The result of each single check is stored in `audit/check_results`.
     """
     warehouse = Warehouse(spark, raw_dir, warehouse_dir, as_of)
-    in_parallel(spark, lambda step: step(), [lambda: warehouse.build(MODELS), lambda: stored_snapshot(warehouse)])
-    results = warehouse.stored_in("audit", "check_results", CHECK_KEY)
+    in_parallel(spark, [partial(warehouse.build, MODELS), partial(stored_snapshot, warehouse)])
+    results = warehouse.stored_in("audit", "check_results", ["table_name", "column_name", "check_name"])
+    layer = mapped("table_name", {table: name for name, tables in CHECKS.items() for table in tables})
     return (
         results.read(results.replace(run_checks(warehouse, *CHECKS)))
-        .groupBy("table_name", "layer")
+        .groupBy("table_name", layer.alias("layer"))
         .agg(
             F.count("*").alias("checks_run"),
             F.count_if(F.col("failures") > 0).alias("checks_failed"),
-            *_outcome(),
+            F.sum("failures").alias("failures"),
         )
+        .withColumn("status", _status())
     )
 
 
 def run_checks(warehouse: Warehouse, *layers: str) -> DataFrame:
     """One row per declared check of the given layers, with its number of failures and 'pass' or 'fail'."""
-
-    @cache
-    def tables(name: str) -> DataFrame:
-        return stored_snapshot(warehouse) if name == SNAPSHOT else warehouse.table(name)
-
-    counts = stack(
-        labelled(count_failures(tables(name), checks, tables), layer=layer, table_name=name)
-        for layer in layers
-        for name, checks in CHECKS[layer].items()
-    )
-    return counts.groupBy("layer", *CHECK_KEY).agg(*_outcome())
+    checks = {table: listed for layer in layers for table, listed in CHECKS[layer].items()}
+    names = [name for name in tables_needed(checks) if name != SNAPSHOT]
+    tables = dict(zip(names, warehouse.tables(*names)))
+    if SNAPSHOT in checks:
+        tables[SNAPSHOT] = stored_snapshot(warehouse)
+    return count_failures(checks, tables).withColumn("status", _status())
 
 
-def _outcome() -> list[Column]:
-    failures = F.sum("failures")
-    return [failures.alias("failures"), F.when(failures > 0, "fail").otherwise("pass").alias("status")]
+def _status() -> Column:
+    return F.when(F.col("failures") > 0, "fail").otherwise("pass")

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareloom.defaults import AS_OF
-from fareloom.functions.numbers import money_total, percentage, rounded_mean
+from fareloom.functions.numbers import is_true, money_total, percentage, rounded_mean
 from fareloom.functions.times import floor_month
+from fareloom.models import profiles
+from fareloom.models.revenue import realised
 from fareloom.models.trips import is_completed
 from fareloom.plans.warehouse import Warehouse
-from fareloom.reports.revenue import realised
 
 
 def top_drivers_by_revenue(
@@ -20,8 +21,11 @@ def top_drivers_by_revenue(
 ) -> DataFrame:
     """List the drivers with the highest lifetime fares, in rank order. Ties go to the lower id."""
     drivers = Warehouse(spark, raw_dir, warehouse_dir, as_of).table("dim_drivers")
-    shown = ("total_trips", "completed_trips", "total_revenue", "completion_rate_pct", "total_online_hours", "is_churned")
-    return drivers.select("driver_id", *shown).orderBy(F.desc("total_revenue"), "driver_id").limit(top)
+    best = drivers.orderBy(F.desc("total_revenue"), "driver_id").limit(top)
+    return best.select(
+        "driver_id", "total_trips", "completed_trips", "total_revenue",
+        "completion_rate_pct", "total_online_hours", "is_churned",
+    )
 
 
 def driver_churn_tracking(
@@ -86,3 +90,18 @@ def driver_leaderboard(spark: SparkSession, raw_dir: str, warehouse_dir: str | N
         )
         .where(F.col("driver_rank") <= top)
     )
+
+
+def trips_by_ineligible_drivers(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """List the completed trips whose driver, at the time of the request, wasn't active or had another car on record."""
+    trips, drivers_raw = Warehouse(spark, raw_dir, warehouse_dir).tables("stg_trips", "drivers_raw")
+    driven = trips.where(is_completed()).select("trip_id", "driver_id", "vehicle_id", "requested_at")
+    return (
+        profiles.with_profile(driven, profiles.profile_history(profiles.profile_versions(drivers_raw)))
+        .select(
+            "trip_id", "driver_id", "requested_at", "driver_status", "vehicle_id", "driver_vehicle_id",
+            is_true(F.col("driver_status") != "active").alias("was_not_active"),
+            is_true(F.col("vehicle_id") != F.col("driver_vehicle_id")).alias("used_other_vehicle"),
+        )
+        .where("was_not_active or used_other_vehicle")
+    )

@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime, time
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareloom.defaults import AS_OF
-from fareloom.functions.numbers import MONEY, MONEY_TOTAL, money_total, rounded_mean
+from fareloom.defaults import AS_OF, BOOKS_CLOSED_ON
+from fareloom.functions.numbers import MONEY, MONEY_TOTAL, money_total, percentage, rounded_mean
 from fareloom.functions.times import floor_month
 from fareloom.models.marts import trip_days
-from fareloom.models.trips import is_completed
+from fareloom.models.revenue import realised
+from fareloom.models.trips import is_completed, outcome_counts, with_measures
 from fareloom.operators.joins import lookup
 from fareloom.plans.warehouse import Warehouse
 
-
-def realised(amount: str) -> Column:
-    """An amount of a trip whose revenue is realised; null for any other trip."""
-    return F.when(F.col("is_revenue_realised"), F.col(amount))
+# Where each band of surge begins: discounts, the normal price, and then rising surge.
+SURGE_BANDS = (0.0, 1.0, 1.01, 1.25, 1.5, 2.0, 3.0)
 
 
 def revenue_by_day_and_city(facts: DataFrame) -> DataFrame:
@@ -62,6 +62,74 @@ def surge_impact(spark: SparkSession, raw_dir: str, warehouse_dir: str | None =
     )
 
 
+def outcomes_by_surge_band(
+    spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, bands: Sequence[float] = SURGE_BANDS
+) -> DataFrame:
+    """Weigh what each band of surge adds to completed trips against the trips and quoted fares that were lost in it.
+
+    `surge_from` is where the band begins, and null for trips with no surge value or one below all bands.
+    """
+    trips = with_measures(Warehouse(spark, raw_dir, warehouse_dir).table("stg_trips"))
+    band = F.coalesce(*(F.when(F.col("surge_multiplier") >= start, start) for start in sorted(bands, reverse=True)))
+    is_lost = F.col("status").isin("cancelled", "no_show")
+    return (
+        trips.groupBy(band.alias("surge_from"))
+        .agg(
+            *outcome_counts(),
+            percentage(F.count_if(is_completed()), F.count("*")).alias("completion_rate_pct"),
+            money_total(F.when(is_completed(), F.col("surge_revenue_impact"))).alias("surge_revenue"),
+            money_total(F.when(is_lost, F.col("estimated_fare"))).alias("quotes_lost"),
+        )
+        .orderBy("surge_from")
+    )
+
+
+def revenue_by_currency(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Split realised revenue and fees by month, city and currency, which the other reports add up unconverted."""
+    facts = Warehouse(spark, raw_dir, warehouse_dir).table("fct_trips")
+    return (
+        facts.where("is_revenue_realised")
+        .groupBy(floor_month(F.col("trip_date")).alias("trip_month"), "city_id", "currency")
+        .agg(
+            F.count("*").alias("paid_trips"),
+            money_total("gross_revenue").alias("total_gross_revenue"),
+            money_total("payment_fee").alias("total_fees"),
+            money_total("net_revenue").alias("total_net_revenue"),
+        )
+    )
+
+
+def revenue_restatements(spark: SparkSession, raw_dir: str, closed_on: date = BOOKS_CLOSED_ON) -> DataFrame:
+    """List the days before `closed_on` whose trips or net revenue in a city have changed since that date began.
+
+    Late trips, late payments and corrections all alter figures that were already reported. Both the reported and the
+    restated figures come from the raw tables, so no old copy of the warehouse is needed.
+    """
+    closed_at = datetime.combine(closed_on, time())
+
+    def figures(synced_through: datetime | None, prefix: str) -> DataFrame:
+        facts = Warehouse(spark, raw_dir, synced_through=synced_through).table("fct_trips")
+        return facts.where(F.col("trip_date") < F.lit(closed_on.isoformat()).cast("date")).select(
+            "trip_date", "city_id", F.lit(1).alias(f"{prefix}_trips"), realised("net_revenue").alias(f"{prefix}_net")
+        )
+
+    change = (F.col("restated_net_revenue") - F.col("reported_net_revenue")).cast(MONEY_TOTAL)
+    totals = {
+        "reported_trips": F.count("reported_trips"),
+        "restated_trips": F.count("restated_trips"),
+        "reported_net_revenue": money_total("reported_net"),
+        "restated_net_revenue": money_total("restated_net"),
+    }
+    return (
+        figures(closed_at, "reported")
+        .unionByName(figures(None, "restated"), allowMissingColumns=True)
+        .groupBy("trip_date", "city_id")
+        .agg(*(F.coalesce(total, F.lit(0)).alias(name) for name, total in totals.items()))
+        .withColumn("net_revenue_change", change)
+        .where("reported_trips != restated_trips or net_revenue_change != 0")
+    )
+
+
 def city_revenue_calendar(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Give every known city a daily series of trips and net revenue without gaps, with 7-day and running totals."""
     warehouse = Warehouse(spark, raw_dir, warehouse_dir)
@@ -90,9 +158,9 @@ def star_revenue_breakdown(
     makes the count of distinct riders a plain count.
     """
     warehouse = Warehouse(spark, raw_dir, warehouse_dir, as_of)
-    facts = warehouse.table("fct_trips")
-    facts = lookup(facts, warehouse.table("dim_drivers").select("driver_id", "driver_status"), ["driver_id"], "trip_id")
-    facts = lookup(facts, warehouse.table("dim_cities").select("city_id", "city_name"), ["city_id"], "trip_id")
+    facts, drivers, riders, cities = warehouse.tables("fct_trips", "dim_drivers", "dim_riders", "dim_cities")
+    facts = lookup(facts, drivers.select("driver_id", "driver_status"), ["driver_id"], spread_by="trip_id")
+    facts = lookup(facts, cities.select("city_id", "city_name"), ["city_id"], spread_by="trip_id")
     per_rider = facts.groupBy(
         floor_month(F.col("trip_date")).alias("trip_month"), "city_name", "driver_status", "rider_id"
     ).agg(
@@ -100,7 +168,7 @@ def star_revenue_breakdown(
         F.count_if("is_revenue_realised").alias("paid"),
         money_total(realised("net_revenue")).alias("net_revenue"),
     )
-    activity = warehouse.table("dim_riders").select("rider_id", F.col("is_active").alias("rider_is_active"))
+    activity = riders.select("rider_id", F.col("is_active").alias("rider_is_active"))
     return (
         per_rider.join(activity, "rider_id", "left")
         .groupBy("trip_month", "city_name", "driver_status", "rider_is_active")

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareloom.functions.numbers import percentage
-from fareloom.functions.times import ceil_hour, exact_seconds, floor_hour, hours
+from fareloom.functions.numbers import percentage, whole_quotient
+from fareloom.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, from_micros, to_micros
 from fareloom.models.sessions import online_sessions
 from fareloom.models.trips import duration_minutes, is_surge
 from fareloom.operators.joins import lookup
@@ -61,34 +61,64 @@ def driver_utilisation(spark: SparkSession, raw_dir: str, warehouse_dir: str | N
 def city_hourly_supply_demand(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Set the drivers online in their home city against the trips requested and surged there, hour by hour."""
     warehouse = Warehouse(spark, raw_dir, warehouse_dir)
-    sessions = online_sessions(warehouse.table("stg_driver_status_events"))
-    homes = warehouse.table("stg_drivers").select("driver_id", "city_id")
-    supply = _hourly_supply(lookup(sessions, homes, ["driver_id"], spread_by="event_id").dropna(subset="city_id"))
+    events, drivers, trips = warehouse.tables("stg_driver_status_events", "stg_drivers", "stg_trips")
+    sessions = lookup(online_sessions(events), drivers.select("driver_id", "city_id"), ["driver_id"], "event_id")
     demand = (
-        warehouse.table("stg_trips")
-        .dropna(subset=["city_id", "requested_at"])
-        .groupBy("city_id", floor_hour(F.col("requested_at")).alias("hour_start"))
+        trips.dropna(subset=["city_id", "requested_at"])
+        .groupBy("city_id", whole_quotient(to_micros(F.col("requested_at")), MICROS_PER_HOUR).alias("hour"))
         .agg(F.count("*").alias("trips_requested"), F.count_if(is_surge()).alias("surge_trips"))
     )
-    return supply.join(demand, ["city_id", "hour_start"], "full").fillna(0)
+    return (
+        _hourly_supply(sessions.dropna(subset="city_id"))
+        .join(demand, ["city_id", "hour"], "full")
+        .fillna(0)
+        .withColumn("hour", from_micros(F.col("hour") * MICROS_PER_HOUR))
+        .withColumnRenamed("hour", "hour_start")
+    )
 
 
 def _hourly_supply(sessions: DataFrame) -> DataFrame:
-    """Drivers and seconds online per city and hour.
+    """Drivers and seconds online per city and numbered hour.
 
-    A driver's sessions don't overlap, so one that fills an hour is that driver's only one in it. Such hours are
-    just counted, and only the first and last hour of a session carry a driver id through the shuffle.
+    The hours that a session fills are counted by a running total over the city's hours, so a session left open for
+    months costs no more than any other. A driver's sessions don't overlap, so nobody is counted twice in an hour.
     """
-    start, end, hour = F.col("online_at"), F.col("offline_at"), F.col("hour_start")
-    spanned = F.sequence(floor_hour(start), ceil_hour(end) - hours(1), hours(1))
-    is_partial = (start > hour) | (end < hour + hours(1))
-    partial_seconds = F.when(is_partial, exact_seconds(F.greatest(start, hour), F.least(end, hour + hours(1))))
-    full_hours = F.count_if(~is_partial)
-    return (
-        sessions.withColumn("hour_start", F.explode(spanned))
-        .groupBy("city_id", hour)
+    hour, in_order = F.col("hour"), Window.partitionBy("city_id").orderBy("hour")
+    ends = (
+        _session_ends(sessions)
+        .groupBy("city_id", "hour")
         .agg(
-            (full_hours + F.count_distinct(F.when(is_partial, F.col("driver_id")))).alias("drivers_online"),
-            (full_hours * 3600 + F.coalesce(F.sum(partial_seconds).cast("bigint"), F.lit(0))).alias("online_seconds"),
+            F.count_distinct("driver_id").alias("drivers"),
+            *(F.sum(name).alias(name) for name in ("micros", "runs_on", "ran_in")),
+        )
+        .withColumn("running", F.sum(F.col("runs_on") - F.col("ran_in")).over(in_order))
+        .withColumn("until", F.when(F.col("running") > 0, F.lead(hour).over(in_order) - 1).otherwise(hour))
+        .withColumn("covered", F.explode(F.sequence(hour, "until")))
+    )
+    has_ends = (F.col("covered") == hour).cast("bigint")
+    throughout = F.col("running") - has_ends * F.col("runs_on")
+    return ends.select(
+        "city_id",
+        F.col("covered").alias("hour"),
+        (throughout + has_ends * F.col("drivers")).alias("drivers_online"),
+        (throughout * 3600 + whole_quotient(has_ends * F.col("micros"), MICROS_PER_SECOND)).alias("online_seconds"),
+    )
+
+
+def _session_ends(sessions: DataFrame) -> DataFrame:
+    """Each session's first and last hour: its time in that hour, and whether it runs on from it or ran into it."""
+    start, end, hour = F.col("start"), F.col("end"), F.col("hour")
+    hour_start, hour_end = hour * MICROS_PER_HOUR, (hour + 1) * MICROS_PER_HOUR
+    first_and_last = F.array(whole_quotient(start, MICROS_PER_HOUR), whole_quotient(end - 1, MICROS_PER_HOUR))
+    return (
+        sessions.withColumns({"start": to_micros(F.col("online_at")), "end": to_micros(F.col("offline_at"))})
+        .withColumn("hour", F.explode(F.array_distinct(first_and_last)))
+        .select(
+            "city_id",
+            "driver_id",
+            hour,
+            (F.least(end, hour_end) - F.greatest(start, hour_start)).alias("micros"),
+            (end > hour_end).cast("bigint").alias("runs_on"),
+            (start < hour_start).cast("bigint").alias("ran_in"),
         )
     )

@@ -16,16 +16,12 @@ class Folder:
         self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _child(self, name: str):
-        return self._new_path(self._path, name)
-
     def has(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 
-    def names(self, subfolder: str) -> list[str]:
-        if not self.has(subfolder):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._child(subfolder)))
+    def subfolders(self, name: str) -> list[str]:
+        entries = self._system.listStatus(self._child(name)) if self.has(name) else []
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
     def size(self, name: str) -> int:
         """Bytes in a file, or in all files under a subfolder."""
@@ -49,14 +45,17 @@ class Folder:
         if self.has(name) or not self._system.rename(draft, self._child(name)):
             raise FileExistsError(f"Another job has already written {self._child(name).toString()}.")
 
+    def _child(self, name: str):
+        return self._new_path(self._path, name)
+
 
 def reads_at_most(rows: DataFrame, limit: int) -> bool:
     """Whether the rows come from files of at most `limit` bytes in all. False if they don't come from files."""
-    paths = rows.inputFiles()
     total = 0
-    for path in paths:
+    # The Java array is read path by path, so the file list of a large table never reaches Python.
+    for path in rows._jdf.inputFiles():
         parent, _, name = unquote(path).rpartition("/")
         total += Folder(rows.sparkSession, parent).size(name)
         if total > limit:
             return False
-    return bool(paths)
+    return total > 0

@@ -50,11 +50,9 @@ def read_raw(spark: SparkSession, raw_dir: str, table: str, synced_through: date
     return rows if synced_through is None else rows.where(F.col("synced_at") <= instant(synced_through))
 
 
-def stream_raw(spark: SparkSession, raw_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_raw(spark: SparkSession, raw_dir: str, table: str, files_per_batch: int) -> DataFrame:
     """A raw table as a stream of the files that have landed and will land."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     # By default the file source skips files stamped a week before the newest one, which would lose a backfill.
     reader = reader.option("maxFileAge", "36500d")
     # The source rejects the plain path of a single file, but takes a pattern that matches a file or a folder.

@@ -1,145 +1,183 @@
 """Warehouse tables as plain Parquet folders that are replaced or upserted all at once.
 
 Overwriting a Parquet folder in place shows readers half a table, and loses it if the job stops. So every write goes
-to a new folder, and becomes visible only when a small version file names it:
+to a new *part*, and becomes visible only when a small version file names that part:
 
-    <table>/versions/00000003.json   the folders that make up version 3
-    <table>/rows-00000001-*/         a whole copy of the table
-    <table>/changes-00000003-*/      the rows that one upsert wrote or deleted
+    <table>/versions/00000002.json      the parts that make up version 2
+    <table>/parts/00000001-*/added/     the table as it was first written
+    <table>/parts/00000002-*/added/     the rows that an upsert wrote
+    <table>/parts/00000002-*/removed/   a copy of the rows that they replaced
 
-An upsert writes its own rows only, so its cost doesn't grow with the table; readers lay the changes over the whole
-copy. Nothing is ever deleted here: `unused_folders` tells a retention job what may go. One job writes a table at a
-time.
+A table is its added rows without its removed ones. So an upsert writes no more than it changes, and tables derived
+from this one can read exactly what changed. One job writes a table at a time. Nothing is ever deleted here:
+`unused_folders` tells a retention job what may go.
 """
 
 from __future__ import annotations
 
 import json
+import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.operators.joins import with_keys, without_keys
-from fareloom.operators.latest import latest_per_key
+from fareloom.operators.joins import join_on
+from fareloom.operators.keysets import KeySet
+from fareloom.session import in_parallel
 from fareloom.sources.files import Folder
 
-MAX_CHANGE_FOLDERS = 32
+logger = logging.getLogger(__name__)
 
-# Two audit columns in every file: the version that wrote the row, and false on the marker of a deleted key.
+MAX_PARTS = 32
+
+# Every stored row carries the version that wrote it, which tells it from other rows that once had its key.
 WRITTEN_IN = "_written_in"
-IS_LIVE = "_is_live"
+
+# In a table's changes: 1 on an added row, -1 on a removed one.
+SIGN = "_sign"
+
+# Takes rows and returns some of them, judging each by its own values alone.
+Selection = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table.
+    """One state of a table.
 
-    `replaced_in` is the version that last replaced the table whole. `inputs` holds the versions of the tables that
-    this one was worked out from. `dropped_columns` are no longer in the table, but still in some of its files.
+    `replaced_in` is the version that last replaced the table whole, and `upserted` the part that this version's
+    upsert wrote. `notes` are what the writing job wants its next run to know. `dropped_columns` are no longer in the
+    table, but still in some of its files.
     """
 
     number: int
     columns: dict[str, str]
-    rows_folder: str
+    key: list[str]
+    sorted_by: str | None
+    parts: list[str]
     replaced_in: int
-    inputs: dict[str, int]
-    change_folders: list[str] = field(default_factory=list)
+    notes: dict[str, Any]
+    upserted: str | None = None
     dropped_columns: list[str] = field(default_factory=list)
 
 
 class StoredTable:
-    """A table with at most one row per key. A null key is a key like any other."""
+    """A table with at most one row per key. A null key is a key like any other.
+
+    With `sorted_by`, each file is sorted by that column, so that a search for a range of it skips most of the file.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), sorted_by: str | None = None):
         self.spark = spark
         self.path = path
         self.name = path.rpartition("/")[2]
         self.key = list(key)
+        self.sorted_by = sorted_by
         self._folder = Folder(spark, path)
 
     def version(self, number: int | None = None) -> Version | None:
         """The given version, or else the newest; None if nothing has been published."""
-        if number is None:
-            published = [name for name in self._folder.names("versions") if name.endswith(".json")]
-            if not published:
-                return None
-            number = int(published[-1].removesuffix(".json"))
-        return Version(**json.loads(self._folder.read_text(f"versions/{number:08}.json")))
-
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of the given version, or else the newest. Later writes don't change what this returns."""
-        version = version or self._newest()
-        return self._live_rows(version).select(*version.columns)
+        number = number or self._newest_number()
+        return Version(**json.loads(self._folder.read_text(_version_file(number)))) if number else None
 
-    def greatest(self, column: str) -> Any:
-        """The greatest value of a column that upserts only ever raise; None without a table or a value."""
-        version = self.version()
-        if version is None:
-            return None
-        return self._scan(version, [version.rows_folder, *version.change_folders]).agg(F.max(column)).collect()[0][0]
+    def read(self, version: Version | None = None, only: Selection | None = None) -> DataFrame:
+        """All or some rows of the given version, or else the newest. Later writes don't change what this returns."""
+        version = version or self._newest()
+        return self._live_rows(version, version.parts, only).drop(WRITTEN_IN)
 
-    def written_between(self, earlier: Version, later: Version) -> DataFrame:
-        """The rows of the later version that were written after the earlier one."""
-        return self._live_rows(later, written_after=earlier.number).select(*later.columns)
+    def changes(self, version: Version, since: int = 0) -> DataFrame | None:
+        """The rows added and removed on the way from version `since`, each with its SIGN; None if there are none.
 
-    def changed_between(self, earlier: Version, later: Version) -> DataFrame:
-        """Those rows, and the rows of the earlier version that they overwrote."""
-        written = self.written_between(earlier, later)
-        return written.unionByName(with_keys(self.read(earlier), written, self.key), allowMissingColumns=True)
+        Version 0 is the empty table. Any other must not be older than the table's last replacement.
+        """
+        if 0 < since < version.replaced_in:
+            raise ValueError(f"{self.name} was replaced after version {since}, so its changes aren't known.")
+        added, removed = version.parts, version.parts[1:]
+        if since:
+            later = map(self.version, range(since + 1, version.number + 1))
+            added = removed = [step.upserted for step in later if step.upserted]
+        if not added:
+            return None
+        rows = self._scan(version, added, "added").withColumn(SIGN, F.lit(1))
+        if removed:
+            rows = rows.unionByName(self._scan(version, removed, "removed").withColumn(SIGN, F.lit(-1)))
+        return rows.drop(WRITTEN_IN)
 
-    def replace(self, rows: DataFrame, inputs: Mapping[str, int] | None = None) -> Version:
+    def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> Version:
         """Make the rows the whole table."""
-        current = self.version()
-        number = current.number + 1 if current else 1
-        folder = self._write(_stamped(rows, number), "rows", number)
-        return self._publish(Version(number, dict(rows.dtypes), folder, number, dict(inputs or {})))
+        return self.publish(self.draft(rows, notes))
+
+    def draft(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> Version:
+        """Write the rows as a whole new table that can be read and checked, but that nobody else sees yet."""
+        number = self._newest_number() + 1
+        part = _new_part(number)
+        self._write(rows.withColumn(WRITTEN_IN, F.lit(number)), part, "added")
+        return Version(number, dict(rows.dtypes), self.key, self.sorted_by, [part], number, dict(notes or {}))
+
+    def publish(self, version: Version) -> Version:
+        """Make a version the newest. Fails if another job has published one since this one was begun."""
+        self._folder.publish_text(_version_file(version.number), json.dumps(asdict(version), indent=2))
+        logger.info("Published version %d of %s", version.number, self.path)
+        return version
 
     def upsert(
-        self, rows: DataFrame, deleted: DataFrame | None = None, inputs: Mapping[str, int] | None = None
+        self, rows: DataFrame, replacing: Selection | None = None, notes: Mapping[str, Any] | None = None
     ) -> Version:
-        """Remove the keys in `deleted`, then let each of the rows replace the one with its key or be added.
+        """Let each of the rows replace the stored one with its key, or be added.
 
-        The table takes on the columns of `rows`: those it lacked are null in older rows, and the others vanish.
+        `replacing` selects the stored rows to remove, if that is more than those with the same keys. The table takes
+        on the columns of `rows`: those it lacked are null in older rows, and the others vanish.
         """
         current = self.version()
         if current is None:
-            return self.replace(rows, inputs)
-        number = current.number + 1
-        version = self._with_columns(replace(current, number=number, inputs=dict(inputs or {})), dict(rows.dtypes))
-
-        changes = _stamped(rows, number)
-        if deleted is not None:
-            changes = changes.unionByName(_stamped(deleted.select(*self.key), number, False), allowMissingColumns=True)
-        version = replace(version, change_folders=[*version.change_folders, self._write(changes, "changes", number)])
-
-        if sum(map(self._folder.size, version.change_folders)) > self._folder.size(version.rows_folder):
-            version = self._rewritten(version, self._live_rows(version))
-        elif len(version.change_folders) > MAX_CHANGE_FOLDERS:
-            merged = self._last_changes(self._scan(version, version.change_folders))
-            version = replace(version, change_folders=[self._write(merged, "changes", number)])
-        return self._publish(version)
-
-    def compact(self) -> Version:
-        """Fold all changes into one folder, which any Parquet reader can then use as the table."""
+            return self.replace(rows, notes)
+        version = self._with_columns(_successor(current, notes or {}), dict(rows.dtypes))
+        part = _new_part(version.number)
+        add = partial(self._write, rows.withColumn(WRITTEN_IN, F.lit(version.number)), part, "added")
+
+        def remove(selection: Selection) -> None:
+            self._write(self._live_rows(version, version.parts, selection).hint("rebalance"), part, "removed")
+
+        if replacing:
+            in_parallel(self.spark, [add, partial(remove, replacing)])
+        else:
+            add()
+            written = KeySet(self._scan(version, [part], "added").select(*self.key))
+            if not written.count:
+                return self.publish(version)
+            remove(written.pick)
+        return self.publish(self._tidied(replace(version, parts=[*version.parts, part], upserted=part)))
+
+    def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> Version:
+        """Add rows whose keys are known to be new, which spares the search for rows to replace."""
+        return self.upsert(rows, lambda stored: stored.where(F.lit(False)), notes)
+
+    def compact(self, above_removed_bytes: int = 0) -> Version:
+        """Fold all parts into one, if the removed rows take more space than given.
+
+        Readers then have nothing to subtract, and any Parquet reader can use the one `added` folder as the table.
+        """
         current = self._newest()
-        if not current.change_folders:
+        if sum(self._folder.size(f"parts/{part}/removed") for part in current.parts[1:]) <= above_removed_bytes:
             return current
-        return self._publish(self._rewritten(replace(current, number=current.number + 1), self._live_rows(current)))
+        return self.publish(self._merged(_successor(current, current.notes), start=0))
+
+    def folders(self, parts: Sequence[str], kind: str = "added") -> list[str]:
+        """The Parquet folders that hold the added or the removed rows of some parts."""
+        return [f"{self.path}/parts/{part}/{kind}" for part in parts]
 
-    def unused_folders(self, keep_versions: int = 2) -> list[str]:
-        """The data folders that the newest versions don't need, leftovers of stopped jobs included."""
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """The parts that the newest versions don't need, leftovers of stopped jobs included."""
         newest = self._newest().number
-        kept = [self.version(number) for number in range(max(1, newest - keep_versions + 1), newest + 1)]
-        needed = {name for version in kept for name in (version.rows_folder, *version.change_folders)}
-        return [
-            f"{self.path}/{name}"
-            for name in self._folder.names(".")
-            if name.startswith(("rows-", "changes-")) and name not in needed and int(name.split("-")[1]) <= newest
-        ]
+        kept = map(self.version, range(max(1, newest - keep_versions + 1), newest + 1))
+        needed = {part for version in kept for part in (*version.parts, version.upserted)}
+        finished = (part for part in self._folder.subfolders("parts") if _written_for(part) <= newest)
+        return [f"{self.path}/parts/{part}" for part in finished if part not in needed]
 
     def _newest(self) -> Version:
         version = self.version()
@@ -147,46 +185,85 @@ class StoredTable:
             raise FileNotFoundError(f"No table has been published at {self.path}.")
         return version
 
-    def _scan(self, version: Version, folders: Sequence[str], written_after: int = 0) -> DataFrame:
-        columns = {WRITTEN_IN: "int", IS_LIVE: "boolean", **version.columns}
-        schema = ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
-        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
-        return rows.where(F.col(WRITTEN_IN) > written_after) if written_after else rows
+    def _newest_number(self) -> int:
+        """Versions are numbered without gaps, so a few probes find the last, however long a stream has run."""
+
+        def is_free(number: int) -> bool:
+            return not self._folder.has(_version_file(number))
 
-    def _live_rows(self, version: Version, written_after: int = 0) -> DataFrame:
-        rows = self._scan(version, [version.rows_folder], written_after)
-        if not version.change_folders:
-            return rows
-        changes = self._scan(version, version.change_folders, written_after)
-        return without_keys(rows, changes, self.key).unionByName(self._last_changes(changes).where(IS_LIVE))
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+
+    def _scan(self, version: Version, parts: Sequence[str], kind: str, only: Selection | None = None) -> DataFrame:
+        columns = {**version.columns, WRITTEN_IN: "int"}
+        schema = ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
+        rows = self.spark.read.schema(schema).parquet(*self.folders(parts, kind))
+        return only(rows).select(*columns) if only else rows
 
-    def _last_changes(self, changes: DataFrame) -> DataFrame:
-        """Per key the change of the highest version. Within a version, a row outranks the deletion of its key."""
-        return latest_per_key(changes, self.key, WRITTEN_IN)
+    def _live_rows(self, version: Version, parts: Sequence[str], only: Selection | None = None) -> DataFrame:
+        added = self._scan(version, parts, "added", only)
+        if len(parts) == 1:
+            return added
+        identity = [*self.key, WRITTEN_IN]
+        removed = self._scan(version, parts[1:], "removed", only).select(*identity)
+        return join_on(added, removed, identity, "left_anti", null_matches=True)
 
     def _with_columns(self, version: Version, columns: dict[str, str]) -> Version:
         """Bring a version to new columns. Files are rewritten only where reading them as they are would mislead."""
-        retyped = [name for name in columns if version.columns.get(name, columns[name]) != columns[name]]
-        returned = [name for name in columns if name in version.dropped_columns]
-        if retyped or returned:
-            rows = self._live_rows(version).withColumns({name: F.col(name).cast(columns[name]) for name in retyped})
-            version = self._rewritten(version, rows)
-        removed = [name for name in version.columns if name not in columns]
-        return replace(version, columns=columns, dropped_columns=[*version.dropped_columns, *removed])
-
-    def _rewritten(self, version: Version, rows: DataFrame) -> Version:
-        folder = self._write(rows, "rows", version.number)
-        return replace(version, rows_folder=folder, change_folders=[], dropped_columns=[])
-
-    def _write(self, rows: DataFrame, kind: str, number: int) -> str:
-        name = f"{kind}-{number:08}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.path}/{name}")
-        return name
-
-    def _publish(self, version: Version) -> Version:
-        self._folder.publish_text(f"versions/{version.number:08}.json", json.dumps(asdict(version), indent=2))
-        return version
+        retyped = {name: new for name, new in columns.items() if version.columns.get(name, new) != new}
+        if retyped or columns.keys() & version.dropped_columns:
+            version = self._merged(version, start=0, retyped=retyped)
+        dropped = [name for name in version.columns if name not in columns]
+        return replace(version, columns=columns, dropped_columns=[*version.dropped_columns, *dropped])
+
+    def _tidied(self, version: Version) -> Version:
+        """Keep the parts few. One is rewritten only once later ones add up to its size, so large ones rarely are."""
+        if len(version.parts) <= MAX_PARTS:
+            return version
+        sizes = [self._folder.size(f"parts/{part}") for part in version.parts]
+        outgrown = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
+        return self._merged(version, start=next(outgrown, len(sizes) - 2))
+
+    def _merged(self, version: Version, start: int, retyped: Mapping[str, str] | None = None) -> Version:
+        """Rewrite the parts from `start` on as one. Of their removed rows it keeps those that earlier parts added."""
+        kept, merged, part = version.parts[:start], version.parts[start:], _new_part(version.number)
+        casts = {name: F.col(name).cast(data_type) for name, data_type in (retyped or {}).items()}
+        rows = self._live_rows(version, merged).withColumns(casts)
+        self._write(rows.hint("rebalance").sortWithinPartitions(*self.key), part, "added")
+        if not kept:
+            return replace(version, parts=[part], dropped_columns=[])
+        removed = self._scan(version, merged, "removed").where(F.col(WRITTEN_IN) <= _written_for(kept[-1]))
+        self._write(removed.hint("rebalance"), part, "removed")
+        return replace(version, parts=[*kept, part])
+
+    def _write(self, rows: DataFrame, part: str, kind: str) -> None:
+        ordered = rows.sortWithinPartitions(self.sorted_by) if self.sorted_by in rows.columns else rows
+        ordered.write.parquet(*self.folders([part], kind))
+
+
+def find_tables(spark: SparkSession, location: str) -> list[StoredTable]:
+    """All tables that have been published at or below a location."""
+    folder = Folder(spark, location)
+    if folder.has("parts"):
+        version = StoredTable(spark, location).version()
+        return [StoredTable(spark, location, version.key, version.sorted_by)] if version else []
+    areas = (name for name in folder.subfolders(".") if not name.startswith("_"))
+    return [table for name in areas for table in find_tables(spark, f"{location.rstrip('/')}/{name}")]
+
+
+def _successor(version: Version, notes: Mapping[str, Any]) -> Version:
+    return replace(version, number=version.number + 1, notes=dict(notes), upserted=None)
+
+
+def _version_file(number: int) -> str:
+    return f"versions/{number:08}.json"
+
+
+def _new_part(number: int) -> str:
+    return f"{number:08}-{uuid.uuid4().hex[:8]}"
 
 
-def _stamped(rows: DataFrame, number: int, is_live: bool = True) -> DataFrame:
-    return rows.withColumns({WRITTEN_IN: F.lit(number), IS_LIVE: F.lit(is_live)})
+def _written_for(part: str) -> int:
+    return int(part.partition("-")[0])

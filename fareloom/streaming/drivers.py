@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.models import profiles, staging
-from fareloom.models.sessions import online_sessions
-from fareloom.plans.upkeep import refresh_timelines
+from fareloom.models.sessions import ended_sessions, online_spells
+from fareloom.plans.upkeep import refresh_intervals
 from fareloom.plans.warehouse import Warehouse
 from fareloom.sources.raw import stream_raw
 from fareloom.streaming.ingest import CATCH_UP, Feed, Pace, follow, run_stream, staging_feed
@@ -34,13 +32,22 @@ def stream_driver_presence(
 def stream_driver_sessions(
     spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the online sessions live. A late report shortens a session; a corrected one can move or remove it."""
+    """Keep the online sessions live. A late report shortens a session; a corrected one can move or remove it.
+
+    The stored table also holds the sessions that are still open, so that a later batch can close them.
+    """
     warehouse = Warehouse(spark, raw_dir, warehouse_dir)
     events = staging_feed(warehouse, staging.STATUS_EVENTS)
-    sessions = warehouse.stored_in("live", "driver_sessions", events.table.key)
-    refresh = partial(refresh_timelines, sessions, events.table, online_sessions, "driver_id", "event_timestamp")
+    sessions = warehouse.stored_in("live", "driver_sessions", events.table.key, sorted_by="offline_at")
+
+    def refresh() -> None:
+        refresh_intervals(
+            sessions, events.table, online_spells,
+            owner="driver_id", time="event_timestamp", start="online_at", end="offline_at",
+        )
+
     follow(warehouse, [events], pace, refresh)
-    return sessions.read()
+    return ended_sessions(sessions.read())
 
 
 def stream_driver_history(
@@ -49,8 +56,14 @@ def stream_driver_history(
     """Keep the complete driver history live. A late version takes its place in time and shortens the one before."""
     warehouse = Warehouse(spark, raw_dir, warehouse_dir)
     versions = warehouse.stored_in("live", "driver_versions", profiles.VERSION_KEY)
-    history = warehouse.stored_in("live", "driver_history", profiles.VERSION_KEY)
-    refresh = partial(refresh_timelines, history, versions, profiles.profile_history, "driver_id", "updated_at")
+    history = warehouse.stored_in("live", "driver_history", profiles.VERSION_KEY, sorted_by="valid_to")
+
+    def refresh() -> None:
+        refresh_intervals(
+            history, versions, profiles.profile_history,
+            owner="driver_id", time="updated_at", start="valid_from", end="valid_to",
+        )
+
     follow(warehouse, [Feed(staging.DRIVERS.source, profiles.dated_versions, versions)], pace, refresh)
     return history.read()
 

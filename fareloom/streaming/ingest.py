@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.models import staging
-from fareloom.operators.joins import with_keys
+from fareloom.operators.keysets import KeySet
 from fareloom.operators.latest import latest_per_key, newer_than
 from fareloom.plans.warehouse import Warehouse
 from fareloom.session import in_parallel
@@ -27,10 +27,11 @@ from fareloom.sources.tables import StoredTable
 class Pace:
     """How a stream runs. By default it works off the files that have landed, and then stops.
 
-    With `every`, such as '1 minute', it looks for new files at that interval until it is stopped.
+    With `every`, such as '1 minute', it looks for new files at that interval until it is stopped. A backlog is
+    split into batches of `files_per_batch`, so that a stop loses the work of one batch at most.
     """
 
-    files_per_batch: int | None = None
+    files_per_batch: int = 10_000
     every: str | None = None
 
 
@@ -47,11 +48,13 @@ class Feed:
     order_by: str | None = None
 
     def merge(self, raw: DataFrame) -> None:
+        """Store those of the raw rows that are newer than what the table holds for their key."""
         versions, key = self.clean(raw), self.table.key
         newest = latest_per_key(versions, key, self.order_by)
-        if stored := self.table.version():
-            newest = newer_than(newest, with_keys(self.table.read(stored), versions, key), key, self.order_by)
-        self.table.upsert(newest)
+        if not self.table.version():
+            self.table.replace(newest)
+        elif (arrived := KeySet(versions.select(*key))).count:
+            self.table.upsert(newer_than(newest, self.table.read(only=arrived.pick), key, self.order_by))
 
 
 def staging_feed(warehouse: Warehouse, staged: staging.Staging) -> Feed:
@@ -73,7 +76,7 @@ def follow(
     ]
 
     def merge_batch(batch: DataFrame) -> None:
-        in_parallel(spark, lambda feed: feed.merge(batch.select(f"{feed.source}.*")), feeds)
+        in_parallel(spark, (partial(feed.merge, batch.select(f"{feed.source}.*")) for feed in feeds))
         after_batch()
 
     together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), streams)
@@ -94,7 +97,7 @@ def run_stream(
     query = (
         stream.writeStream.outputMode("update")
         .foreachBatch(lambda batch, batch_id: write_batch(batch))
-        .option("checkpointLocation", f"{warehouse.location}/checkpoints/{name}")
+        .option("checkpointLocation", f"{warehouse.location}/_checkpoints/{name}")
         .trigger(**trigger)
         .start()
     )

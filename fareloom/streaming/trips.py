@@ -1,8 +1,8 @@
 """Live demand, revenue and fraud alerts.
 
 A trip's new version can move it to another hour or city, and a payment can be rebooked to another trip. A streaming
-aggregate can't take back what an older version added, so after each batch the groups it touched are worked out again
-from the staged tables.
+aggregate can't take back what an older version added, so after each batch the live tables are adjusted by the rows
+that it added to and removed from the staged tables.
 """
 
 from __future__ import annotations
@@ -12,19 +12,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareloom.functions.numbers import MONEY_TOTAL
 from fareloom.functions.times import floor_hour
 from fareloom.models import fraud, staging
-from fareloom.models.revenue import with_payments, with_revenue
-from fareloom.models.trips import is_surge, outcome_counts, with_measures
+from fareloom.models.revenue import realised, with_payments, with_revenue
+from fareloom.models.trips import OUTCOMES, is_surge, with_measures
 from fareloom.operators.unions import labelled, stack
-from fareloom.plans.upkeep import refresh_groups
+from fareloom.plans.upkeep import refresh_groups, refresh_totals
 from fareloom.plans.warehouse import Warehouse
-from fareloom.reports.revenue import revenue_by_day_and_city
 from fareloom.session import in_parallel
 from fareloom.sources.tables import StoredTable
 from fareloom.streaming.ingest import CATCH_UP, Feed, Pace, follow, staging_feed
 
 LIVE_KEYS = {
+    "demand_by_surge": ("city_id", "hour_start", "surge_multiplier"),
     "hourly_city_demand": ("city_id", "hour_start"),
     "trip_takings": ("trip_id",),
     "daily_city_revenue": ("trip_date", "city_id"),
@@ -48,7 +49,9 @@ def stream_daily_city_revenue(
     """Keep the daily revenue report live. A payment may come before its trip, or any time after it."""
     warehouse = Warehouse(spark, raw_dir, warehouse_dir)
     follow(warehouse, _trips_and_payments(warehouse), pace, partial(_refresh_revenue, warehouse))
-    return _live(warehouse, "daily_city_revenue").read()
+    totals = _live(warehouse, "daily_city_revenue").read()
+    known = {name: F.when(F.col("fares_known") > 0, F.col(name)) for name in ("total_net_revenue", "total_gross_revenue")}
+    return totals.withColumns(known).drop("fares_known")
 
 
 def stream_fraud_alerts(
@@ -70,13 +73,12 @@ def stream_trip_dashboards(
     """
     warehouse = Warehouse(spark, raw_dir, warehouse_dir)
     refreshes = {
-        "hourly_city_demand": _refresh_demand,
-        "daily_city_revenue": _refresh_revenue,
-        "fraud_alerts": _refresh_alerts,
+        "hourly_city_demand": partial(_refresh_demand, warehouse),
+        "daily_city_revenue": partial(_refresh_revenue, warehouse),
+        "fraud_alerts": partial(_refresh_alerts, warehouse),
     }
     _fix_alert_thresholds(warehouse)
-    refresh_all = partial(in_parallel, spark, lambda refresh: refresh(warehouse), refreshes.values())
-    follow(warehouse, _trips_and_payments(warehouse), pace, refresh_all)
+    follow(warehouse, _trips_and_payments(warehouse), pace, partial(in_parallel, spark, refreshes.values()))
     return stack(
         labelled(_live(warehouse, name).read().agg(F.count("*").alias("row_count")), live_table=name)
         for name in refreshes
@@ -92,23 +94,28 @@ def _trips_and_payments(warehouse: Warehouse) -> list[Feed]:
 
 
 def _refresh_demand(warehouse: Warehouse) -> None:
-    def demand(trips: DataFrame) -> DataFrame:
+    """A maximum can't be undone by subtraction, so trips are counted per surge value and the hours summed from that."""
+    outcomes = {f"{outcome}_trips": (F.col("status") == outcome).cast("bigint") for outcome in OUTCOMES}
+
+    def demand(counts: DataFrame) -> DataFrame:
         return (
-            trips.dropna(subset=["city_id", "hour_start"])
+            counts.dropna(subset=["city_id", "hour_start"])
             .groupBy("city_id", "hour_start")
             .agg(
-                *outcome_counts(),
-                F.count_if(is_surge()).alias("surge_trips"),
+                *(F.sum(name).alias(name) for name in ("total_trips", *outcomes)),
+                F.sum(F.when(is_surge(), F.col("total_trips")).otherwise(0)).alias("surge_trips"),
                 F.max("surge_multiplier").alias("max_surge"),
             )
         )
 
-    hour = {"hour_start": floor_hour(F.col("requested_at"))}
-    refresh_groups(_live(warehouse, "hourly_city_demand"), [warehouse.stored("stg_trips")], demand, group=hour)
+    by_surge = _live(warehouse, "demand_by_surge")
+    group = ["city_id", floor_hour(F.col("requested_at")).alias("hour_start"), "surge_multiplier"]
+    refresh_totals(by_surge, warehouse.stored("stg_trips"), group, "total_trips", outcomes)
+    refresh_groups(_live(warehouse, "hourly_city_demand"), [by_surge], demand)
 
 
 def _refresh_revenue(warehouse: Warehouse) -> None:
-    """Each trip's takings are stored, so that re-adding a day needs no join of all its trips with their payments."""
+    """Each trip's takings are stored, so that they can be taken out of its day again. `fares_known` tells 0 from null."""
 
     def takings(trips: DataFrame, payments: DataFrame) -> DataFrame:
         return with_revenue(with_payments(trips, payments)).select(
@@ -116,9 +123,15 @@ def _refresh_revenue(warehouse: Warehouse) -> None:
             "is_revenue_realised", "net_revenue", "gross_revenue",
         )
 
+    amounts = {
+        "paid_trips": F.col("is_revenue_realised").cast("bigint"),
+        "total_net_revenue": realised("net_revenue").cast(MONEY_TOTAL),
+        "total_gross_revenue": realised("gross_revenue").cast(MONEY_TOTAL),
+        "fares_known": realised("gross_revenue").isNotNull().cast("bigint"),
+    }
     per_trip = _live(warehouse, "trip_takings")
     refresh_groups(per_trip, [feed.table for feed in _trips_and_payments(warehouse)], takings)
-    refresh_groups(_live(warehouse, "daily_city_revenue"), [per_trip], revenue_by_day_and_city)
+    refresh_totals(_live(warehouse, "daily_city_revenue"), per_trip, ["trip_date", "city_id"], "total_trips", amounts)
 
 
 def _fix_alert_thresholds(warehouse: Warehouse) -> None:
