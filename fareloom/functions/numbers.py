@@ -51,6 +51,11 @@ def hundredths(value: Column) -> Column:
     return F.rint(value.cast("double") * 100).cast("bigint")
 
 
+def to_decimals(value: Column, decimals: int) -> Column:
+    """A double rounded for display or grouping. Spark's own `round` is many times slower on doubles."""
+    return F.rint(value * 10**decimals) / 10**decimals
+
+
 def is_true(condition: Column) -> Column:
     """The condition as a flag that is never null: unknown counts as false."""
     return F.coalesce(condition, F.lit(False))

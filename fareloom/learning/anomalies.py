@@ -6,12 +6,13 @@ and currencies. What is left is then compared with the other trips of the same d
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareloom.functions.numbers import clipped
+from fareloom.functions.numbers import clipped, to_decimals
 from fareloom.functions.times import whole_seconds
 from fareloom.learning.pairing import with_pairing
 from fareloom.models.revenue import with_payments
@@ -45,22 +46,21 @@ def fraud_anomaly_scores(spark: SparkSession, raw_dir: str, warehouse_dir: str |
     In `anomaly_score` the city weighs as much as the other two together: a driver who always overcharges is usual
     for themselves. Trips with equal scores share a rank.
     """
-    warehouse = Warehouse(spark, raw_dir, warehouse_dir)
-    measured = _measured(with_payments(warehouse.table("stg_trips"), warehouse.table("stg_payments")))
+    measured = _measured(with_payments(*Warehouse(spark, raw_dir, warehouse_dir).tables("stg_trips", "stg_payments")))
     trips = materialize(_against_city(with_pairing(materialize(measured, "measures"))), "deviations")
 
-    people = ("driver", "rider")
-    records = in_parallel(spark, (partial(materialize, _records(trips, f"{person}_id"), "records") for person in people))
-    trips = trips.withColumn("city_score", _distance([F.col(name) for name in LEAST_SPREAD]))
-    for person, record in zip(people, records):
-        compared = lookup(trips, record, [f"{person}_id"], spread_by="trip_id")
-        trips = compared.select(*trips.columns, _distance(list(map(_against_record, LEAST_SPREAD))).alias(f"{person}_score"))
+    people = {"driver_id": "driver_score", "rider_id": "rider_score"}
+    records = in_parallel(spark, (partial(materialize, _records(trips, person_id), "records") for person_id in people))
+    trips = trips.withColumn("city_score", _distance(map(F.col, LEAST_SPREAD)))
+    from_record = _distance(map(_against_record, LEAST_SPREAD))
+    for (person_id, name), record in zip(people.items(), records):
+        trips = lookup(trips, record, [person_id], spread_by="trip_id").select(*trips.columns, from_record.alias(name))
 
     score = (2 * F.col("city_score") + F.col("driver_score") + F.col("rider_score")) / 4
     furthest = F.greatest(*(F.struct(F.abs(name).alias("off"), F.lit(name).alias("name")) for name in LEAST_SPREAD))
     scored = trips.select(
         "trip_id", "city_id", "driver_id", "rider_id", "city_score", "driver_score", "rider_score",
-        F.round(score, SCORE_DECIMALS).alias("anomaly_score"),
+        to_decimals(score, SCORE_DECIMALS).alias("anomaly_score"),
         F.when(furthest["off"] > 0, furthest["name"]).alias("most_unusual"),
     )
     return _ranked(materialize(scored, "scores"))
@@ -115,8 +115,8 @@ def _against_record(name: str) -> Column:
     return F.coalesce((value - mean) / F.sqrt(F.greatest(variance, F.lit(1))), value)
 
 
-def _distance(deviations: list[Column]) -> Column:
-    return F.round(F.sqrt(sum(F.coalesce(deviation**2, F.lit(0)) for deviation in deviations)), SCORE_DECIMALS)
+def _distance(deviations: Iterable[Column]) -> Column:
+    return to_decimals(F.sqrt(sum(F.coalesce(deviation**2, F.lit(0)) for deviation in deviations)), SCORE_DECIMALS)
 
 
 def _ranked(scored: DataFrame) -> DataFrame:

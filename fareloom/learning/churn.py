@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fareloom.defaults import CHURN_PREDICTED_ON
 from fareloom.functions.numbers import clipped
 from fareloom.functions.times import days_between, instant
-from fareloom.learning.classifier import fit_probability, quality, report_quality
+from fareloom.learning.classifier import fit, quality, report_quality
 from fareloom.models import staging
 from fareloom.models.lifetime import IDLE_DAYS
 from fareloom.plans.warehouse import Warehouse
@@ -37,15 +37,18 @@ def driver_churn_prediction(
     # Where the records begin in mid-period, every driver would look idle for the first part of it.
     covered = periods.groupBy("period").agg(F.max("first_trip_age").alias("age")).where(F.col("age") > IDLE_DAYS - 7)
     examples = periods.where(F.col("period") > 0).join(covered, "period", "left_semi")
-    probability = fit_probability(examples, _features(), "idle_next_period")
+    features = _features()
+    model = fit(examples, features, "idle_next_period")
 
     scored = (
         periods.where(F.col("period") == 0)
         .join(warehouse.table("stg_drivers"), "driver_id", "left_semi")
-        .select("driver_id", "days_since_last_trip", "is_churned", probability.alias("churn_probability"))
+        .withColumn("churn_probability", model.probability(features))
+        .select("driver_id", "days_since_last_trip", "is_churned", "churn_probability")
     )
     report_quality(
         warehouse.stored_in("audit", "churn_model_quality", ["scored_by"]),
+        model,
         quality(scored, "is_churned", "churn_probability", "days_since_last_trip"),
     )
     return scored
@@ -58,10 +61,8 @@ def _driver_periods(warehouse: Warehouse, predicted_on: date) -> DataFrame:
     online = staging.STATUS_EVENTS.stage(reports).select(
         "driver_id", F.col("event_timestamp").alias("time"), (F.col("status") == "online").alias("is_online")
     )
-    profiles = staging.DRIVERS.clean(warehouse.table("drivers_raw")).select(
-        "driver_id", F.col("updated_at").alias("time"), F.struct("updated_at", "driver_status", "rating").alias("profile")
-    )
-    trips = warehouse.table("stg_trips").select("driver_id", F.col("requested_at").alias("time"), F.lit(True).alias("is_trip"))
+    profiles = staging.DRIVERS.clean(warehouse.table("drivers_raw")).withColumnRenamed("updated_at", "time")
+    trips = warehouse.table("stg_trips").selectExpr("driver_id", "requested_at as time", "true as is_trip")
 
     days_back = days_between(F.col("time"), instant(predicted_on - timedelta(days=1)))
     period, age = F.floor(days_back / IDLE_DAYS).alias("period"), F.pmod(days_back, F.lit(IDLE_DAYS)) + 1
@@ -78,7 +79,8 @@ def _driver_periods(warehouse: Warehouse, predicted_on: date) -> DataFrame:
             F.max(F.when(is_trip, age)).alias("first_trip_age"),
         )
     )
-    changes = profiles.groupBy("driver_id", period).agg(F.max("profile").alias("profile"))
+    last_profile = F.max(F.struct("time", "driver_status", "rating"))
+    changes = profiles.groupBy("driver_id", period).agg(last_profile.alias("profile"))
 
     in_time = Window.partitionBy("driver_id").orderBy(F.desc("period"))
 

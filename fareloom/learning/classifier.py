@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareloom.functions.numbers import to_decimals
 from fareloom.session import materialize
 from fareloom.sources.tables import StoredTable
 
@@ -22,29 +25,37 @@ WEIGHT_DECIMALS = 4
 PROBABILITY_DECIMALS = 6
 
 
-def fit_probability(examples: DataFrame, features: Mapping[str, Column], outcome: str) -> Column:
-    """Learn a boolean outcome from features of roughly unit scale, and return its probability as an expression.
+@dataclass(frozen=True)
+class Classifier:
+    """A fitted model. It scores with a plain expression, so scoring needs neither vectors nor Python."""
 
-    A null feature counts as 0. Examples that agree to one decimal are merged into one weighted row, so the
-    optimiser's many passes run over far fewer rows than there are examples. Unless both outcomes occur, there is
-    nothing to learn and the probability is a constant.
+    intercept: float
+    weights: dict[str, float]
+
+    def probability(self, features: Mapping[str, Column]) -> Column:
+        terms = (weight * _number(features[name]) for name, weight in self.weights.items())
+        return to_decimals(1 / (1 + F.exp(-sum(terms, F.lit(self.intercept)))), PROBABILITY_DECIMALS)
+
+
+def fit(examples: DataFrame, features: Mapping[str, Column], outcome: str) -> Classifier:
+    """Learn a boolean outcome from features of roughly unit scale. A null feature counts as 0.
+
+    Examples that agree to one decimal are merged into one weighted row, so the optimiser's many passes run over far
+    fewer rows than there are examples. Unless both outcomes occur, there is nothing to learn but a constant.
     """
-    values = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features.values()]
     cells = examples.groupBy(
-        F.array(*(F.rint(value * 10) / 10 for value in values)).alias("features"),
+        F.array(*(to_decimals(_number(feature), 1) for feature in features.values())).alias("features"),
         F.col(outcome).cast("double").alias("label"),
     )
     weighted = materialize(cells.count(), "examples")
     seen = dict(weighted.groupBy("label").sum("count").collect())
     if len(seen) < 2:
-        return F.lit((seen.get(1.0, 0) + 1) / (sum(seen.values()) + 2))
+        return Classifier(math.log((seen.get(1.0, 0) + 1) / (seen.get(0.0, 0) + 1)), {})
 
     regression = LogisticRegression(weightCol="count", regParam=RIDGE_PENALTY)
     model = regression.fit(weighted.withColumn("features", array_to_vector(F.col("features"))))
-    weights = [round(float(weight), WEIGHT_DECIMALS) for weight in model.coefficients.toArray()]
-    logger.info("Learned from %d examples: %s", sum(seen.values()), dict(zip(features, weights)))
-    logit = sum((weight * value for weight, value in zip(weights, values)), round(model.intercept, WEIGHT_DECIMALS))
-    return F.rint(10**PROBABILITY_DECIMALS / (1 + F.exp(-logit))) / 10**PROBABILITY_DECIMALS
+    weights = (round(float(weight), WEIGHT_DECIMALS) for weight in model.coefficients.toArray())
+    return Classifier(round(model.intercept, WEIGHT_DECIMALS), dict(zip(features, weights)))
 
 
 def quality(scored: DataFrame, outcome: str, probability: str, baseline: str) -> DataFrame:
@@ -72,7 +83,12 @@ def quality(scored: DataFrame, outcome: str, probability: str, baseline: str) ->
     )
 
 
-def report_quality(table: StoredTable, measured: DataFrame) -> None:
-    """Store the two rows that `quality` gives, and write them to the log."""
-    for row in table.read(table.replace(measured)).collect():
+def report_quality(table: StoredTable, model: Classifier, measured: DataFrame) -> None:
+    """Store the two rows that `quality` gives, with the model's weights as the version's notes, and log them."""
+    version = table.replace(measured, notes={"intercept": model.intercept, "weights": model.weights})
+    for row in table.read(version).collect():
         logger.info("%s: %s", table.name, row.asDict())
+
+
+def _number(feature: Column) -> Column:
+    return F.coalesce(feature.cast("double"), F.lit(0.0))

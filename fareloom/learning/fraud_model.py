@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fareloom.defaults import FRAUD_TRAINING_ENDS
 from fareloom.functions.numbers import clipped
 from fareloom.functions.times import instant
-from fareloom.learning.classifier import fit_probability, quality, report_quality
+from fareloom.learning.classifier import fit, quality, report_quality
 from fareloom.learning.pairing import with_pairing
 from fareloom.models.fraud import SIGNALS
 from fareloom.models.trips import is_completed
@@ -50,10 +50,12 @@ def fraud_model_scores(
     judged = facts.join(read_fraud_reviews(spark, warehouse.raw_dir), "trip_id", "left").withColumn("split", split)
     trips = with_pairing(materialize(judged.drop("reviewed_at"), "judged-trips"))
 
-    probability = fit_probability(trips.where(F.col("split") == "train"), _features(), "is_fraud")
-    scored = trips.withColumn("fraud_probability", probability)
+    features = _features()
+    model = fit(trips.where(F.col("split") == "train"), features, "is_fraud")
+    scored = trips.withColumn("fraud_probability", model.probability(features))
     report_quality(
         warehouse.stored_in("audit", "fraud_model_quality", ["scored_by"]),
+        model,
         quality(scored.where(F.col("split") == "test"), "is_fraud", "fraud_probability", "fraud_signal_score"),
     )
     return scored.select("trip_id", "split", "fraud_signal_score", "fraud_probability")

@@ -52,4 +52,5 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _renamed(rows: DataFrame, column: str, leaders: DataFrame, spread_by: str) -> DataFrame:
     names = leaders.select(F.col("node").alias(column), F.col("leader").alias("_new_name"))
-    return lookup(rows, names, [column], spread_by).withColumn(column, F.coalesce("_new_name", column)).drop("_new_name")
+    named = lookup(rows, names, [column], spread_by)
+    return named.withColumn(column, F.coalesce("_new_name", column)).drop("_new_name")

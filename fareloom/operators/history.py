@@ -52,13 +52,10 @@ def valid_at(history: DataFrame, moments: Sequence[datetime]) -> DataFrame:
 def unchanged_periods(versions: DataFrame, key: str, changed_at: str, tracked: Sequence[str]) -> DataFrame:
     """Merge consecutive versions that agree in the tracked columns into periods, numbered from 1 per key."""
     values = F.struct(*tracked)
-    followed = with_next(
-        versions.select(key, changed_at, *tracked), key, [changed_at], {"valid_to": F.col(changed_at), "following": values}
-    )
-    marked = followed.withColumn("ends_period", (~values.eqNullSafe(F.col("following"))).cast("bigint"))
-    numbered = with_running(
-        materialize(marked.drop("following"), "versions"), key, [changed_at], "periods_before", F.sum, F.col("ends_period")
-    )
+    from_next = {"valid_to": F.col(changed_at), "next_values": values}
+    followed = with_next(versions.select(key, changed_at, *tracked), key, [changed_at], from_next)
+    ends_period = (~values.eqNullSafe(F.col("next_values"))).cast("bigint")
+    numbered = with_running(materialize(followed, "versions"), key, [changed_at], "periods_before", F.sum, ends_period)
     period_number = (F.coalesce("periods_before", F.lit(0)) + 1).alias("period_number")
     return numbered.groupBy(key, period_number, *tracked).agg(
         F.min(changed_at).alias("valid_from"),

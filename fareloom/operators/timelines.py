@@ -141,7 +141,6 @@ def _with_slices(rows: DataFrame, sort_columns: Sequence[str], **positions: Colu
     # A binary search with one projection per step, which Spark compiles into a single pass over the rows. Never
     # filter on a slice: pushing the filter down would paste each step into the next, doubling in size every time.
     for step in (2**bit for bit in reversed(range(bits))):
-        sliced = sliced.withColumns(
-            {name: F.expr(f"{name} + if(get(_cuts, {name} + {step - 1}) <= {name}_of, {step}, 0)") for name in positions}
-        )
+        is_past = {name: f"get(_cuts, {name} + {step - 1}) <= {name}_of" for name in positions}
+        sliced = sliced.withColumns({name: F.expr(f"{name} + if({is_past[name]}, {step}, 0)") for name in positions})
     return sliced.drop(*(f"{name}_of" for name in positions))

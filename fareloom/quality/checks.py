@@ -113,7 +113,7 @@ def count_failures(checks: Mapping[str, Sequence[Check]], tables: Mapping[str, D
     """
     numbered = [(table, check) for table, listed in checks.items() for check in listed]
     probes = stack(_probes(name, tables[name], numbered) for name in tables_needed(checks))
-    every_check = probes.sparkSession.range(len(numbered), numPartitions=1).select(F.col("id").cast("int").alias("check"))
+    every_check = probes.sparkSession.range(len(numbered), numPartitions=1).selectExpr("int(id) as check")
 
     def of_check(values: Sequence[str]) -> str:
         return f"array({', '.join(map(repr, values))})[check]"

@@ -75,7 +75,12 @@ CHECKS: dict[str, dict[str, list[Check]]] = {
             RefersTo("driver_id", "stg_drivers"),
             RefersTo("city_id", "stg_cities"),
         ],
-        "stg_payments": [*primary_key("payment_id"), *_PAYMENTS, *not_null("currency"), RefersTo("trip_id", "stg_trips")],
+        "stg_payments": [
+            *primary_key("payment_id"),
+            *_PAYMENTS,
+            *not_null("currency"),
+            RefersTo("trip_id", "stg_trips"),
+        ],
         "stg_riders": [*primary_key("rider_id"), *_RIDERS, *not_null("country")],
         "stg_drivers": [*_DRIVERS, RefersTo("city_id", "stg_cities")],
         "stg_driver_status_events": [*_EVENTS, *not_null("status"), RefersTo("driver_id", "stg_drivers")],

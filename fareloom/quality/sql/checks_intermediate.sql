@@ -35,7 +35,9 @@ from (
         select 'int_driver_trip_summary' as table_name,
             count(*) - count(columns('^(driver_id|total_trips|is_churned|days_since_last_trip)$'))
                 as '\1:not_null',
-            (select count(*) from (select 1 from int_driver_trip_summary group by driver_id having count(driver_id) > 1))
+            (select count(*) from (
+                select 1 from int_driver_trip_summary group by driver_id having count(driver_id) > 1
+            ))
                 as "driver_id:unique"
         from int_driver_trip_summary
         union all by name

@@ -4,7 +4,7 @@ select table_name, split_part(name, ':', 1) as column_name, split_part(name, ':'
 from (
     unpivot (
         select 'fct_trips' as table_name,
-            count(*) - count(columns('^(.*_id|trip_date|trip_status|is_revenue_realised|fraud_signal_score|risk_tier)$'))
+            count(*) - count(columns('^(.*_id|trip_(?:date|status)|is_revenue_realised|fraud_signal_score|risk_tier)$'))
                 as '\1:not_null',
             (select count(*) from (select 1 from fct_trips group by trip_id having count(trip_id) > 1))
                 as "trip_id:unique",

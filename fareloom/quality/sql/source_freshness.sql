@@ -1,5 +1,6 @@
 with newest as (
-    select source_table, warn_age, error_age, max(loaded_at) as max_loaded_at, timestamp '2025-07-01 02:30' as checked_at
+    select source_table, warn_age, error_age, max(loaded_at) as max_loaded_at,
+        timestamp '2025-07-01 02:30' as checked_at
     from freshness_limits
     left join monitored_rows using (source_table)
     group by source_table, warn_age, error_age

@@ -214,7 +214,7 @@ class StoredTable:
         """Bring a version to new columns. Files are rewritten only where reading them as they are would mislead."""
         retyped = {name: new for name, new in columns.items() if version.columns.get(name, new) != new}
         if retyped or columns.keys() & version.dropped_columns:
-            version = self._merged(version, start=0, retyped=retyped)
+            version = replace(self._merged(version, start=0, retyped=retyped), replaced_in=version.number)
         dropped = [name for name in version.columns if name not in columns]
         return replace(version, columns=columns, dropped_columns=[*version.dropped_columns, *dropped])
 

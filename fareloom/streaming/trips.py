@@ -50,7 +50,8 @@ def stream_daily_city_revenue(
     warehouse = Warehouse(spark, raw_dir, warehouse_dir)
     follow(warehouse, _trips_and_payments(warehouse), pace, partial(_refresh_revenue, warehouse))
     totals = _live(warehouse, "daily_city_revenue").read()
-    known = {name: F.when(F.col("fares_known") > 0, F.col(name)) for name in ("total_net_revenue", "total_gross_revenue")}
+    revenues = ("total_net_revenue", "total_gross_revenue")
+    known = {name: F.when(F.col("fares_known") > 0, F.col(name)) for name in revenues}
     return totals.withColumns(known).drop("fares_known")
 
 
@@ -115,7 +116,7 @@ def _refresh_demand(warehouse: Warehouse) -> None:
 
 
 def _refresh_revenue(warehouse: Warehouse) -> None:
-    """Each trip's takings are stored, so that they can be taken out of its day again. `fares_known` tells 0 from null."""
+    """Each trip's takings are stored, so they can be taken out of its day again. `fares_known` tells 0 from null."""
 
     def takings(trips: DataFrame, payments: DataFrame) -> DataFrame:
         return with_revenue(with_payments(trips, payments)).select(
