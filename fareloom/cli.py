@@ -32,7 +32,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job, output, shown = COMMANDS[options.pop("job")], options.pop("output"), options.pop("show")
     parameters = inspect.signature(job).parameters
     if "runs" in parameters:
-        options["runs"] = [Run(options.pop("as_of"), options.pop("synced_through"))]
+        options["runs"] = [Run(*map(options.pop, Run._fields))]
     if "pace" in parameters:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every"))
 
@@ -68,6 +68,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job, now: datetime) -> N
         if name == "runs":
             _add_option(command, "as_of", date, now.date())
             _add_option(command, "synced_through", datetime, None)
+            _add_option(command, "landed_after", datetime, None)
         elif name == "pace":
             _add_option(command, "files_per_batch", int, CATCH_UP.files_per_batch)
             _add_option(command, "every", str, CATCH_UP.every)

@@ -10,10 +10,15 @@ from typing import NamedTuple
 
 
 class Run(NamedTuple):
-    """One scheduled run: its business date, and the last sync it sees (None for all that has landed)."""
+    """One scheduled run: its business date, and the last sync it sees (None for all that has landed).
+
+    With `landed_after`, incremental loads don't open the raw files last modified before then. Give a time safely
+    before the previous run began.
+    """
 
     as_of: date
     synced_through: datetime | None = None
+    landed_after: datetime | None = None
 
 
 AS_OF = date(2025, 7, 1)

@@ -15,24 +15,24 @@ _WHITE_SPACE_CODE_POINTS = (
 WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODE_POINTS))
 
 
-def trimmed(text: Column | str) -> Column:
-    """The text without white space of any kind at either end.
+def trimmed(column: str) -> Column:
+    """The column's text without white space of any kind at either end.
 
     Trimming a set of characters is slow, so text that begins and ends in visible ASCII is passed through.
     """
-    text = F.col(text) if isinstance(text, str) else text
-    is_tidy = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
-    return F.when(is_tidy, text).otherwise(F.trim(text, F.lit(WHITE_SPACE)))
+    text = f"`{column}`"
+    is_tidy = " and ".join(f"{end} >= '!' and {end} <= '~'" for end in (text, f"substring({text}, -1)"))
+    return F.expr(f"if({is_tidy}, {text}, btrim({text}, '{WHITE_SPACE}'))")
 
 
-def lower_trimmed(text: Column | str) -> Column:
+def lower_trimmed(column: str) -> Column:
     """The canonical form of a category or name."""
-    return F.lower(trimmed(text))
+    return F.lower(trimmed(column))
 
 
-def upper_trimmed(text: Column | str) -> Column:
+def upper_trimmed(column: str) -> Column:
     """The canonical form of a code, such as a currency."""
-    return F.upper(trimmed(text))
+    return F.upper(trimmed(column))
 
 
 def mapped(column: str, values: Mapping[str, str]) -> Column:

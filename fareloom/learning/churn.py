@@ -35,8 +35,8 @@ def driver_churn_prediction(
     periods = materialize(_driver_periods(warehouse, predicted_on), "driver-periods")
 
     # Where the records begin in mid-period, every driver would look idle for the first part of it.
-    covered = periods.groupBy("period").agg(F.max("first_trip_age").alias("age")).where(F.col("age") > IDLE_DAYS - 7)
-    examples = periods.where(F.col("period") > 0).join(covered, "period", "left_semi")
+    oldest_covered = periods.where(F.col("first_trip_age") > IDLE_DAYS - 7).agg(F.max("period")).scalar()
+    examples = periods.where((F.col("period") > 0) & (F.col("period") <= F.greatest(oldest_covered, F.lit(1))))
     features = _features()
     model = fit(examples, features, "idle_next_period")
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
-from operator import and_
+from heapq import nlargest
+from itertools import pairwise
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -12,24 +15,30 @@ from fareloom.operators.joins import join_on, salted_join
 
 BROADCAST_KEYS = 1_000_000
 
+# Ids are covered by a few ranges rather than one, so that a stray old id doesn't drag in all that lies between. The
+# gaps are looked for between blocks of ids.
+MAX_RANGES = 16
+BLOCK_BITS = 20
+MAX_BLOCKS = 10_000
+
 
 class KeySet:
     """Keys of fixed width, such as ids and times. They may repeat, and null is a key like any other.
 
-    Creating the set runs one small job that counts the keys and finds their range. The keys are read again for every
-    use, so they should come straight from files.
+    Creating the set counts the keys and finds their ranges. The keys are read again for every use, so they should
+    come straight from files.
     """
 
     def __init__(self, keys: DataFrame):
         self._keys = keys
-        self.count, *ranges = keys.agg(F.count("*"), *map(_range, keys.columns)).collect()[0]
-        self._has_null = any(found.has_null for found in ranges)
-        self._in_range = reduce(and_, (_within(*column, found) for column, found in zip(keys.dtypes, ranges)))
+        self.count, *extents = keys.agg(F.count("*"), *map(_extent, keys.columns)).collect()[0]
+        self._has_null = any(extent.has_null for extent in extents)
+        self._in_range = reduce(and_, map(self._covers, keys.columns, extents))
 
     def pick(self, rows: DataFrame, spread_by: str | None = None) -> DataFrame:
         """The rows that have one of the keys. Name a column to spread by if one key can have many rows.
 
-        The range is pushed into the scan. Ids rise with time and changes concern recent records, so Parquet's
+        The ranges are pushed into the scan. Ids rise with time and changes concern recent records, so Parquet's
         statistics skip nearly all of a table that is stored in key order. If they don't, only time is lost.
         """
         candidates, key = rows.where(self._in_range), self._keys.columns
@@ -39,14 +48,26 @@ class KeySet:
             return salted_join(candidates, self._keys.distinct(), key, "left_semi", spread_by, self._has_null)
         return join_on(candidates, self._keys.distinct(), key, "left_semi", self._has_null)
 
+    def _covers(self, name: str, extent: Row) -> Column:
+        """A plain filter that all keys pass in one column."""
+        data_type = dict(self._keys.dtypes)[name]
+        ranges = [(extent.low, extent.high)]
+        if data_type == "bigint" and extent.low and (int(extent.high) - int(extent.low)) >> BLOCK_BITS:
+            blocks = self._keys.dropna(subset=name).groupBy(F.shiftright(name, BLOCK_BITS))
+            occupied = blocks.agg(F.min(name), F.max(name)).take(MAX_BLOCKS + 1)
+            if len(occupied) <= MAX_BLOCKS:
+                ranges = _split_at_widest_gaps(sorted(block[1:] for block in occupied))
+        within = [F.col(name).between(*(F.lit(bound).cast(data_type) for bound in bounds)) for bounds in ranges]
+        return reduce(or_, [*within, F.col(name).isNull()] if extent.has_null else within)
+
 
-def _range(name: str) -> Column:
+def _extent(name: str) -> Column:
     """The bounds travel as text, which no time zone on the way can shift."""
     return F.expr(
         f"struct(string(min(`{name}`)) as low, string(max(`{name}`)) as high, bool_or(`{name}` is null) as has_null)"
     )
 
 
-def _within(name: str, data_type: str, found: Row) -> Column:
-    between = F.col(name).between(F.lit(found.low).cast(data_type), F.lit(found.high).cast(data_type))
-    return between | F.col(name).isNull() if found.has_null else between
+def _split_at_widest_gaps(blocks: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
+    splits = nlargest(MAX_RANGES - 1, range(1, len(blocks)), key=lambda at: blocks[at][0] - blocks[at - 1][1])
+    return [(blocks[first][0], blocks[end - 1][1]) for first, end in pairwise([0, *sorted(splits), len(blocks)])]

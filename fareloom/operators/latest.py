@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 def precedence(columns: Sequence[str], key: Sequence[str], order_by: str | None) -> Column:
     """What versions are compared by: `order_by`, then the other columns from left to right, null lowest."""
     leading = [order_by] if order_by else []
-    return F.struct(*leading, *(name for name in columns if name not in key and name != order_by))
+    compared = [*leading, *(name for name in columns if name not in key and name != order_by)]
+    return F.expr(f"struct(`{'`, `'.join(compared)}`)")
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: str | None = None) -> DataFrame:
@@ -21,7 +22,7 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: str | None = N
     before the shuffle, so a key with millions of copies sends one row per input task.
     """
     winners = rows.groupBy(*key).agg(F.max(precedence(rows.columns, key, order_by)).alias("_winner"))
-    return winners.select(*(name if name in key else f"_winner.{name}" for name in rows.columns))
+    return winners.selectExpr(*(f"`{name}`" if name in key else f"_winner.`{name}`" for name in rows.columns))
 
 
 def newer_than(candidates: DataFrame, held: DataFrame, key: Sequence[str], order_by: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ DOMAIN_TAGS = {"operations": "operations", "drivers": "operations", "finance": "
 
 @dataclass(frozen=True)
 class Model:
-    """A named table. `build` takes its `inputs` in order, and then the as-of date if the model is `dated`.
+    """A named table. `build` takes its `inputs` in order, and then the as-of date if it `needs_as_of`.
 
     `control_column` is summed after every build, so that runs and layers can be reconciled with each other.
     """
@@ -29,11 +29,12 @@ class Model:
     domain: str | None = None
     control_column: str | None = None
     sorted_by: str | None = None
-    dated: bool = False
+    dated_by: str | None = None
+    needs_as_of: bool = False
     is_view: bool = False
 
     def rows(self, inputs: Sequence[DataFrame], as_of: date) -> DataFrame:
-        return self.build(*inputs, as_of) if self.dated else self.build(*inputs)
+        return self.build(*inputs, as_of) if self.needs_as_of else self.build(*inputs)
 
     @property
     def area(self) -> str:
@@ -45,8 +46,10 @@ class Model:
 
 
 def _staged(table: staging.Staging, **options: str) -> Model:
-    is_view = table not in staging.INCREMENTAL
-    return Model(table.name, "staging", table.stage, (table.source,), (table.key,), is_view=is_view, **options)
+    return Model(
+        table.name, "staging", table.stage, inputs=(table.source,), key=(table.key,),
+        dated_by=table.cursor, is_view=table not in staging.INCREMENTAL, **options,
+    )
 
 
 _MODELS = (
@@ -59,7 +62,7 @@ _MODELS = (
     _staged(staging.STATUS_EVENTS),
     Model(
         "int_trips_enriched", "intermediate", trips.enriched_trips, domain="operations",
-        inputs=("stg_trips", "stg_cities"), key=("trip_id",), control_column="base_fare",
+        inputs=("stg_trips", "stg_cities"), key=("trip_id",), control_column="base_fare", dated_by="updated_at",
     ),
     Model(
         "int_surge_thresholds", "intermediate", fraud.surge_thresholds, domain="operations",
@@ -76,7 +79,7 @@ _MODELS = (
     ),
     Model(
         "int_driver_trip_summary", "intermediate", lifetime.driver_trip_summary, domain="drivers",
-        inputs=("stg_trips",), key=("driver_id",), control_column="total_revenue", dated=True,
+        inputs=("stg_trips",), key=("driver_id",), control_column="total_revenue", needs_as_of=True,
     ),
     Model(
         "int_driver_activity", "intermediate", sessions.driver_activity, domain="drivers",
@@ -84,7 +87,7 @@ _MODELS = (
     ),
     Model(
         "int_rider_lifetime_value", "intermediate", lifetime.rider_lifetime_value, domain="riders",
-        inputs=("stg_riders", "stg_trips"), key=("rider_id",), control_column="total_spent", dated=True,
+        inputs=("stg_riders", "stg_trips"), key=("rider_id",), control_column="total_spent", needs_as_of=True,
     ),
     Model(
         "fct_trips", "marts", marts.trip_facts,

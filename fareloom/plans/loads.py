@@ -27,7 +27,7 @@ from fareloom.operators.timelines import with_running
 from fareloom.operators.unions import labelled, stack
 from fareloom.plans.warehouse import Warehouse
 from fareloom.session import in_parallel, materialize
-from fareloom.sources.tables import SIGN, StoredTable, Version
+from fareloom.sources.tables import DAY, SIGN, StoredTable, Version
 
 LOOKBACK_HOURS = 72
 
@@ -53,26 +53,30 @@ def load(
     """Load one staging table, without the columns in `omit`. A full refresh ignores the mark and replaces the table."""
     table = warehouse.stored(staged.name)
     before = table.version()
-    mark = None if full_refresh else high_water_mark(table, staged.cursor)
-    taken = after_mark(warehouse.table(staged.source), staged.cursor, mark, lookback_hours)
+    mark = None if full_refresh else high_water_mark(table)
+    source = warehouse.newly_landed(staged.source) if mark else warehouse.table(staged.source)
+    taken = after_mark(source, staged.cursor, mark, lookback_hours)
     rows = staged.stage(taken).drop(*omit)
     after = table.replace(rows) if full_refresh else table.upsert(rows, notes=mark_note(mark))
     return Load(table, mark, taken, before, after)
 
 
-def high_water_mark(table: StoredTable, cursor: str) -> datetime | None:
-    """The greatest cursor in the stored table; None without a table or a cursor.
+def high_water_mark(table: StoredTable) -> datetime | None:
+    """The greatest value of the cursor that a stored table is dated by; None without a table or a value.
 
-    A row is never replaced by an older one, so replaced rows needn't be sorted out, and the scan can skip all that
-    lies below the mark that the last load noted.
+    A row is never replaced by an older one, so the days before the mark that the last load noted are skipped.
     """
     version = table.version()
     if version is None:
         return None
-    rows = table.changes(version).where(F.col(SIGN) > 0)
-    if noted := version.notes.get("mark"):
-        rows = rows.where(F.col(cursor) >= instant(datetime.fromisoformat(noted)))
-    return rows.agg(F.max(cursor)).collect()[0][0]
+    noted = version.notes.get("mark")
+    rows = table.read(version, only=partial(from_day_of, noted and datetime.fromisoformat(noted)))
+    return rows.agg(F.max(table.dated_by)).collect()[0][0]
+
+
+def from_day_of(mark: datetime | None, stored: DataFrame) -> DataFrame:
+    """Select the stored rows dated on the day of the mark or later. Without a mark, all rows."""
+    return stored.where(F.col(DAY) >= instant(mark).cast("date")) if mark else stored
 
 
 def mark_note(mark: datetime | None) -> dict[str, str]:

@@ -17,7 +17,7 @@ from fareloom.functions.times import instant
 from fareloom.operators.joins import join_on, lookup
 from fareloom.operators.keysets import KeySet
 from fareloom.operators.unions import stack
-from fareloom.sources.tables import SIGN, Selection, StoredTable
+from fareloom.sources.tables import DAY, SIGN, Selection, StoredTable
 
 
 class _Backlog:
@@ -95,38 +95,30 @@ def refresh_totals(
 
 
 def refresh_intervals(
-    target: StoredTable,
-    source: StoredTable,
-    build: Callable[[DataFrame], DataFrame],
-    owner: str,
-    time: str,
-    start: str,
-    end: str,
+    target: StoredTable, source: StoredTable, build: Callable[[DataFrame], DataFrame], owner: str, start: str
 ) -> None:
-    """Keep `target` equal to `build(source)`, whose rows last from a source row's `time` until its owner's next.
+    """Keep `target` equal to `build(source)`, whose rows last from a source row's time until its owner's next.
 
-    Both tables have the same key, and `end` is null where there is no next row yet. An owner's intervals are built
-    again from their earliest change on. Of the earlier ones, only the one that reaches that change gets a new end.
+    Both tables have the same key. The source is dated by its time, and the target by its end, which is null where
+    there is no next row yet. An owner's intervals are built again from their earliest change on. Of the earlier ones,
+    only the one that reaches that change gets a new end.
     """
     backlog = _Backlog(target, [source])
     if backlog.needs_rebuild:
         target.replace(build(backlog.rows(source)), backlog.notes)
     elif changes := backlog.changes():
-        changed = stack(changes)
+        changed, time, end, since = stack(changes), source.dated_by, target.dated_by, F.col("_since")
         first_changes = changed.groupBy(owner).agg(F.min(time).alias("_since"))
-        earliest, since = instant(changed.agg(F.min(time)).collect()[0][0]), F.col("_since")
+        is_recent = F.col(DAY) >= instant(changed.agg(F.min(time)).collect()[0][0]).cast("date")
 
         def with_first_change(rows: DataFrame) -> DataFrame:
             return lookup(rows, first_changes, [owner], _finer_key(source, [owner]), null_matches=True)
 
         def affected(intervals: DataFrame) -> DataFrame:
-            recent = intervals.where(F.col(end).isNull() | (F.col(end) >= earliest))
-            return with_first_change(recent).where(F.coalesce(end, since) >= since)
-
-        def from_first_change(rows: DataFrame) -> DataFrame:
-            return with_first_change(rows.where(F.col(time) >= earliest)).where(F.col(time) >= since)
+            candidates = intervals.where(is_recent | F.col(DAY).isNull())
+            return with_first_change(candidates).where(F.coalesce(end, since) >= since)
 
-        tail = backlog.rows(source, from_first_change)
+        tail = backlog.rows(source, lambda rows: with_first_change(rows.where(is_recent)).where(F.col(time) >= since))
         reaching = target.read(only=lambda intervals: affected(intervals).where(F.col(start) < since))
         new_ends = tail.groupBy(owner).agg(F.min(time).alias(end))
         mended = join_on(reaching.drop(end), new_ends, [owner], "left", null_matches=True)

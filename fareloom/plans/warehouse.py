@@ -32,25 +32,31 @@ class Warehouse:
         location: str | None = None,
         as_of: date = AS_OF,
         synced_through: datetime | None = None,
+        landed_after: datetime | None = None,
     ):
         self.spark = spark
         self.raw_dir = str(raw_dir).rstrip("/")
         self.location = str(location).rstrip("/") if location else new_folder(spark, "warehouse")
         self.as_of = as_of
         self.synced_through = synced_through
+        self.landed_after = landed_after
 
     def during(self, run: Run) -> Warehouse:
         """The same warehouse as a scheduled run sees it."""
-        return Warehouse(self.spark, self.raw_dir, self.location, run.as_of, run.synced_through)
+        return Warehouse(self.spark, self.raw_dir, self.location, run.as_of, run.synced_through, run.landed_after)
+
+    def newly_landed(self, name: str) -> DataFrame:
+        """A raw table without the files that earlier runs are known to have loaded."""
+        return raw.read_raw(self.spark, self.raw_dir, name, self.synced_through, self.landed_after)
 
     def stored(self, name: str) -> StoredTable:
         """Where a model is kept: one area per layer and per intermediate domain, so each can have its own access."""
         model = MODELS[name]
-        return self.stored_in(model.area, name, model.key, model.sorted_by)
+        return self.stored_in(model.area, name, model.key, sorted_by=model.sorted_by, dated_by=model.dated_by)
 
-    def stored_in(self, area: str, name: str, key: Sequence[str], sorted_by: str | None = None) -> StoredTable:
+    def stored_in(self, area: str, name: str, key: Sequence[str], **layout: str | None) -> StoredTable:
         """A table of this warehouse that isn't one of the models, such as a snapshot or a log."""
-        return StoredTable(self.spark, f"{self.location}/{area}/{name}", key, sorted_by)
+        return StoredTable(self.spark, f"{self.location}/{area}/{name}", key, **layout)
 
     def table(self, name: str) -> DataFrame:
         """A raw table or a model. A model is read as stored, and worked out from its inputs if it isn't."""

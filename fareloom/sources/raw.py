@@ -6,6 +6,7 @@ and is never null. Every other column can be null, and a key can come any number
 
 from __future__ import annotations
 
+from calendar import timegm
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,10 +45,20 @@ SCHEMAS = {
 FRAUD_REVIEWS_SCHEMA = "trip_id bigint, is_fraud boolean, reviewed_at timestamp_ntz"
 
 
-def read_raw(spark: SparkSession, raw_dir: str, table: str, synced_through: datetime | None = None) -> DataFrame:
-    """A raw table, whole or as it stood after the sync at `synced_through`."""
+def read_raw(
+    spark: SparkSession,
+    raw_dir: str,
+    table: str,
+    synced_through: datetime | None = None,
+    landed_after: datetime | None = None,
+) -> DataFrame:
+    """A raw table: whole, as it stood after the sync at `synced_through`, or just the files modified lately."""
     rows = spark.read.schema(SCHEMAS[table]).parquet(f"{raw_dir}/{table}.parquet")
-    return rows if synced_through is None else rows.where(F.col("synced_at") <= instant(synced_through))
+    if landed_after:
+        rows = rows.where(F.unix_seconds("_metadata.file_modification_time") >= timegm(landed_after.utctimetuple()))
+    if synced_through:
+        rows = rows.where(F.col("synced_at") <= instant(synced_through))
+    return rows
 
 
 def stream_raw(spark: SparkSession, raw_dir: str, table: str, files_per_batch: int) -> DataFrame:

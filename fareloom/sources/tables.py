@@ -39,6 +39,10 @@ MAX_PARTS = 32
 # Every stored row carries the version that wrote it, which tells it from other rows that once had its key.
 WRITTEN_IN = "_written_in"
 
+# The date of the time that a table is `dated_by`. Spark uses Parquet's statistics for dates, but not for times without
+# a zone, so a search for recent rows has to name this column as well.
+DAY = "_day"
+
 # In a table's changes: 1 on an added row, -1 on a removed one.
 SIGN = "_sign"
 
@@ -57,8 +61,7 @@ class Version:
 
     number: int
     columns: dict[str, str]
-    key: list[str]
-    sorted_by: str | None
+    layout: dict[str, Any]
     parts: list[str]
     replaced_in: int
     notes: dict[str, Any]
@@ -69,15 +72,24 @@ class Version:
 class StoredTable:
     """A table with at most one row per key. A null key is a key like any other.
 
-    With `sorted_by`, each file is sorted by that column, so that a search for a range of it skips most of the file.
+    Two options let searches skip most of each file: `sorted_by` orders the files by a column other than the key, and
+    `dated_by` names a time whose date selections can use as DAY.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), sorted_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        sorted_by: str | None = None,
+        dated_by: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.name = path.rpartition("/")[2]
         self.key = list(key)
         self.sorted_by = sorted_by
+        self.dated_by = dated_by
         self._folder = Folder(spark, path)
 
     def version(self, number: int | None = None) -> Version | None:
@@ -88,7 +100,7 @@ class StoredTable:
     def read(self, version: Version | None = None, only: Selection | None = None) -> DataFrame:
         """All or some rows of the given version, or else the newest. Later writes don't change what this returns."""
         version = version or self._newest()
-        return self._live_rows(version, version.parts, only).drop(WRITTEN_IN)
+        return self._live_rows(version, version.parts, only).drop(WRITTEN_IN, DAY)
 
     def changes(self, version: Version, since: int = 0) -> DataFrame | None:
         """The rows added and removed on the way from version `since`, each with its SIGN; None if there are none.
@@ -106,7 +118,7 @@ class StoredTable:
         rows = self._scan(version, added, "added").withColumn(SIGN, F.lit(1))
         if removed:
             rows = rows.unionByName(self._scan(version, removed, "removed").withColumn(SIGN, F.lit(-1)))
-        return rows.drop(WRITTEN_IN)
+        return rows.drop(WRITTEN_IN, DAY)
 
     def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> Version:
         """Make the rows the whole table."""
@@ -117,7 +129,8 @@ class StoredTable:
         number = self._newest_number() + 1
         part = _new_part(number)
         self._write(rows.withColumn(WRITTEN_IN, F.lit(number)), part, "added")
-        return Version(number, dict(rows.dtypes), self.key, self.sorted_by, [part], number, dict(notes or {}))
+        layout = {"key": self.key, "sorted_by": self.sorted_by, "dated_by": self.dated_by}
+        return Version(number, dict(rows.dtypes), layout, [part], replaced_in=number, notes=dict(notes or {}))
 
     def publish(self, version: Version) -> Version:
         """Make a version the newest. Fails if another job has published one since this one was begun."""
@@ -197,10 +210,10 @@ class StoredTable:
         return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
 
     def _scan(self, version: Version, parts: Sequence[str], kind: str, only: Selection | None = None) -> DataFrame:
-        columns = {**version.columns, WRITTEN_IN: "int"}
+        columns = {**version.columns, WRITTEN_IN: "int", **({DAY: "date"} if self.dated_by else {})}
         schema = ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
         rows = self.spark.read.schema(schema).parquet(*self.folders(parts, kind))
-        return only(rows).select(*columns) if only else rows
+        return only(rows).to(rows.schema) if only else rows
 
     def _live_rows(self, version: Version, parts: Sequence[str], only: Selection | None = None) -> DataFrame:
         added = self._scan(version, parts, "added", only)
@@ -239,8 +252,11 @@ class StoredTable:
         return replace(version, parts=[*kept, part])
 
     def _write(self, rows: DataFrame, part: str, kind: str) -> None:
-        ordered = rows.sortWithinPartitions(self.sorted_by) if self.sorted_by in rows.columns else rows
-        ordered.write.parquet(*self.folders([part], kind))
+        if self.sorted_by:
+            rows = rows.sortWithinPartitions(self.sorted_by)
+        if self.dated_by:
+            rows = rows.withColumn(DAY, F.col(self.dated_by).cast("date"))
+        rows.write.parquet(*self.folders([part], kind))
 
 
 def find_tables(spark: SparkSession, location: str) -> list[StoredTable]:
@@ -248,7 +264,7 @@ def find_tables(spark: SparkSession, location: str) -> list[StoredTable]:
     folder = Folder(spark, location)
     if folder.has("parts"):
         version = StoredTable(spark, location).version()
-        return [StoredTable(spark, location, version.key, version.sorted_by)] if version else []
+        return [StoredTable(spark, location, **version.layout)] if version else []
     areas = (name for name in folder.subfolders(".") if not name.startswith("_"))
     return [table for name in areas for table in find_tables(spark, f"{location.rstrip('/')}/{name}")]
 

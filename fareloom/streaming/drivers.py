@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from fareloom.models.sessions import ended_sessions, online_spells
 from fareloom.plans.upkeep import refresh_intervals
 from fareloom.plans.warehouse import Warehouse
 from fareloom.sources.raw import stream_raw
+from fareloom.sources.tables import StoredTable
 from fareloom.streaming.ingest import CATCH_UP, Feed, Pace, follow, run_stream, staging_feed
 
 
@@ -38,14 +41,8 @@ def stream_driver_sessions(
     """
     warehouse = Warehouse(spark, raw_dir, warehouse_dir)
     events = staging_feed(warehouse, staging.STATUS_EVENTS)
-    sessions = warehouse.stored_in("live", "driver_sessions", events.table.key, sorted_by="offline_at")
-
-    def refresh() -> None:
-        refresh_intervals(
-            sessions, events.table, online_spells,
-            owner="driver_id", time="event_timestamp", start="online_at", end="offline_at",
-        )
-
+    sessions = _intervals(warehouse, "driver_sessions", events.table, end="offline_at")
+    refresh = partial(refresh_intervals, sessions, events.table, online_spells, "driver_id", start="online_at")
     follow(warehouse, [events], pace, refresh)
     return ended_sessions(sessions.read())
 
@@ -55,19 +52,18 @@ def stream_driver_history(
 ) -> DataFrame:
     """Keep the complete driver history live. A late version takes its place in time and shortens the one before."""
     warehouse = Warehouse(spark, raw_dir, warehouse_dir)
-    versions = warehouse.stored_in("live", "driver_versions", profiles.VERSION_KEY)
-    history = warehouse.stored_in("live", "driver_history", profiles.VERSION_KEY, sorted_by="valid_to")
-
-    def refresh() -> None:
-        refresh_intervals(
-            history, versions, profiles.profile_history,
-            owner="driver_id", time="updated_at", start="valid_from", end="valid_to",
-        )
-
+    versions = warehouse.stored_in("live", "driver_versions", profiles.VERSION_KEY, dated_by="updated_at")
+    history = _intervals(warehouse, "driver_history", versions, end="valid_to")
+    refresh = partial(refresh_intervals, history, versions, profiles.profile_history, "driver_id", start="valid_from")
     follow(warehouse, [Feed(staging.DRIVERS.source, profiles.dated_versions, versions)], pace, refresh)
     return history.read()
 
 
+def _intervals(warehouse: Warehouse, name: str, source: StoredTable, end: str) -> StoredTable:
+    """Sorting by their end puts the open and the recent intervals, which batches look for, in few places."""
+    return warehouse.stored_in("live", name, source.key, sorted_by=end, dated_by=end)
+
+
 def _presence(raw: DataFrame) -> DataFrame:
     """Every valid report stands alone, even if its id repeats. At a full tie 'online' outranks 'offline'."""
     latest = F.max(F.struct("event_timestamp", "event_id", "status"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -36,6 +37,19 @@ def test_the_mark_misses_late_rows_until_a_lookback_or_a_full_refresh(spark, tmp
         ids_after(loads.incremental_trips_lookback, lookback_hours=-1)
 
 
+def test_files_that_landed_earlier_are_skipped_once_there_is_a_mark(spark, tmp_path, warehouse_dir):
+    def load_after(*landed, backdated):
+        raw_dir = land(tmp_path, trips_raw=backdated)
+        for path in tmp_path.glob("trips_raw.parquet/*"):
+            os.utime(path, (0, 0))
+        land(tmp_path, trips_raw=landed)
+        runs = [Run(AS_OF, landed_after=datetime(2020, 1, 1))]
+        return sorted(rows_of(loads.incremental_stg_trips(spark, raw_dir, warehouse_dir, runs).select("trip_id")))
+
+    assert load_after(backdated=[version(1, 0)]) == [(1,)]
+    assert load_after(version(3, 2), backdated=[version(2, 1)]) == [(1,), (3,)]
+
+
 def test_a_fact_row_is_rewritten_only_when_its_trip_or_payments_change(spark, tmp_path, warehouse_dir):
     def extreme_after(**landed):
         facts = incremental.incremental_fct_trips(spark, land(tmp_path, **landed), warehouse_dir, ONE_RUN)

@@ -135,6 +135,13 @@ def test_a_key_set_picks_exactly_its_rows(request, spark, keys, large):
     assert Counter(rows_of(found)) == Counter(row for row in events if row[0] in keys)
 
 
+@pytest.mark.parametrize("count", [3, 500, 20_000])
+def test_a_key_set_loses_none_of_widely_scattered_ids(spark, count):
+    ids = spark.range(2 * count).select(F.xxhash64("id").alias("key"), "id")
+    found = KeySet(ids.where(F.col("id") < count).select("key")).pick(ids)
+    assert sorted(id for _, id in rows_of(found)) == list(range(count))
+
+
 def test_components_equal_those_of_a_search(spark):
     rng = random.Random(6)
     chain = [(node, node + 1) for node in range(150)]

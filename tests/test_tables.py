@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from fareloom.operators.keysets import KeySet
 from fareloom.sources import tables
-from fareloom.sources.tables import StoredTable, find_tables
-from tests.support import frame, plan_of, rows_of, stopped_before
+from fareloom.sources.tables import DAY, StoredTable, find_tables
+from tests.support import frame, plan_of, rows_of, setting, stopped_before
 
 COLUMNS = "key bigint, value string"
 
@@ -132,3 +133,19 @@ def test_a_search_for_keys_reaches_the_scan_and_shuffles_nothing(spark, tmp_path
     assert plan_of(found).count("GreaterThanOrEqual(key,90), LessThanOrEqual(key,95)") == 2
     assert "hashpartitioning" not in plan_of(found)
     assert sorted(rows_of(found)) == [(90, moment), (95, moment)]
+
+
+def test_searches_skip_most_of_a_large_table(spark, tmp_path):
+    def rows_scanned(only) -> int:
+        with setting(spark, "spark.sql.adaptive.enabled", "false"):
+            found = table.read(only=only)
+            assert found.collect()
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    table = StoredTable(spark, f"{tmp_path}/large", ["key"], dated_by="time")
+    time = "timestamp_ntz'2025-01-01' + id * interval 15 seconds as time"
+    table.replace(spark.range(1_000_000, numPartitions=1).selectExpr("id * 10 as key", time))
+    with_strays = KeySet(frame(spark, "key bigint", [(0,), (9_999_000,), (9_999_990,), (2**62,), (None,)]))
+    assert rows_scanned(with_strays.pick) < 100_000
+    assert rows_scanned(lambda rows: rows.where(F.col(DAY) >= date(2025, 6, 22))) < 100_000
