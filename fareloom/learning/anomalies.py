@@ -98,21 +98,16 @@ def _against_city(trips: DataFrame) -> DataFrame:
 
 
 def _records(trips: DataFrame, person_id: str) -> DataFrame:
-    """Per person and measure the count, sum and sum of squares, from which any one trip can be taken out again."""
+    """Per person and measure the count and the sum, from which any one trip can be taken out again."""
     return trips.groupBy(person_id).agg(
         *(F.count(name).alias(f"{name}_count") for name in LEAST_SPREAD),
         *(F.sum(name).alias(f"{name}_sum") for name in LEAST_SPREAD),
-        *(F.sum(F.col(name) ** 2).alias(f"{name}_squares") for name in LEAST_SPREAD),
     )
 
 
 def _against_record(name: str) -> Column:
-    """A measure in spreads from the person's other trips. Without a person, it stays as measured against the city."""
-    value = F.col(name)
-    others = F.col(f"{name}_count") - 1 + PRIOR_TRIPS
-    mean = (F.col(f"{name}_sum") - value) / others
-    variance = (F.col(f"{name}_squares") - value**2 + PRIOR_TRIPS) / others - mean**2
-    return F.coalesce((value - mean) / F.sqrt(F.greatest(variance, F.lit(1))), value)
+    """How far a measure is from the mean of the person's other trips. Without a person, from the city's median."""
+    return F.expr(f"{name} - coalesce(({name}_sum - {name}) / ({name}_count - 1 + {PRIOR_TRIPS}), 0)")
 
 
 def _distance(deviations: Iterable[Column]) -> Column:

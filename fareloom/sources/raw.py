@@ -1,7 +1,7 @@
 """The raw tables: append-only Parquet copies of the transactional database.
 
-A table lies at `<raw_dir>/<name>.parquet`, as one file or a folder of files. `synced_at` tells when a row landed
-and is never null. Every other column can be null, and a key can come any number of times.
+A table lies at `<raw_dir>/<name>.parquet`, as one file or as a folder with files at any depth. `synced_at` tells
+when a row landed and is never null. Every other column can be null, and a key can come any number of times.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ def read_raw(
     landed_after: datetime | None = None,
 ) -> DataFrame:
     """A raw table: whole, as it stood after the sync at `synced_through`, or just the files modified lately."""
-    rows = spark.read.schema(SCHEMAS[table]).parquet(f"{raw_dir}/{table}.parquet")
+    rows = spark.read.schema(SCHEMAS[table]).parquet(f"{raw_dir}/{table}.parquet", recursiveFileLookup=True)
     if landed_after:
         rows = rows.where(F.unix_seconds("_metadata.file_modification_time") >= timegm(landed_after.utctimetuple()))
     if synced_through:
@@ -67,7 +67,7 @@ def stream_raw(spark: SparkSession, raw_dir: str, table: str, files_per_batch: i
     # By default the file source skips files stamped a week before the newest one, which would lose a backfill.
     reader = reader.option("maxFileAge", "36500d")
     # The source rejects the plain path of a single file, but takes a pattern that matches a file or a folder.
-    return reader.parquet(f"{raw_dir}/{{{table}.parquet}}")
+    return reader.parquet(f"{raw_dir}/{{{table}.parquet}}", recursiveFileLookup=True)
 
 
 def read_fraud_reviews(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -101,6 +101,13 @@ def test_an_alert_is_withdrawn_when_a_later_version_clears_the_trip(spark, tmp_p
     assert after({**trip, "actual_fare": Decimal(5), "updated_at": at(2)}) == []
 
 
+@pytest.mark.parametrize("name", ["stg_driver_status_events", "stream_status_events_upsert"])
+def test_files_may_land_in_a_folder_per_month(spark, messy_dir, tmp_path, name):
+    events = Warehouse(spark, messy_dir).table("driver_status_events_raw").selectExpr("*", "month(synced_at) as month")
+    events.write.partitionBy("month").parquet(f"{tmp_path}/driver_status_events_raw.parquet")
+    assert_same(JOBS[name](spark, str(tmp_path)), defined(messy_dir, name))
+
+
 def test_a_standing_stream_takes_up_files_as_they_land(spark, tmp_path, warehouse_dir):
     raw_dir = land(tmp_path)
     table = Warehouse(spark, raw_dir, warehouse_dir).stored("stg_driver_status_events")
