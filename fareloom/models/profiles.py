@@ -14,14 +14,9 @@ VERSION_KEY = ("driver_id", "updated_at")
 TRACKED_COLUMNS = ("driver_status", "vehicle_id", "rating")
 
 
-def dated_versions(drivers_raw: DataFrame) -> DataFrame:
-    """The cleaned raw rows that have a time of change. One without has no place in a history."""
-    return staging.DRIVERS.clean(drivers_raw).where(F.col("updated_at").isNotNull())
-
-
 def profile_versions(drivers_raw: DataFrame) -> DataFrame:
-    """One cleaned row per driver and time of change."""
-    return latest_per_key(dated_versions(drivers_raw), VERSION_KEY)
+    """One cleaned row per driver and time of change. A row without such a time has no place in a history."""
+    return latest_per_key(staging.DRIVERS.clean(drivers_raw).dropna(subset="updated_at"), VERSION_KEY)
 
 
 def profile_history(versions: DataFrame) -> DataFrame:

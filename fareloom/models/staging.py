@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,19 +23,25 @@ class Staging:
     key: str
     cursor: str
     cleaning: Mapping[str, Callable[[str], Column]]
+    widening: Mapping[str, str] = field(default_factory=dict)
 
     def clean(self, raw: DataFrame) -> DataFrame:
         """Every version that has a key, in its staged form. Odd values stay, for the checks to find."""
-        cleaned = {column: convert(column) for column, convert in self.cleaning.items()}
-        return raw.where(F.col(self.key).isNotNull()).withColumns(cleaned).drop("synced_at")
+        return self._widened(self._cleaned(raw))
 
     def stage(self, raw: DataFrame) -> DataFrame:
-        """The newest cleaned version of each key. Versions of equal age are told apart by their values."""
-        return latest_per_key(self.clean(raw), [self.key], self.cursor)
+        """The newest cleaned version of each key. Versions of equal age are told apart by their values.
+
+        Widening a type doesn't change how values compare, so it waits until after the shuffle.
+        """
+        return self._widened(latest_per_key(self._cleaned(raw), [self.key], self.cursor))
 
+    def _cleaned(self, raw: DataFrame) -> DataFrame:
+        cleaned = {column: convert(column) for column, convert in self.cleaning.items()}
+        return raw.where(F.col(self.key).isNotNull()).withColumns(cleaned).drop("synced_at")
 
-def _cast_to(data_type: str) -> Callable[[str], Column]:
-    return lambda column: F.col(column).cast(data_type)
+    def _widened(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({column: F.col(column).cast(wider) for column, wider in self.widening.items()})
 
 
 # The two trip categories are lower-cased but not trimmed: a padded status is a fault that the checks report.
@@ -44,13 +50,8 @@ TRIPS = Staging(
     source="trips_raw",
     key="trip_id",
     cursor="updated_at",
-    cleaning={
-        "status": F.lower,
-        "estimated_fare": _cast_to(MONEY),
-        "actual_fare": _cast_to(MONEY),
-        "surge_multiplier": _cast_to("double"),
-        "payment_method": F.lower,
-    },
+    cleaning={"status": F.lower, "payment_method": F.lower},
+    widening={"estimated_fare": MONEY, "actual_fare": MONEY, "surge_multiplier": "double"},
 )
 
 PAYMENTS = Staging(
@@ -58,13 +59,8 @@ PAYMENTS = Staging(
     source="payments_raw",
     key="payment_id",
     cursor="created_at",
-    cleaning={
-        "payment_status": lower_trimmed,
-        "payment_provider": lower_trimmed,
-        "amount": _cast_to(PAYMENT_AMOUNT),
-        "fee": _cast_to(PAYMENT_AMOUNT),
-        "currency": upper_trimmed,
-    },
+    cleaning={"payment_status": lower_trimmed, "payment_provider": lower_trimmed, "currency": upper_trimmed},
+    widening={"amount": PAYMENT_AMOUNT, "fee": PAYMENT_AMOUNT},
 )
 
 RIDERS = Staging(
@@ -80,7 +76,8 @@ DRIVERS = Staging(
     source="drivers_raw",
     key="driver_id",
     cursor="updated_at",
-    cleaning={"driver_status": lower_trimmed, "rating": _cast_to("double")},
+    cleaning={"driver_status": lower_trimmed},
+    widening={"rating": "double"},
 )
 
 CITIES = Staging(
@@ -88,7 +85,8 @@ CITIES = Staging(
     source="cities_raw",
     key="city_id",
     cursor="launch_date",
-    cleaning={"city_name": lower_trimmed, "country": lower_trimmed, "launch_date": _cast_to("timestamp_ntz")},
+    cleaning={"city_name": lower_trimmed, "country": lower_trimmed},
+    widening={"launch_date": "timestamp_ntz"},
 )
 
 STATUS_EVENTS = Staging(

@@ -31,10 +31,18 @@ LAYERS = {**{name: model.layer for name, model in MODELS.items()}, snapshots.SNA
 
 
 def warehouse_full_build(
-    spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    raw_dir: str,
+    warehouse_dir: str | None = None,
+    as_of: date = AS_OF,
+    build_id: str | None = None,
 ) -> DataFrame:
-    """Rebuild every model from the whole raw tables: staging, the business models and the star schema."""
-    return _totals(_measured(Warehouse(spark, raw_dir, warehouse_dir, as_of).build(MODELS)), layer=LAYERS)
+    """Rebuild every model from the whole raw tables: staging, the business models and the star schema.
+
+    A build that is started again under the same `build_id` doesn't redo the tables it had already finished.
+    """
+    tables = Warehouse(spark, raw_dir, warehouse_dir, as_of).build(MODELS, build_id)
+    return _totals(_measured(tables), layer=LAYERS)
 
 
 def warehouse_scheduled_run(

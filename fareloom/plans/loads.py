@@ -27,7 +27,8 @@ from fareloom.operators.timelines import with_running
 from fareloom.operators.unions import labelled, stack
 from fareloom.plans.warehouse import Warehouse
 from fareloom.session import in_parallel, materialize
-from fareloom.sources.tables import DAY, SIGN, StoredTable, Version
+from fareloom.sources.tables import DAY, SIGN, StoredTable
+from fareloom.sources.versions import Version
 
 LOOKBACK_HOURS = 72
 
@@ -173,7 +174,8 @@ def incremental_load_log(
 ) -> DataFrame:
     """Load all four tables, and log each load's mark and the rows it took, inserted and replaced.
 
-    Runs are numbered on from the last one in the stored log. Returns the whole log.
+    Runs are numbered on from the last one in the stored log. Returns the whole log. If a run stops after loading,
+    its retry finds nothing left to take, and logs that.
     """
     warehouse = Warehouse(spark, raw_dir, warehouse_dir)
     log = warehouse.stored_in("audit", "load_log", ["model", "run_number"])
@@ -207,7 +209,8 @@ def late_arrival_profile(spark: SparkSession, raw_dir: str, lookback_hours: int
     landed = stack(
         warehouse.table(staged.source)
         .where(F.col(staged.key).isNotNull())
-        .select(F.lit(staged.source).alias("source_table"), "synced_at", F.col(staged.cursor).alias("cursor"))
+        .withColumn("source_table", F.lit(staged.source))
+        .select(*sync, F.col(staged.cursor).alias("cursor"), "_metadata.row_index")
         for staged in staging.INCREMENTAL
     )
     syncs = materialize(landed.groupBy(*sync).agg(F.max("cursor").alias("newest")), "syncs")
@@ -215,7 +218,7 @@ def late_arrival_profile(spark: SparkSession, raw_dir: str, lookback_hours: int
 
     cursor, mark = F.col("cursor"), F.col("mark")
     return (
-        lookup(landed, marks, sync, spread_by="cursor")
+        lookup(landed, marks, sync, spread_by="row_index")
         .groupBy("source_table", F.col("synced_at").cast("date").alias("sync_date"))
         .agg(
             F.count("*").alias("rows_landed"),

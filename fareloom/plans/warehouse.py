@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date, datetime
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -71,29 +72,35 @@ class Warehouse:
         """A model worked out from its inputs, whether or not it is stored."""
         return MODELS[name].rows(self.tables(*MODELS[name].inputs), self.as_of)
 
-    def publish(self, name: str, audit: Callable[[DataFrame], object] = lambda rows: None) -> DataFrame:
+    def publish(
+        self, name: str, audit: Callable[[DataFrame], object] = lambda rows: None, build_id: str | None = None
+    ) -> DataFrame:
         """Replace a model's table, or register its view under the model's name, and return its rows.
 
-        `audit` sees the new rows before anyone else does. If it raises, the old table stays.
+        `audit` sees the new rows before anyone else does; if it raises, the old table stays. A table that was already
+        published under the same `build_id` is kept.
         """
-        rows = self.derive(name)
         if MODELS[name].is_view:
+            rows = self.derive(name)
             audit(rows)
             rows.createOrReplaceTempView(name)
             return rows
         stored = self.stored(name)
-        draft = stored.draft(rows)
-        written = stored.read(draft)
-        audit(written)
+        if build_id and (current := stored.version()) and current.notes.get("build_id") == build_id:
+            return stored.read(current)
+        draft = stored.draft(self.derive(name), notes={"build_id": build_id, "as_of": self.as_of.isoformat()})
+        rows = stored.read(draft)
+        audit(rows)
         stored.publish(draft)
-        return written
+        return rows
 
-    def build(self, names: Iterable[str]) -> dict[str, DataFrame]:
+    def build(self, names: Iterable[str], build_id: str | None = None) -> dict[str, DataFrame]:
         """Publish the given models and no others.
 
         If one fails, the models built from it keep their old tables, the others finish, and the error is raised.
         """
-        return {name: done.result() for name, done in self.in_build_order(names, self.publish).items()}
+        outcomes = self.in_build_order(names, partial(self.publish, build_id=build_id))
+        return {name: outcome.result() for name, outcome in outcomes.items()}
 
     def in_build_order(self, names: Iterable[str], action: Callable[[str], Result]) -> dict[str, Future[Result]]:
         """Act on each model as soon as those it is built from are done. It inherits the error of any that failed."""

@@ -1,16 +1,19 @@
 """The kinds of check, and how their failures are counted. A check never raises on bad data; no failures means pass.
 
-Every check draws one whole number from each row, its `probe`, or null if the row is of no concern. Counting the rows
-per check and probe then answers all checks at once, so each table is read once, however many checks it has.
+Every check draws one value from each row, its `probe`, or null if the row is of no concern. A parent table adds its
+keys as probes of the checks that refer to it. Counting the rows per check and probe then answers all checks at once,
+so each table is read once, however many checks it has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from fareloom.operators.joins import lookup
 from fareloom.operators.unions import stack
@@ -34,7 +37,7 @@ class RowCheck:
 
 @dataclass(frozen=True)
 class Unique:
-    """Fails once for each non-null id that occurs more than once."""
+    """Fails once for each non-null key that occurs more than once."""
 
     column: str
     name = "unique"
@@ -46,21 +49,21 @@ class Unique:
 
 @dataclass(frozen=True)
 class UniqueVersions(Unique):
-    """Uniqueness in a history: fails once for each id with two open versions, or two that begin at the same time."""
+    """Uniqueness in a history: fails once for each key with two open versions, or two that begin at the same time."""
 
     @property
     def probe(self) -> str:
         return f"if(valid_to is null, {self.column}, null)"
 
     def clashes(self, rows: DataFrame) -> DataFrame:
-        """Two further probes for each id with versions that begin together."""
+        """Two further probes for each key with versions that begin together."""
         together = rows.groupBy(self.column, "valid_from").count().where("count > 1")
-        return together.select(F.explode(F.array(self.column, self.column)).alias("probe"))
+        return together.select(F.explode(F.array(self.column, self.column)).alias("key"))
 
 
 @dataclass(frozen=True)
 class RefersTo:
-    """Fails once for each row whose non-null id is missing from the same column of the parent table."""
+    """Fails once for each row whose non-null key is missing from the same column of the parent table."""
 
     column: str
     parent: str
@@ -79,6 +82,12 @@ class RefersTo:
 Check = RowCheck | Unique | RefersTo
 
 
+class _Entry(NamedTuple):
+    number: int
+    table: str
+    check: Check
+
+
 def not_null(*columns: str, where: str = "true") -> list[RowCheck]:
     """Each column must have a value, in all rows or in those that meet a SQL condition."""
     return [RowCheck(column, "not_null", f"({where}) and {column} is null") for column in columns]
@@ -91,8 +100,7 @@ def primary_key(column: str) -> list[Check]:
 
 def accepted_values(column: str, values: Sequence[str]) -> RowCheck:
     """A value must be exactly one of those listed."""
-    listed = ", ".join("'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" for value in values)
-    return RowCheck(column, "accepted_values", f"{column} not in ({listed})")
+    return RowCheck(column, "accepted_values", f"{column} not in ({_quoted(values)})")
 
 
 def accepted_range(column: str, lowest: float, highest: float) -> RowCheck:
@@ -111,15 +119,15 @@ def count_failures(checks: Mapping[str, Sequence[Check]], tables: Mapping[str, D
 
     There are no joins, and probes are counted before the shuffle, so a busy account is one row per task.
     """
-    numbered = [(table, check) for table, listed in checks.items() for check in listed]
-    probes = stack(_probes(name, tables[name], numbered) for name in tables_needed(checks))
-    every_check = probes.sparkSession.range(len(numbered), numPartitions=1).selectExpr("int(id) as check")
-
-    def of_check(values: Sequence[str]) -> str:
-        return f"array({', '.join(map(repr, values))})[check]"
+    listed = [(table, check) for table, its_checks in checks.items() for check in its_checks]
+    suite = [_Entry(number, table, check) for number, (table, check) in enumerate(listed)]
+    keys = (tables[table].schema[check.column] for table, check in listed if not isinstance(check, RowCheck))
+    probe_type = "bigint" if all(isinstance(key.dataType, IntegralType) for key in keys) else "string"
+    probes = stack(_probes(name, tables[name], suite, probe_type) for name in tables_needed(checks))
+    every_check = probes.sparkSession.range(len(suite), numPartitions=1).selectExpr("int(id) as check")
 
-    must_be_unique = F.col("check").isin([at for at, (_, check) in enumerate(numbered) if isinstance(check, Unique)])
     rows = F.count_if(~F.col("is_parent"))
+    must_be_unique = F.col("check").isin([entry.number for entry in suite if isinstance(entry.check, Unique)])
     failures = F.when(must_be_unique, (rows > 1).cast("bigint")).when(F.bool_or("is_parent"), 0).otherwise(rows)
     return (
         probes.unionByName(every_check, allowMissingColumns=True)
@@ -128,26 +136,31 @@ def count_failures(checks: Mapping[str, Sequence[Check]], tables: Mapping[str, D
         .groupBy("check")
         .agg(F.sum("failures").alias("failures"))
         .selectExpr(
-            f"{of_check([table for table, _ in numbered])} as table_name",
-            f"{of_check([check.column for _, check in numbered])} as column_name",
-            f"{of_check([check.name for _, check in numbered])} as check_name",
+            f"array({_quoted(entry.table for entry in suite)})[check] as table_name",
+            f"array({_quoted(entry.check.column for entry in suite)})[check] as column_name",
+            f"array({_quoted(entry.check.name for entry in suite)})[check] as check_name",
             "failures",
         )
     )
 
 
-def _probes(name: str, rows: DataFrame, numbered: Sequence[tuple[str, Check]]) -> DataFrame:
+def _probes(name: str, rows: DataFrame, suite: Sequence[_Entry], probe_type: str) -> DataFrame:
     """The non-null probes of one table: for its own checks, and as the parent of other tables' references."""
-    own = {at: check for at, (table, check) in enumerate(numbered) if table == name}
-    as_parent = {at: check for at, (_, check) in enumerate(numbered) if getattr(check, "parent", None) == name}
-    entries = [
-        f"struct({at} as check, bigint({check.probe}) as probe, {is_parent} as is_parent)"
-        for is_parent, checks in ((False, own), (True, as_parent))
-        for at, check in checks.items()
+    own = [entry for entry in suite if entry.table == name]
+    referring = [entry for entry in suite if isinstance(entry.check, RefersTo) and entry.check.parent == name]
+    drawn = [
+        f"struct({entry.number} as check, {probe_type}({entry.check.probe}) as probe, {is_parent} as is_parent)"
+        for is_parent, entries in ((False, own), (True, referring))
+        for entry in entries
     ]
     clashes = [
-        check.clashes(rows).withColumns({"check": F.lit(at), "is_parent": F.lit(False)})
-        for at, check in own.items()
+        check.clashes(rows).selectExpr(f"{number} as check", f"{probe_type}(key) as probe", "false as is_parent")
+        for number, _, check in own
         if isinstance(check, UniqueVersions)
     ]
-    return stack([rows.selectExpr(f"inline(array({', '.join(entries)}))"), *clashes]).dropna(subset="probe")
+    return stack([rows.selectExpr(f"inline(array({', '.join(drawn)}))"), *clashes]).dropna(subset="probe")
+
+
+def _quoted(texts: Iterable[str]) -> str:
+    """The texts as a list of SQL literals."""
+    return ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)

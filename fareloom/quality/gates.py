@@ -6,8 +6,6 @@ if one check fails on so many rows that the delivery itself must be broken.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from concurrent.futures import Future
 from datetime import date
 from functools import partial
 
@@ -16,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from fareloom.defaults import AS_OF
 from fareloom.plans.catalog import MODELS
 from fareloom.plans.warehouse import Warehouse
-from fareloom.quality.checks import RefersTo, Unique, count_failures
+from fareloom.quality.checks import RefersTo, RowCheck, Unique, count_failures
 from fareloom.quality.declared import CHECKS
 
+# Every row fails this one, so the rows are counted in the same pass as the real checks.
+_ROW_COUNT = RowCheck("*", "row_count", "true")
+
 
 class Rejected(Exception):
     """A new table failed a check too badly to be published."""
@@ -41,28 +42,29 @@ def warehouse_gated_build(
     rather than wrong. References aren't checked here, as the table referred to may not be rebuilt yet.
     """
     warehouse = Warehouse(spark, raw_dir, warehouse_dir, as_of)
-
-    def publish_if_sound(name: str) -> int:
-        return warehouse.publish(name, partial(_audit, name, tolerated_pct)).count()
-
-    outcomes = warehouse.in_build_order(MODELS, publish_if_sound)
-    return spark.createDataFrame(
-        [(name, MODELS[name].layer, *_described(name, outcomes)) for name in outcomes],
-        "model string, layer string, status string, row_count bigint, reason string",
-    )
-
-
-def _audit(name: str, tolerated_pct: float, rows: DataFrame) -> None:
-    checks = [check for check in CHECKS[MODELS[name].layer].get(name, []) if not isinstance(check, RefersTo)]
-    failed = count_failures({name: checks}, {name: rows}).where("failures > 0").collect() if checks else []
-    total = rows.count() if failed else 0
-    for _, column, check, failures in sorted(failed):
-        if check == Unique.name or 100 * failures > tolerated_pct * total:
-            raise Rejected(name, f"{check} on {column} fails {failures} times in {total} rows")
-
-
-def _described(name: str, outcomes: Mapping[str, Future[int]]) -> tuple[str, int | None, str | None]:
-    try:
-        return "pass", outcomes[name].result(), None
-    except Rejected as rejection:
-        return "fail" if rejection.model == name else "skipped", None, str(rejection)
+    row_counts: dict[str, int] = {}
+
+    def audit(name: str, rows: DataFrame) -> None:
+        failures = _failures(name, rows)
+        total = row_counts[name] = failures.pop((_ROW_COUNT.column, _ROW_COUNT.name))
+        for (column, check), count in sorted(failures.items()):
+            if count > (0 if check == Unique.name else total * tolerated_pct / 100):
+                raise Rejected(name, f"{check} on {column} fails {count} times in {total} rows")
+
+    report = []
+    outcomes = warehouse.in_build_order(MODELS, lambda name: warehouse.publish(name, partial(audit, name)))
+    for name, outcome in outcomes.items():
+        try:
+            outcome.result()
+            status, reason = "pass", None
+        except Rejected as rejection:
+            status, reason = "fail" if rejection.model == name else "skipped", str(rejection)
+        report.append((name, MODELS[name].layer, status, row_counts.get(name), reason))
+    return spark.createDataFrame(report, "model string, layer string, status string, row_count bigint, reason string")
+
+
+def _failures(name: str, rows: DataFrame) -> dict[tuple[str, str], int]:
+    declared = CHECKS[MODELS[name].layer].get(name, [])
+    checks = [_ROW_COUNT, *(check for check in declared if not isinstance(check, RefersTo))]
+    counted = count_failures({name: checks}, {name: rows}).collect()
+    return {(row.column_name, row.check_name): row.failures for row in counted}

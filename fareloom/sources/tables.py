@@ -15,12 +15,10 @@ from this one can read exactly what changed. One job writes a table at a time. N
 
 from __future__ import annotations
 
-import json
 import logging
 import uuid
-from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import replace
 from functools import partial
 from typing import Any
 
@@ -31,6 +29,7 @@ from fareloom.operators.joins import join_on
 from fareloom.operators.keysets import KeySet
 from fareloom.session import in_parallel
 from fareloom.sources.files import Folder
+from fareloom.sources.versions import Version, newest_number, read_version, write_version
 
 logger = logging.getLogger(__name__)
 
@@ -50,25 +49,6 @@ SIGN = "_sign"
 Selection = Callable[[DataFrame], DataFrame]
 
 
-@dataclass(frozen=True)
-class Version:
-    """One state of a table.
-
-    `replaced_in` is the version that last replaced the table whole, and `upserted` the part that this version's
-    upsert wrote. `notes` are what the writing job wants its next run to know. `dropped_columns` are no longer in the
-    table, but still in some of its files.
-    """
-
-    number: int
-    columns: dict[str, str]
-    layout: dict[str, Any]
-    parts: list[str]
-    replaced_in: int
-    notes: dict[str, Any]
-    upserted: str | None = None
-    dropped_columns: list[str] = field(default_factory=list)
-
-
 class StoredTable:
     """A table with at most one row per key. A null key is a key like any other.
 
@@ -94,8 +74,8 @@ class StoredTable:
 
     def version(self, number: int | None = None) -> Version | None:
         """The given version, or else the newest; None if nothing has been published."""
-        number = number or self._newest_number()
-        return Version(**json.loads(self._folder.read_text(_version_file(number)))) if number else None
+        number = number or newest_number(self._folder)
+        return read_version(self._folder, number) if number else None
 
     def read(self, version: Version | None = None, only: Selection | None = None) -> DataFrame:
         """All or some rows of the given version, or else the newest. Later writes don't change what this returns."""
@@ -126,15 +106,15 @@ class StoredTable:
 
     def draft(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> Version:
         """Write the rows as a whole new table that can be read and checked, but that nobody else sees yet."""
-        number = self._newest_number() + 1
+        number = newest_number(self._folder) + 1
         part = _new_part(number)
         self._write(rows.withColumn(WRITTEN_IN, F.lit(number)), part, "added")
         layout = {"key": self.key, "sorted_by": self.sorted_by, "dated_by": self.dated_by}
-        return Version(number, dict(rows.dtypes), layout, [part], replaced_in=number, notes=dict(notes or {}))
+        return Version(number, dict(rows.dtypes), [part], layout, dict(notes or {}), replaced_in=number)
 
     def publish(self, version: Version) -> Version:
         """Make a version the newest. Fails if another job has published one since this one was begun."""
-        self._folder.publish_text(_version_file(version.number), json.dumps(asdict(version), indent=2))
+        write_version(self._folder, version)
         logger.info("Published version %d of %s", version.number, self.path)
         return version
 
@@ -149,7 +129,7 @@ class StoredTable:
         current = self.version()
         if current is None:
             return self.replace(rows, notes)
-        version = self._with_columns(_successor(current, notes or {}), dict(rows.dtypes))
+        version = self._with_columns(current.successor(notes or {}), dict(rows.dtypes))
         part = _new_part(version.number)
         add = partial(self._write, rows.withColumn(WRITTEN_IN, F.lit(version.number)), part, "added")
 
@@ -173,12 +153,13 @@ class StoredTable:
     def compact(self, above_removed_bytes: int = 0) -> Version:
         """Fold all parts into one, if the removed rows take more space than given.
 
-        Readers then have nothing to subtract, and any Parquet reader can use the one `added` folder as the table.
+        Readers then have nothing to subtract, searches skip whole files, and any Parquet reader can use the one `added`
+        folder as the table.
         """
         current = self._newest()
         if sum(self._folder.size(f"parts/{part}/removed") for part in current.parts[1:]) <= above_removed_bytes:
             return current
-        return self.publish(self._merged(_successor(current, current.notes), start=0))
+        return self.publish(self._merged(current.successor(current.notes), start=0))
 
     def folders(self, parts: Sequence[str], kind: str = "added") -> list[str]:
         """The Parquet folders that hold the added or the removed rows of some parts."""
@@ -198,17 +179,6 @@ class StoredTable:
             raise FileNotFoundError(f"No table has been published at {self.path}.")
         return version
 
-    def _newest_number(self) -> int:
-        """Versions are numbered without gaps, so a few probes find the last, however long a stream has run."""
-
-        def is_free(number: int) -> bool:
-            return not self._folder.has(_version_file(number))
-
-        free = 1
-        while not is_free(free):
-            free *= 2
-        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
-
     def _scan(self, version: Version, parts: Sequence[str], kind: str, only: Selection | None = None) -> DataFrame:
         columns = {**version.columns, WRITTEN_IN: "int", **({DAY: "date"} if self.dated_by else {})}
         schema = ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
@@ -244,7 +214,8 @@ class StoredTable:
         kept, merged, part = version.parts[:start], version.parts[start:], _new_part(version.number)
         casts = {name: F.col(name).cast(data_type) for name, data_type in (retyped or {}).items()}
         rows = self._live_rows(version, merged).withColumns(casts)
-        self._write(rows.hint("rebalance").sortWithinPartitions(*self.key), part, "added")
+        order = [self.sorted_by, *self.key] if self.sorted_by else self.key
+        self._write(rows.repartitionByRange(*order).sortWithinPartitions(*order), part, "added")
         if not kept:
             return replace(version, parts=[part], dropped_columns=[])
         removed = self._scan(version, merged, "removed").where(F.col(WRITTEN_IN) <= _written_for(kept[-1]))
@@ -269,14 +240,6 @@ def find_tables(spark: SparkSession, location: str) -> list[StoredTable]:
     return [table for name in areas for table in find_tables(spark, f"{location.rstrip('/')}/{name}")]
 
 
-def _successor(version: Version, notes: Mapping[str, Any]) -> Version:
-    return replace(version, number=version.number + 1, notes=dict(notes), upserted=None)
-
-
-def _version_file(number: int) -> str:
-    return f"versions/{number:08}.json"
-
-
 def _new_part(number: int) -> str:
     return f"{number:08}-{uuid.uuid4().hex[:8]}"
 

@@ -55,7 +55,7 @@ def stream_driver_history(
     versions = warehouse.stored_in("live", "driver_versions", profiles.VERSION_KEY, dated_by="updated_at")
     history = _intervals(warehouse, "driver_history", versions, end="valid_to")
     refresh = partial(refresh_intervals, history, versions, profiles.profile_history, "driver_id", start="valid_from")
-    follow(warehouse, [Feed(staging.DRIVERS.source, profiles.dated_versions, versions)], pace, refresh)
+    follow(warehouse, [Feed(staging.DRIVERS.source, profiles.profile_versions, versions)], pace, refresh)
     return history.read()
 
 

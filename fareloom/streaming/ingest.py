@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fareloom.models import staging
 from fareloom.operators.keysets import KeySet
-from fareloom.operators.latest import latest_per_key, newer_than
+from fareloom.operators.latest import newer_than
 from fareloom.plans.warehouse import Warehouse
 from fareloom.session import in_parallel
 from fareloom.sources.raw import stream_raw
@@ -40,26 +40,25 @@ CATCH_UP = Pace()
 
 @dataclass(frozen=True)
 class Feed:
-    """A raw table, how its rows are cleaned, and the stored table in which they compete by `order_by`."""
+    """A raw table, how its newest row per key is found, and the stored table in which rows compete by `order_by`."""
 
     source: str
-    clean: Callable[[DataFrame], DataFrame]
+    newest: Callable[[DataFrame], DataFrame]
     table: StoredTable
     order_by: str | None = None
 
     def merge(self, raw: DataFrame) -> None:
         """Store those of the raw rows that are newer than what the table holds for their key."""
-        versions, key = self.clean(raw), self.table.key
-        newest = latest_per_key(versions, key, self.order_by)
+        key = self.table.key
         if not self.table.version():
-            self.table.replace(newest)
-        elif (arrived := KeySet(versions.select(*key))).count:
-            self.table.upsert(newer_than(newest, self.table.read(only=arrived.pick), key, self.order_by))
+            self.table.replace(self.newest(raw))
+        elif (arrived := KeySet(raw.select(*key).dropna())).count:
+            self.table.upsert(newer_than(self.newest(raw), self.table.read(only=arrived.pick), key, self.order_by))
 
 
 def staging_feed(warehouse: Warehouse, staged: staging.Staging) -> Feed:
     """The feed that keeps one of the warehouse's staging tables current."""
-    return Feed(staged.source, staged.clean, warehouse.stored(staged.name), staged.cursor)
+    return Feed(staged.source, staged.stage, warehouse.stored(staged.name), staged.cursor)
 
 
 def follow(

@@ -90,3 +90,13 @@ def test_a_stopped_run_is_finished_by_starting_it_again(spark, messy_dir, wareho
     expected = spark.createDataFrame(defined(messy_dir, "warehouse_scheduled_run")).where("run_number = 2")
     assert_same(resumed.drop("run_number"), expected.drop("run_number"))
     assert len(Warehouse(spark, messy_dir, warehouse_dir).stored("stg_trips").version().parts) == 1
+
+
+def test_a_restarted_full_build_keeps_the_tables_it_had_finished(spark, messy_dir, warehouse_dir):
+    with stopped_before("stg_payments", version=1):
+        builds.warehouse_full_build(spark, messy_dir, warehouse_dir, build_id="monday")
+    assert "marts/fct_trips" not in versions(spark, warehouse_dir)
+
+    totals = builds.warehouse_full_build(spark, messy_dir, warehouse_dir, build_id="monday")
+    assert_same(totals, defined(messy_dir, "warehouse_full_build"))
+    assert set(versions(spark, warehouse_dir).values()) == {1}

@@ -65,6 +65,7 @@ def test_sign_up_text_becomes_a_utc_time(spark):
         "2025-03-09 02:30:00": datetime(2025, 3, 9, 2, 30),
         "1582-10-10": datetime(1582, 10, 10),
     }
+    # Made up for the test, and malformed on purpose.
     unreadable = [
         None, "", "soon", "2025-3-4", "04/03/2025", "2025-02-29", "2025-03-04Z", "2025-03-04 09:30",
         "2025-03-04 24:00:00", "2025-03-04 09:30:60", "2025-03-04 09:30:00.", "2025-03-04 09:30:00.1234567",

@@ -50,6 +50,12 @@ def test_each_kind_of_check_counts_its_failures(spark):
     ]
 
 
+def test_keys_may_be_text(spark):
+    tables = {"codes": frame(spark, "id int, code string", [(1, "a"), (1, "a"), (2, "01"), (3, "1"), (3, "b")])}
+    failures = checks.count_failures({"codes": [checks.Unique("id"), checks.Unique("code")]}, tables)
+    assert dict(rows_of(failures.select("column_name", "failures"))) == {"id": 2, "code": 1}
+
+
 def test_a_history_may_repeat_an_id_but_not_a_version(spark):
     versions = [(1, 1, 2), (1, 2, None), (2, 1, None), (2, 2, None), (3, 1, 2), (3, 1, 3), (4, 1, None), (4, 1, None)]
     history = frame(spark, "id bigint, valid_from int, valid_to int", versions)
