@@ -25,6 +25,19 @@ COMMANDS = {**JOBS, "sql": tools.sql, "compact_tables": tools.compact_tables, "u
 # The exit code of a quality job that ran well and found a fault. A crash gives 1, and wrong usage 2.
 FAULT_FOUND = 3
 
+# The options that many jobs share. Each job's description explains its own.
+_HELP = {
+    "raw_dir": "the folder of the raw tables",
+    "warehouse_dir": "the folder of the stored tables; without it, nothing is read from or kept for other runs",
+    "as_of": "the business date, from which days of inactivity are counted",
+    "synced_through": "see the raw tables as they stood at this UTC time",
+    "landed_after": "don't open raw files last modified before this UTC time, as earlier runs have loaded them",
+    "lookback_hours": "how far behind the newest stored row a late row may be",
+    "full_refresh": "replace the tables from the whole raw data",
+    "files_per_batch": "the most files that one batch takes from each raw table",
+    "every": "keep running, and look for new files at this interval, such as '1 minute'",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job, store its result and print the first rows."""
@@ -81,8 +94,9 @@ def _add_options(command: argparse.ArgumentParser, job: Job, now: datetime) -> N
 def _add_option(command: argparse.ArgumentParser, name: str, annotation: Any, default: Any) -> None:
     flag = "--" + name.replace("_", "-")
     kind = next(iter(get_args(annotation)), annotation)
+    explanation = _HELP.get(name, "")
     if kind is bool:
-        command.add_argument(flag, action="store_true")
+        command.add_argument(flag, action="store_true", help=explanation)
         return
     is_required = default is inspect.Parameter.empty
     command.add_argument(
@@ -91,5 +105,5 @@ def _add_option(command: argparse.ArgumentParser, name: str, annotation: Any, de
         nargs="*" if get_origin(annotation) is Sequence else None,
         required=is_required,
         default=default,
-        help=None if is_required else "default: %(default)s",
+        help=explanation if is_required or default is None else f"{explanation} (default: %(default)s)",
     )

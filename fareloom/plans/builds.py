@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from fareloom.defaults import AS_OF, MONTHLY_RUNS, Run
 from fareloom.functions.numbers import MONEY_TOTAL, money_total
-from fareloom.functions.text import mapped
 from fareloom.models import staging
 from fareloom.operators.unions import labelled, stack
 from fareloom.plans import catalog, snapshots
@@ -28,6 +27,8 @@ from fareloom.session import in_parallel
 COMPACT_ABOVE_BYTES = 32 * 1024 * 1024
 
 LAYERS = {**{name: model.layer for name, model in MODELS.items()}, snapshots.SNAPSHOT: "snapshot"}
+TAGS = {name: model.tag for name, model in MODELS.items()}
+DOMAINS = {name: model.domain for name, model in MODELS.items()}
 
 
 def warehouse_full_build(
@@ -42,7 +43,7 @@ def warehouse_full_build(
     A build that is started again under the same `build_id` doesn't redo the tables it had already finished.
     """
     tables = Warehouse(spark, raw_dir, warehouse_dir, as_of).build(MODELS, build_id)
-    return _totals(_measured(tables), layer=LAYERS)
+    return _totals(tables, layer=LAYERS)
 
 
 def warehouse_scheduled_run(
@@ -57,11 +58,10 @@ def warehouse_scheduled_run(
     The first run on an empty warehouse and all later ones are the same job. A scheduler passes one run at a time.
     """
     warehouse = Warehouse(spark, raw_dir, warehouse_dir)
-    measured = stack(
-        labelled(_measured(routine_run(warehouse.during(run), lookback_hours)), run_number=number)
+    return stack(
+        labelled(_totals(routine_run(warehouse.during(run), lookback_hours), layer=LAYERS), run_number=number)
         for number, run in enumerate(runs, start=1)
     )
-    return _totals(measured, layer=LAYERS)
 
 
 def warehouse_build_by_tag(
@@ -76,14 +76,9 @@ def warehouse_build_by_tag(
     Staging tables that don't exist yet are built first.
     """
     selections = [catalog.tagged(tag) for tag in dict.fromkeys(tags)]
-    selected = [name for names in selections for name in names]
     warehouse = Warehouse(spark, raw_dir, warehouse_dir, as_of)
-    _build_missing_staging(warehouse, selected)
-    return _totals(
-        stack(_measured(warehouse.build(names)) for names in selections),
-        tag={name: MODELS[name].tag for name in selected},
-        domain={name: MODELS[name].domain for name in selected},
-    )
+    _build_missing_staging(warehouse, [name for names in selections for name in names])
+    return stack(_totals(warehouse.build(names), tag=TAGS, domain=DOMAINS) for names in selections)
 
 
 def warehouse_build_downstream(
@@ -100,7 +95,7 @@ def warehouse_build_downstream(
     selected = catalog.with_downstream(models)
     warehouse = Warehouse(spark, raw_dir, warehouse_dir, as_of)
     _build_missing_staging(warehouse, selected)
-    return _totals(_measured(warehouse.build(selected)), layer=LAYERS)
+    return _totals(warehouse.build(selected), layer=LAYERS)
 
 
 def routine_run(warehouse: Warehouse, lookback_hours: int = 0) -> Mapping[str, DataFrame]:
@@ -122,22 +117,13 @@ def _build_missing_staging(warehouse: Warehouse, selected: Sequence[str]) -> Non
     warehouse.build(name for name in stored if name in needed and not warehouse.stored(name).version())
 
 
-def _measured(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The control value of each row, and per table one uncounted row that keeps it in the result even if empty."""
-
-    def counted(name: str, rows: DataFrame) -> DataFrame:
-        column = (name in MODELS and MODELS[name].control_column) or "null"
-        return rows.selectExpr(f"'{name}' as model", "1 as counted", f"cast({column} as {MONEY_TOTAL}) as value")
+def _totals(tables: Mapping[str, DataFrame], **labels: Mapping[str, str]) -> DataFrame:
+    """One row per table with its row count and control total. Each label is a further column, given by table."""
 
-    rows = stack(counted(name, rows) for name, rows in tables.items())
-    names = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(tables))).alias("model"))
-    return rows.unionByName(names, allowMissingColumns=True)
+    def totals_of(name: str) -> DataFrame:
+        control_column = MODELS[name].control_column if name in MODELS else None
+        control_total = money_total(control_column) if control_column else F.lit(None).cast(MONEY_TOTAL)
+        totals = tables[name].agg(F.count("*").alias("row_count"), control_total.alias("control_total"))
+        return labelled(totals, model=name, **{label: values[name] for label, values in labels.items()})
 
-
-def _totals(measured: DataFrame, **labels: Mapping[str, str]) -> DataFrame:
-    """Sum up any number of tables in a single stage. Each label is a further column, given by model."""
-    group = measured.drop("counted", "value").columns
-    described = [mapped("model", values).alias(name) for name, values in labels.items()]
-    return measured.groupBy(*group).agg(
-        *described, F.count("counted").alias("row_count"), money_total("value").alias("control_total")
-    )
+    return stack(map(totals_of, tables))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date, datetime
@@ -17,6 +18,8 @@ from fareloom.session import new_folder
 from fareloom.sources import raw
 from fareloom.sources.tables import StoredTable, find_tables
 
+logger = logging.getLogger(__name__)
+
 Result = TypeVar("Result")
 
 
@@ -133,5 +136,6 @@ class Warehouse:
         elif not MODELS[name].is_view and (version := self.stored(name).version()):
             rows = self.stored(name).read(version)
         else:
+            logger.info("%s is not stored, so it is worked out from %s", name, ", ".join(MODELS[name].inputs))
             rows = MODELS[name].rows([self._resolve(source, resolved) for source in MODELS[name].inputs], self.as_of)
         return resolved.setdefault(name, rows)

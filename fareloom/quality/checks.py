@@ -148,17 +148,17 @@ def _probes(name: str, rows: DataFrame, suite: Sequence[_Entry], probe_type: str
     """The non-null probes of one table: for its own checks, and as the parent of other tables' references."""
     own = [entry for entry in suite if entry.table == name]
     referring = [entry for entry in suite if isinstance(entry.check, RefersTo) and entry.check.parent == name]
-    drawn = [
-        f"struct({entry.number} as check, {probe_type}({entry.check.probe}) as probe, {is_parent} as is_parent)"
-        for is_parent, entries in ((False, own), (True, referring))
-        for entry in entries
-    ]
+    values = ", ".join(f"{probe_type}({entry.check.probe})" for entry in own + referring)
+    numbers = ", ".join(str(entry.number) for entry in own + referring)
+    drawn = rows.selectExpr(f"posexplode(array({values})) as (position, probe)").selectExpr(
+        f"array({numbers})[position] as check", "probe", f"position >= {len(own)} as is_parent"
+    )
     clashes = [
         check.clashes(rows).selectExpr(f"{number} as check", f"{probe_type}(key) as probe", "false as is_parent")
         for number, _, check in own
         if isinstance(check, UniqueVersions)
     ]
-    return stack([rows.selectExpr(f"inline(array({', '.join(drawn)}))"), *clashes]).dropna(subset="probe")
+    return stack([drawn, *clashes]).dropna(subset="probe")
 
 
 def _quoted(texts: Iterable[str]) -> str:

@@ -17,6 +17,8 @@ from fareloom.plans.warehouse import Warehouse
 from fareloom.quality.checks import RefersTo, RowCheck, Unique, count_failures
 from fareloom.quality.declared import CHECKS
 
+_RESULT_COLUMNS = "model string, layer string, status string, row_count bigint, reason string"
+
 # Every row fails this one, so the rows are counted in the same pass as the real checks.
 _ROW_COUNT = RowCheck("*", "row_count", "true")
 
@@ -39,7 +41,8 @@ def warehouse_gated_build(
     """Rebuild all models, publishing only those on which no check fails for more than `tolerated_pct` of the rows.
 
     A rejected model ('fail') and all that are built from it ('skipped') keep their old tables, so dashboards go stale
-    rather than wrong. References aren't checked here, as the table referred to may not be rebuilt yet.
+    rather than wrong. References aren't checked here, as the table referred to may not be rebuilt yet. The outcome per
+    model is stored in `audit/gate_results`.
     """
     warehouse = Warehouse(spark, raw_dir, warehouse_dir, as_of)
     row_counts: dict[str, int] = {}
@@ -60,7 +63,8 @@ def warehouse_gated_build(
         except Rejected as rejection:
             status, reason = "fail" if rejection.model == name else "skipped", str(rejection)
         report.append((name, MODELS[name].layer, status, row_counts.get(name), reason))
-    return spark.createDataFrame(report, "model string, layer string, status string, row_count bigint, reason string")
+    results = warehouse.stored_in("audit", "gate_results", ["model"])
+    return results.read(results.replace(spark.createDataFrame(report, _RESULT_COLUMNS).coalesce(1)))
 
 
 def _failures(name: str, rows: DataFrame) -> dict[tuple[str, str], int]:

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.defaults import AS_OF
-from fareloom.functions.text import mapped
 from fareloom.plans.catalog import MODELS
 from fareloom.plans.snapshots import SNAPSHOT, stored_snapshot
 from fareloom.plans.warehouse import Warehouse
@@ -55,7 +54,7 @@ def warehouse_test_run(
     warehouse = Warehouse(spark, raw_dir, warehouse_dir, as_of)
     in_parallel(spark, [partial(warehouse.build, MODELS), partial(stored_snapshot, warehouse)])
     results = warehouse.stored_in("audit", "check_results", ["table_name", "column_name", "check_name"])
-    layer = mapped("table_name", {table: name for name, tables in CHECKS.items() for table in tables})
+    layer = F.coalesce(*(F.when(F.col("table_name").isin(*tables), name) for name, tables in CHECKS.items()))
     return (
         results.read(results.replace(run_checks(warehouse, *CHECKS)))
         .groupBy("table_name", layer.alias("layer"))
