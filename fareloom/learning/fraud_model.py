@@ -47,8 +47,8 @@ def fraud_model_scores(
         .when(F.col("reviewed_at") < instant(training_ends), "train")
         .otherwise("test")
     )
-    judged = facts.join(read_fraud_reviews(spark, warehouse.raw_dir), "trip_id", "left").withColumn("split", split)
-    trips = with_pairing(materialize(judged.drop("reviewed_at"), "judged-trips"))
+    joined = facts.join(read_fraud_reviews(spark, warehouse.raw_dir), "trip_id", "left").withColumn("split", split)
+    trips = with_pairing(materialize(joined.drop("reviewed_at"), "split-trips"))
 
     features = _features()
     model = fit(trips.where(F.col("split") == "train"), features, "is_fraud")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.times import instant
 from fareloom.operators.timelines import with_next, with_running
+from fareloom.operators.unions import with_columns_of
 from fareloom.session import materialize
 
 
@@ -25,7 +26,7 @@ def snapshot_changes(snapshot: DataFrame, current: DataFrame, key: str, changed_
     closed, and a new open one. Any other key gives nothing, so taking the same snapshot twice is harmless.
     """
     versions = opened(current, changed_at)
-    held = versions.limit(0).unionByName(snapshot.where(F.col("valid_to").isNull()), allowMissingColumns=True)
+    held = with_columns_of(versions, snapshot.where(F.col("valid_to").isNull()))
     pairs = versions.select(key, F.struct(*versions.columns).alias("new")).join(
         held.select(key, F.struct(*versions.columns).alias("old")), key, "left"
     )

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareloom.operators.unions import with_columns_of
+
 
 def precedence(columns: Sequence[str], key: Sequence[str], order_by: str | None) -> Column:
     """What versions are compared by: `order_by`, then the other columns from left to right, null lowest."""
@@ -28,7 +30,7 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: str | None = N
 def newer_than(candidates: DataFrame, held: DataFrame, key: Sequence[str], order_by: str | None = None) -> DataFrame:
     """The candidates whose key isn't held yet, or that outrank the held row. Both sides have one row per key."""
     rank = precedence(candidates.columns, key, order_by)
-    rivals = held.select(*key, rank.alias("_held"))
+    rivals = with_columns_of(candidates, held).select(*key, rank.alias("_held"))
     return (
         candidates.join(rivals, list(key), "left")
         .where(F.col("_held").isNull() | (rank > F.col("_held")))

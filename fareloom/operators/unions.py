@@ -21,3 +21,8 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
 def labelled(rows: DataFrame, **labels: object) -> DataFrame:
     """The rows with constant columns in front, which tell the parts of a stack apart."""
     return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
+
+
+def with_columns_of(template: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows with exactly the template's columns, null in those they lack: old rows as seen after a schema change."""
+    return template.where("false").unionByName(rows, allowMissingColumns=True).select(*template.columns)

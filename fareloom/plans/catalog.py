@@ -119,11 +119,6 @@ def tagged(tag: str) -> list[str]:
     return [model.name for model in _MODELS if model.tag == tag]
 
 
-def in_layers(*layers: str) -> list[str]:
-    """The models of the given layers."""
-    return [model.name for model in _MODELS if model.layer in layers]
-
-
 def upstream(name: str) -> set[str]:
     """The models that this one is built from, directly or through others."""
     direct = {source for source in MODELS[name].inputs if source in MODELS}

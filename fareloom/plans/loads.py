@@ -23,8 +23,10 @@ from fareloom.functions.times import hours, instant, whole_seconds
 from fareloom.models import staging
 from fareloom.models.staging import Staging
 from fareloom.operators.joins import lookup
+from fareloom.operators.keysets import KeySet
+from fareloom.operators.latest import newer_than
 from fareloom.operators.timelines import with_running
-from fareloom.operators.unions import labelled, stack
+from fareloom.operators.unions import labelled, stack, with_columns_of
 from fareloom.plans.warehouse import Warehouse
 from fareloom.session import in_parallel, materialize
 from fareloom.sources.tables import DAY, SIGN, StoredTable
@@ -58,6 +60,10 @@ def load(
     source = warehouse.newly_landed(staged.source) if mark else warehouse.table(staged.source)
     taken = after_mark(source, staged.cursor, mark, lookback_hours)
     rows = staged.stage(taken).drop(*omit)
+    if mark and lookback_hours and warehouse.landed_after:
+        # A late row's newer version may lie in a skipped file, so the row must also outrank the stored one.
+        held = table.read(before, only=KeySet(taken.select(staged.key).dropna()).pick)
+        rows = newer_than(rows, held, table.key, staged.cursor)
     after = table.replace(rows) if full_refresh else table.upsert(rows, notes=mark_note(mark))
     return Load(table, mark, taken, before, after)
 
@@ -263,9 +269,7 @@ def _log_entry(done: Load, run_number: int) -> DataFrame:
 
 def _repairs(refresh: Load, staged: Staging) -> DataFrame:
     after = refresh.table.read(refresh.after)
-    before = after.limit(0)
-    if refresh.before:
-        before = before.unionByName(refresh.table.read(refresh.before), allowMissingColumns=True)
+    before = with_columns_of(after, refresh.table.read(refresh.before)) if refresh.before else after.where("false")
     record_id, record = F.col(staged.key).alias("record_id"), F.struct(*after.columns)
     return (
         after.select(record_id, record.alias("after"))

@@ -1,7 +1,8 @@
 """A build that checks each table before anyone can see it.
 
 Some failures are always there, because the source is dirty. A table is therefore held back only if a key repeats, or
-if one check fails on so many rows that the delivery itself must be broken.
+if one check fails on so many rows that the delivery itself must be broken. The two staging views always
+show the raw data: rejecting one only holds back what is built from it.
 """
 
 from __future__ import annotations

@@ -35,10 +35,12 @@ class Version:
 
 
 def read_version(table: Folder, number: int) -> Version:
+    """A version that has been published."""
     return Version(**json.loads(table.read_text(_file(number))))
 
 
 def write_version(table: Folder, version: Version) -> None:
+    """Publish a version. Fails if its number is taken."""
     table.publish_text(_file(version.number), json.dumps(asdict(version), indent=2))
 
 

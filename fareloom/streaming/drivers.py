@@ -29,7 +29,7 @@ def stream_driver_presence(
     source = staging.STATUS_EVENTS.source
     reports = stream_raw(spark, warehouse.raw_dir, source, pace.files_per_batch)
     run_stream(warehouse, table.name, _presence(reports), table.upsert, pace)
-    return table.read(table.version() or table.replace(_presence(warehouse.table(source).limit(0))))
+    return table.read(table.version() or table.replace(_presence(warehouse.table(source).where("false"))))
 
 
 def stream_driver_sessions(

@@ -84,7 +84,7 @@ def follow(
     # A source without files gives no batch, and a table added to a stream that has caught up would wait for one.
     for feed in feeds:
         if not feed.table.version():
-            feed.merge(warehouse.table(feed.source).limit(0))
+            feed.merge(warehouse.table(feed.source).where("false"))
     after_batch()
 
 

@@ -38,16 +38,18 @@ def test_the_mark_misses_late_rows_until_a_lookback_or_a_full_refresh(spark, tmp
 
 
 def test_files_that_landed_earlier_are_skipped_once_there_is_a_mark(spark, tmp_path, warehouse_dir):
-    def load_after(*landed, backdated):
+    def statuses_after(*landed, backdated=()):
         raw_dir = land(tmp_path, trips_raw=backdated)
         for path in tmp_path.glob("trips_raw.parquet/*"):
             os.utime(path, (0, 0))
         land(tmp_path, trips_raw=landed)
         runs = [Run(AS_OF, landed_after=datetime(2020, 1, 1))]
-        return sorted(rows_of(loads.incremental_stg_trips(spark, raw_dir, warehouse_dir, runs).select("trip_id")))
+        return dict(rows_of(loads.incremental_trips_lookback(spark, raw_dir, warehouse_dir, runs)["trip_id", "status"]))
 
-    assert load_after(backdated=[version(1, 0)]) == [(1,)]
-    assert load_after(version(3, 2), backdated=[version(2, 1)]) == [(1,), (3,)]
+    assert statuses_after(backdated=[version(1, 0, status="completed")]) == {1: "completed"}
+    assert statuses_after(version(3, 2), backdated=[version(2, 1)]) == {1: "completed", 3: None}
+    # The file with the newer version of trip 1 is no longer read, yet the older version must not replace it.
+    assert statuses_after(version(1, -1, status="no_show"), version(4, -1)) == {1: "completed", 3: None, 4: None}
 
 
 def test_a_fact_row_is_rewritten_only_when_its_trip_or_payments_change(spark, tmp_path, warehouse_dir):
