@@ -129,7 +129,7 @@ class StoredTable:
         current = self.version()
         if current is None:
             return self.replace(rows, notes)
-        version = self._with_columns(current.successor(notes or {}), dict(rows.dtypes))
+        version = self._with_columns(current, dict(rows.dtypes)).successor(notes or {})
         part = _new_part(version.number)
         add = partial(self._write, rows.withColumn(WRITTEN_IN, F.lit(version.number)), part, "added")
 
@@ -195,9 +195,10 @@ class StoredTable:
 
     def _with_columns(self, version: Version, columns: dict[str, str]) -> Version:
         """Bring a version to new columns. Files are rewritten only where reading them as they are would mislead."""
-        retyped = {name: new for name, new in columns.items() if version.columns.get(name, new) != new}
+        retyped = [name for name in columns if version.columns.get(name, columns[name]) != columns[name]]
         if retyped or columns.keys() & version.dropped_columns:
-            version = replace(self._merged(version, start=0, retyped=retyped), replaced_in=version.number)
+            casts = {name: F.col(name).cast(columns[name]) for name in retyped}
+            version = self.replace(self.read(version).withColumns(casts), version.notes)
         dropped = [name for name in version.columns if name not in columns]
         return replace(version, columns=columns, dropped_columns=[*version.dropped_columns, *dropped])
 
@@ -209,11 +210,10 @@ class StoredTable:
         outgrown = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
         return self._merged(version, start=next(outgrown, len(sizes) - 2))
 
-    def _merged(self, version: Version, start: int, retyped: Mapping[str, str] | None = None) -> Version:
+    def _merged(self, version: Version, start: int) -> Version:
         """Rewrite the parts from `start` on as one. Of their removed rows it keeps those that earlier parts added."""
         kept, merged, part = version.parts[:start], version.parts[start:], _new_part(version.number)
-        casts = {name: F.col(name).cast(data_type) for name, data_type in (retyped or {}).items()}
-        rows = self._live_rows(version, merged).withColumns(casts)
+        rows = self._live_rows(version, merged)
         order = [self.sorted_by, *self.key] if self.sorted_by else self.key
         self._write(rows.repartitionByRange(*order).sortWithinPartitions(*order), part, "added")
         if not kept:

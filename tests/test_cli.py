@@ -7,7 +7,14 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from fareloom.cli import COMMANDS, FAULT_FOUND, main
-from tests.support import assert_same, defined, land, rows_of
+from tests.support import assert_same, defined, land, rows_of, setting
+
+
+@pytest.fixture(autouse=True)
+def restored_time_zone(spark):
+    """The command line sets the session to UTC, which the other tests must not inherit."""
+    with setting(spark, "spark.sql.session.timeZone", "UTC"):
+        yield
 
 
 @pytest.mark.parametrize("name", COMMANDS)

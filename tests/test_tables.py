@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fareloom.operators.keysets import KeySet
 from fareloom.sources import tables
-from fareloom.sources.tables import DAY, StoredTable, find_tables
+from fareloom.sources.tables import DAY, SIGN, StoredTable, find_tables
 from tests.support import frame, plan_of, rows_of, setting, stopped_before
 
 COLUMNS = "key bigint, value string"
@@ -101,12 +101,13 @@ def test_a_column_that_returns_does_not_bring_its_old_values_back(spark, table):
     assert contents(table) == Counter([(1, None), (2, "new")])
 
 
-def test_a_column_can_change_its_type(spark, table):
-    table.replace(frame(spark, "key bigint, value int", [(1, 10), (2, 20)]))
-    table.upsert(frame(spark, "key bigint, value int", [(3, 30)]))
-    version = table.upsert(frame(spark, COLUMNS, [(2, "text")]))
-    assert contents(table) == Counter([(1, "10"), (2, "text"), (3, "30")])
-    assert version.replaced_in == version.number
+def test_a_column_can_change_its_type(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 2)
+    table.replace(spark.range(1, 20_000).selectExpr("id as key", "int(10 * id) as value"))
+    table.upsert(frame(spark, COLUMNS, [(2, "text")]))
+    version = table.upsert(frame(spark, COLUMNS, [(2, "more text")]))
+    assert sorted(rows_of(table.read().where("key < 4"))) == [(1, "10"), (2, "more text"), (3, "30")]
+    assert rows_of(table.changes(version).agg(F.sum(SIGN))) == [(19_999,)]
 
 
 def test_a_compacted_table_is_one_plain_parquet_folder(spark, table, tmp_path):
