@@ -1,9 +1,10 @@
 """Connected components by repeated contraction.
 
 In each pass every node joins the neighbour with the lowest hash, or stays itself if its own is lower, and the edges
-are renamed to match. With a new hash each pass, the expected number of nodes falls by a constant factor whatever the
-shape of the graph, so even a long chain takes a logarithmic number of passes, each on less data than the last
-(Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
+are renamed to match. With each new hash, the expected number of nodes falls by a constant factor whatever the shape of
+the graph, so even a long chain takes a logarithmic number of passes, each on less data than the last (Bögeholz, Brand
+and Todor, "In-database connected component analysis", ICDE 2020). A hash serves for two passes, which is all that a
+star of any size needs.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame, spread_by: str)
     edges = materialize(_simplified(edges), "edges")
     passes: list[DataFrame] = []
     while not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(passes)), "leaders")
+        leaders = materialize(_leaders(edges, seed=len(passes) // 2), "leaders")
         passes.append(leaders)
         edges = materialize(_simplified(_renamed(_renamed(edges, "a", leaders, "b"), "b", leaders, "a")), "edges")
 
