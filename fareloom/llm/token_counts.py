@@ -70,7 +70,7 @@ def count_tokens(files: DataFrame, end_id: int, id_type: str = "<u2", block_ids:
 
 def list_files(spark: SparkSession, pattern: str) -> DataFrame:
     """The `path` and `length` of the files in a folder or under a glob pattern, without reading them."""
-    return spark.read.format("binaryFile").load(pattern).select("path", "length")
+    return spark.read.format("binaryFile").load(pattern).selectExpr("_metadata.file_path as path", "length")
 
 
 def write_flat_files(
