@@ -24,8 +24,13 @@ from fareloom.llm.corpus import Corpus
 from fareloom.llm.runtime import Workspace, balanced
 
 STEM_BYTES = range(4, 13)
-# The share of a text's words at which a feature has half its full value.
-HALF_SHARE = 0.002
+# A feature has half its full value when it occurs this often, plus this share of the text's words. So a single stray
+# word says little, and a long text doesn't look worse for being long.
+HALF_COUNT, HALF_SHARE = 2, 0.02
+# The squared part of the penalty, as a share of the absolute part. It spreads weight over words that go together.
+RIDGE_SHARE = 0.3
+# A feature is tried only if its evidence is worth that of this many texts in which nothing else explains the grade.
+LEAST_SUPPORT = 2.5
 MAX_GRADES = 100
 MAX_SWEEPS = 200
 TOLERANCE = 1e-3
@@ -65,7 +70,7 @@ def fit_severity(
     labels: DataFrame,
     grade_column: str,
     max_labelled: int = 20_000,
-    penalty: float = 1.0,
+    penalty: float = 0.003,
     rounds: int = 3,
     features_per_round: int = 512,
     id_column: str = "doc_id",
@@ -73,14 +78,15 @@ def fit_severity(
 ) -> SeverityModel:
     """Learn from the documents that `labels` gives a numeric grade, of which at most `max_labelled` are drawn by hash.
 
-    In each round Spark finds the features whose gradient most exceeds the L1 `penalty`, and the weights are fitted
-    anew on those and the ones in use. That takes at most `max_labelled * rounds * features_per_round` values.
+    In each round Spark finds the features that best explain what the model still gets wrong, and the weights are fitted
+    anew on those and the ones in use, under an elastic-net `penalty`. That takes no more than
+    `max_labelled * rounds * features_per_round` values.
 
     Labels with a null id or grade, or with no document, are ignored. A text that is repeated or has several labels
     counts once, with its worst grade. With a single grade the model always predicts that, and with none, zero.
     """
     corpus = Corpus(docs, id_column, text_column)
-    graded = labels.select(labels[id_column].cast("long").alias("doc"), labels[grade_column].cast("double").alias("grade"))
+    graded = labels.select(labels[id_column].cast("long"), labels[grade_column].cast("double")).toDF("doc", "grade")
     graded = graded.dropna().groupBy("doc").agg(F.max("grade").alias("grade"))
     drawn = graded.orderBy(F.xxhash64("doc"), "doc").limit(max_labelled)
     with Workspace(corpus.spark, "severity") as work:
@@ -99,9 +105,11 @@ def fit_severity(
         sample = balanced(texts.where(F.col("tag") <= int(tags[-1])))
         for _ in range(rounds):
             pulls = sample.mapInArrow(partial(_pulls, model), "key long, pull double, spread double").groupBy("key")
-            pulls = pulls.agg(F.round(F.sum("pull"), 6).alias("pull"), F.round(F.sum("spread"), 6).alias("spread"))
-            strongest = pulls.where(F.col("pull") > penalty).orderBy(F.expr("pull / sqrt(spread)").desc(), "key")
-            keys = np.union1d(model.keys, strongest.limit(features_per_round).toArrow()["key"].to_numpy())
+            pulls = pulls.agg(*(F.round(F.sum(name), 9).alias(name) for name in ("pull", "spread")))
+            support = F.expr("try_divide(pull * pull, spread)")
+            promising = pulls.where((F.col("pull") > penalty) & (support > LEAST_SUPPORT))
+            strongest = promising.orderBy(support.desc(), "key").limit(features_per_round)
+            keys = np.union1d(model.keys, strongest.toArrow()["key"].to_numpy())
             if len(keys) == len(model.keys):
                 break
             cells = sample.mapInArrow(partial(_cells, keys), "column long, tag long, value double").toArrow()
@@ -139,7 +147,7 @@ def _features(texts: pa.Array, keys: np.ndarray | None = None) -> _Features:
     coded = pa.array(arrays.range_hashes(data, words.starts, words.ends)).dictionary_encode()
     word_of = coded.indices.to_numpy()
 
-    # Stems are worked out once for each distinct word. The last "stem" of a word is the word itself.
+    # Stems are worked out once for each distinct word. After its stems comes the word itself, under a key of its own.
     example = np.zeros(len(coded.dictionary), np.int64)
     example[word_of] = np.arange(len(word_of))
     starts, lengths = words.starts[example], (words.ends - words.starts)[example]
@@ -148,6 +156,7 @@ def _features(texts: pa.Array, keys: np.ndarray | None = None) -> _Features:
     stem_lengths[np.cumsum(counts) - 1] = lengths
     starts = np.repeat(starts, counts)
     stems = arrays.range_hashes(data, starts, starts + stem_lengths).view(np.int64)
+    stems[np.cumsum(counts) - 1] ^= 1
 
     keys = pc.unique(stems).to_numpy() if keys is None else keys
     columns = pc.index_in(stems, pa.array(keys)).fill_null(-1).to_numpy().astype(np.int64)
@@ -156,7 +165,8 @@ def _features(texts: pa.Array, keys: np.ndarray | None = None) -> _Features:
     cells = columns[arrays.positions(first_stems[word_of], counts)] * len(texts)
     cells, occurrences = np.unique(cells + np.repeat(arrays.owners(words.bounds), counts), return_counts=True)
     columns, rows = np.divmod(cells, len(texts))
-    return _Features(keys, columns, rows, occurrences / (occurrences + HALF_SHARE * np.diff(words.bounds)[rows]))
+    halves = HALF_COUNT + HALF_SHARE * np.diff(words.bounds)
+    return _Features(keys, columns, rows, occurrences / (occurrences + halves[rows]))
 
 
 def _pulls(model: SeverityModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,7 +199,8 @@ def _refitted(model: SeverityModel, features: _Features, levels: np.ndarray, pen
         for column in movable[np.argsort(gradient[movable], kind="stable")]:
             own, value = rows[bounds[column] : bounds[column + 1]], values[bounds[column] : bounds[column + 1]]
             slopes, curvatures = _derivatives(scores[own], levels[own], cuts)
-            step = max(_newton_step(value @ slopes + penalty, value**2 @ curvatures), -weights[column])
+            slope = value @ slopes + penalty * (1 + RIDGE_SHARE * weights[column])
+            step = max(_newton_step(slope, value**2 @ curvatures + penalty * RIDGE_SHARE, value.max()), -weights[column])
             weights[column] += step
             scores[own] += step * value
         for level in range(1, len(cuts) - 1):
@@ -215,9 +226,9 @@ def _threshold_step(scores: np.ndarray, levels: np.ndarray, cuts: np.ndarray, le
     return min(max(_newton_step(slope, curvature), -gaps[0] / 2), gaps[1] / 2)
 
 
-def _newton_step(slope: float, curvature: float) -> float:
-    """At most one long, over which the curvature of a logistic loss changes too little to overshoot."""
-    return -slope / max(curvature, abs(slope), 1e-12)
+def _newton_step(slope: float, curvature: float, largest_value: float = 1) -> float:
+    """Moves no score by more than one, over which the curvature of a logistic loss changes too little to overshoot."""
+    return -slope / max(curvature, abs(slope) * largest_value, 1e-12)
 
 
 def _with_ends(thresholds: np.ndarray) -> np.ndarray:
