@@ -9,6 +9,8 @@ star of any size needs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,15 +18,22 @@ from fareloom.operators.joins import lookup
 from fareloom.session import materialize
 
 
-def with_component(rows: DataFrame, node: str, edges: DataFrame, spread_by: str) -> DataFrame:
+def with_component(
+    rows: DataFrame,
+    node: str,
+    edges: DataFrame,
+    spread_by: str,
+    choose_leaders: Callable[[DataFrame, int], DataFrame] | None = None,
+) -> DataFrame:
     """Add `component`, which two rows share exactly if their nodes are connected by the edges `a`, `b`.
 
     Nodes must be non-null; one without edges is a component of its own. The label is some node of the component.
+    `choose_leaders` takes the edges and a seed, and may give each `node` a connected `leader` beyond its neighbours.
     """
     edges = materialize(_simplified(edges), "edges")
     passes: list[DataFrame] = []
     while not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(passes) // 2), "leaders")
+        leaders = materialize((choose_leaders or _leaders)(edges, len(passes) // 2), "leaders")
         passes.append(leaders)
         edges = materialize(_simplified(_renamed(_renamed(edges, "a", leaders, "b"), "b", leaders, "a")), "edges")
 
