@@ -20,6 +20,9 @@ from fareloom.llm.corpus import Corpus
 
 FINE_GRAMS_PER_WINDOW = 16
 
+# The low half of a key holds the position of its gram, so that the smallest key also tells where it is.
+_PLACE_BITS = np.uint64(0xFFFFFFFF)
+
 
 def remove_repeated_bytes(
     docs: DataFrame,
@@ -93,9 +96,8 @@ class _SuffixArrays:
         gram = max(1, self.window // 4, (0, self.window - FINE_GRAMS_PER_WINDOW + 1, self.window)[level])
         limbs, covered = (arrays.eight_bytes(values)[:-7], 8) if gram >= 8 else (values.astype(np.uint64), 1)
         hashes = arrays.over_windows(arrays.paired, arrays.scrambled(limbs), gram, covered)
-        place_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
-        keys = hashes & ~place_bits | np.arange(len(hashes), dtype=np.uint64)
-        places = (arrays.over_windows(np.minimum, keys, self.window - gram + 1) & place_bits).view(np.int64)
+        keys = hashes & ~_PLACE_BITS | np.arange(len(hashes), dtype=np.uint64)
+        places = (arrays.over_windows(np.minimum, keys, self.window - gram + 1) & _PLACE_BITS).view(np.int64)
         return hashes[places], places
 
     def repeated(self, data: np.ndarray, units: repeats.Units, keep_first: bool) -> np.ndarray:
