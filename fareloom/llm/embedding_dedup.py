@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.llm.corpus import Corpus
+from fareloom.llm.forests import united, with_component
 from fareloom.llm.runtime import Workspace
-from fareloom.operators.components import with_component
 from fareloom.operators.joins import lookup
 
 STRIPE_ROWS = 256
@@ -73,8 +73,8 @@ def embedding_classes(
         classes = members.join(smallest, "component")
         classes = work.result(classes.selectExpr("group", "vector", "smallest", "nvl(links, 0) + copies - 1 as links"))
 
-    component = F.coalesce("smallest", corpus.id)
-    added = {"n_links": F.coalesce("links", F.lit(0)), "component_id": component, "kept": component.eqNullSafe(corpus.id)}
+    links, component = F.coalesce("links", F.lit(0)), F.coalesce("smallest", corpus.id)
+    added = {"n_links": links, "component_id": component, "kept": component.eqNullSafe(corpus.id)}
     return corpus.restored(rows.join(classes, ["group", "vector"], "left"), added)
 
 
@@ -109,7 +109,7 @@ def _tile_links(tile: pa.Table, low: int, high: int, threshold: float) -> pa.Tab
     for a, b in _linked_pairs(quantised, np.flatnonzero(blocks == low), np.flatnonzero(blocks == high), threshold):
         np.add.at(links, a, copies[b])
         np.add.at(links, b, copies[a])
-        roots = _united(roots, a, b)
+        roots = united(roots, a, b)
     return pa.table({"node": nodes, "links": links, "root": nodes[roots]}).filter(links > 0)
 
 
@@ -126,13 +126,3 @@ def _linked_pairs(
             a, b = stripe[rows[start : start + step]], others[columns[start : start + step]]
             linked = quantised.cosines(a, b) >= threshold
             yield a[linked], b[linked]
-
-
-def _united(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Join the trees of linked rows, and leave every row pointing at its root."""
-    while (apart := roots[a] != roots[b]).any():
-        a, b = roots[a[apart]], roots[b[apart]]
-        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    return roots

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from fareloom.llm import arrays
 from fareloom.llm.corpus import KEY, NULL_ID, Corpus
+from fareloom.llm.forests import with_component
 from fareloom.llm.runtime import Workspace
-from fareloom.operators.components import with_component
 
 # An n-gram's place in the global order is its frequency tier, followed by this many bits of its hash.
 HASH_BITS = 58
@@ -171,9 +171,9 @@ class _Join:
             rows = rows.withColumn(own, F.pmod(F.xxhash64("node"), own))
             return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
 
-        strays, everyone = tiled(entries.where("component != main"), "rows", "columns"), tiled(entries, "columns", "rows")
-        pairs = strays.alias("a").join(everyone.alias("b"), ["gram", "rows", "columns"])
-        pairs = pairs.where("(b.component = b.main or a.component < b.component)")
+        strays = tiled(entries.where("component != main"), "rows", "columns")
+        pairs = strays.alias("a").join(tiled(entries, "columns", "rows").alias("b"), ["gram", "rows", "columns"])
+        pairs = pairs.where("b.component = b.main or a.component < b.component")
         return pairs.where("a.size <= b.reach and b.size <= a.reach").selectExpr("a.node as a", "b.node as b")
 
     def links(self, pairs: DataFrame) -> DataFrame:
