@@ -2,7 +2,7 @@
 
 * A null text is an empty text. Any other column may be null too, and is passed on as it is.
 * A document is known by its id and its text. Rows that agree in both get the same result, and neither is the earlier.
-* Documents are ordered by id, with null ids last. Different texts under one id are ordered by a hash of the text.
+* Ids are integers and give the order, with nulls last. Different texts under one id are ordered by their hash.
 * An input column that has the name of an output column is replaced. No other name can clash.
 * An empty table gives an empty result with the usual columns.
 * Texts are never cut short. A task needs memory in proportion to the longest of them, not to their number.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import cached_property, reduce
+from functools import cached_property
 
 import ahocorasick
 import numpy as np
@@ -19,6 +19,7 @@ from fareloom.llm import arrays
 from fareloom.llm.corpus import KEY, Corpus
 from fareloom.llm.repeats import SPANS
 from fareloom.llm.runtime import Workspace
+from fareloom.operators.unions import stack
 
 # Digits, letters and all bytes beyond ASCII belong to words. A-Z are lower-cased, and all else becomes a space.
 NORMAL_BYTES = bytes(code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256)).lower()
@@ -64,13 +65,15 @@ def find_contamination(
         chosen = passages.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).distinct()
         return _scanned(corpus, _Scanner([tuple(row) for row in chosen.collect()], window), text, earlier)
 
+    def hits_of(part: int) -> DataFrame:
+        found = corpus.texts.withColumn("found", findings(part, F.col("text"), nothing)).where("found.n_hit > 0")
+        return found.select(*KEY, F.struct("found.hit_items", "found.hit_words").alias("hit"))
+
     nothing = F.lit(None).cast(f"array<struct<hit_items: array<string>, hit_words: {_HITS}>>")
     rows = corpus.rows.withColumn("earlier", nothing)
     if parts > 1:
         with Workspace(corpus.spark, "contamination") as work:
-            passes = (corpus.texts.withColumn("found", findings(part, F.col("text"), nothing)) for part in range(1, parts))
-            hit = F.struct("found.hit_items", "found.hit_words").alias("hit")
-            hits = reduce(DataFrame.union, [work.table(one.where("found.n_hit > 0").select(*KEY, hit)) for one in passes])
+            hits = stack(work.table(hits_of(part)) for part in range(1, parts))
             earlier = work.result(hits.groupBy(*KEY).agg(F.collect_set("hit").alias("earlier")))
         rows = corpus.rows.join(earlier, KEY, "left")
 

@@ -21,7 +21,7 @@ PIECES_PER_CALL = 2048
 
 # The last but one byte of every white-space character beyond ASCII, in UTF-8.
 _BEFORE_WIDE_SPACE_END = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
-_PROBE = " It's 12.5%,  isn't it?\n\n\tÉté,  of the naïve ΟΔΟΣ...\r\nU.S.A., x.y,z 'll \n 日本 <a b>.\n end.\n  "
+_PROBE = " It's 12.5%,  isn't it?\n\n\tÉté,\u00a0 of the ΟΔΟΣ...\r\nU.S.A., x.y,z 'll \n 日本 <a b>.\n end.\n  "
 
 
 class Encoded(NamedTuple):
@@ -148,9 +148,9 @@ def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut before each run of white space, and between a letter and a full stop or comma."""
     data, bounds = arrays.flat_bytes(texts)
     places = np.flatnonzero((data == ord(" ")) | (data == ord("\n")) | (data == ord(".")) | (data == ord(",")))
-    before = data[places - 1]
+    before, two_before = data[places - 1], data[np.maximum(places - 2, 0)]
     is_letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
-    maybe_space = (before <= ord(" ")) | (before > 127) & np.isin(data[np.maximum(places - 2, 0)], _BEFORE_WIDE_SPACE_END)
+    maybe_space = (before <= ord(" ")) | (before > 127) & np.isin(two_before, _BEFORE_WIDE_SPACE_END)
     cuts = np.zeros(len(data) + 1, bool)
     cuts[places[np.where(data[places] <= ord(" "), ~maybe_space, is_letter)]] = cuts[bounds] = True
     cuts = np.flatnonzero(cuts)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,7 +101,7 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed, and by which rule. A page that no rule fits is."""
-    index = build_url_index(spark.createDataFrame(URL_RULES, "host string, path string, verdict string"))
+    index = build_url_index(spark.createDataFrame(pa.table([*zip(*URL_RULES)], ["host", "path", "verdict"])))
     return judge_urls(read_table(spark, data_dir, "pages"), index).select("page_id", "host", "path", "rule", "verdict")
 
 

@@ -106,7 +106,8 @@ class _Recompression:
 def _without_words(texts: pa.Array, ranges: pa.Array) -> pa.Array:
     data, bounds = arrays.flat_bytes(texts)
     words = arrays.split_at_spaces(data, bounds)
-    rows, firsts, lasts = arrays.merged(*np.searchsorted(words.starts, repeats.flat_ranges(ranges, bounds)), words.bounds)
+    firsts, lasts = np.searchsorted(words.starts, repeats.flat_ranges(ranges, bounds))
+    rows, firsts, lasts = arrays.merged(firsts, lasts, words.bounds)
     ends = np.minimum(np.append(words.starts, len(data))[lasts], bounds[rows + 1])
     kept, spans = repeats.cut_out(data, bounds, words.starts[firsts], ends)
     removed = np.bincount(rows, lasts - firsts, len(texts)).astype(np.int64)

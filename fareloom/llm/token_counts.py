@@ -118,4 +118,5 @@ def _written(encoder: Encoder, folder: str, id_type: np.dtype, batches: Iterator
         path = f"{folder}/{uuid.uuid4().hex}.tokens"
         with create_file(path) as file:
             length = file.write(ids.astype(id_type))
-        yield pa.record_batch({"path": [path], "length": [length], "ids": arrays.as_lists(batch["id"], [0, len(batch)])})
+        documents = arrays.as_lists(batch["id"], [0, len(batch)])
+        yield pa.record_batch({"path": [path], "length": [length], "ids": documents})

@@ -200,7 +200,8 @@ def _refitted(model: SeverityModel, features: _Features, levels: np.ndarray, pen
             own, value = rows[bounds[column] : bounds[column + 1]], values[bounds[column] : bounds[column + 1]]
             slopes, curvatures = _derivatives(scores[own], levels[own], cuts)
             slope = value @ slopes + penalty * (1 + RIDGE_SHARE * weights[column])
-            step = max(_newton_step(slope, value**2 @ curvatures + penalty * RIDGE_SHARE, value.max()), -weights[column])
+            curvature = value**2 @ curvatures + penalty * RIDGE_SHARE
+            step = max(_newton_step(slope, curvature, value.max()), -weights[column])
             weights[column] += step
             scores[own] += step * value
         for level in range(1, len(cuts) - 1):

@@ -55,8 +55,8 @@ class UrlIndex:
         strings, entries = pa.array(keys, pa.string()), np.full(len(keys), -1, np.int8)
         for shard, name in self.files.items():
             stored = pa.ipc.open_file(pa.memory_map(SparkFiles.get(name))).get_batch(0)
-            asked = np.flatnonzero(digests % self.shards == shard)
-            low, high = (np.searchsorted(stored["digest"].to_numpy(), digests[asked], side) for side in ("left", "right"))
+            asked, sorted_digests = np.flatnonzero(digests % self.shards == shard), stored["digest"].to_numpy()
+            low, high = (np.searchsorted(sorted_digests, digests[asked], side) for side in ("left", "right"))
             asked, rows = np.repeat(asked, high - low), arrays.positions(low, high - low)
             confirmed = pc.equal(stored["key"].take(rows), strings.take(asked)).to_numpy(zero_copy_only=False)
             entries[asked[confirmed]] = stored["entry"].to_numpy()[rows[confirmed]]
@@ -126,7 +126,8 @@ def build_url_index(rules: DataFrame, digest_bits: int = 64, max_bytes: int = 16
             writer.write_table(shard)
         return pa.table({"shard": [key[0].as_py()], "name": [name]})
 
-    files = dict(entries.groupBy(F.pmod("digest", F.lit(shards))).applyInArrow(write, "shard long, name string").collect())
+    by_shard = entries.groupBy(F.pmod("digest", F.lit(shards)))
+    files = dict(by_shard.applyInArrow(write, "shard long, name string").collect())
     for name in files.values():
         spark.sparkContext.addFile(f"{folder}/{name}")
     return UrlIndex(files, shards, digest_bits, longest_host or 0, tuple(sorted(path_lengths)))

@@ -24,8 +24,8 @@ def words_of(text: str | None) -> tuple[bytes, ...]:
 def test_hits_equal_brute_force_with_one_automaton_or_several(spark, automaton_bytes):
     rows = odd_documents()
     passage = rows[4][1]
-    items = [(10, passage[:200].replace("k", "K")), (9, passage[150:]), (9, passage[150:]), (3, "ab, AB"), (None, "one")]
-    items += [(4, None), (5, "?!"), (6, "a b c a"), (7, "b")]
+    items = [(10, passage[:200].replace("k", "K")), (9, passage[150:]), (9, passage[150:])]
+    items += [(3, "ab, AB"), (None, "one"), (4, None), (5, "?!"), (6, "a b c a"), (7, "b")]
     windows = {}
     for item, words in ((item, words_of(text)) for item, text in items if words_of(text)):
         for first in range(max(1, len(words) - 9)):
@@ -45,12 +45,13 @@ def test_hits_equal_brute_force_with_one_automaton_or_several(spark, automaton_b
 
 
 def test_hits_in_questions_and_answers_point_into_the_original_text(spark):
-    benchmark = table(spark, "item_id string, question string, answer string", [("q", "Où est le café?", "Très loin")])
+    item = ("q", "Où est le café?", "Très loin")
+    benchmark = table(spark, "item_id string, question string, answer string", [item])
     docs = documents(spark, [(1, "日本: Où  est, LE café ou très loin."), (2, "où est le cafétéria")])
     first, second = in_order(find_contamination(docs, benchmark, fields=["question", "answer"]))
     assert [first["text"][slice(*span.values())] for span in first["hit_spans"]] == ["Où  est, LE café", "très loin"]
     assert (first["clean_text"], second["n_hit"]) == ("日本:  ou .", 0)
-    assert [row["n_hit"] for row in in_order(find_contamination(docs, benchmark.limit(0), fields=["answer"]))] == [0, 0]
+    assert find_contamination(docs, benchmark.limit(0), fields=["answer"]).where("n_hit = 0").count() == 2
     assert in_order(find_contamination(docs.limit(0), benchmark, fields=["answer"])) == []
 
 
@@ -58,14 +59,15 @@ def test_hits_in_questions_and_answers_point_into_the_original_text(spark):
 def test_the_longest_rule_wins_even_if_digests_collide(spark, monkeypatch, digest_bits):
     monkeypatch.setattr(url_filter, "FILE_BYTES", 150)
     rules = [
-        ("net", "/", "block"), ("Example.net", "/en/", "allow"), ("net", "/en/a-very-long-path", "block"),
-        ("test", None, "allow"), ("test", "", "block"), ("ü.org", "/é", "allow"), (None, "/", "block"), ("com", "", None),
+        ("net", "/", "block"), ("Example.net", "/en/", "allow"), ("net", "/en/long-path", "block"),
+        ("test", None, "allow"), ("test", "", "block"), ("ü.org", "/é", "allow"),
+        (None, "/", "block"), ("com", "", None),
     ]
     expected = {
         "https://WWW.example.NET/en/1?x=/y#z": ("www.example.net", "/en/1", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://notexample.net/en/": ("notexample.net", "/en/", "net/", "block"),
-        "x://example.net/en/a-very-long-path!": ("example.net", "/en/a-very-long-path!", "net/en/a-very-long-path", "block"),
+        "x://example.net/en/long-path!": ("example.net", "/en/long-path!", "net/en/long-path", "block"),
         "http://example.net?to=http://a.net/": ("example.net", "", None, "review"),
         f"http://{'a.' * 50_000}test#": (f"{'a.' * 50_000}test", "", "test", "block"),
         "://ü.org/été\n": ("ü.org", "/été\n", "ü.org/é", "allow"),

@@ -39,7 +39,8 @@ def drifting_copies(seed: int) -> list[str]:
 def test_classes_equal_those_of_all_pairs(spark, monkeypatch, width, percent):
     monkeypatch.setattr(jaccard, "TILE_NODES", 5)
     counted = [f"w{number}" for number in range(23)]
-    borderline = [" ".join(counted), " ".join(counted[:20]).upper(), " ".join(counted[4:]), "ONE", "one two", "É", "é"]
+    borderline = [" ".join(counted), " ".join(counted[:20]).upper(), " ".join(counted[4:])]
+    borderline += ["ONE", "one two", "É", "é"]
     rows = [*odd_documents(), *enumerate([*drifting_copies(width), *borderline], start=1000)]
     ids, sets = [doc_id for doc_id, _ in rows], [shingles(text, width) for _, text in rows]
 

@@ -51,7 +51,8 @@ def test_a_tokenizer_that_cuts_elsewhere_is_given_whole_texts(tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_VOCABULARY))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
     tokenizer.save(path := str(tmp_path / "spaced.json"))
-    assert encoded(TextEncoder(path, 0), ["One, two.\nThree", None]) == [[*tokenizer.encode("One, two.\nThree").ids, 0], [0]]
+    text = "One, two.\nThree"
+    assert encoded(TextEncoder(path, 0), [text, None]) == [[*tokenizer.encode(text).ids, 0], [0]]
 
 
 def reassembled(sequences: list[dict], limits: Limits) -> Counter:
@@ -144,7 +145,7 @@ def test_token_files_hold_all_rows_in_the_order_of_their_ids(spark, tmp_path):
     found = sorted(rows_of(read_token_files(spark, f"{tmp_path}/all")), key=lambda row: row[1])
     doc_ids, starts, lengths, contents = zip(*found)
     wanted = zip(rows, token_ids(BYTE_VOCABULARY, [text for _, text in rows], 0))
-    assert Counter(zip(doc_ids, map(tuple, map(unpacked, contents)))) == Counter((row[0], (*ids,)) for row, ids in wanted)
+    assert Counter(zip(doc_ids, contents)) == Counter((row[0], np.array(ids, "<u4").tobytes()) for row, ids in wanted)
     assert list(doc_ids) == sorted(doc_ids, key=lambda doc_id: (doc_id is None, doc_id or 0))
     assert list(starts) == [0, *accumulate(lengths[:-1])]
 
