@@ -34,8 +34,11 @@ LEAST_SPREAD = {
 # A driver's or rider's record is blended with this many typical trips, so that a short record claims little.
 PRIOR_TRIPS = 10
 
-# No measure counts as more than this many spreads off, so that one absurd value can't dominate a record.
-MAX_DEVIATION = 8
+# In a record, no trip counts as more than this many spreads off, so that one absurd value can't dominate it.
+RECORD_DEVIATION = 8
+
+# A trip's own deviation counts nearly in full up to about this many spreads, and by its logarithm beyond.
+LINEAR_DEVIATION = 8
 SCORE_DECIMALS = 3
 
 
@@ -76,7 +79,7 @@ def _measured(paid_trips: DataFrame) -> DataFrame:
         (fare - F.log1p("estimated_fare")).alias("fare_to_quote"),
         (fare - duration).alias("fare_per_minute"),
         duration.alias("duration"),
-        F.log(clipped(F.col("surge_multiplier"), 0.1, 100)).alias("surge"),
+        F.log(clipped(F.col("surge_multiplier"), 0.01, float("inf"))).alias("surge"),
         F.log("payment_count").alias("payment_attempts"),
     )
 
@@ -91,7 +94,7 @@ def _against_city(trips: DataFrame) -> DataFrame:
     def deviation(name: str) -> Column:
         low, median, high = (F.col(f"{name}_norm")[index] for index in range(3))
         spread = F.greatest((high - low) / 2, F.lit(LEAST_SPREAD[name]))
-        return clipped((F.col(name) - median) / spread, -MAX_DEVIATION, MAX_DEVIATION).alias(name)
+        return (LINEAR_DEVIATION * F.asinh((F.col(name) - median) / spread / LINEAR_DEVIATION)).alias(name)
 
     compared = lookup(trips, materialize(norms, "city-norms"), ["city_id"], spread_by="trip_id", null_matches=True)
     return compared.select("trip_id", "city_id", "driver_id", "rider_id", *map(deviation, LEAST_SPREAD))
@@ -101,13 +104,18 @@ def _records(trips: DataFrame, person_id: str) -> DataFrame:
     """Per person and measure the count and the sum, from which any one trip can be taken out again."""
     return trips.groupBy(person_id).agg(
         *(F.count(name).alias(f"{name}_count") for name in LEAST_SPREAD),
-        *(F.sum(name).alias(f"{name}_sum") for name in LEAST_SPREAD),
+        *(F.sum(_recorded(name)).alias(f"{name}_sum") for name in LEAST_SPREAD),
     )
 
 
 def _against_record(name: str) -> Column:
     """How far a measure is from the mean of the person's other trips. Without a person, from the city's median."""
-    return F.expr(f"{name} - coalesce(({name}_sum - {name}) / ({name}_count - 1 + {PRIOR_TRIPS}), 0)")
+    others = (F.col(f"{name}_sum") - _recorded(name)) / (F.col(f"{name}_count") - 1 + PRIOR_TRIPS)
+    return F.col(name) - F.coalesce(others, F.lit(0))
+
+
+def _recorded(name: str) -> Column:
+    return clipped(F.col(name), -RECORD_DEVIATION, RECORD_DEVIATION)
 
 
 def _distance(deviations: Iterable[Column]) -> Column:
@@ -115,11 +123,11 @@ def _distance(deviations: Iterable[Column]) -> Column:
 
 
 def _ranked(scored: DataFrame) -> DataFrame:
-    """Rank from a histogram. Scores are bounded and rounded, so it has some 30,000 rows at most, whatever the trips."""
+    """Rank from a histogram. Scores are rounded and stay below 100, so it has fewer than 100,000 rows."""
     higher = Window.orderBy(F.desc("anomaly_score")).rowsBetween(Window.unboundedPreceding, -1)
     ranks = (
         scored.groupBy("anomaly_score")
         .count()
         .select("anomaly_score", (F.coalesce(F.sum("count").over(higher), F.lit(0)) + 1).alias("anomaly_rank"))
     )
-    return scored.join(F.broadcast(ranks), "anomaly_score").select(*scored.columns, "anomaly_rank")
+    return lookup(scored, materialize(ranks, "ranks"), ["anomaly_score"], spread_by="trip_id")

@@ -24,18 +24,24 @@ TYPICAL_RATING = 4.7
 
 
 def driver_churn_prediction(
-    spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, predicted_on: date = CHURN_PREDICTED_ON
+    spark: SparkSession,
+    raw_dir: str,
+    warehouse_dir: str | None = None,
+    predicted_on: date = CHURN_PREDICTED_ON,
+    least_days_covered: int = 24,
 ) -> DataFrame:
     """Give each known driver with a trip in the 30 days before `predicted_on` the probability that it was their last.
 
     `is_churned` is what came of it, as far as the data reaches. It only tests the model against ranking by idle
     days, and the outcome is stored in `audit/churn_model_quality`.
+
+    Where the records begin in mid-period, every driver would look idle for the first part of it. So the oldest periods
+    supply examples only from the first in which trips reach back `least_days_covered` days. With 0, all do.
     """
     warehouse = Warehouse(spark, raw_dir, warehouse_dir)
     periods = materialize(_driver_periods(warehouse, predicted_on), "driver-periods")
 
-    # Where the records begin in mid-period, every driver would look idle for the first part of it.
-    oldest_covered = periods.where(F.col("first_trip_age") > IDLE_DAYS - 7).agg(F.max("period")).scalar()
+    oldest_covered = periods.where(F.col("first_trip_age") >= least_days_covered).agg(F.max("period")).scalar()
     examples = periods.where((F.col("period") > 0) & (F.col("period") <= F.greatest(oldest_covered, F.lit(1))))
     features = _features()
     model = fit(examples, features, "idle_next_period")

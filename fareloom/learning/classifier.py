@@ -40,11 +40,10 @@ class Classifier:
 def fit(examples: DataFrame, features: Mapping[str, Column], outcome: str) -> Classifier:
     """Learn a boolean outcome from features of roughly unit scale. A null feature counts as 0.
 
-    Examples that agree to one decimal are merged into one weighted row, so the optimiser's many passes run over far
-    fewer rows than there are examples. Unless both outcomes occur, there is nothing to learn but a constant.
+    Equal examples are merged into one weighted row. Unless both outcomes occur, there is only a constant to learn.
     """
     cells = examples.groupBy(
-        F.array(*(to_decimals(_number(feature), 1) for feature in features.values())).alias("features"),
+        F.array(*map(_number, features.values())).alias("features"),
         F.col(outcome).cast("double").alias("label"),
     )
     weighted = materialize(cells.count(), "examples")

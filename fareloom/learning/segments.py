@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,14 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.defaults import AS_OF
+from fareloom.operators.unions import labelled
 from fareloom.plans.warehouse import Warehouse
 from fareloom.session import materialize
 
-AXES = ("frequency", "spend", "recency")
+logger = logging.getLogger(__name__)
 
-# K-means can settle on a poor grouping. It is started again while more than this share of the variance is left.
-GOOD_ENOUGH = 0.3
-MAX_STARTS = 12
+AXES = ("frequency", "spend", "recency")
 
 # The centres have settled when none moves further than this, in standard deviations.
 SETTLED = 0.01
@@ -37,26 +37,42 @@ class _Grouping:
 
 
 def rider_segments(
-    spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, as_of: date = AS_OF, segments: int = 5
+    spark: SparkSession,
+    raw_dir: str,
+    warehouse_dir: str | None = None,
+    as_of: date = AS_OF,
+    segments: int = 5,
+    variance_goal: float = 0.3,
+    max_starts: int = 12,
 ) -> DataFrame:
     """Put every rider with a dated trip in a segment, numbered from 1 by rising spend. No segment is empty.
 
     Trips and spend count by their logarithm, so a booking desk doesn't squeeze everyone else into one corner.
+
+    K-means can settle on a poor grouping, so it is started up to `max_starts` times, until the share of the variance
+    that is left within the segments is down to `variance_goal`. The share reached is stored in `audit/segment_quality`,
+    and a warning is logged if it misses the goal.
     """
-    dimension = Warehouse(spark, raw_dir, warehouse_dir, as_of).table("dim_riders")
-    shown = dimension.select("rider_id", "total_trips", "total_spent", "days_since_last_trip")
+    if max_starts < 1:
+        raise ValueError("max_starts must be at least 1.")
+    warehouse = Warehouse(spark, raw_dir, warehouse_dir, as_of)
+    shown = warehouse.table("dim_riders").select("rider_id", "total_trips", "total_spent", "days_since_last_trip")
     riders, variance = _standardised(materialize(shown.dropna(subset="days_since_last_trip"), "riders"))
-    if not variance:
-        return riders.select(*shown.columns, F.lit(1).alias("segment"))
-
-    points = materialize(riders.groupBy(*AXES).count(), "points")
-    groupings: list[_Grouping] = []
-    for seed in range(MAX_STARTS):
-        groupings.append(_grouping(points, segments, seed))
-        if groupings[-1].cost <= GOOD_ENOUGH * variance:
-            break
-    best = min(groupings, key=lambda grouping: grouping.cost)
-    return riders.select(*shown.columns, (_nearest(best.centres)["index"] + 1).alias("segment"))
+    segment, variance_left, groupings = F.lit(1), 0.0, []
+    if variance:
+        points = materialize(riders.groupBy(*AXES).count(), "points")
+        for seed in range(max_starts):
+            groupings.append(_grouping(points, segments, seed))
+            if groupings[-1].cost <= variance_goal * variance:
+                break
+        best = min(groupings, key=lambda grouping: grouping.cost)
+        segment, variance_left = _nearest(best.centres)["index"] + 1, best.cost / variance
+
+    if variance_left > variance_goal:
+        logger.warning("The segments leave %.3f of the variance, which misses the goal.", variance_left)
+    outcome = {"starts": len(groupings), "variance_left": variance_left, "variance_goal": float(variance_goal)}
+    warehouse.stored_in("audit", "segment_quality", []).replace(labelled(spark.range(0, 1, 1, 1), **outcome).drop("id"))
+    return riders.select(*shown.columns, segment.alias("segment"))
 
 
 def _standardised(riders: DataFrame) -> tuple[DataFrame, int]:

@@ -11,10 +11,11 @@ import pytest
 
 from fareloom.learning.anomalies import fraud_anomaly_scores
 from fareloom.learning.churn import driver_churn_prediction
+from fareloom.learning.classifier import fit
 from fareloom.learning.fraud_model import fraud_model_scores
 from fareloom.learning.segments import rider_segments
 from fareloom.sources.tables import StoredTable
-from tests.support import RAW_SCHEMAS, assert_same, defined, duckdb_over, land, rows_of
+from tests.support import RAW_SCHEMAS, assert_same, defined, duckdb_over, frame, land, rows_of
 
 
 def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
@@ -126,6 +127,25 @@ def test_a_fare_is_unusual_only_for_its_own_city(spark, tmp_path):
     assert rows_of(scores.where("anomaly_rank = 1").select("trip_id", "most_unusual")) == [(0, "fare_per_minute")]
 
 
+def test_the_further_off_a_trip_is_the_higher_it_ranks(spark, tmp_path):
+    fares = [10**7, 10**5, 10**3, *[10] * 60]
+    shared = {"city_id": 1, "status": "completed", "estimated_fare": Decimal(10)}
+    trips = [{"trip_id": number, "actual_fare": Decimal(fare), **shared} for number, fare in enumerate(fares)]
+    scores = fraud_anomaly_scores(spark, land(tmp_path, trips_raw=trips))
+    assert sorted(rows_of(scores.select("trip_id", "anomaly_rank")))[:4] == [(0, 1), (1, 2), (2, 3), (3, 4)]
+
+
+def test_small_differences_in_a_feature_are_learned(spark):
+    examples = frame(spark, "share double, outcome boolean", [(0.0, False), (0.04, True)] * 20)
+    assert fit(examples, {"share": examples.share}, "outcome").weights["share"] > 50
+
+
+def test_segments_that_miss_their_goal_say_so(spark, messy_dir, warehouse_dir, caplog):
+    rider_segments(spark, messy_dir, warehouse_dir, variance_goal=0, max_starts=2)
+    ((starts, variance_left, _),) = rows_of(StoredTable(spark, f"{warehouse_dir}/audit/segment_quality").read())
+    assert starts == 2 and 0 < variance_left < 1 and "misses the goal" in caplog.text
+
+
 @pytest.mark.parametrize(
     "job, score", [(fraud_model_scores, "fraud_probability"), (fraud_anomaly_scores, "anomaly_score")]
 )
