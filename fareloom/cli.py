@@ -31,9 +31,9 @@ _HELP = {
     "warehouse_dir": "the folder of the stored tables; without it, nothing is read from or kept for other runs",
     "as_of": "the business date, from which days of inactivity are counted",
     "synced_through": "see the raw tables as they stood at this UTC time",
-    "landed_after": "don't open raw files last modified before this UTC time, as earlier runs have loaded them",
     "lookback_hours": "how far behind the newest stored row a late row may be",
     "full_refresh": "replace the tables from the whole raw data",
+    "tolerances": "the percentage of rows that may fail a check, each as MODEL.COLUMN.CHECK=PERCENT",
     "files_per_batch": "the most files that one batch takes from each raw table",
     "every": "keep running, and look for new files at this interval, such as '1 minute'",
 }
@@ -48,6 +48,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         options["runs"] = [Run(*map(options.pop, Run._fields))]
     if "pace" in parameters:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every"))
+    if "tolerances" in parameters:
+        options["tolerances"] = dict(options["tolerances"])
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("fareloom").setLevel(logging.INFO)
@@ -81,16 +83,22 @@ def _add_options(command: argparse.ArgumentParser, job: Job, now: datetime) -> N
         if name == "runs":
             _add_option(command, "as_of", date, now.date())
             _add_option(command, "synced_through", datetime, None)
-            _add_option(command, "landed_after", datetime, None)
         elif name == "pace":
             _add_option(command, "files_per_batch", int, CATCH_UP.files_per_batch)
             _add_option(command, "every", str, CATCH_UP.every)
+        elif name == "tolerances":
+            command.add_argument("--tolerances", type=_tolerance, nargs="*", default=[], help=_HELP[name])
         elif name != "spark":
             _add_option(command, name, parameter.annotation, present.get(name, parameter.default))
     command.add_argument("--output", help="a new folder to write the whole result to, as Parquet")
     command.add_argument("--show", type=int, default=50, help="how many rows to print (default: 50)")
 
 
+def _tolerance(text: str) -> tuple[str, float]:
+    check, percent = text.split("=")
+    return check, float(percent)
+
+
 def _add_option(command: argparse.ArgumentParser, name: str, annotation: Any, default: Any) -> None:
     flag = "--" + name.replace("_", "-")
     kind = next(iter(get_args(annotation)), annotation)

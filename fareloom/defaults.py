@@ -10,15 +10,10 @@ from typing import NamedTuple
 
 
 class Run(NamedTuple):
-    """One scheduled run: its business date, and the last sync it sees (None for all that has landed).
-
-    With `landed_after`, incremental loads don't open the raw files last modified before then. Give a time safely
-    before the previous run began.
-    """
+    """One scheduled run: its business date, and the last sync it sees (None for all that has landed)."""
 
     as_of: date
     synced_through: datetime | None = None
-    landed_after: datetime | None = None
 
 
 AS_OF = date(2025, 7, 1)
@@ -29,6 +24,9 @@ MONTHLY_RUNS = (
     Run(AS_OF),
 )
 
+# A first load, two months of catching up, and one day.
+REFRESH_RUNS = (MONTHLY_RUNS[0], Run(date(2025, 6, 30), synced_through=datetime(2025, 6, 30)), Run(AS_OF))
+
 FRESHNESS_CHECKED_AT = datetime(2025, 7, 1, 2, 30)
 SNAPSHOT_LOOKUPS = (datetime(2025, 5, 15), datetime(2025, 6, 15))
 BOOKS_CLOSED_ON = date(2025, 6, 1)

@@ -33,7 +33,7 @@ FLAGGED_COLUMNS = (
 
 
 def surge_thresholds(trips: DataFrame, weight: Column | int = 1) -> DataFrame:
-    """One row that describes the surge of all trips that have one. A `weight` of -1 takes a trip out again.
+    """One row that describes the surge of all trips that have one. Each row stands for `weight` trips.
 
     The percentiles are exact, so the flags don't depend on partitioning. That is cheap here: they are read off a
     histogram, and a multiplier of four digits has fewer than 20,000 values.

@@ -1,4 +1,8 @@
-"""Lifetime totals of drivers and riders. All are plain aggregates, so a busy account is reduced before the shuffle."""
+"""Lifetime totals of drivers and riders. All are plain sums, so a busy account is reduced before the shuffle.
+
+They are worked out from *entries*: rows with an account, a `trip_date`, `total_trips` and the `trip_amounts`. An entry
+may be one trip, or the sum of an account's trips on one day.
+"""
 
 from __future__ import annotations
 
@@ -7,56 +11,82 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.functions.numbers import is_true, money_total, percentage, rounded_mean
+from fareloom.functions.numbers import MONEY_TOTAL, is_true, percentage, rounded_ratio
 from fareloom.functions.times import days_between, instant
-from fareloom.models.trips import duration_minutes, is_completed, outcome_counts
+from fareloom.models.trips import OUTCOMES, duration_minutes, is_completed
 
 # A driver has churned, and a rider is no longer active, after more than this many days without a trip.
 IDLE_DAYS = 30
 
+_TRIP_DATES = ("first_trip_date", "last_trip_date", "days_since_last_trip")
+
+
+def trip_date() -> Column:
+    return F.col("requested_at").cast("date").alias("trip_date")
+
+
+def trip_amounts() -> dict[str, Column]:
+    """What a staged trip adds to the totals of its driver and of its rider. Fares count whether paid or not."""
+    fare, minutes = F.when(is_completed(), F.col("actual_fare")), duration_minutes()
+    flags = {
+        **{f"{outcome}_trips": F.col("status").eqNullSafe(outcome) for outcome in OUTCOMES},
+        "fares_known": fare.isNotNull(),
+        "minutes_known": minutes.isNotNull(),
+    }
+    return {**{name: flag.cast("bigint") for name, flag in flags.items()}, "fares": fare, "minutes": minutes}
+
 
 def driver_trip_summary(trips: DataFrame, as_of: date) -> DataFrame:
     """One row per driver_id on a trip, null included. A trip of any status keeps a driver from churning."""
-    totals = trips.groupBy("driver_id").agg(
-        *outcome_counts(),
-        _completed_fares().alias("total_revenue"),
-        rounded_mean(duration_minutes()).alias("avg_trip_duration_minutes"),
-        *_trip_dates(as_of),
-    )
-    return totals.withColumns(
-        {
-            "is_churned": is_true(F.col("days_since_last_trip") > IDLE_DAYS),
-            "completion_rate_pct": percentage(F.col("completed_trips"), F.col("total_trips")),
-        }
+    return driver_summary_of(_entries(trips, "driver_id"), as_of)
+
+
+def driver_summary_of(entries: DataFrame, as_of: date) -> DataFrame:
+    return with_churn(_totals(entries, "driver_id"), as_of).select(
+        "driver_id", "total_trips", "completed_trips", "cancelled_trips", "no_show_trips",
+        F.col("fares").alias("total_revenue"),
+        rounded_ratio(F.col("minutes"), F.col("minutes_known")).alias("avg_trip_duration_minutes"),
+        *_TRIP_DATES, "is_churned",
+        percentage(F.col("completed_trips"), F.col("total_trips")).alias("completion_rate_pct"),
     )
 
 
 def rider_lifetime_value(riders: DataFrame, trips: DataFrame, as_of: date) -> DataFrame:
     """One row per known rider. One who never rode is not active, and has null for every measure."""
-    totals = trips.groupBy("rider_id").agg(
-        *outcome_counts(),
-        _completed_fares().alias("total_spent"),
-        rounded_mean(F.when(is_completed(), F.col("actual_fare"))).alias("avg_fare_per_trip"),
-        *_trip_dates(as_of),
-    )
-    profiles = riders.select("rider_id", "signup_date", "country", "referral_code")
-    return profiles.join(totals.drop("no_show_trips"), "rider_id", "left").withColumns(
-        {
-            "is_active": is_true(F.col("days_since_last_trip") <= IDLE_DAYS),
-            "days_to_first_trip": days_between(F.col("signup_date"), F.col("first_trip_date")),
-        }
+    return rider_value_of(riders, _entries(trips, "rider_id"), as_of)
+
+
+def rider_value_of(riders: DataFrame, entries: DataFrame, as_of: date) -> DataFrame:
+    return with_activity(riders.join(_totals(entries, "rider_id"), "rider_id", "left"), as_of).select(
+        "rider_id", "signup_date", "country", "referral_code", "total_trips", "completed_trips", "cancelled_trips",
+        F.col("fares").alias("total_spent"),
+        rounded_ratio(F.col("fares"), F.col("fares_known")).alias("avg_fare_per_trip"),
+        *_TRIP_DATES, "is_active",
+        days_between(F.col("signup_date"), F.col("first_trip_date")).alias("days_to_first_trip"),
     )
 
 
-def _completed_fares() -> Column:
-    """Fares of completed trips, paid or not. Other trips add 0, so the total is null only if it is truly unknown."""
-    return money_total(F.when(is_completed(), F.col("actual_fare")).otherwise(0))
+def with_churn(drivers: DataFrame, as_of: date) -> DataFrame:
+    """Set the columns of drivers that depend on the date. One without trips has neither churned nor stayed."""
+    idle = days_between(F.col("last_trip_date"), instant(as_of))
+    is_churned = F.when(F.col("total_trips").isNotNull(), is_true(idle > IDLE_DAYS))
+    return drivers.withColumns({"days_since_last_trip": idle, "is_churned": is_churned})
+
+
+def with_activity(riders: DataFrame, as_of: date) -> DataFrame:
+    """Set the columns of riders that depend on the date."""
+    idle = days_between(F.col("last_trip_date"), instant(as_of))
+    return riders.withColumns({"days_since_last_trip": idle, "is_active": is_true(idle <= IDLE_DAYS)})
+
+
+def _entries(trips: DataFrame, account: str) -> DataFrame:
+    amounts = (amount.alias(name) for name, amount in trip_amounts().items())
+    return trips.select(account, trip_date(), F.lit(1).alias("total_trips"), *amounts)
 
 
-def _trip_dates(as_of: date) -> list[Column]:
-    first, last = F.min("requested_at"), F.max("requested_at")
-    return [
-        first.cast("date").alias("first_trip_date"),
-        last.cast("date").alias("last_trip_date"),
-        days_between(last, instant(as_of)).alias("days_since_last_trip"),
-    ]
+def _totals(entries: DataFrame, account: str) -> DataFrame:
+    """Trips that weren't completed add a fare of 0, so the fares are null only if they are truly unknown."""
+    sums = (F.expr(f"sum({name}) as {name}") for name in entries.columns if name not in (account, "trip_date"))
+    dates = F.min("trip_date").alias("first_trip_date"), F.max("trip_date").alias("last_trip_date")
+    fares = F.expr("if(fares_known > 0 or completed_trips < total_trips, coalesce(fares, 0), null)")
+    return entries.groupBy(account).agg(*sums, *dates).withColumn("fares", fares.cast(MONEY_TOTAL))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.functions.numbers import rounded_mean, rounded_ratio
+from fareloom.functions.numbers import rounded_ratio
 from fareloom.functions.times import whole_minutes
 from fareloom.operators.timelines import with_next
 
@@ -38,16 +38,31 @@ def online_sessions(events: DataFrame) -> DataFrame:
     return ended_sessions(online_spells(events))
 
 
+def online_date() -> Column:
+    return F.col("online_at").cast("date").alias("online_date")
+
+
+def spell_amounts() -> dict[str, Column]:
+    """What a spell adds to its driver's totals: nothing until it has ended."""
+    start, end = F.col("online_at"), F.col("offline_at")
+    return {"sessions": end.isNotNull().cast("bigint"), "minutes": whole_minutes(start, end)}
+
+
 def driver_activity(events: DataFrame) -> DataFrame:
     """One row per driver with a session: how long, how often and between which dates they were online."""
+    return activity_of(online_spells(events).withColumns({"online_date": online_date(), **spell_amounts()}))
+
+
+def activity_of(entries: DataFrame) -> DataFrame:
+    """The same from the `spell_amounts` of single spells, or from their sums per driver and `online_date`."""
     return (
-        online_sessions(events)
+        entries.where("sessions > 0")
         .groupBy("driver_id")
         .agg(
-            rounded_ratio(F.sum("session_duration_minutes"), F.lit(60)).alias("total_online_hours"),
-            F.count("*").alias("total_online_sessions"),
-            rounded_mean("session_duration_minutes").alias("avg_session_duration_minutes"),
-            F.min("online_at").cast("date").alias("first_online_date"),
-            F.max("online_at").cast("date").alias("last_online_date"),
+            rounded_ratio(F.sum("minutes"), F.lit(60)).alias("total_online_hours"),
+            F.sum("sessions").alias("total_online_sessions"),
+            rounded_ratio(F.sum("minutes"), F.sum("sessions")).alias("avg_session_duration_minutes"),
+            F.min("online_date").alias("first_online_date"),
+            F.max("online_date").alias("last_online_date"),
         )
     )

@@ -23,9 +23,6 @@ from fareloom.plans.loads import load
 from fareloom.plans.warehouse import Warehouse
 from fareloom.session import in_parallel
 
-# Beyond this, a table's removed rows are too many to broadcast, and every model that reads it would shuffle it.
-COMPACT_ABOVE_BYTES = 32 * 1024 * 1024
-
 LAYERS = {**{name: model.layer for name, model in MODELS.items()}, snapshots.SNAPSHOT: "snapshot"}
 TAGS = {name: model.tag for name, model in MODELS.items()}
 DOMAINS = {name: model.domain for name, model in MODELS.items()}
@@ -99,10 +96,13 @@ def warehouse_build_downstream(
 
 
 def routine_run(warehouse: Warehouse, lookback_hours: int = 0) -> Mapping[str, DataFrame]:
-    """One scheduled run. Returns all models and the driver snapshot as they stand afterwards."""
+    """One scheduled run. Returns all models and the driver snapshot as they stand afterwards.
+
+    Several models read each staging table, so the months in which a load replaced rows are folded right away.
+    """
 
     def load_for_reading(table: staging.Staging) -> None:
-        load(warehouse, table, lookback_hours).table.compact(COMPACT_ABOVE_BYTES)
+        load(warehouse, table, lookback_hours).compact()
 
     loads = [partial(load_for_reading, table) for table in staging.INCREMENTAL]
     in_parallel(warehouse.spark, [*loads, partial(snapshots.take_snapshot, warehouse)])

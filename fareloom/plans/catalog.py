@@ -18,6 +18,9 @@ DOMAIN_TAGS = {"operations": "operations", "drivers": "operations", "finance": "
 class Model:
     """A named table. `build` takes its `inputs` in order, and then the as-of date if it `needs_as_of`.
 
+    A model `follows` others whose rules it applies in its own plan instead of reading their tables. It is rebuilt and
+    held back with them, just as with its inputs. `redated` brings its stored rows to another as-of date.
+
     `control_column` is summed after every build, so that runs and layers can be reconciled with each other.
     """
 
@@ -25,12 +28,14 @@ class Model:
     layer: str
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
+    follows: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
     domain: str | None = None
     control_column: str | None = None
     sorted_by: str | None = None
     dated_by: str | None = None
     needs_as_of: bool = False
+    redated: Callable[[DataFrame, date], DataFrame] | None = None
     is_view: bool = False
 
     def rows(self, inputs: Sequence[DataFrame], as_of: date) -> DataFrame:
@@ -46,19 +51,20 @@ class Model:
 
 
 def _staged(table: staging.Staging, **options: str) -> Model:
+    is_view = table not in staging.INCREMENTAL
     return Model(
         table.name, "staging", table.stage, inputs=(table.source,), key=(table.key,),
-        dated_by=table.cursor, is_view=table not in staging.INCREMENTAL, **options,
+        dated_by=None if is_view else table.cursor, is_view=is_view, **options,
     )
 
 
 _MODELS = (
+    _staged(staging.CITIES),
+    _staged(staging.DRIVERS),
+    _staged(staging.RIDERS),
     _staged(staging.TRIPS, control_column="actual_fare"),
     # Payments are looked up by trip whenever a trip changes.
     _staged(staging.PAYMENTS, control_column="amount", sorted_by="trip_id"),
-    _staged(staging.RIDERS),
-    _staged(staging.DRIVERS),
-    _staged(staging.CITIES),
     _staged(staging.STATUS_EVENTS),
     Model(
         "int_trips_enriched", "intermediate", trips.enriched_trips, domain="operations",
@@ -71,15 +77,17 @@ _MODELS = (
     Model(
         "int_trips_flagged", "intermediate", fraud.flagged_trips, domain="operations",
         inputs=("int_trips_enriched", "stg_payments", "int_surge_thresholds"), key=("trip_id",),
-        control_column="fraud_signal_score",
+        control_column="fraud_signal_score", dated_by="requested_at",
     ),
     Model(
         "int_trips_revenue", "intermediate", revenue.trip_revenue, domain="finance",
         inputs=("int_trips_enriched", "stg_payments"), key=("trip_id",), control_column="net_revenue",
+        dated_by="requested_at",
     ),
     Model(
         "int_driver_trip_summary", "intermediate", lifetime.driver_trip_summary, domain="drivers",
-        inputs=("stg_trips",), key=("driver_id",), control_column="total_revenue", needs_as_of=True,
+        inputs=("stg_trips",), follows=("int_trips_enriched",), key=("driver_id",), control_column="total_revenue",
+        needs_as_of=True, redated=lifetime.with_churn,
     ),
     Model(
         "int_driver_activity", "intermediate", sessions.driver_activity, domain="drivers",
@@ -87,20 +95,24 @@ _MODELS = (
     ),
     Model(
         "int_rider_lifetime_value", "intermediate", lifetime.rider_lifetime_value, domain="riders",
-        inputs=("stg_riders", "stg_trips"), key=("rider_id",), control_column="total_spent", needs_as_of=True,
+        inputs=("stg_riders", "stg_trips"), follows=("int_trips_enriched",), key=("rider_id",),
+        control_column="total_spent", needs_as_of=True, redated=lifetime.with_activity,
     ),
     Model(
         "fct_trips", "marts", marts.trip_facts,
-        inputs=("stg_trips", "stg_payments", "int_surge_thresholds"), key=("trip_id",), control_column="net_revenue",
+        inputs=("stg_trips", "stg_payments", "int_surge_thresholds"),
+        follows=("int_trips_enriched", "int_trips_revenue", "int_trips_flagged"),
+        key=("trip_id",), control_column="net_revenue", dated_by="trip_date",
     ),
     Model(
         "dim_drivers", "marts", marts.driver_dimension,
         inputs=("stg_drivers", "int_driver_trip_summary", "int_driver_activity"), key=("driver_id",),
-        control_column="total_revenue",
+        control_column="total_revenue", redated=lifetime.with_churn,
     ),
     Model(
         "dim_riders", "marts", marts.rider_dimension,
         inputs=("int_rider_lifetime_value",), key=("rider_id",), control_column="total_spent",
+        redated=lifetime.with_activity,
     ),
     Model(
         "dim_cities", "marts", marts.city_dimension,
@@ -108,7 +120,7 @@ _MODELS = (
     ),
 )
 
-# Every model comes after those it is built from.
+# Every model comes after those that it depends on, and after those that its rows refer to.
 MODELS = {model.name: model for model in _MODELS}
 
 
@@ -120,13 +132,13 @@ def tagged(tag: str) -> list[str]:
 
 
 def upstream(name: str) -> set[str]:
-    """The models that this one is built from, directly or through others."""
-    direct = {source for source in MODELS[name].inputs if source in MODELS}
+    """The models that this one is built from or follows, directly or through others."""
+    direct = {source for source in (*MODELS[name].inputs, *MODELS[name].follows) if source in MODELS}
     return direct.union(*map(upstream, direct))
 
 
 def with_downstream(names: Iterable[str]) -> list[str]:
-    """The given models and all that are built from them, directly or through others."""
+    """The given models and all that depend on them, directly or through others."""
     chosen = set(names)
     if unknown := chosen - MODELS.keys():
         raise ValueError(f"Unknown models {sorted(unknown)}; choose from {list(MODELS)}.")

@@ -11,11 +11,10 @@ The jobs carry out a sequence of `runs`. A scheduler passes one run at a time.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareloom.defaults import MONTHLY_RUNS, Run
@@ -23,49 +22,41 @@ from fareloom.functions.times import hours, instant, whole_seconds
 from fareloom.models import staging
 from fareloom.models.staging import Staging
 from fareloom.operators.joins import lookup
-from fareloom.operators.keysets import KeySet
-from fareloom.operators.latest import newer_than
-from fareloom.operators.timelines import with_running
 from fareloom.operators.unions import labelled, stack, with_columns_of
+from fareloom.plans.run_log import RunLog
 from fareloom.plans.warehouse import Warehouse
 from fareloom.session import in_parallel, materialize
-from fareloom.sources.tables import DAY, SIGN, StoredTable
+from fareloom.sources.tables import SIGN, StoredTable, from_day
 from fareloom.sources.versions import Version
 
 LOOKBACK_HOURS = 72
 
 
-@dataclass(frozen=True)
-class Load:
-    """What one load did: the raw rows it took, and the versions of the table before and after it."""
-
-    table: StoredTable
-    mark: datetime | None
-    taken: DataFrame
-    before: Version | None
-    after: Version
-
-
 def load(
     warehouse: Warehouse,
     staged: Staging,
     lookback_hours: int = 0,
     full_refresh: bool = False,
     omit: Sequence[str] = (),
-) -> Load:
-    """Load one staging table, without the columns in `omit`. A full refresh ignores the mark and replaces the table."""
+    run_number: int | None = None,
+) -> StoredTable:
+    """Load one staging table, without the columns in `omit`. A full refresh ignores the mark and replaces the table.
+
+    Only the raw files that reach the mark are opened. With a `run_number`, the new version notes all that the load
+    log needs to know about it.
+    """
     table = warehouse.stored(staged.name)
-    before = table.version()
     mark = None if full_refresh else high_water_mark(table)
-    source = warehouse.newly_landed(staged.source) if mark else warehouse.table(staged.source)
-    taken = after_mark(source, staged.cursor, mark, lookback_hours)
-    rows = staged.stage(taken).drop(*omit)
-    if mark and lookback_hours and warehouse.landed_after:
-        # A late row's newer version may lie in a skipped file, so the row must also outrank the stored one.
-        held = table.read(before, only=KeySet(taken.select(staged.key).dropna()).pick)
-        rows = newer_than(rows, held, table.key, staged.cursor)
-    after = table.replace(rows) if full_refresh else table.upsert(rows, notes=mark_note(mark))
-    return Load(table, mark, taken, before, after)
+    reach = mark and mark - min(timedelta(hours=lookback_hours), mark - datetime.min)
+    taken = after_mark(warehouse.recent(staged, staged.cursor, reach), staged.cursor, mark, lookback_hours)
+    notes = {"mark": mark and mark.isoformat()}
+    if run_number:
+        before = table.version()
+        rows_taken = taken.dropna(subset=staged.key).count()
+        notes |= {"run_number": run_number, "rows_taken": rows_taken, "before": before.number if before else 0}
+    write = table.replace if full_refresh else table.upsert
+    write(staged.stage(taken).drop(*omit), notes=notes)
+    return table
 
 
 def high_water_mark(table: StoredTable) -> datetime | None:
@@ -76,21 +67,11 @@ def high_water_mark(table: StoredTable) -> datetime | None:
     version = table.version()
     if version is None:
         return None
-    noted = version.notes.get("mark")
-    rows = table.read(version, only=partial(from_day_of, noted and datetime.fromisoformat(noted)))
+    noted = _noted_mark(version)
+    rows = table.read(version, only=lambda stored: stored.where(from_day(noted)) if noted else stored)
     return rows.agg(F.max(table.dated_by)).collect()[0][0]
 
 
-def from_day_of(mark: datetime | None, stored: DataFrame) -> DataFrame:
-    """Select the stored rows dated on the day of the mark or later. Without a mark, all rows."""
-    return stored.where(F.col(DAY) >= instant(mark).cast("date")) if mark else stored
-
-
-def mark_note(mark: datetime | None) -> dict[str, str]:
-    """What a load notes with the version it writes."""
-    return {"mark": mark.isoformat()} if mark else {}
-
-
 def after_mark(rows: DataFrame, cursor: str, mark: datetime | None, lookback_hours: int = 0) -> DataFrame:
     """The rows strictly after the mark minus the lookback. Without a mark, all rows: an empty table must fill."""
     if lookback_hours < 0:
@@ -168,10 +149,13 @@ def incremental_schema_sync(
     """Load trips across a release that changes their columns with the last run, and return the staged trips.
 
     The stored table follows without being rebuilt: `removed` columns vanish from all rows, and `added` columns are
-    null in the rows that the last run didn't write.
+    null in the rows that the last run didn't write. A table that the release has already reached skips the earlier
+    runs, which would take it back to the old columns.
     """
     warehouse = Warehouse(spark, raw_dir, warehouse_dir)
-    _loads(warehouse, staging.TRIPS, runs[:-1], omit=added)
+    stored = warehouse.stored(staging.TRIPS.name).version()
+    if not stored or (stored.columns.keys().isdisjoint(added) and stored.columns.keys() >= set(removed)):
+        _loads(warehouse, staging.TRIPS, runs[:-1], omit=added)
     return _loaded(warehouse, staging.TRIPS, runs[-1:], omit=removed)
 
 
@@ -180,16 +164,24 @@ def incremental_load_log(
 ) -> DataFrame:
     """Load all four tables, and log each load's mark and the rows it took, inserted and replaced.
 
-    Runs are numbered on from the last one in the stored log. Returns the whole log. If a run stops after loading,
-    its retry finds nothing left to take, and logs that.
+    Runs are numbered on from the last one in the stored log, and those that it has passed are skipped. Returns the
+    whole log. If a run stops after loading, its retry logs the loads that it had already made.
     """
     warehouse = Warehouse(spark, raw_dir, warehouse_dir)
-    log = warehouse.stored_in("audit", "load_log", ["model", "run_number"])
-    logged = log.version()
-    for number, run in enumerate(runs, start=logged.notes["last_run"] + 1 if logged else 1):
-        loads = in_parallel(spark, (partial(load, warehouse.during(run), staged) for staged in staging.INCREMENTAL))
-        log.append(stack(_log_entry(done, number) for done in loads), notes={"last_run": number})
-    return log.read()
+    log = RunLog(warehouse, "load_log")
+
+    def loaded(run: Run, number: int, staged: Staging) -> Version:
+        table = warehouse.stored(staged.name)
+        newest = table.version()
+        unlogged = map(table.version, range(newest.number if newest else 0, log.version_of(staged.name), -1))
+        made = next((version for version in unlogged if version.notes.get("run_number") == number), None)
+        return made or load(warehouse.during(run), staged, run_number=number).version()
+
+    for number, run in log.pending(runs):
+        versions = in_parallel(spark, (partial(loaded, run, number, staged) for staged in staging.INCREMENTAL))
+        versions = {staged.name: version for staged, version in zip(staging.INCREMENTAL, versions)}
+        log.add(run, stack(_log_entry(warehouse.stored(name), version) for name, version in versions.items()), versions)
+    return log.table.read()
 
 
 def full_refresh_repair(
@@ -200,7 +192,8 @@ def full_refresh_repair(
 
     def repair(staged: Staging) -> DataFrame:
         _loads(warehouse, staged, runs)
-        return labelled(_repairs(load(warehouse, staged, full_refresh=True), staged), model=staged.name)
+        before = warehouse.stored(staged.name).version()
+        return labelled(_repairs(load(warehouse, staged, full_refresh=True), before, staged), model=staged.name)
 
     return stack(in_parallel(spark, (partial(repair, staged) for staged in staging.INCREMENTAL)))
 
@@ -220,7 +213,7 @@ def late_arrival_profile(spark: SparkSession, raw_dir: str, lookback_hours: int
         for staged in staging.INCREMENTAL
     )
     syncs = materialize(landed.groupBy(*sync).agg(F.max("cursor").alias("newest")), "syncs")
-    marks = with_running(syncs, "source_table", ["synced_at"], "mark", F.max, F.col("newest")).drop("newest")
+    marks = _sync_marks(syncs)
 
     cursor, mark = F.col("cursor"), F.col("mark")
     return (
@@ -246,30 +239,47 @@ def _loaded(warehouse: Warehouse, staged: Staging, runs: Sequence[Run], **option
     return warehouse.stored(staged.name).read()
 
 
-def _log_entry(done: Load, run_number: int) -> DataFrame:
-    """One log row. The stored rows are only counted, which Parquet does without reading them."""
-    counted = {
-        "taken": done.taken.dropna(subset=done.table.key).withColumn(SIGN, F.lit(1)),
-        "changed": done.table.changes(done.after, since=done.before.number if done.before else 0),
-        "held": done.table.changes(done.after),
-    }
+def _sync_marks(syncs: DataFrame) -> DataFrame:
+    """The greatest cursor before each sync: that of the same day's earlier syncs, or that of all earlier days."""
+    day = ["source_table", "sync_date"]
+    syncs = syncs.withColumn("sync_date", F.col("synced_at").cast("date"))
+
+    def earlier(within: Sequence[str], order: str) -> Column:
+        window = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.max("newest").over(window)
+
+    days = syncs.groupBy(*day).agg(F.max("newest").alias("newest"))
+    days = days.select(*day, earlier(["source_table"], "sync_date").alias("opening"))
+    mark = F.greatest("opening", earlier(day, "synced_at"))
+    return syncs.join(days, day).select("source_table", "synced_at", mark.alias("mark"))
+
+
+def _noted_mark(version: Version) -> datetime | None:
+    noted = version.notes.get("mark")
+    return noted and datetime.fromisoformat(noted)
+
+
+def _log_entry(table: StoredTable, version: Version) -> DataFrame:
+    """The log row of the load that wrote a version. Stored rows are only counted, which doesn't read them."""
+    counted = {"changed": table.changes(version, since=version.notes["before"]), "held": table.changes(version)}
     signs = stack(labelled(rows.select(SIGN), kind=kind) for kind, rows in counted.items() if rows is not None)
 
     def count(kind: str, sign: int) -> Column:
         return F.count_if((F.col("kind") == kind) & (F.col(SIGN) == sign))
 
     counts = signs.agg(
-        count("taken", 1).alias("rows_taken"),
+        F.lit(version.notes["rows_taken"]).cast("bigint").alias("rows_taken"),
         (count("changed", 1) - count("changed", -1)).alias("keys_inserted"),
         count("changed", -1).alias("keys_replaced"),
         (count("held", 1) - count("held", -1)).alias("rows_after"),
     )
-    return labelled(counts, model=done.table.name, run_number=run_number, mark=instant(done.mark))
+    run_number = version.notes["run_number"]
+    return labelled(counts, model=table.name, run_number=run_number, mark=instant(_noted_mark(version)))
 
 
-def _repairs(refresh: Load, staged: Staging) -> DataFrame:
-    after = refresh.table.read(refresh.after)
-    before = with_columns_of(after, refresh.table.read(refresh.before)) if refresh.before else after.where("false")
+def _repairs(table: StoredTable, earlier: Version | None, staged: Staging) -> DataFrame:
+    after = table.read()
+    before = with_columns_of(after, table.read(earlier)) if earlier else after.where("false")
     record_id, record = F.col(staged.key).alias("record_id"), F.struct(*after.columns)
     return (
         after.select(record_id, record.alias("after"))

@@ -1,17 +1,5 @@
 -- The facts of the final staged rows, except that each trip is held to the surge limit of the run that last wrote it.
-with payments_written as (
-    select *, lag(trip_id) over (partition by payment_id order by run_number) as former_trip_id
-    from (select distinct on (run_number, payment_id) * from taken_payments order by place)
-),
-last_written as (
-    select trip_id, max(run_number) as run_number
-    from (
-        select trip_id, run_number from taken_trips
-        union all select unnest([trip_id, former_trip_id]), run_number from payments_written
-    )
-    group by trip_id
-),
-surges as (
+with surges as (
     select distinct on (run.run_number, trip_id) run.run_number, surge_multiplier as surge
     from monthly_runs as run
     join taken_trips as taken on taken.run_number <= run.run_number
@@ -26,7 +14,7 @@ int_trips_enriched as (from incremental_trips_enriched),
 int_trips_revenue as ({int_trips_revenue}),
 trips_with_surge_limit as (
     select int_trips_enriched.*, run_limit as surge_limit
-    from int_trips_enriched join last_written using (trip_id) join limits using (run_number)
+    from int_trips_enriched join trips_last_written using (trip_id) join limits using (run_number)
 ),
 int_trips_flagged as ({int_trips_flagged})
 {fct_trips}

@@ -3,4 +3,4 @@ with marks as (
 )
 select run_number, cleaned_payments.* exclude (synced_at)
 from marks
-join cleaned_payments on synced_at <= synced_through and (mark is null or created_at > mark)
+join cleaned_payments on synced_at <= synced_through and (mark is null or created_at > mark - (from lookback))

@@ -4,4 +4,4 @@ with marks as (
 )
 select run_number, cleaned_trips.* exclude (synced_at)
 from marks
-join cleaned_trips on synced_at <= synced_through and (mark is null or updated_at > mark)
+join cleaned_trips on synced_at <= synced_through and (mark is null or updated_at > mark - (from lookback))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,8 +25,8 @@ def compact_tables(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     Stop the jobs that write the tables first.
     """
     tables = find_tables(spark, warehouse_dir)
-    versions = in_parallel(spark, (table.compact for table in tables))
-    folders = [(table.path, *table.folders(version.parts)) for table, version in zip(tables, versions)]
+    versions = in_parallel(spark, (partial(table.compact, whole=True) for table in tables))
+    folders = [(table.path, part) for table, version in zip(tables, versions) for part in table.part_folders(version)]
     return spark.createDataFrame(folders, "table_path string, parquet_folder string")
 
 

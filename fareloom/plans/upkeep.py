@@ -9,15 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.functions.times import instant
 from fareloom.operators.joins import join_on, lookup
 from fareloom.operators.keysets import KeySet
+from fareloom.operators.latest import newer_than
 from fareloom.operators.unions import stack
-from fareloom.sources.tables import DAY, SIGN, Selection, StoredTable
+from fareloom.sources.tables import DAY, PERIOD, SIGN, Selection, StoredTable, from_day
 
 
 class _Backlog:
@@ -35,29 +36,62 @@ class _Backlog:
     def rows(self, source: StoredTable, only: Selection | None = None) -> DataFrame:
         return source.read(self._versions[source], only)
 
-    def changes(self) -> list[DataFrame]:
+    def changes(self) -> dict[StoredTable, DataFrame]:
         """The signed rows of each source that has changed. For a rebuild these are all its rows."""
-        found = (
-            source.changes(version, since=0 if self.needs_rebuild else self._reflected[source.name])
+        found = {
+            source: source.changes(version, since=0 if self.needs_rebuild else self._reflected[source.name])
             for source, version in self._versions.items()
-        )
-        return [rows for rows in found if rows is not None]
+        }
+        return {source: rows for source, rows in found.items() if rows is not None}
+
+
+def merge_newest(
+    table: StoredTable, newest: DataFrame, order_by: str | None, notes: Mapping[str, Any] | None = None
+) -> None:
+    """Store those of the rows, one per key, that are newer than what the table holds for their key."""
+    if not table.version():
+        table.replace(newest, notes)
+        return
+    newest.persist()
+    try:
+        held = table.read(only=KeySet(newest.select(*table.key)).pick)
+        table.upsert(newer_than(newest, held, table.key, order_by), notes=notes)
+    finally:
+        newest.unpersist()
 
 
-def refresh_groups(target: StoredTable, sources: Sequence[StoredTable], build: Callable[..., DataFrame]) -> None:
-    """Keep `target` equal to `build(*sources)`, where each target row depends on the source rows of its key alone.
+def refresh_groups(
+    target: StoredTable,
+    sources: Sequence[StoredTable],
+    build: Callable[..., DataFrame],
+    shared: Mapping[StoredTable, Callable[[DataFrame], DataFrame | None]] | None = None,
+    notes: Mapping[str, Any] | None = None,
+) -> None:
+    """Keep `target` equal to `build(*sources, *shared)`, where a target row depends on the source rows of its key.
 
-    Keys that gained, lost or changed a source row are built again, and removed if they no longer give a row.
+    Keys that gained, lost or changed a source row are built again, and removed if they no longer give a row. `shared`
+    are small tables that any row may depend on. Each comes with a function from its changes to the keys they affect.
     """
-    backlog = _Backlog(target, sources)
+    shared = shared or {}
+    backlog = _Backlog(target, [*sources, *shared])
+    notes = {**(notes or {}), **backlog.notes}
     if backlog.needs_rebuild:
-        target.replace(build(*map(backlog.rows, sources)), backlog.notes)
-    elif changes := backlog.changes():
-        touched = KeySet(stack(rows.select(*target.key) for rows in changes))
+        target.replace(build(*map(backlog.rows, [*sources, *shared])), notes)
+        return
+    affected = (shared[source](rows) if source in shared else rows for source, rows in backlog.changes().items())
+    if keys := [rows.select(*target.key) for rows in affected if rows is not None]:
+        touched = KeySet(stack(keys))
         picked = (
             backlog.rows(source, partial(touched.pick, spread_by=_finer_key(source, target.key))) for source in sources
         )
-        target.upsert(build(*picked), touched.pick, backlog.notes)
+        target.upsert(build(*picked, *map(backlog.rows, shared)), touched.pick, notes)
+
+
+def refresh_whole(target: StoredTable, source: StoredTable, build: Callable[[DataFrame], DataFrame]) -> None:
+    """Keep a small `target` equal to `build(source)`. It is upserted, so that other tables can see how it changed."""
+    backlog = _Backlog(target, [source])
+    if backlog.changes():
+        target.upsert(build(backlog.rows(source)), lambda stored: stored, backlog.notes)
 
 
 def refresh_totals(
@@ -75,7 +109,7 @@ def refresh_totals(
     backlog = _Backlog(target, [source])
     if not (changes := backlog.changes()):
         return
-    entries = stack(changes).select(
+    entries = changes[source].select(
         *group, F.lit(1).cast("bigint").alias(count), *(value.alias(name) for name, value in amounts.items()), SIGN
     )
     sums = [
@@ -107,15 +141,15 @@ def refresh_intervals(
     if backlog.needs_rebuild:
         target.replace(build(backlog.rows(source)), backlog.notes)
     elif changes := backlog.changes():
-        changed, time, end, since = stack(changes), source.dated_by, target.dated_by, F.col("_since")
+        changed, time, end, since = changes[source], source.dated_by, target.dated_by, F.col("_since")
         first_changes = changed.groupBy(owner).agg(F.min(time).alias("_since"))
-        is_recent = F.col(DAY) >= instant(changed.agg(F.min(time)).collect()[0][0]).cast("date")
+        is_recent = from_day(changed.agg(F.min(time)).collect()[0][0])
 
         def with_first_change(rows: DataFrame) -> DataFrame:
             return lookup(rows, first_changes, [owner], _finer_key(source, [owner]), null_matches=True)
 
         def affected(intervals: DataFrame) -> DataFrame:
-            candidates = intervals.where(is_recent | F.col(DAY).isNull())
+            candidates = intervals.where(is_recent | (F.col(PERIOD).isNull() & F.col(DAY).isNull()))
             return with_first_change(candidates).where(F.coalesce(end, since) >= since)
 
         tail = backlog.rows(source, lambda rows: with_first_change(rows.where(is_recent)).where(F.col(time) >= since))

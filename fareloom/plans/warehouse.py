@@ -3,25 +3,22 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from datetime import date, datetime
-from functools import partial
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.defaults import AS_OF, Run
+from fareloom.models.staging import Staging
 from fareloom.plans.catalog import MODELS, upstream
 from fareloom.session import new_folder
-from fareloom.sources import raw
+from fareloom.sources import landings, raw
 from fareloom.sources.tables import StoredTable, find_tables
 
 logger = logging.getLogger(__name__)
 
-Result = TypeVar("Result")
-
 
 class Warehouse:
     """The tables as one run sees them. It holds no state of its own: all a run knows is what is stored.
@@ -36,22 +33,22 @@ class Warehouse:
         location: str | None = None,
         as_of: date = AS_OF,
         synced_through: datetime | None = None,
-        landed_after: datetime | None = None,
     ):
         self.spark = spark
         self.raw_dir = str(raw_dir).rstrip("/")
         self.location = str(location).rstrip("/") if location else new_folder(spark, "warehouse")
         self.as_of = as_of
         self.synced_through = synced_through
-        self.landed_after = landed_after
 
     def during(self, run: Run) -> Warehouse:
         """The same warehouse as a scheduled run sees it."""
-        return Warehouse(self.spark, self.raw_dir, self.location, run.as_of, run.synced_through, run.landed_after)
+        return Warehouse(self.spark, self.raw_dir, self.location, run.as_of, run.synced_through)
 
-    def newly_landed(self, name: str) -> DataFrame:
-        """A raw table without the files that earlier runs are known to have loaded."""
-        return raw.read_raw(self.spark, self.raw_dir, name, self.synced_through, self.landed_after)
+    def recent(self, staged: Staging, time: str, moment: datetime | None) -> DataFrame:
+        """A raw table without the files in which `time`, its cursor or `synced_at`, stays below `moment`."""
+        index = self.stored_in("landings", staged.source, landings.FILE_KEY)
+        files = landings.files_reaching(index, self.raw_dir, [staged.cursor, "synced_at"], time, moment)
+        return raw.read_raw(self.spark, self.raw_dir, staged.source, self.synced_through, files)
 
     def stored(self, name: str) -> StoredTable:
         """Where a model is kept: one area per layer and per intermediate domain, so each can have its own access."""
@@ -63,17 +60,13 @@ class Warehouse:
         return StoredTable(self.spark, f"{self.location}/{area}/{name}", key, **layout)
 
     def table(self, name: str) -> DataFrame:
-        """A raw table or a model. A model is read as stored, and worked out from its inputs if it isn't."""
-        return self._resolve(name, {})
+        """A raw table or a model, as of this run's date. A model that isn't stored is worked out from its inputs."""
+        return self._resolve(name, {}, {})
 
     def tables(self, *names: str) -> list[DataFrame]:
         """Several tables at once. What they have in common is read once, so all rest on the same version of it."""
         resolved: dict[str, DataFrame] = {}
-        return [self._resolve(name, resolved) for name in names]
-
-    def derive(self, name: str) -> DataFrame:
-        """A model worked out from its inputs, whether or not it is stored."""
-        return MODELS[name].rows(self.tables(*MODELS[name].inputs), self.as_of)
+        return [self._resolve(name, resolved, {}) for name in names]
 
     def publish(
         self, name: str, audit: Callable[[DataFrame], object] = lambda rows: None, build_id: str | None = None
@@ -81,17 +74,20 @@ class Warehouse:
         """Replace a model's table, or register its view under the model's name, and return its rows.
 
         `audit` sees the new rows before anyone else does; if it raises, the old table stays. A table that was already
-        published under the same `build_id` is kept.
+        published under the same `build_id` is kept. The table notes the versions it was built from, so that an
+        incremental job can carry on from it.
         """
         if MODELS[name].is_view:
-            rows = self.derive(name)
+            rows = self._derive(name, {}, {})
             audit(rows)
             rows.createOrReplaceTempView(name)
             return rows
         stored = self.stored(name)
         if build_id and (current := stored.version()) and current.notes.get("build_id") == build_id:
             return stored.read(current)
-        draft = stored.draft(self.derive(name), notes={"build_id": build_id, "as_of": self.as_of.isoformat()})
+        versions: dict[str, int] = {}
+        rows = self._derive(name, {}, versions)
+        draft = stored.draft(rows, notes={**versions, "build_id": build_id, "as_of": self.as_of.isoformat()})
         rows = stored.read(draft)
         audit(rows)
         stored.publish(draft)
@@ -100,24 +96,42 @@ class Warehouse:
     def build(self, names: Iterable[str], build_id: str | None = None) -> dict[str, DataFrame]:
         """Publish the given models and no others.
 
-        If one fails, the models built from it keep their old tables, the others finish, and the error is raised.
+        If one fails, the models that depend on it keep their old tables, the others finish, and the error is raised.
         """
-        outcomes = self.in_build_order(names, partial(self.publish, build_id=build_id))
-        return {name: outcome.result() for name, outcome in outcomes.items()}
+        return {name: outcome.result() for name, outcome in self.attempt(names, build_id=build_id).items()}
 
-    def in_build_order(self, names: Iterable[str], action: Callable[[str], Result]) -> dict[str, Future[Result]]:
-        """Act on each model as soon as those it is built from are done. It inherits the error of any that failed."""
-        outcomes: dict[str, Future[Result]] = {}
+    def attempt(
+        self,
+        names: Iterable[str],
+        audit: Callable[[str, DataFrame], object] = lambda name, rows: None,
+        audited_after: Mapping[str, Iterable[str]] | None = None,
+        build_id: str | None = None,
+    ) -> dict[str, Future[DataFrame]]:
+        """Try to publish each model, and return how that went. A model inherits the error of any it depends on.
+
+        It is written as soon as the tables it reads are there, but audited and shown only once all that it depends
+        on are published. Its audit also waits until the models it is `audited_after` have succeeded or failed.
+        """
+        outcomes: dict[str, Future[DataFrame]] = {}
 
-        def act_after(inputs: list[Future[Result]], name: str) -> Result:
-            for outcome in inputs:
+        def outcomes_of(models: Iterable[str]) -> list[Future[DataFrame]]:
+            return [outcomes[model] for model in sorted(models) if model in outcomes]
+
+        def publish_in_turn(name: str) -> DataFrame:
+            def approve(rows: DataFrame) -> None:
+                for outcome in outcomes_of(upstream(name)):
+                    outcome.result()
+                wait(outcomes_of((audited_after or {}).get(name, ())))
+                audit(name, rows)
+
+            inputs = MODELS.keys() & MODELS[name].inputs
+            for outcome in outcomes_of(inputs.union(*map(upstream, inputs))):
                 outcome.result()
-            return action(name)
+            return self.publish(name, approve, build_id)
 
         with ThreadPoolExecutor(max_workers=len(MODELS)) as pool:
             for name in sorted(set(names), key=list(MODELS).index):
-                inputs = [outcome for source, outcome in outcomes.items() if source in upstream(name)]
-                outcomes[name] = pool.submit(inheritable_thread_target(self.spark)(act_after), inputs, name)
+                outcomes[name] = pool.submit(inheritable_thread_target(self.spark)(publish_in_turn), name)
         return outcomes
 
     def register_views(self) -> None:
@@ -128,14 +142,21 @@ class Warehouse:
         for name, rows in zip(names, self.tables(*names)):
             rows.createOrReplaceTempView(name)
 
-    def _resolve(self, name: str, resolved: dict[str, DataFrame]) -> DataFrame:
+    def _resolve(self, name: str, resolved: dict[str, DataFrame], versions: dict[str, int]) -> DataFrame:
+        """Fills in the tables that were `resolved` on the way, and the `versions` of the stored ones among them."""
         if name in resolved:
             return resolved[name]
         if name in raw.SCHEMAS:
             rows = raw.read_raw(self.spark, self.raw_dir, name, self.synced_through)
         elif not MODELS[name].is_view and (version := self.stored(name).version()):
-            rows = self.stored(name).read(version)
+            rows, versions[name] = self.stored(name).read(version), version.number
+            if MODELS[name].redated:
+                rows = MODELS[name].redated(rows, self.as_of)
         else:
             logger.info("%s is not stored, so it is worked out from %s", name, ", ".join(MODELS[name].inputs))
-            rows = MODELS[name].rows([self._resolve(source, resolved) for source in MODELS[name].inputs], self.as_of)
+            rows = self._derive(name, resolved, versions)
         return resolved.setdefault(name, rows)
+
+    def _derive(self, name: str, resolved: dict[str, DataFrame], versions: dict[str, int]) -> DataFrame:
+        inputs = [self._resolve(source, resolved, versions) for source in MODELS[name].inputs]
+        return MODELS[name].rows(inputs, self.as_of)

@@ -1,23 +1,28 @@
 """A build that checks each table before anyone can see it.
 
-Some failures are always there, because the source is dirty. A table is therefore held back only if a key repeats, or
-if one check fails on so many rows that the delivery itself must be broken. The two staging views always
-show the raw data: rejecting one only holds back what is built from it.
+Some failures are always there, because the source is dirty. A table is therefore held back only if a check fails on
+more rows than is tolerated for it, or if it is empty and would replace one that isn't. A staging table also answers
+for the raw rows that it had to drop for lack of a key. The two staging views always show the raw data: rejecting one
+only holds back what depends on it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
 from datetime import date
-from functools import partial
+from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.defaults import AS_OF
 from fareloom.plans.catalog import MODELS
 from fareloom.plans.warehouse import Warehouse
-from fareloom.quality.checks import RefersTo, RowCheck, Unique, count_failures
+from fareloom.quality.checks import Check, RowCheck, count_failures, not_null, tables_needed
 from fareloom.quality.declared import CHECKS
 
+# The percentage of a table's rows that may fail a check, by patterns for "table.column.check". The first match counts.
+DEFAULT_TOLERANCES = {"*.unique": 0.0, "*_raw.*": 5.0, "*.relationships": 10.0, "*": 20.0}
+
 _RESULT_COLUMNS = "model string, layer string, status string, row_count bigint, reason string"
 
 # Every row fails this one, so the rows are counted in the same pass as the real checks.
@@ -37,26 +42,36 @@ def warehouse_gated_build(
     raw_dir: str,
     warehouse_dir: str | None = None,
     as_of: date = AS_OF,
-    tolerated_pct: float = 20.0,
+    tolerances: Mapping[str, float] | None = None,
 ) -> DataFrame:
-    """Rebuild all models, publishing only those on which no check fails for more than `tolerated_pct` of the rows.
+    """Rebuild all models, publishing only those that pass their checks within the `tolerances`.
 
-    A rejected model ('fail') and all that are built from it ('skipped') keep their old tables, so dashboards go stale
-    rather than wrong. References aren't checked here, as the table referred to may not be rebuilt yet. The outcome per
-    model is stored in `audit/gate_results`.
+    These map patterns for "table.column.check", such as "stg_payments.*.relationships", to a percentage of the rows,
+    and come before the defaults. A reference is checked once it is settled whether the table it refers to is replaced.
+    A rejected model ('fail') and all that depend on it ('skipped') keep their old tables, so dashboards go stale
+    rather than wrong. The outcome per model is stored in `audit/gate_results`.
     """
+    limits = [*_validated(tolerances or {}), *DEFAULT_TOLERANCES.items()]
     warehouse = Warehouse(spark, raw_dir, warehouse_dir, as_of)
     row_counts: dict[str, int] = {}
 
     def audit(name: str, rows: DataFrame) -> None:
-        failures = _failures(name, rows)
-        total = row_counts[name] = failures.pop((_ROW_COUNT.column, _ROW_COUNT.name))
-        for (column, check), count in sorted(failures.items()):
-            if count > (0 if check == Unique.name else total * tolerated_pct / 100):
-                raise Rejected(name, f"{check} on {column} fails {count} times in {total} rows")
+        checks = _checks(name)
+        tables = {table: rows if table == name else warehouse.table(table) for table in tables_needed(checks)}
+        counted = sorted(count_failures(checks, tables).collect())
+        totals = {table: count for table, _, check, count in counted if check == _ROW_COUNT.name}
+        row_counts[name] = totals[name]
+        for table, column, check, count in counted:
+            tolerated = next(limit for pattern, limit in limits if fnmatchcase(f"{table}.{column}.{check}", pattern))
+            if check != _ROW_COUNT.name and 100 * count > tolerated * totals[table]:
+                raise Rejected(name, f"{check} on {table}.{column} fails {count} times in {totals[table]} rows")
+        stored = warehouse.stored(name)
+        if not totals[name] and stored.version() and not stored.read().isEmpty():
+            raise Rejected(name, "it is empty, and the published table isn't")
 
     report = []
-    outcomes = warehouse.in_build_order(MODELS, lambda name: warehouse.publish(name, partial(audit, name)))
+    parents = {name: set(tables_needed(_checks(name))) - {name} for name in MODELS}
+    outcomes = warehouse.attempt(MODELS, audit, audited_after=parents)
     for name, outcome in outcomes.items():
         try:
             outcome.result()
@@ -68,8 +83,19 @@ def warehouse_gated_build(
     return results.read(results.replace(spark.createDataFrame(report, _RESULT_COLUMNS).coalesce(1)))
 
 
-def _failures(name: str, rows: DataFrame) -> dict[tuple[str, str], int]:
-    declared = CHECKS[MODELS[name].layer].get(name, [])
-    checks = [_ROW_COUNT, *(check for check in declared if not isinstance(check, RefersTo))]
-    counted = count_failures({name: checks}, {name: rows}).collect()
-    return {(row.column_name, row.check_name): row.failures for row in counted}
+def _checks(name: str) -> dict[str, list[Check]]:
+    model = MODELS[name]
+    checks = {name: [_ROW_COUNT, *CHECKS[model.layer].get(name, [])]}
+    if model.layer == "staging":
+        checks[model.inputs[0]] = [_ROW_COUNT, *not_null(*model.key)]
+    return checks
+
+
+def _validated(tolerances: Mapping[str, float]) -> Iterator[tuple[str, float]]:
+    """A misspelt pattern would silently leave the default in force."""
+    by_table = (entry for name in MODELS for entry in _checks(name).items())
+    known = [f"{table}.{check.column}.{check.name}" for table, checks in by_table for check in checks]
+    for pattern, percent in tolerances.items():
+        if not any(fnmatchcase(check, pattern) for check in known):
+            raise ValueError(f"No check matches {pattern!r}.")
+        yield pattern, percent

@@ -19,6 +19,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 
+    def is_file(self) -> bool:
+        return self._system.isFile(self._path)
+
     def subfolders(self, name: str) -> list[str]:
         entries = self._system.listStatus(self._child(name)) if self.has(name) else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())

@@ -6,7 +6,8 @@ when a row landed and is never null. Every other column can be null, and a key c
 
 from __future__ import annotations
 
-from calendar import timegm
+import re
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,21 +45,24 @@ SCHEMAS = {
 
 FRAUD_REVIEWS_SCHEMA = "trip_id bigint, is_fraud boolean, reviewed_at timestamp_ntz"
 
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
 def read_raw(
     spark: SparkSession,
     raw_dir: str,
     table: str,
     synced_through: datetime | None = None,
-    landed_after: datetime | None = None,
+    files: Sequence[str] | None = None,
 ) -> DataFrame:
-    """A raw table: whole, as it stood after the sync at `synced_through`, or just the files modified lately."""
-    rows = spark.read.schema(SCHEMAS[table]).parquet(f"{raw_dir}/{table}.parquet", recursiveFileLookup=True)
-    if landed_after:
-        rows = rows.where(F.unix_seconds("_metadata.file_modification_time") >= timegm(landed_after.utctimetuple()))
-    if synced_through:
-        rows = rows.where(F.col("synced_at") <= instant(synced_through))
-    return rows
+    """A raw table, or only some of its `files`: as it is, or as it stood after the sync at `synced_through`."""
+    paths = [raw_path(raw_dir, table)] if files is None else [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in files]
+    rows = spark.read.schema(SCHEMAS[table]).parquet(*paths, recursiveFileLookup=True)
+    return rows.where(F.col("synced_at") <= instant(synced_through)) if synced_through else rows
+
+
+def raw_path(raw_dir: str, table: str) -> str:
+    return f"{raw_dir}/{table}.parquet"
 
 
 def stream_raw(spark: SparkSession, raw_dir: str, table: str, files_per_batch: int) -> DataFrame:

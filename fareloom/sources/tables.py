@@ -1,15 +1,16 @@
 """Warehouse tables as plain Parquet folders that are replaced or upserted all at once.
 
 Overwriting a Parquet folder in place shows readers half a table, and loses it if the job stops. So every write goes
-to a new *part*, and becomes visible only when a small version file names that part:
+to a new *part*, and becomes visible only when a small version file names that part's folders:
 
-    <table>/versions/00000002.json      the parts that make up version 2
-    <table>/parts/00000001-*/added/     the table as it was first written
-    <table>/parts/00000002-*/added/     the rows that an upsert wrote
-    <table>/parts/00000002-*/removed/   a copy of the rows that they replaced
+    <table>/versions/00000002.json                                  the folders that make up version 2
+    <table>/parts/_part=00000001-*/_sign=1/_period=2025-03-01/      one month of the table as it was first written
+    <table>/parts/_part=00000002-*/_sign=1/_period=2025-04-01/      rows that an upsert wrote
+    <table>/parts/_part=00000002-*/_sign=-1/_period=2025-03-01/     a copy of the rows that they replaced
 
 A table is its added rows without its removed ones. So an upsert writes no more than it changes, and tables derived
-from this one can read exactly what changed. One job writes a table at a time. Nothing is ever deleted here:
+from this one can read exactly what changed. Only the periods that hold removed rows need a subtraction when they are
+read, and only those are rewritten by `compact`. One job writes a table at a time. Nothing is ever deleted here:
 `unused_folders` tells a retention job what may go.
 """
 
@@ -17,14 +18,17 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
+from datetime import date
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareloom.functions.times import floor_month, instant
 from fareloom.operators.joins import join_on
 from fareloom.operators.keysets import KeySet
 from fareloom.session import in_parallel
@@ -33,14 +37,16 @@ from fareloom.sources.versions import Version, newest_number, read_version, writ
 
 logger = logging.getLogger(__name__)
 
+# In any one period.
 MAX_PARTS = 32
 
 # Every stored row carries the version that wrote it, which tells it from other rows that once had its key.
 WRITTEN_IN = "_written_in"
 
-# The date of the time that a table is `dated_by`. Spark uses Parquet's statistics for dates, but not for times without
-# a zone, so a search for recent rows has to name this column as well.
+# The date of the column that a table is `dated_by`, and the first day of its partition. Spark uses Parquet's statistics
+# for dates, but not for times without a zone, so a search for recent rows has to name these as well: see `from_day`.
 DAY = "_day"
+PERIOD = "_period"
 
 # In a table's changes: 1 on an added row, -1 on a removed one.
 SIGN = "_sign"
@@ -52,8 +58,8 @@ Selection = Callable[[DataFrame], DataFrame]
 class StoredTable:
     """A table with at most one row per key. A null key is a key like any other.
 
-    Two options let searches skip most of each file: `sorted_by` orders the files by a column other than the key, and
-    `dated_by` names a time whose date selections can use as DAY.
+    A table that is `dated_by` a date is partitioned by it, so any filter on that column skips files. One that is dated
+    by a time is partitioned by its month. Within a period the rows are sorted by key, or by `sorted_by`.
     """
 
     def __init__(
@@ -80,7 +86,7 @@ class StoredTable:
     def read(self, version: Version | None = None, only: Selection | None = None) -> DataFrame:
         """All or some rows of the given version, or else the newest. Later writes don't change what this returns."""
         version = version or self._newest()
-        return self._live_rows(version, version.parts, only).drop(WRITTEN_IN, DAY)
+        return self._live_rows(version, version.folders, only).drop(WRITTEN_IN, DAY, PERIOD, SIGN)
 
     def changes(self, version: Version, since: int = 0) -> DataFrame | None:
         """The rows added and removed on the way from version `since`, each with its SIGN; None if there are none.
@@ -89,16 +95,13 @@ class StoredTable:
         """
         if 0 < since < version.replaced_in:
             raise ValueError(f"{self.name} was replaced after version {since}, so its changes aren't known.")
-        added, removed = version.parts, version.parts[1:]
+        folders = version.folders
         if since:
             later = map(self.version, range(since + 1, version.number + 1))
-            added = removed = [step.upserted for step in later if step.upserted]
-        if not added:
-            return None
-        rows = self._scan(version, added, "added").withColumn(SIGN, F.lit(1))
-        if removed:
-            rows = rows.unionByName(self._scan(version, removed, "removed").withColumn(SIGN, F.lit(-1)))
-        return rows.drop(WRITTEN_IN, DAY)
+            folders = [folder for step in later for folder in step.upserted]
+            if not folders:
+                return None
+        return self._scan(version, folders).drop(WRITTEN_IN, DAY, PERIOD)
 
     def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> Version:
         """Make the rows the whole table."""
@@ -107,10 +110,9 @@ class StoredTable:
     def draft(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> Version:
         """Write the rows as a whole new table that can be read and checked, but that nobody else sees yet."""
         number = newest_number(self._folder) + 1
-        part = _new_part(number)
-        self._write(rows.withColumn(WRITTEN_IN, F.lit(number)), part, "added")
+        folders = self._write(rows.withColumn(WRITTEN_IN, F.lit(number)), _new_part(number), sign=1)
         layout = {"key": self.key, "sorted_by": self.sorted_by, "dated_by": self.dated_by}
-        return Version(number, dict(rows.dtypes), [part], layout, dict(notes or {}), replaced_in=number)
+        return Version(number, dict(rows.dtypes), folders, layout, dict(notes or {}), replaced_in=number)
 
     def publish(self, version: Version) -> Version:
         """Make a version the newest. Fails if another job has published one since this one was begun."""
@@ -131,47 +133,53 @@ class StoredTable:
             return self.replace(rows, notes)
         version = self._with_columns(current, dict(rows.dtypes)).successor(notes or {})
         part = _new_part(version.number)
-        add = partial(self._write, rows.withColumn(WRITTEN_IN, F.lit(version.number)), part, "added")
+        add = partial(self._write, rows.withColumn(WRITTEN_IN, F.lit(version.number)), part, sign=1)
 
-        def remove(selection: Selection) -> None:
-            self._write(self._live_rows(version, version.parts, selection).hint("rebalance"), part, "removed")
+        def remove(selection: Selection) -> list[str]:
+            return self._write(self._live_rows(version, version.folders, selection), part, sign=-1)
 
         if replacing:
-            in_parallel(self.spark, [add, partial(remove, replacing)])
+            added, removed = in_parallel(self.spark, [add, partial(remove, replacing)])
+        elif (added := add()) and (written := KeySet(self._scan(version, added).select(*self.key))).count:
+            removed = remove(written.pick)
+        elif (version.columns, version.notes) == (current.columns, current.notes):
+            return current
         else:
-            add()
-            written = KeySet(self._scan(version, [part], "added").select(*self.key))
-            if not written.count:
-                return self.publish(version)
-            remove(written.pick)
-        return self.publish(self._tidied(replace(version, parts=[*version.parts, part], upserted=part)))
+            return self.publish(version)
+        upserted = [*added, *removed]
+        return self.publish(self._tidied(replace(version, folders=[*version.folders, *upserted], upserted=upserted)))
 
     def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> Version:
         """Add rows whose keys are known to be new, which spares the search for rows to replace."""
         return self.upsert(rows, lambda stored: stored.where(F.lit(False)), notes)
 
-    def compact(self, above_removed_bytes: int = 0) -> Version:
-        """Fold all parts into one, if the removed rows take more space than given.
+    def compact(self, whole: bool = False) -> Version:
+        """Fold the periods that hold removed rows, so that readers have nothing to subtract. The others are left alone.
 
-        Readers then have nothing to subtract, searches skip whole files, and any Parquet reader can use the one `added`
-        folder as the table.
+        With `whole`, all periods are folded into one part, which any Parquet reader can use as the table.
         """
         current = self._newest()
-        if sum(self._folder.size(f"parts/{part}/removed") for part in current.parts[1:]) <= above_removed_bytes:
-            return current
-        return self.publish(self._merged(current.successor(current.notes), start=0))
+        chosen = _split_by_removals(current.folders)[1]
+        if whole and len(_grouped(current.folders, _part_of)) > 1:
+            chosen = current.folders
+        return self.publish(self._merged(current.successor(current.notes), chosen)) if chosen else current
 
-    def folders(self, parts: Sequence[str], kind: str = "added") -> list[str]:
-        """The Parquet folders that hold the added or the removed rows of some parts."""
-        return [f"{self.path}/parts/{part}/{kind}" for part in parts]
+    def part_folders(self, version: Version) -> list[str]:
+        """The Parquet data sets that make up a version, one for each part."""
+        return [f"{self.path}/parts/{part}" for part in _grouped(version.folders, _part_of)]
 
     def unused_folders(self, keep_versions: int) -> list[str]:
-        """The parts that the newest versions don't need, leftovers of stopped jobs included."""
+        """The parts and periods that the newest versions don't need, leftovers of stopped jobs included."""
         newest = self._newest().number
         kept = map(self.version, range(max(1, newest - keep_versions + 1), newest + 1))
-        needed = {part for version in kept for part in (*version.parts, version.upserted)}
-        finished = (part for part in self._folder.subfolders("parts") if _written_for(part) <= newest)
-        return [f"{self.path}/parts/{part}" for part in finished if part not in needed]
+        needed = _grouped({folder for version in kept for folder in (*version.folders, *version.upserted)}, _part_of)
+        unused = []
+        for part in self._folder.subfolders("parts"):
+            if part in needed:
+                unused += sorted({*self._folders_of(part, 1), *self._folders_of(part, -1)}.difference(needed[part]))
+            elif _written_for(part) <= newest:
+                unused.append(part)
+        return [f"{self.path}/parts/{folder}" for folder in unused]
 
     def _newest(self) -> Version:
         version = self.version()
@@ -179,19 +187,28 @@ class StoredTable:
             raise FileNotFoundError(f"No table has been published at {self.path}.")
         return version
 
-    def _scan(self, version: Version, parts: Sequence[str], kind: str, only: Selection | None = None) -> DataFrame:
-        columns = {**version.columns, WRITTEN_IN: "int", **({DAY: "date"} if self.dated_by else {})}
-        schema = ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
-        rows = self.spark.read.schema(schema).parquet(*self.folders(parts, kind))
+    def _scan(self, version: Version, folders: Sequence[str], only: Selection | None = None) -> DataFrame:
+        dates = {DAY: "date", PERIOD: "date"} if self.dated_by else {}
+        columns = {**version.columns, WRITTEN_IN: "int", SIGN: "int", **dates}
+        reader = self.spark.read.schema(", ".join(f"`{name}` {data_type}" for name, data_type in columns.items()))
+        paths = (f"{self.path}/parts/{folder}" for folder in folders)
+        origins = {self.dated_by: PERIOD} if columns.get(self.dated_by) == "date" else {}
+        rows = reader.option("basePath", f"{self.path}/parts").parquet(*paths)
+        rows = rows.selectExpr(*(f"`{origins.get(name, name)}` as `{name}`" for name in columns))
         return only(rows).to(rows.schema) if only else rows
 
-    def _live_rows(self, version: Version, parts: Sequence[str], only: Selection | None = None) -> DataFrame:
-        added = self._scan(version, parts, "added", only)
-        if len(parts) == 1:
-            return added
-        identity = [*self.key, WRITTEN_IN]
-        removed = self._scan(version, parts[1:], "removed", only).select(*identity)
-        return join_on(added, removed, identity, "left_anti", null_matches=True)
+    def _live_rows(self, version: Version, folders: Sequence[str], only: Selection | None = None) -> DataFrame:
+        plain, mixed = _split_by_removals(folders)
+        if not mixed:
+            return self._scan(version, plain, only)
+        live = self._unmatched(version, mixed, 1, only)
+        return self._scan(version, plain, only).unionByName(live) if plain else live
+
+    def _unmatched(self, version: Version, folders: Sequence[str], sign: int, only: Selection | None) -> DataFrame:
+        """The rows of one sign that no row of the other sign cancels."""
+        signed, identity = _grouped(folders, _sign_of), [*self.key, WRITTEN_IN]
+        others = self._scan(version, signed[-sign], only).select(*identity)
+        return join_on(self._scan(version, signed[sign], only), others, identity, "left_anti", null_matches=True)
 
     def _with_columns(self, version: Version, columns: dict[str, str]) -> Version:
         """Bring a version to new columns. Files are rewritten only where reading them as they are would mislead."""
@@ -203,31 +220,51 @@ class StoredTable:
         return replace(version, columns=columns, dropped_columns=[*version.dropped_columns, *dropped])
 
     def _tidied(self, version: Version) -> Version:
-        """Keep the parts few. One is rewritten only once later ones add up to its size, so large ones rarely are."""
-        if len(version.parts) <= MAX_PARTS:
-            return version
-        sizes = [self._folder.size(f"parts/{part}") for part in version.parts]
-        outgrown = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
-        return self._merged(version, start=next(outgrown, len(sizes) - 2))
-
-    def _merged(self, version: Version, start: int) -> Version:
-        """Rewrite the parts from `start` on as one. Of their removed rows it keeps those that earlier parts added."""
-        kept, merged, part = version.parts[:start], version.parts[start:], _new_part(version.number)
-        rows = self._live_rows(version, merged)
-        order = [self.sorted_by, *self.key] if self.sorted_by else self.key
-        self._write(rows.repartitionByRange(*order).sortWithinPartitions(*order), part, "added")
-        if not kept:
-            return replace(version, parts=[part], dropped_columns=[])
-        removed = self._scan(version, merged, "removed").where(F.col(WRITTEN_IN) <= _written_for(kept[-1]))
-        self._write(removed.hint("rebalance"), part, "removed")
-        return replace(version, parts=[*kept, part])
-
-    def _write(self, rows: DataFrame, part: str, kind: str) -> None:
-        if self.sorted_by:
-            rows = rows.sortWithinPartitions(self.sorted_by)
+        """Keep each period's parts few. One is rewritten only once later ones add up to its size."""
+        chosen = []
+        for folders in _grouped(version.folders, _period_of).values():
+            parts = list(_grouped(folders, _part_of).values())
+            if len(parts) > MAX_PARTS:
+                sizes = [sum(self._folder.size(f"parts/{folder}") for folder in part) for part in parts]
+                outgrown = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
+                chosen += [folder for part in parts[next(outgrown, len(sizes) - 2) :] for folder in part]
+        return self._merged(version, chosen) if chosen else version
+
+    def _merged(self, version: Version, chosen: Sequence[str]) -> Version:
+        """Rewrite the latest folders of some periods as one part. It keeps the removed rows that earlier ones added."""
+        part, merged = _new_part(version.number), set(chosen)
+        kept = [folder for folder in version.folders if folder not in merged]
+        written = self._write(self._live_rows(version, chosen), part, sign=1, by_range=True)
+        if _grouped(kept, _period_of).keys() & _grouped(chosen, _period_of).keys():
+            written += self._write(self._unmatched(version, chosen, -1, None), part, sign=-1)
+        return replace(version, folders=[*kept, *written], dropped_columns=version.dropped_columns if kept else [])
+
+    def _write(self, rows: DataFrame, part: str, sign: int, by_range: bool = False) -> list[str]:
+        """Write rows and return their folders. Spark splits a large period over as many tasks as it needs."""
+        periods = [PERIOD] if self.dated_by else []
+        if self.dated_by:
+            day = F.col(self.dated_by).cast("date")
+            is_daily = dict(rows.dtypes)[self.dated_by] == "date"
+            rows = rows.withColumns({DAY: day, PERIOD: day if is_daily else floor_month(day)})
+        order = [*periods, *filter(None, [self.sorted_by]), *self.key]
+        if by_range and order:
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        elif order and (periods or sign < 0):
+            rows = rows.hint("rebalance", *periods).sortWithinPartitions(*order)
+        rows.drop(SIGN).write.parquet(f"{self.path}/parts/{part}/{SIGN}={sign}", partitionBy=periods)
+        return self._folders_of(part, sign)
+
+    def _folders_of(self, part: str, sign: int) -> list[str]:
+        signed = f"{part}/{SIGN}={sign}"
         if self.dated_by:
-            rows = rows.withColumn(DAY, F.col(self.dated_by).cast("date"))
-        rows.write.parquet(*self.folders([part], kind))
+            return [f"{signed}/{period}" for period in self._folder.subfolders(f"parts/{signed}")]
+        return [signed] if self._folder.has(f"parts/{signed}") else []
+
+
+def from_day(first: date | None) -> Column:
+    """For a `Selection`: whether a row of a dated table is from the given day or a later one."""
+    day = instant(first).cast("date")
+    return (F.col(PERIOD) >= floor_month(day)) & (F.col(DAY) >= day)
 
 
 def find_tables(spark: SparkSession, location: str) -> list[StoredTable]:
@@ -240,9 +277,35 @@ def find_tables(spark: SparkSession, location: str) -> list[StoredTable]:
     return [table for name in areas for table in find_tables(spark, f"{location.rstrip('/')}/{name}")]
 
 
+def _split_by_removals(folders: Sequence[str]) -> tuple[list[str], list[str]]:
+    """The folders of the periods without removed rows, and those of the periods with some."""
+    periods = {_period_of(folder) for folder in folders if _sign_of(folder) < 0}
+    split = _grouped(folders, lambda folder: _period_of(folder) in periods)
+    return split[False], split[True]
+
+
+def _grouped(folders: Iterable[str], by: Callable[[str], Any]) -> dict[Any, list[str]]:
+    groups = defaultdict(list)
+    for folder in folders:
+        groups[by(folder)].append(folder)
+    return groups
+
+
 def _new_part(number: int) -> str:
-    return f"{number:08}-{uuid.uuid4().hex[:8]}"
+    return f"_part={number:08}-{uuid.uuid4().hex[:8]}"
 
 
 def _written_for(part: str) -> int:
-    return int(part.partition("-")[0])
+    return int(part.removeprefix("_part=").partition("-")[0])
+
+
+def _part_of(folder: str) -> str:
+    return folder.split("/")[0]
+
+
+def _sign_of(folder: str) -> int:
+    return int(folder.split("/")[1].removeprefix(f"{SIGN}="))
+
+
+def _period_of(folder: str) -> str:
+    return folder.partition(f"{PERIOD}=")[2]

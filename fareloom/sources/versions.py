@@ -17,21 +17,22 @@ class Version:
 
     number: int
     columns: dict[str, str]
-    parts: list[str]
+    # Below the table's `parts`, oldest first.
+    folders: list[str]
     # The options that the table is opened with, for tools that come across it.
     layout: dict[str, Any]
     # What the writing job wants its next run to know.
     notes: dict[str, Any]
     # The version that last replaced the table whole.
     replaced_in: int
-    # The part that this version's upsert wrote, if any.
-    upserted: str | None = None
+    # The folders that this version's upsert wrote, if any.
+    upserted: list[str] = field(default_factory=list)
     # Columns that are no longer in the table, but still in some of its files.
     dropped_columns: list[str] = field(default_factory=list)
 
     def successor(self, notes: Mapping[str, Any]) -> Version:
         """The next version, with the same rows so far."""
-        return replace(self, number=self.number + 1, notes=dict(notes), upserted=None)
+        return replace(self, number=self.number + 1, notes=dict(notes), upserted=[])
 
 
 def read_version(table: Folder, number: int) -> Version:

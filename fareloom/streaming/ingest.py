@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.models import staging
-from fareloom.operators.keysets import KeySet
-from fareloom.operators.latest import newer_than
+from fareloom.plans.upkeep import merge_newest
 from fareloom.plans.warehouse import Warehouse
 from fareloom.session import in_parallel
 from fareloom.sources.raw import stream_raw
@@ -49,11 +48,7 @@ class Feed:
 
     def merge(self, raw: DataFrame) -> None:
         """Store those of the raw rows that are newer than what the table holds for their key."""
-        key = self.table.key
-        if not self.table.version():
-            self.table.replace(self.newest(raw))
-        elif (arrived := KeySet(raw.select(*key).dropna())).count:
-            self.table.upsert(newer_than(self.newest(raw), self.table.read(only=arrived.pick), key, self.order_by))
+        merge_newest(self.table, self.newest(raw), self.order_by)
 
 
 def staging_feed(warehouse: Warehouse, staged: staging.Staging) -> Feed:

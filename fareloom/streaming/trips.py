@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fareloom.functions.numbers import MONEY_TOTAL
 from fareloom.functions.times import floor_hour
 from fareloom.models import fraud, staging
+from fareloom.models.lifetime import trip_date
 from fareloom.models.revenue import realised, with_payments, with_revenue
 from fareloom.models.trips import OUTCOMES, is_surge, with_measures
 from fareloom.operators.unions import labelled, stack
@@ -40,7 +41,7 @@ def stream_hourly_city_demand(
     """Keep live counts of requests, outcomes and surge per city and hour, each trip by its newest version."""
     warehouse = Warehouse(spark, raw_dir, warehouse_dir)
     follow(warehouse, [staging_feed(warehouse, staging.TRIPS)], pace, partial(_refresh_demand, warehouse))
-    return _live(warehouse, "hourly_city_demand").read()
+    return dashboard(warehouse, "hourly_city_demand")
 
 
 def stream_daily_city_revenue(
@@ -49,10 +50,7 @@ def stream_daily_city_revenue(
     """Keep the daily revenue report live. A payment may come before its trip, or any time after it."""
     warehouse = Warehouse(spark, raw_dir, warehouse_dir)
     follow(warehouse, _trips_and_payments(warehouse), pace, partial(_refresh_revenue, warehouse))
-    totals = _live(warehouse, "daily_city_revenue").read()
-    revenues = ("total_net_revenue", "total_gross_revenue")
-    known = {name: F.when(F.col("fares_known") > 0, F.col(name)) for name in revenues}
-    return totals.withColumns(known).drop("fares_known")
+    return dashboard(warehouse, "daily_city_revenue")
 
 
 def stream_fraud_alerts(
@@ -62,7 +60,7 @@ def stream_fraud_alerts(
     warehouse = Warehouse(spark, raw_dir, warehouse_dir)
     _fix_alert_thresholds(warehouse)
     follow(warehouse, _trips_and_payments(warehouse), pace, partial(_refresh_alerts, warehouse))
-    return _live(warehouse, "fraud_alerts").read()
+    return dashboard(warehouse, "fraud_alerts")
 
 
 def stream_trip_dashboards(
@@ -81,13 +79,24 @@ def stream_trip_dashboards(
     _fix_alert_thresholds(warehouse)
     follow(warehouse, _trips_and_payments(warehouse), pace, partial(in_parallel, spark, refreshes.values()))
     return stack(
-        labelled(_live(warehouse, name).read().agg(F.count("*").alias("row_count")), live_table=name)
+        labelled(dashboard(warehouse, name).agg(F.count("*").alias("row_count")), live_table=name)
         for name in refreshes
     )
 
 
+def dashboard(warehouse: Warehouse, name: str) -> DataFrame:
+    """The live hourly_city_demand, daily_city_revenue or fraud_alerts, as they stand while a stream keeps them."""
+    rows = _live(warehouse, name).read()
+    if "fares_known" not in rows.columns:
+        return rows
+    revenues = ("total_net_revenue", "total_gross_revenue")
+    known = {revenue: F.when(F.col("fares_known") > 0, F.col(revenue)) for revenue in revenues}
+    return rows.withColumns(known).drop("fares_known")
+
+
 def _live(warehouse: Warehouse, name: str) -> StoredTable:
-    return warehouse.stored_in("live", name, LIVE_KEYS[name])
+    dated_by = "requested_at" if LIVE_KEYS[name] == ("trip_id",) else None
+    return warehouse.stored_in("live", name, LIVE_KEYS[name], dated_by=dated_by)
 
 
 def _trips_and_payments(warehouse: Warehouse) -> list[Feed]:
@@ -120,8 +129,7 @@ def _refresh_revenue(warehouse: Warehouse) -> None:
 
     def takings(trips: DataFrame, payments: DataFrame) -> DataFrame:
         return with_revenue(with_payments(trips, payments)).select(
-            "trip_id", F.col("requested_at").cast("date").alias("trip_date"), "city_id",
-            "is_revenue_realised", "net_revenue", "gross_revenue",
+            "trip_id", "requested_at", "city_id", "is_revenue_realised", "net_revenue", "gross_revenue"
         )
 
     amounts = {
@@ -132,7 +140,7 @@ def _refresh_revenue(warehouse: Warehouse) -> None:
     }
     per_trip = _live(warehouse, "trip_takings")
     refresh_groups(per_trip, [feed.table for feed in _trips_and_payments(warehouse)], takings)
-    refresh_totals(_live(warehouse, "daily_city_revenue"), per_trip, ["trip_date", "city_id"], "total_trips", amounts)
+    refresh_totals(_live(warehouse, "daily_city_revenue"), per_trip, [trip_date(), "city_id"], "total_trips", amounts)
 
 
 def _fix_alert_thresholds(warehouse: Warehouse) -> None:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.definitions import definition
 from fareloom.sources import raw
-from fareloom.sources.tables import StoredTable
+from fareloom.sources.tables import StoredTable, find_tables
 
 RAW_SCHEMAS = {**raw.SCHEMAS, "fraud_reviews": raw.FRAUD_REVIEWS_SCHEMA}
 
@@ -89,6 +89,20 @@ def plan_of(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def scan_metric(rows: DataFrame, name: str) -> int:
+    """Run a query, and add up a metric of its scans, such as numFiles or numOutputRows."""
+    with setting(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(index).metrics().apply(name).value() for index in range(leaves.size()))
+
+
+def versions(spark: SparkSession, warehouse_dir: str) -> dict[str, int]:
+    """The newest version of every stored table, by its path within the warehouse."""
+    tables = find_tables(spark, warehouse_dir)
+    return {str(Path(table.path).relative_to(warehouse_dir)): table.version().number for table in tables}
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a setting of the session for the duration of the block."""

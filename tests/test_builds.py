@@ -4,22 +4,17 @@ from __future__ import annotations
 
 import inspect
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
-from fareloom.defaults import MONTHLY_RUNS
+from fareloom.defaults import AS_OF, MONTHLY_RUNS, Run
 from fareloom.definitions import is_defined
 from fareloom.jobs import JOBS
 from fareloom.plans import builds, catalog
 from fareloom.plans.warehouse import Warehouse
-from fareloom.sources.tables import find_tables
-from tests.support import assert_same, defined, plan_of, stopped_before
-
-
-def versions(spark, warehouse_dir) -> dict[str, int]:
-    tables = find_tables(spark, warehouse_dir)
-    return {str(Path(table.path).relative_to(warehouse_dir)): table.version().number for table in tables}
+from tests.support import assert_same, defined, land, plan_of, rows_of, scan_metric, stopped_before, versions
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +52,48 @@ def test_a_partial_build_leaves_all_other_tables_untouched(spark, built):
     assert rebuilt == {"int_trips_revenue", "int_rider_lifetime_value", "int_driver_activity", "dim_drivers"}
 
 
+def test_a_change_to_a_rule_reaches_the_marts_that_apply_it(spark, built):
+    assert catalog.with_downstream(["int_trips_flagged"]) == ["int_trips_flagged", "fct_trips"]
+    assert {"fct_trips", "dim_drivers", "dim_riders"} < set(catalog.with_downstream(["int_trips_enriched"]))
+    before = versions(spark, built[1])
+    builds.warehouse_build_downstream(spark, *built, models=["int_trips_revenue"])
+    rebuilt = {Path(path).name for path, number in versions(spark, built[1]).items() if number > before[path]}
+    assert rebuilt == {"int_trips_revenue", "fct_trips"}
+
+
+def test_a_filter_on_the_date_opens_only_the_fact_files_of_those_days(spark, built):
+    facts = Warehouse(spark, *built).table("fct_trips")
+    assert scan_metric(facts.where("trip_date between '2025-03-04' and '2025-03-06'"), "numFiles") == 3
+
+
+def test_stored_tables_answer_for_another_date_as_a_fresh_run_does(spark, built):
+    def compare(name: str) -> None:
+        later = date(2025, 7, 20)
+        stored, fresh = JOBS[name](spark, *built, as_of=later), JOBS[name](spark, built[0], as_of=later)
+        assert_same(stored.drop("segment"), fresh.drop("segment"))
+
+    reports = (
+        "top_drivers_by_revenue", "driver_churn_tracking", "rider_value_by_activity", "referral_performance",
+        "star_revenue_breakdown", "rider_segments",
+    )
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(compare, reports))
+        list(pool.map(compare, ("dim_drivers", "dim_riders")))
+    winter = Warehouse(spark, *built, as_of=date(2025, 12, 1))
+    assert winter.table("dim_riders").where("is_active").isEmpty()
+    assert winter.table("dim_drivers").where("not is_churned and last_trip_date is not null").isEmpty()
+
+
+@pytest.mark.parametrize("name", ["incremental_fct_trips", "incremental_trips_revenue"])
+def test_an_incremental_run_with_nothing_new_carries_on_from_a_full_build(spark, built, name):
+    def model_versions() -> dict[str, int]:
+        return {path: n for path, n in versions(spark, built[1]).items() if path.startswith(("marts", "intermediate"))}
+
+    before = model_versions()
+    JOBS[name](spark, *built, [Run(AS_OF)])
+    assert model_versions() == before
+
+
 def test_reports_and_checks_give_the_same_from_stored_tables(spark, built):
     def compare(name: str) -> None:
         assert_same(JOBS[name](spark, *built), defined(built[0], name))
@@ -79,8 +116,7 @@ def test_a_report_reads_only_its_columns_of_the_stored_facts(spark, built):
     assert "Join" not in plan
 
 
-def test_a_stopped_run_is_finished_by_starting_it_again(spark, messy_dir, warehouse_dir, monkeypatch):
-    monkeypatch.setattr(builds, "COMPACT_ABOVE_BYTES", 0)
+def test_a_stopped_run_is_finished_by_starting_it_again(spark, messy_dir, warehouse_dir):
     with stopped_before("int_surge_thresholds", version=2):
         builds.warehouse_scheduled_run(spark, messy_dir, warehouse_dir)
     found = versions(spark, warehouse_dir)
@@ -89,7 +125,18 @@ def test_a_stopped_run_is_finished_by_starting_it_again(spark, messy_dir, wareho
     resumed = builds.warehouse_scheduled_run(spark, messy_dir, warehouse_dir, MONTHLY_RUNS[1:2])
     expected = spark.createDataFrame(defined(messy_dir, "warehouse_scheduled_run")).where("run_number = 2")
     assert_same(resumed.drop("run_number"), expected.drop("run_number"))
-    assert len(Warehouse(spark, messy_dir, warehouse_dir).stored("stg_trips").version().parts) == 1
+    assert "Join" not in plan_of(Warehouse(spark, messy_dir, warehouse_dir).table("stg_trips"))
+
+
+def test_a_scheduled_run_leaves_the_files_of_untouched_months_alone(spark, tmp_path, warehouse_dir):
+    def staged_after(*months_by_trip):
+        landed = [{"trip_id": trip_id, "updated_at": datetime(2025, month, 9)} for trip_id, month in months_by_trip]
+        return builds.routine_run(Warehouse(spark, land(tmp_path, trips_raw=landed), warehouse_dir))["stg_trips"]
+
+    first, second = staged_after((1, 1), (2, 2), (3, 2)), staged_after((2, 3))
+    assert sorted(rows_of(second.selectExpr("trip_id", "month(updated_at)"))) == [(1, 1), (2, 3), (3, 2)]
+    (shared,) = set(first.inputFiles()) & set(second.inputFiles())
+    assert "2025-01-01" in shared
 
 
 def test_a_restarted_full_build_keeps_the_tables_it_had_finished(spark, messy_dir, warehouse_dir):

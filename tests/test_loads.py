@@ -10,9 +10,10 @@ import pytest
 
 from fareloom.defaults import AS_OF, MONTHLY_RUNS, Run
 from fareloom.jobs import JOBS
+from fareloom.models import staging
 from fareloom.plans import incremental, loads
 from fareloom.plans.warehouse import Warehouse
-from tests.support import assert_same, defined, land, rows_of, stopped_before
+from tests.support import assert_same, defined, land, rows_of, scan_metric, stopped_before
 
 ONE_RUN = [Run(AS_OF)]
 
@@ -37,19 +38,42 @@ def test_the_mark_misses_late_rows_until_a_lookback_or_a_full_refresh(spark, tmp
         ids_after(loads.incremental_trips_lookback, lookback_hours=-1)
 
 
-def test_files_that_landed_earlier_are_skipped_once_there_is_a_mark(spark, tmp_path, warehouse_dir):
-    def statuses_after(*landed, backdated=()):
-        raw_dir = land(tmp_path, trips_raw=backdated)
+def test_a_small_run_reads_no_more_raw_rows_as_history_grows(spark, tmp_path, warehouse_dir):
+    warehouse = Warehouse(spark, tmp_path, warehouse_dir)
+    for day in range(4):
+        land(tmp_path, trips_raw=[version(1000 * day + number, 24 * day) for number in range(1000)])
+        wanted = warehouse.recent(staging.TRIPS, "updated_at", version(0, 24 * day - 1)["updated_at"])
+        assert scan_metric(wanted, "numOutputRows") == 1000
+        assert loads.load(warehouse, staging.TRIPS).read().count() == 1000 * (day + 1)
+
+
+def test_old_files_are_not_opened_but_no_row_that_the_mark_lets_through_is_lost(spark, tmp_path, warehouse_dir):
+    def statuses_after(*landed, lookback_hours=0, synced_through=None):
+        runs = [Run(AS_OF, synced_through)]
+        land(tmp_path, trips_raw=landed)
         for path in tmp_path.glob("trips_raw.parquet/*"):
             os.utime(path, (0, 0))
-        land(tmp_path, trips_raw=landed)
-        runs = [Run(AS_OF, landed_after=datetime(2020, 1, 1))]
-        return dict(rows_of(loads.incremental_trips_lookback(spark, raw_dir, warehouse_dir, runs)["trip_id", "status"]))
+        staged = loads.incremental_trips_lookback(spark, tmp_path, warehouse_dir, runs, lookback_hours)
+        return dict(rows_of(staged["trip_id", "status"]))
+
+    assert statuses_after(version(9, -500)) == {9: None}
+    (oldest,) = tmp_path.glob("trips_raw.parquet/*")
+    assert statuses_after(version(1, 0, status="completed")) == {9: None, 1: "completed"}
+    # Made unreadable for the test: a load that opened this file again would fail.
+    oldest.write_bytes(bytes(oldest.stat().st_size))
+
+    ahead_of_its_sync = version(3, 2, synced_at=datetime(2025, 1, 2))
+    assert 3 not in statuses_after(ahead_of_its_sync, synced_through=datetime(2025, 1, 1))
+    assert statuses_after(version(1, -1, status="no_show"), version(4, -1)) == {9: None, 1: "completed", 3: None}
+    assert statuses_after(lookback_hours=72) == {9: None, 1: "completed", 3: None, 4: None}
 
-    assert statuses_after(backdated=[version(1, 0, status="completed")]) == {1: "completed"}
-    assert statuses_after(version(3, 2), backdated=[version(2, 1)]) == {1: "completed", 3: None}
-    # The file with the newer version of trip 1 is no longer read, yet the older version must not replace it.
-    assert statuses_after(version(1, -1, status="no_show"), version(4, -1)) == {1: "completed", 3: None, 4: None}
+
+@pytest.mark.parametrize("name", ["incremental_trips_enriched", "incremental_trips_revenue", "incremental_fct_trips"])
+def test_a_lookback_lets_late_trips_reach_the_models(spark, tmp_path, warehouse_dir, name):
+    JOBS[name](spark, land(tmp_path, trips_raw=[version(1, 0)]), warehouse_dir, ONE_RUN)
+    raw_dir = land(tmp_path, trips_raw=[version(2, -5), version(3, -7)])
+    rows = JOBS[name](spark, raw_dir, warehouse_dir, ONE_RUN, lookback_hours=6)
+    assert sorted(rows_of(rows.select("trip_id"))) == [(1,), (2,)]
 
 
 def test_a_fact_row_is_rewritten_only_when_its_trip_or_payments_change(spark, tmp_path, warehouse_dir):
@@ -72,6 +96,7 @@ def test_a_fact_row_is_rewritten_only_when_its_trip_or_payments_change(spark, tm
     [
         ("incremental_fct_trips", "fct_trips"),
         ("incremental_trips_revenue", "int_trips_enriched"),
+        ("incremental_trip_models_lookback", "int_trips_revenue"),
         ("drivers_snapshot", "drivers_snapshot"),
     ],
 )
@@ -96,3 +121,15 @@ def test_the_log_numbers_on_and_a_second_repair_finds_nothing(spark, messy_dir,
     repairs = loads.full_refresh_repair(spark, messy_dir, warehouse_dir, runs=[])
     assert_same(repairs, defined(messy_dir, "full_refresh_repair"))
     assert loads.full_refresh_repair(spark, messy_dir, warehouse_dir, runs=[]).isEmpty()
+
+
+def test_a_stop_between_the_loads_and_the_log_loses_no_entry(spark, messy_dir, warehouse_dir):
+    with stopped_before("load_log", version=2):
+        loads.incremental_load_log(spark, messy_dir, warehouse_dir)
+    assert_same(loads.incremental_load_log(spark, messy_dir, warehouse_dir), defined(messy_dir, "incremental_load_log"))
+
+
+def test_a_second_schema_sync_keeps_the_new_column(spark, messy_dir, warehouse_dir):
+    for _ in range(2):
+        staged = loads.incremental_schema_sync(spark, messy_dir, warehouse_dir)
+        assert_same(staged, defined(messy_dir, "incremental_schema_sync"))

@@ -11,7 +11,7 @@ from fareloom.quality import checks
 from fareloom.quality.declared import CHECKS
 from fareloom.quality.freshness import source_freshness
 from fareloom.quality.gates import warehouse_gated_build
-from tests.support import RAW_SCHEMAS, defined, duckdb_over, frame, land, rows_of
+from tests.support import RAW_SCHEMAS, defined, duckdb_over, frame, land, rows_of, versions
 
 
 def test_every_layer_has_all_its_checks():
@@ -84,3 +84,23 @@ def test_a_broken_delivery_never_reaches_the_marts(spark, samples, tmp_path, war
         "stg_payments": "fail", "int_trips_flagged": "skipped", "int_trips_revenue": "skipped", "fct_trips": "skipped",
     }
     assert Warehouse(spark, raw_dir, warehouse_dir).table("stg_payments").count() == sizes["stg_payments"]
+
+
+def test_each_kind_of_broken_delivery_leaves_the_old_facts_in_place(spark, samples, tmp_path_factory, warehouse_dir):
+    def failures(tolerances=None, **rewritten) -> dict[str, str]:
+        sample, folder = duckdb_over(samples / "sf0.001"), tmp_path_factory.mktemp("delivery")
+        for name in RAW_SCHEMAS:
+            sample.sql(f"from {name} {rewritten.get(name, '')}").write_parquet(str(folder / f"{name}.parquet"))
+        outcome = warehouse_gated_build(spark, folder, warehouse_dir, tolerances=tolerances)
+        return dict(rows_of(outcome.where("status = 'fail'").select("model", "reason")))
+
+    assert failures() == {}
+    assert "trip_duration" in failures(trips_raw="select * replace (pickup_at as dropoff_at)")["int_trips_enriched"]
+    assert [versions(spark, warehouse_dir)[f"marts/{name}"] for name in ("dim_drivers", "dim_riders")] == [1, 1]
+    assert "relationships" in failures(payments_raw="select * replace (-7::bigint as trip_id)")["stg_payments"]
+    assert "payments_raw" in failures(payments_raw="select * replace (null::bigint as payment_id)")["stg_payments"]
+    assert "empty" in failures(payments_raw="where false")["stg_payments"]
+    assert list(failures({"stg_payments.payment_status.accepted_values": 0})) == ["stg_payments"]
+    assert versions(spark, warehouse_dir)["marts/fct_trips"] == 1
+    with pytest.raises(ValueError, match="stg_payment.amount"):
+        failures({"stg_payment.amount.*": 1})

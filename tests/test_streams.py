@@ -45,6 +45,13 @@ def test_every_stream_equals_its_definition_after_several_batches(request, spark
     in_parallel(spark, (partial(compare, name) for name in STREAM_DEFINITIONS))
 
 
+def test_one_stream_keeps_all_three_dashboards_right(spark, scattered_dir, warehouse_dir):
+    trips.stream_trip_dashboards(spark, scattered_dir, warehouse_dir, FILE_BY_FILE)
+    warehouse = Warehouse(spark, scattered_dir, warehouse_dir)
+    for name in ("hourly_city_demand", "daily_city_revenue", "fraud_alerts"):
+        assert_same(trips.dashboard(warehouse, name), defined(scattered_dir, name))
+
+
 def test_streams_resume_after_a_stop_in_mid_batch(spark, scattered_dir, tmp_path):
     stops = [
         ("stream_daily_city_revenue", "stg_payments"),

@@ -5,15 +5,14 @@ from __future__ import annotations
 import random
 from collections import Counter
 from datetime import date, datetime
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from fareloom.operators.keysets import KeySet
 from fareloom.sources import tables
-from fareloom.sources.tables import DAY, SIGN, StoredTable, find_tables
-from tests.support import frame, plan_of, rows_of, setting, stopped_before
+from fareloom.sources.tables import SIGN, StoredTable, find_tables, from_day
+from tests.support import frame, plan_of, rows_of, scan_metric, stopped_before
 
 COLUMNS = "key bigint, value string"
 
@@ -46,7 +45,7 @@ def test_upserts_deletions_and_merges_track_a_dict(spark, table, monkeypatch):
         version = table.upsert(frame(spark, COLUMNS, written.items()).coalesce(1), replacing)
         held = {key: value for key, value in held.items() if key not in touched} | written
         states[version.number] = Counter(held.items())
-        assert len(version.parts) <= 3
+        assert len(table.part_folders(version)) <= 3
         assert contents(table) == states[version.number]
 
     for since in (0, 1, 6, 12):
@@ -89,7 +88,7 @@ def test_the_second_of_two_writers_fails(spark, table):
 def test_columns_come_and_go_without_rewriting_the_table(spark, table):
     first = table.replace(frame(spark, "key bigint, gone int", [(1, 10), (2, 20)]))
     second = table.upsert(frame(spark, "key bigint, added string", [(2, "b")]))
-    assert second.parts[0] == first.parts[0]
+    assert second.folders[0] == first.folders[0]
     assert table.read().columns == ["key", "added"]
     assert contents(table) == Counter([(1, None), (2, "b")])
 
@@ -113,15 +112,14 @@ def test_a_column_can_change_its_type(spark, table, monkeypatch):
 def test_a_compacted_table_is_one_plain_parquet_folder(spark, table, tmp_path):
     table.replace(frame(spark, COLUMNS, [(1, "a"), (2, "b")]))
     upserted = table.upsert(frame(spark, COLUMNS, [(2, "c")]), notes={"mark": 5})
-    assert table.compact(above_removed_bytes=10**6) == upserted
 
     (found,) = find_tables(spark, str(tmp_path))
-    compacted = found.compact()
-    (folder,) = table.folders(compacted.parts)
+    compacted = found.compact(whole=True)
+    (folder,) = table.part_folders(compacted)
     assert sorted(rows_of(spark.read.parquet(folder).select("key", "value"))) == [(1, "a"), (2, "c")]
     assert compacted.notes == {"mark": 5}
     assert table.changes(compacted, since=upserted.number) is None
-    assert [Path(folder).name for folder in table.unused_folders(keep_versions=1)] == upserted.parts
+    assert table.unused_folders(keep_versions=1) == table.part_folders(upserted)
     assert table.unused_folders(keep_versions=2) == []
 
 
@@ -138,15 +136,43 @@ def test_a_search_for_keys_reaches_the_scan_and_shuffles_nothing(spark, tmp_path
 
 def test_searches_skip_most_of_a_large_table(spark, tmp_path):
     def rows_scanned(only) -> int:
-        with setting(spark, "spark.sql.adaptive.enabled", "false"):
-            found = table.read(only=only)
-            assert found.collect()
-        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-        return scan.metrics().apply("numOutputRows").value()
+        assert table.read(only=only).collect()
+        return scan_metric(table.read(only=only), "numOutputRows")
 
     table = StoredTable(spark, f"{tmp_path}/large", ["key"], dated_by="time")
     time = "timestamp_ntz'2025-01-01' + id * interval 15 seconds as time"
     table.replace(spark.range(1_000_000, numPartitions=1).selectExpr("id * 10 as key", time))
     with_strays = KeySet(frame(spark, "key bigint", [(0,), (9_999_000,), (9_999_990,), (2**62,), (None,)]))
     assert rows_scanned(with_strays.pick) < 100_000
-    assert rows_scanned(lambda rows: rows.where(F.col(DAY) >= date(2025, 6, 22))) < 100_000
+    assert rows_scanned(lambda rows: rows.where(from_day(date(2025, 6, 22)))) < 100_000
+
+
+def test_only_the_months_that_lost_rows_are_subtracted_from_and_folded(spark, tmp_path):
+    columns = "key bigint, time timestamp_ntz"
+    january, february, march = (datetime(2025, month, 9) for month in (1, 2, 3))
+    table = StoredTable(spark, f"{tmp_path}/monthly", ["key"], dated_by="time")
+    table.replace(frame(spark, columns, [(1, january), (2, february), (3, february), (4, None)]))
+    untouched = {file for file in table.read().inputFiles() if "2025-02-01" not in file}
+    table.upsert(frame(spark, columns, [(2, march)]))
+    expected = Counter([(1, january), (2, march), (3, february), (4, None)])
+    assert contents(table) == expected
+
+    folded = table.compact()
+    assert contents(table) == expected and "Join" not in plan_of(table.read())
+    assert len(untouched) == 2 and untouched < set(table.read().inputFiles())
+    assert [folder[-10:] for folder in table.unused_folders(keep_versions=1)] == ["2025-02-01"] * 2
+    assert table.compact() == folded
+
+
+@pytest.mark.parametrize("kind", ["date", "timestamp_ntz"])
+def test_rows_that_move_between_periods_survive_merges(spark, tmp_path, monkeypatch, kind):
+    monkeypatch.setattr(tables, "MAX_PARTS", 2)
+    rng, columns, held = random.Random(1), f"key bigint, time {kind}", {}
+    times = [None, datetime(1, 1, 1), datetime(2025, 3, 9), datetime(2025, 3, 31), datetime(9999, 12, 31)]
+    times = [time and (time.date() if kind == "date" else time) for time in times]
+    table = StoredTable(spark, f"{tmp_path}/moving", ["key"], dated_by="time")
+    for count in (0, 2000, 6, 6, 6, 6):
+        written = {key: rng.choice(times) for key in rng.sample(range(max(count, 9)), count)}
+        table.upsert(frame(spark, columns, written.items()))
+        held |= written
+        assert contents(table) == Counter(held.items())
