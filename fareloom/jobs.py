@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from fareloom.learning import anomalies, churn, fraud_model, segments
-from fareloom.plans import builds, incremental, loads, publish, snapshots
+from fareloom.plans import builds, incremental, loads, publish, refresh, snapshots
 from fareloom.quality import accounting, failures, freshness, gates, suites
 from fareloom.reports import drivers, estimates, fraud, payments, revenue, riders, supply
 from fareloom.streaming import drivers as live_drivers
@@ -18,7 +18,7 @@ from fareloom.streaming import trips as live_trips
 Job = Callable[..., DataFrame]
 
 _MODULES = (
-    builds, publish, loads, incremental, snapshots,
+    builds, publish, loads, incremental, refresh, snapshots,
     suites, gates, failures, accounting, freshness,
     revenue, drivers, supply, riders, payments, fraud, estimates,
     ingest, live_trips, live_drivers,

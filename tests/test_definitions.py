@@ -46,9 +46,9 @@ def test_job_equals_its_definition(results, raw_dirs, name, data):
         assert expected.num_rows, "the made-up rows should give every job something to do"
 
 
-def test_only_estimates_models_and_the_gate_lack_a_definition():
+def test_only_jobs_with_tests_of_their_own_lack_a_definition():
     assert JOBS.keys() - DEFINED == {
         "approx_city_surge_and_fare_percentiles", "approx_daily_active_riders",
         "fraud_model_scores", "fraud_anomaly_scores", "driver_churn_prediction", "rider_segments",
-        "warehouse_gated_build",
+        "warehouse_gated_build", "warehouse_incremental_refresh",
     }
