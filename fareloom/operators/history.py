@@ -56,7 +56,8 @@ def unchanged_periods(versions: DataFrame, key: str, changed_at: str, tracked: S
     from_next = {"valid_to": F.col(changed_at), "next_values": values}
     followed = with_next(versions.select(key, changed_at, *tracked), key, [changed_at], from_next)
     ends_period = (~values.eqNullSafe(F.col("next_values"))).cast("bigint")
-    numbered = with_running(materialize(followed, "versions"), key, [changed_at], "periods_before", F.sum, ends_period)
+    followed = materialize(followed, "versions")
+    numbered = with_running(followed, key, [changed_at], F.sum, {"periods_before": ends_period})
     period_number = (F.coalesce("periods_before", F.lit(0)) + 1).alias("period_number")
     return numbered.groupBy(key, period_number, *tracked).agg(
         F.min(changed_at).alias("valid_from"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fareloom.session import shuffle_width
@@ -42,34 +42,31 @@ def with_running(
     rows: DataFrame,
     key: str,
     order: Sequence[str],
-    name: str,
     aggregate: Callable[[Column | str], Column],
-    value: Column,
+    values: Mapping[str, Column],
 ) -> DataFrame:
-    """Add the sum, maximum or minimum of a value over the key's earlier rows, null on its first.
+    """Add columns that hold the sum, maximum or minimum of values over the key's earlier rows, null on its first.
 
     `order` must be non-null and unique within a key.
     """
-    sliced = _with_slices(rows.withColumn("_value", value), [key, *order], _slice=F.struct(key, *order))
-    next_key = F.get("_cuts", F.col("_slice"))[key]
-    handed_on = sliced.groupBy("_slice").agg(
-        F.max(next_key).alias(key),
-        aggregate(F.when(next_key.eqNullSafe(F.col(key)), F.col("_value"))).alias("_value"),
-    )
-    # One opening row per cut carries in all earlier slices of its key. Having no order, it sorts first.
-    openings = handed_on.select(
-        key,
-        (F.col("_slice") + 1).alias("_slice"),
-        aggregate("_value").over(Window.partitionBy(key).orderBy("_slice")).alias("_value"),
-        F.lit(True).alias("_opening"),
+    sliced = _with_slices(rows.withColumns(dict(values)), [key, *order], _slice=F.struct(key, *order)).drop("_cuts")
+
+    def so_far(window: WindowSpec) -> dict[str, Column]:
+        return {name: aggregate(name).over(window.rowsBetween(Window.unboundedPreceding, -1)) for name in values}
+
+    # An opening row carries a key's earlier slices into the next. Having no order, it sorts first.
+    by_slice = Window.partitionBy(key).orderBy("_slice")
+    openings = (
+        sliced.groupBy(key, "_slice")
+        .agg(*(aggregate(name).alias(name) for name in values))
+        .withColumns({**so_far(by_slice), "_opening": F.row_number().over(by_slice) > 1})
+        .where("_opening")
     )
-    earlier = Window.partitionBy(key, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        sliced.drop("_cuts")
-        .unionByName(openings, allowMissingColumns=True)
-        .withColumn(name, aggregate("_value").over(earlier))
+        sliced.unionByName(openings, allowMissingColumns=True)
+        .withColumns(so_far(Window.partitionBy(key, "_slice").orderBy(*order)))
         .where(F.col("_opening").isNull())
-        .select(*rows.columns, name)
+        .select(*rows.columns, *values)
     )
 
 

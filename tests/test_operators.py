@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from datetime import datetime
 from itertools import groupby
@@ -68,7 +69,7 @@ def test_each_row_gets_its_keys_next_row(spark, times):
 def test_each_row_gets_the_total_of_its_keys_earlier_rows(spark, aggregate, brute_force):
     events = skewed_events(2, 500)
     rows = frame(spark, EVENT_COLUMNS, events)
-    found = timelines.with_running(rows, "key", ["time", "id"], "so_far", aggregate, F.col("id"))
+    found = timelines.with_running(rows, "key", ["time", "id"], aggregate, {"so_far": F.col("id")})
     expected = [
         (*row, brute_force(id for _, _, id in rows[:index]) if index else None)
         for rows in by_key(events)
@@ -101,8 +102,16 @@ def test_each_point_gets_the_interval_that_holds_it(spark):
 def test_plans_stay_small_with_the_many_slices_of_a_large_cluster(spark):
     with setting(spark, "spark.sql.shuffle.partitions", "20000"):
         rows = frame(spark, EVENT_COLUMNS, [(1, 1, 1)])
-        running = timelines.with_running(rows, "key", ["time"], "so_far", F.sum, F.col("id")).where("key is not null")
-        assert len(plan_of(running)) < 100_000
+        running = timelines.with_running(rows, "key", ["time"], F.sum, {"so_far": F.col("id")})
+        assert len(plan_of(running.where("key is not null"))) < 100_000
+
+
+def test_the_list_of_cuts_is_never_sorted_or_shuffled_with_the_rows(spark):
+    rows = frame(spark, "key string, time bigint, text string", [("a", 1, "x")])
+    running = timelines.with_running(rows, "key", ["time"], F.max, {"so_far": F.col("text")})
+    for found in (running, timelines.with_next(rows, "key", ["time"], {"following": F.col("text")})):
+        inputs = re.findall(r"^\(\d+\) (?:Sort|Exchange).*\n(Input .*)", plan_of(found), re.MULTILINE)
+        assert inputs and not [line for line in inputs if "_cuts" in line]
 
 
 @pytest.mark.parametrize("null_matches", [False, True])
