@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from fareloom.defaults import AS_OF
 from fareloom.functions.numbers import is_true, money_total, percentage, rounded_mean
-from fareloom.functions.times import floor_month
+from fareloom.functions.times import days_between, floor_month, instant
 from fareloom.models import profiles
+from fareloom.models.lifetime import IDLE_DAYS, trip_date
 from fareloom.models.revenue import realised
 from fareloom.models.trips import is_completed
 from fareloom.plans.warehouse import Warehouse
@@ -93,15 +94,55 @@ def driver_leaderboard(spark: SparkSession, raw_dir: str, warehouse_dir: str | N
 
 
 def trips_by_ineligible_drivers(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """List the completed trips whose driver, at the time of the request, wasn't active or had another car on record."""
+    """List the completed trips whose driver isn't known to have been active at the request, or had another car.
+
+    `reason` is the first that applies of 'no_profile' (no driver, an unknown one, or one whose first profile came
+    later), 'unknown_status', 'not_active' and 'other_vehicle'.
+    """
     trips, drivers_raw = Warehouse(spark, raw_dir, warehouse_dir).tables("stg_trips", "drivers_raw")
     driven = trips.where(is_completed()).select("trip_id", "driver_id", "vehicle_id", "requested_at")
+    was_not_active = ~F.col("driver_status").eqNullSafe("active")
+    used_other_vehicle = is_true(F.col("vehicle_id") != F.col("driver_vehicle_id"))
+    reason = (
+        F.when(F.col("valid_from").isNull(), "no_profile")
+        .when(F.col("driver_status").isNull(), "unknown_status")
+        .when(was_not_active, "not_active")
+        .when(used_other_vehicle, "other_vehicle")
+    )
     return (
         profiles.with_profile(driven, profiles.profile_history(profiles.profile_versions(drivers_raw)))
         .select(
             "trip_id", "driver_id", "requested_at", "driver_status", "vehicle_id", "driver_vehicle_id",
-            is_true(F.col("driver_status") != "active").alias("was_not_active"),
-            is_true(F.col("vehicle_id") != F.col("driver_vehicle_id")).alias("used_other_vehicle"),
+            was_not_active.alias("was_not_active"),
+            used_other_vehicle.alias("used_other_vehicle"),
+            reason.alias("reason"),
+        )
+        .dropna(subset="reason")
+    )
+
+
+def driver_churn_spells(
+    spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """List every gap of more than 30 days after a driver's trip, and when they came back, if they have by `as_of`.
+
+    Trips are first counted per day, so even a fleet account has only one row per date in the window.
+    """
+    trips = Warehouse(spark, raw_dir, warehouse_dir).table("stg_trips").dropna(subset=["driver_id", "requested_at"])
+    day = F.col("last_trip_date")
+    by_day = Window.partitionBy("driver_id").orderBy(day)
+    returned_on, trips_before = F.lead(day).over(by_day), F.sum("count").over(by_day)
+    return (
+        trips.groupBy("driver_id", trip_date().alias("last_trip_date"))
+        .count()
+        .select(
+            "driver_id",
+            day,
+            F.date_add(day, IDLE_DAYS + 1).alias("churned_on"),
+            returned_on.alias("returned_on"),
+            days_between(day, F.coalesce(returned_on, instant(as_of).cast("date"))).alias("days_away"),
+            trips_before.alias("trips_before"),
+            (F.sum("count").over(Window.partitionBy("driver_id")) - trips_before).alias("trips_after"),
         )
-        .where("was_not_active or used_other_vehicle")
+        .where(F.col("days_away") > IDLE_DAYS)
     )

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.numbers import percentage
 from fareloom.models.fraud import RISKY_TIERS
+from fareloom.models.trips import is_completed
 from fareloom.operators.components import with_component
 from fareloom.operators.joins import lookup
+from fareloom.operators.timelines import with_running
+from fareloom.operators.unions import stack
 from fareloom.plans.warehouse import Warehouse
 from fareloom.session import materialize
 
@@ -20,6 +23,8 @@ SIGNAL_COUNTS = {
     "is_zero_fare_completed": "zero_fare_count",
 }
 
+_RIDE_TIMES = ("pickup_at", "dropoff_at")
+
 
 def fraud_monitoring(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Count the trips and each fraud signal per risk tier, largest tier first."""
@@ -59,6 +64,31 @@ def driver_fraud_insights(spark: SparkSession, raw_dir: str, warehouse_dir: str
     )
 
 
+def overlapping_trips(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Count for each completed ride the rides of its driver, and of its rider, that were under way at the same time.
+
+    Shared accounts and invented trips show this way. Rides that only touch don't overlap, and those without an overlap
+    aren't listed. No two rides are ever paired: a ride overlaps those that began before its end, less those that had
+    ended by its start, and both are running counts along the account's timeline.
+    """
+    trips = Warehouse(spark, raw_dir, warehouse_dir).table("stg_trips")
+    rides = trips.where(is_completed() & (F.col("dropoff_at") > F.col("pickup_at")))
+    rides = materialize(rides.select("trip_id", "driver_id", "rider_id", *_RIDE_TIMES), "rides")
+    is_pickup = F.col("is_pickup")
+    counts = {"begun": is_pickup.cast("bigint"), "ended": (~is_pickup).cast("bigint")}
+    others = F.sum(F.when(is_pickup, -F.col("ended")).otherwise(F.col("begun") - 1))
+
+    def overlaps(party: str) -> DataFrame:
+        own = rides.selectExpr("trip_id", f"'{party}' as party_type", f"{party}_id as party_id", *_RIDE_TIMES)
+        own = own.dropna(subset="party_id")
+        ends = own.withColumn("is_pickup", F.explode(F.lit([False, True])))
+        ends = ends.withColumn("time", F.expr("if(is_pickup, pickup_at, dropoff_at)"))
+        counted = with_running(ends, "party_id", ["time", "is_pickup", "trip_id"], F.sum, counts)
+        return counted.groupBy(*own.columns).agg(others.alias("overlapping_rides")).where("overlapping_rides > 0")
+
+    return stack(map(overlaps, ("driver", "rider")))
+
+
 def fraud_rings(
     spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, min_flagged_trips: int = 2
 ) -> DataFrame:

@@ -85,16 +85,30 @@ def outcomes_by_surge_band(
 
 
 def revenue_by_currency(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Split realised revenue and fees by month, city and currency, which the other reports add up unconverted."""
-    facts = Warehouse(spark, raw_dir, warehouse_dir).table("fct_trips")
+    """Split realised revenue and fees by month, city and currency, which the other reports add up unconverted.
+
+    A trip counts under the currency of its latest successful payment. Gross revenue less `total_fees` is the net
+    revenue. A paid trip whose fare is unknown has neither, so its fee is shown apart, as `fees_without_fare`.
+    """
+    facts, payments = Warehouse(spark, raw_dir, warehouse_dir).tables("fct_trips", "stg_payments")
+    latest = F.max(F.struct("created_at", "payment_id", "currency"))["currency"]
+    paid_in = payments.where("payment_status = 'success'").groupBy("trip_id").agg(latest.alias("currency"))
+    has_fare = F.col("gross_revenue").isNotNull()
+    amounts = {
+        "total_gross_revenue": F.col("gross_revenue"),
+        "total_fees": F.when(has_fare, F.col("payment_fee")),
+        "total_net_revenue": F.col("net_revenue"),
+        "fees_without_fare": F.when(~has_fare, F.col("payment_fee")),
+    }
     return (
         facts.where("is_revenue_realised")
+        .drop("currency")
+        .join(paid_in, "trip_id", "left")
         .groupBy(floor_month(F.col("trip_date")).alias("trip_month"), "city_id", "currency")
         .agg(
             F.count("*").alias("paid_trips"),
-            money_total("gross_revenue").alias("total_gross_revenue"),
-            money_total("payment_fee").alias("total_fees"),
-            money_total("net_revenue").alias("total_net_revenue"),
+            F.count_if(~has_fare).alias("trips_without_fare"),
+            *(money_total(F.coalesce(amount, F.lit(0))).alias(name) for name, amount in amounts.items()),
         )
     )
 
