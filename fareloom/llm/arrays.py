@@ -6,7 +6,7 @@ All ranges include their start and exclude their end.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -81,10 +81,10 @@ def portions(bounds: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the arrays made from a text column stay in the processor's cache."""
+def small_batches(batches: Iterable[pa.RecordBatch], column: str, size: int = CACHE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches by the bytes of a text column, by default so that arrays made from it fit the processor's cache."""
     for batch in batches:
-        for first, last in portions(flat_bytes(batch[column])[1], CACHE_BYTES):
+        for first, last in portions(flat_bytes(batch[column])[1], size):
             yield batch.slice(first, last - first)
 
 

@@ -31,6 +31,7 @@ HALF_COUNT, HALF_SHARE = 2, 0.02
 RIDGE_SHARE = 0.3
 # A feature is tried only if its evidence is worth that of this many texts in which nothing else explains the grade.
 LEAST_SUPPORT = 2.5
+BYTES_AT_ONCE = 1 << 20
 MAX_GRADES = 100
 MAX_SWEEPS = 200
 TOLERANCE = 1e-3
@@ -57,8 +58,11 @@ class SeverityModel:
     weights: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        found = _features(texts, self.keys)
-        return np.bincount(found.rows, found.values * self.weights[found.columns], len(texts))
+        scores = np.zeros(len(texts))
+        for first, last in arrays.portions(arrays.flat_bytes(texts)[1], BYTES_AT_ONCE):
+            found = _features(texts[first:last], self.keys)
+            np.add.at(scores, first + found.rows, found.values * self.weights[found.columns])
+        return scores
 
     def probabilities(self, scores: np.ndarray) -> np.ndarray:
         """One row per score and one column per grade."""
@@ -171,7 +175,7 @@ def _features(texts: pa.Array, keys: np.ndarray | None = None) -> _Features:
 
 def _pulls(model: SeverityModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How strongly the likelihood pulls the weight of each feature upwards, and the scale to judge that by."""
-    for batch in batches:
+    for batch in arrays.small_batches(batches, "text", BYTES_AT_ONCE):
         levels = np.searchsorted(model.grades, batch["grade"].to_numpy())
         slopes, _ = _derivatives(model.scores(batch["text"]), levels, _with_ends(model.thresholds))
         keys, columns, rows, values = _features(batch["text"])
@@ -180,7 +184,7 @@ def _pulls(model: SeverityModel, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 
 def _cells(keys: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in arrays.small_batches(batches, "text", BYTES_AT_ONCE):
         found = _features(batch["text"], keys)
         yield pa.record_batch({"column": found.columns, "tag": batch["tag"].take(found.rows), "value": found.values})
 
