@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,9 @@ from fareloom.llm.runtime import Workspace, prepare
 from fareloom.llm.storage import Location, create_file, open_file
 from fareloom.session import shuffle_width
 
+# A written file is closed once it has reached this size.
+FILE_BYTES = 1 << 28
+
 _MANIFEST = "path string, length long, ids array<long>"
 _BLOCKS = "path string, first long, ends array<long>, open_tail boolean"
 
@@ -111,12 +115,15 @@ def _searched(end_id: int, id_type: np.dtype, block_ids: int, batches: Iterator[
 
 
 def _written(encoder: Encoder, folder: str, id_type: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator:
-    for batch in batches:
-        ids = encoder(batch["content"]).ids
-        if ids.max(initial=0) > np.iinfo(id_type).max:
-            raise ValueError(f"Id {ids.max()} doesn't fit into {id_type}.")
-        path = f"{folder}/{uuid.uuid4().hex}.tokens"
+    for first_batch in batches:
+        path, length, documents = f"{folder}/{uuid.uuid4().hex}.tokens", 0, []
         with create_file(path) as file:
-            length = file.write(ids.astype(id_type))
-        documents = arrays.as_lists(batch["id"], [0, len(batch)])
-        yield pa.record_batch({"path": [path], "length": [length], "ids": documents})
+            for batch in chain([first_batch], batches):
+                ids = encoder(batch["content"]).ids
+                if ids.max(initial=0) > np.iinfo(id_type).max:
+                    raise ValueError(f"Id {ids.max()} doesn't fit into {id_type}.")
+                length += file.write(ids.astype(id_type))
+                documents += batch["id"].to_pylist()
+                if length >= FILE_BYTES:
+                    break
+        yield pa.record_batch({"path": [path], "length": [length], "ids": pa.array([documents], pa.list_(pa.int64()))})
