@@ -7,6 +7,8 @@ values whatever their names, and an empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from fareloom.llm.jaccard import drop_near_duplicates
 from fareloom.llm.queries import TOXIC_ABOVE, packed_pieces, read_table, toxicity_model
 from fareloom.llm.suffix_dedup import remove_repeated_bytes
 from fareloom.llm.toxicity import predict_severity
-from fareloom.session import materialize
+from fareloom.session import get_session, materialize
 
 # About 50 tokens of English, and well below the length of 50 words.
 REPEAT_BYTES = 200
@@ -82,3 +84,11 @@ def _set_aside(docs: DataFrame) -> DataFrame:
 
 def _named(name: str) -> Column:
     return F.col(f"`{name.replace('`', '``')}`")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data-dir", required=True, help="the folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the pieces of the sequences")
+    options = parser.parse_args()
+    run(get_session(), options.data_dir).write.parquet(options.output)

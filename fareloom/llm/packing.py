@@ -1,7 +1,8 @@
 """Pack examples into training sequences under three limits at once, by the dot-product heuristic (Panigrahy et al.,
 "Heuristics for vector bin packing", 2011).
 
-Each task packs its own examples, a pool of bounded size at a time, so no token is shuffled.
+Each task packs its own examples, a pool of bounded size at a time, so no token is shuffled. Which examples share a
+sequence therefore follows the order of the input: write the result before reading it more than once.
 """
 
 from __future__ import annotations
