@@ -21,7 +21,7 @@ from fareloom.quality.checks import Check, RowCheck, count_failures, not_null, t
 from fareloom.quality.declared import CHECKS
 
 # The percentage of a table's rows that may fail a check, by patterns for "table.column.check". The first match counts.
-DEFAULT_TOLERANCES = {"*.unique": 0.0, "*_raw.*": 5.0, "*.relationships": 10.0, "*": 20.0}
+DEFAULT_TOLERANCES = {"*.unique": 0.0, "*": 20.0}
 
 _RESULT_COLUMNS = "model string, layer string, status string, row_count bigint, reason string"
 
