@@ -14,7 +14,7 @@ mostly share. Consecutive windows with one anchor form a *segment*, and only seg
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -26,15 +26,16 @@ from pyspark.sql import functions as F
 from fareloom.llm import arrays
 from fareloom.llm.corpus import KEY, Corpus
 from fareloom.llm.runtime import Workspace
+from fareloom.operators.unions import stack
 
 SEGMENTS_PER_ANCHOR = 2048
 COMPARED_BYTES = 1 << 16
 SPANS = "array<struct<start: long, end: long>>"
 
 _SOURCE = [*KEY, "base"]
-_SEGMENTS = "doc long, tag long, base int, start int, length int, anchor long, digest long"
+_RANGES = "doc long, tag long, base int, start int, length int"
+_SEGMENTS = f"{_RANGES}, anchor long, digest long"
 _EXCERPTS = "doc long, tag long, base int, anchor long, crowded boolean, text binary"
-_RANGES = "doc long, tag long, start int, length int"
 
 
 class Units(NamedTuple):
@@ -78,7 +79,7 @@ def with_repeats(corpus: Corpus, method: Method, keep_first: bool) -> DataFrame:
             firsts = work.table(equal.agg(F.min(place).alias("first"), F.count("*").alias("copies")))
             copies = segments.join(firsts.where("copies > 1"), ["anchor", "digest"])
             copies = copies.where(place != F.col("first")) if keep_first else copies
-            found.append(copies.select(*KEY, "start", "length"))
+            found.append(copies.select(*_SOURCE, "start", "length"))
 
             rivals = work.table(firsts.groupBy("anchor").count().where("count > 1"))
             crowded = (F.col("count") > SEGMENTS_PER_ANCHOR) & F.lit(level + 1 < method.levels)
@@ -89,8 +90,8 @@ def with_repeats(corpus: Corpus, method: Method, keep_first: bool) -> DataFrame:
             sources = excerpts.where("crowded").select(*_SOURCE, "text")
             if sources.isEmpty():
                 break
-        ranges = reduce(DataFrame.unionByName, found)
-        repeats = work.result(ranges.groupBy(*KEY).agg(F.collect_set(F.struct("start", "length")).alias("repeats")))
+        ranges = F.collect_set(F.struct("start", "length")).alias("repeats")
+        repeats = work.result(stack(found).groupBy(*KEY).agg(ranges))
     return corpus.rows.join(repeats, KEY, "left")
 
 
@@ -118,16 +119,16 @@ def _cut(method: Method, level: int, batches: Iterator[pa.RecordBatch]) -> Itera
         units = method.units(data, bounds)
         values = memoryview(units.values)
         for firsts, lasts, anchors in _segments(method, level, units):
-            digests = [xxhash.xxh3_64_intdigest(values[a:b]) for a, b in zip(firsts.tolist(), lasts.tolist())]
+            contents = (values[first:last] for first, last in zip(firsts.tolist(), lasts.tolist()))
+            digests = np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64)
             starts, ends = units.in_bytes(firsts, lasts)
             rows = np.searchsorted(bounds, starts, "right") - 1
-            yield pa.record_batch({
-                **{name: batch[name].take(rows) for name in _SOURCE},
-                "start": (starts - bounds[rows] + batch["base"].to_numpy()[rows]).astype(np.int32),
-                "length": (ends - starts).astype(np.int32),
-                "anchor": anchors.view(np.int64),
-                "digest": np.array(digests, np.uint64).view(np.int64),
-            })
+            # In periodic text a segment repeats itself over and over. The second stands for all that follow it.
+            opens = arrays.changes(digests) | arrays.changes(rows)
+            kept = opens | np.roll(opens, 1)
+            located = _located(batch, bounds, rows[kept], starts[kept], ends[np.roll(kept, -1)])
+            hashes = {"anchor": anchors[kept].view(np.int64), "digest": digests[kept].view(np.int64)}
+            yield pa.record_batch(located | hashes)
 
 
 def _segments(method: Method, level: int, units: Units) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -178,12 +179,16 @@ def _compare(method: Method, keep_first: bool, batches: Iterator[pa.RecordBatch]
         units = method.units(data, bounds)
         repeated = method.repeated(data, units, keep_first)
         rows, firsts, lasts = arrays.merged(repeated, repeated + method.window, units.bounds)
-        starts, ends = units.in_bytes(firsts, lasts)
-        yield pa.record_batch({
-            **{name: batch[name].take(rows) for name in KEY},
-            "start": (starts - bounds[rows] + batch["base"].to_numpy()[rows]).astype(np.int32),
-            "length": (ends - starts).astype(np.int32),
-        })
+        yield pa.record_batch(_located(batch, bounds, rows, *units.in_bytes(firsts, lasts)))
+
+
+def _located(batch: pa.RecordBatch, bounds: np.ndarray, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> dict:
+    """Ranges of a batch's flat bytes as ranges of their documents, in which each text begins at its `base`."""
+    return {
+        **{name: batch[name].take(rows) for name in _SOURCE},
+        "start": (starts - bounds[rows] + batch["base"].to_numpy()[rows]).astype(np.int32),
+        "length": (ends - starts).astype(np.int32),
+    }
 
 
 def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
