@@ -70,8 +70,10 @@ def with_repeats(corpus: Corpus, method: Method, keep_first: bool) -> DataFrame:
     with Workspace(corpus.spark, "repeats") as work:
         sources, found = corpus.texts.withColumn("base", F.lit(0)), []
         for level in range(method.levels):
-            segments = work.table(sources.mapInArrow(partial(_cut, method, level), _SEGMENTS))
-            shared = work.table(segments.groupBy("anchor").count().where("count > 1").select("anchor"))
+            # Most segments are dropped at once. Cutting the texts twice is cheaper than storing them all.
+            anchors = sources.select("text").mapInArrow(partial(_anchors, method, level), "anchor long")
+            shared = work.table(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
+            segments = sources.mapInArrow(partial(_cut, method, level), _SEGMENTS)
             segments = work.table(segments.join(shared, "anchor", "left_semi"))
 
             place = F.struct(*KEY, "start", "length", "base")
@@ -79,7 +81,7 @@ def with_repeats(corpus: Corpus, method: Method, keep_first: bool) -> DataFrame:
             firsts = work.table(equal.agg(F.min(place).alias("first"), F.count("*").alias("copies")))
             copies = segments.join(firsts.where("copies > 1"), ["anchor", "digest"])
             copies = copies.where(place != F.col("first")) if keep_first else copies
-            found.append(copies.select(*_SOURCE, "start", "length"))
+            found.append(work.table(copies.select(*_SOURCE, "start", "length")))
 
             rivals = work.table(firsts.groupBy("anchor").count().where("count > 1"))
             crowded = (F.col("count") > SEGMENTS_PER_ANCHOR) & F.lit(level + 1 < method.levels)
@@ -113,6 +115,12 @@ def cut_out(data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, ends: np.n
     return arrays.as_binaries(kept, bounds - removed_before), arrays.as_lists(spans, span_bounds)
 
 
+def _anchors(method: Method, level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.small_batches(batches, "text"):
+        for _, _, anchors in _segments(method, level, method.units(*arrays.flat_bytes(batch["text"]))):
+            yield pa.record_batch({"anchor": anchors.view(np.int64)})
+
+
 def _cut(method: Method, level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.small_batches(batches, "text"):
         data, bounds = arrays.flat_bytes(batch["text"])
