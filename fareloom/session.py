@@ -22,6 +22,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A year of daily folders is listed faster than a job to list them starts.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
