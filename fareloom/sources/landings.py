@@ -39,10 +39,12 @@ def files_reaching(
     listed = listed.coalesce(shuffle_width(spark))
 
     version = index.version()
-    unseen = _paths(listed.join(index.read(version), list(FILE_KEY), "left_anti")) if version else None
-    if unseen != []:
-        rows = read_raw(spark, raw_dir, index.name, files=unseen).select(*identity, *times)
-        version = index.append(rows.groupBy(*FILE_KEY).agg(*(F.max(name).alias(name) for name in times)))
+    unseen = listed.join(index.read(version), list(FILE_KEY), "left_anti") if version else listed
+    paths = _paths(unseen) if version else None
+    if paths or not version:
+        rows = read_raw(spark, raw_dir, index.name, files=paths).select(*identity, *times)
+        greatest = rows.groupBy(*FILE_KEY).agg(*(F.max(name).alias(name) for name in times))
+        version = index.append(unseen.drop("path").join(greatest, list(FILE_KEY), "left"))
     if moment is None:
         return None
     return _paths(listed.join(index.read(version).where(F.col(time) >= instant(moment)), list(FILE_KEY), "left_semi"))

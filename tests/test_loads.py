@@ -13,7 +13,7 @@ from fareloom.jobs import JOBS
 from fareloom.models import staging
 from fareloom.plans import incremental, loads
 from fareloom.plans.warehouse import Warehouse
-from tests.support import assert_same, defined, land, rows_of, scan_metric, stopped_before
+from tests.support import assert_same, defined, land, rows_of, scan_metric, stopped_before, versions
 
 ONE_RUN = [Run(AS_OF)]
 
@@ -39,12 +39,13 @@ def test_the_mark_misses_late_rows_until_a_lookback_or_a_full_refresh(spark, tmp
 
 
 def test_a_small_run_reads_no_more_raw_rows_as_history_grows(spark, tmp_path, warehouse_dir):
-    warehouse = Warehouse(spark, tmp_path, warehouse_dir)
+    warehouse = Warehouse(spark, land(tmp_path / "räw 100%"), warehouse_dir)
     for day in range(4):
-        land(tmp_path, trips_raw=[version(1000 * day + number, 24 * day) for number in range(1000)])
+        land(warehouse.raw_dir, trips_raw=[version(1000 * day + number, 24 * day) for number in range(1000)])
         wanted = warehouse.recent(staging.TRIPS, "updated_at", version(0, 24 * day - 1)["updated_at"])
         assert scan_metric(wanted, "numOutputRows") == 1000
         assert loads.load(warehouse, staging.TRIPS).read().count() == 1000 * (day + 1)
+    assert versions(spark, warehouse_dir)["landings/trips_raw"] == 4
 
 
 def test_old_files_are_not_opened_but_no_row_that_the_mark_lets_through_is_lost(spark, tmp_path, warehouse_dir):
