@@ -70,7 +70,7 @@ def with_repeats(corpus: Corpus, method: Method, keep_first: bool) -> DataFrame:
     with Workspace(corpus.spark, "repeats") as work:
         sources, found = corpus.texts.withColumn("base", F.lit(0)), []
         for level in range(method.levels):
-            # Most segments are dropped at once. Cutting the texts twice is cheaper than storing them all.
+            # Most segments are dropped at once. Cutting the texts twice saves storing them all.
             anchors = sources.select("text").mapInArrow(partial(_anchors, method, level), "anchor long")
             shared = work.table(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
             segments = sources.mapInArrow(partial(_cut, method, level), _SEGMENTS)
