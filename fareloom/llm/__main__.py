@@ -10,7 +10,7 @@ from fareloom.session import get_session
 JOBS = (
     queries.repeated_bytes, queries.repeated_words, queries.near_duplicate_classes, queries.embedding_duplicates,
     queries.benchmark_overlap, queries.url_verdicts, queries.toxicity_scores,
-    queries.packed_documents, queries.document_token_counts, queries.stored_token_ids,
+    queries.packed_documents, queries.flat_token_counts, queries.stored_token_ids,
 )
 
 if __name__ == "__main__":

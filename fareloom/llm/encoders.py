@@ -1,4 +1,4 @@
-"""Encoders turn a column into token ids inside a task. The packer and the token writers take any of them."""
+"""Encoders turn a column into token ids inside a task. The packer and the token writer take any of them."""
 
 from __future__ import annotations
 

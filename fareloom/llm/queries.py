@@ -13,7 +13,7 @@ from fareloom.llm.jaccard import similarity_classes
 from fareloom.llm.packing import Limits, pack
 from fareloom.llm.recompression import remove_repeated_words
 from fareloom.llm.suffix_dedup import remove_repeated_bytes
-from fareloom.llm.token_counts import count_tokens, write_flat_files
+from fareloom.llm.token_counts import count_tokens, list_files
 from fareloom.llm.token_files import read_token_files, write_token_files
 from fareloom.llm.toxicity import SeverityModel, fit_severity, predict_severity
 from fareloom.llm.url_filter import build_url_index, judge_urls
@@ -90,13 +90,9 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     )
 
 
-def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Export the documents as flat token files, and count the tokens of each from the separators in those files."""
-    encoder = TextEncoder(tokenizer_file(BYTE_VOCABULARY, tokenizer_dir), END_OF_TEXT_ID, plain_specials=True)
-    files = write_flat_files(read_table(spark, data_dir, "documents"), encoder, new_folder(spark, "flat-tokens"))
-    names = files.select("path", F.posexplode("ids").alias("position", "doc_id"))
-    counts = count_tokens(files, END_OF_TEXT_ID).join(names, ["path", "position"], "left")
-    return counts.select("doc_id", "n_tokens", "terminated")
+def flat_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies in a folder of flat files of 16-bit token ids, and how many tokens it has."""
+    return count_tokens(list_files(spark, data_dir), END_OF_TEXT_ID)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

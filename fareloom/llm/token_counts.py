@@ -6,10 +6,8 @@ summary row per block then tells each block how many documents came before it an
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +15,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareloom.llm import arrays
-from fareloom.llm.corpus import Corpus
-from fareloom.llm.encoders import Encoder
 from fareloom.llm.runtime import Workspace, prepare
-from fareloom.llm.storage import Location, create_file, open_file
+from fareloom.llm.storage import open_file
 from fareloom.session import shuffle_width
 
-# A written file is closed once it has reached this size.
-FILE_BYTES = 1 << 28
-
-_MANIFEST = "path string, length long, ids array<long>"
 _BLOCKS = "path string, first long, ends array<long>, open_tail boolean"
 
 
@@ -77,26 +69,6 @@ def list_files(spark: SparkSession, pattern: str) -> DataFrame:
     return spark.read.format("binaryFile").load(pattern).selectExpr("_metadata.file_path as path", "length")
 
 
-def write_flat_files(
-    docs: DataFrame,
-    encoder: Encoder,
-    folder: str,
-    id_type: str = "<u2",
-    id_column: str = "doc_id",
-    content_column: str = "text",
-) -> DataFrame:
-    """Write the ids of all rows, repeated or not, to flat files in a new folder. Null content is empty.
-
-    Returns the `path` and `length` of each file, and the `ids` of its documents in order. Only the files listed
-    count: a task that failed may have left others.
-    """
-    corpus = Corpus(docs, id_column, content_column)
-    rows = corpus.rows.select(corpus.id.alias("id"), corpus.content.alias("content"))
-    write = partial(_written, encoder, Location(corpus.spark, folder).uri, np.dtype(id_type))
-    rows.mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/manifest")
-    return corpus.spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
-
-
 def _searched(end_id: int, id_type: np.dtype, block_ids: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
     for block in (row for batch in batches for row in batch.to_pylist()):
         first, last = block["first"], min(block["first"] + block_ids, block["total"])
@@ -112,18 +84,3 @@ def _searched(end_id: int, id_type: np.dtype, block_ids: int, batches: Iterator[
             "ends": arrays.as_lists(ends, [0, len(ends)]),
             "open_tail": [open_tail],
         })
-
-
-def _written(encoder: Encoder, folder: str, id_type: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator:
-    for first_batch in batches:
-        path, length, documents = f"{folder}/{uuid.uuid4().hex}.tokens", 0, []
-        with create_file(path) as file:
-            for batch in chain([first_batch], batches):
-                ids = encoder(batch["content"]).ids
-                if ids.max(initial=0) > np.iinfo(id_type).max:
-                    raise ValueError(f"Id {ids.max()} doesn't fit into {id_type}.")
-                length += file.write(ids.astype(id_type))
-                documents += batch["id"].to_pylist()
-                if length >= FILE_BYTES:
-                    break
-        yield pa.record_batch({"path": [path], "length": [length], "ids": pa.array([documents], pa.list_(pa.int64()))})

@@ -54,11 +54,9 @@ def test_repeated_bytes_equal_brute_force(spark, data_dir, texts):
     assert sorted(rows_of(queries.repeated_bytes(spark, data_dir))) == expected
 
 
-def test_counted_and_stored_ids_are_the_tokenizers(spark, data_dir, texts):
+def test_stored_ids_are_the_tokenizers(spark, data_dir, texts):
     ids = token_ids(queries.BYTE_VOCABULARY, list(texts.values()), 0)
     lengths = list(map(len, ids))
-    counted = queries.document_token_counts(spark, data_dir)
-    assert sorted(rows_of(counted)) == [(doc_id, length, True) for doc_id, length in zip(texts, lengths)]
     expected = zip(texts, accumulate(lengths, initial=0), lengths, map(checksum, ids))
     assert sorted(rows_of(queries.stored_token_ids(spark, data_dir))) == list(expected)
 

@@ -16,8 +16,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 from fareloom.llm import encoders, patched_frames
 from fareloom.llm.encoders import ChatEncoder, TextEncoder, pretokenized, tokenizer_file
 from fareloom.llm.packing import Limits, dot_product_bins, pack
-from fareloom.llm.queries import BYTE_VOCABULARY, WORD_VOCABULARY
-from fareloom.llm.token_counts import count_tokens, list_files, write_flat_files
+from fareloom.llm.queries import BYTE_VOCABULARY, END_OF_TEXT_ID, WORD_VOCABULARY, flat_token_counts
+from fareloom.llm.token_counts import count_tokens, list_files
 from fareloom.llm.token_files import TokenFile, read_token_files, write_token_files
 from tests.llm.support import documents, odd_documents, prose, table, token_ids
 from tests.support import rows_of, setting
@@ -115,11 +115,13 @@ def test_documents_are_found_across_block_borders(spark, tmp_path):
     assert count_tokens(listed.limit(0), end_id=0).isEmpty()
 
 
-def test_flat_files_hold_one_separator_for_each_row(spark, tmp_path):
-    rows, encoder = odd_documents(), TextEncoder(tokenizer_file(BYTE_VOCABULARY), 50256, plain_specials=True)
-    files = write_flat_files(documents(spark, [*rows, (0, "<|endoftext|>")]), encoder, f"{tmp_path}/a 100%")
-    lengths = [len(ids) for ids in token_ids(BYTE_VOCABULARY, [text for _, text in rows], 50256)]
-    assert sorted(rows_of(count_tokens(files, 50256, block_ids=999).select("n_tokens"))) == sorted(zip([*lengths, 8]))
+def test_flat_files_hold_one_separator_for_each_text(spark, tmp_path):
+    texts = [text for _, text in odd_documents()]
+    encoder = TextEncoder(tokenizer_file(BYTE_VOCABULARY), END_OF_TEXT_ID, plain_specials=True)
+    encoder(pa.array([*texts, "<|endoftext|>"])).ids.astype("<u2").tofile(tmp_path / "a 100%")
+    lengths = map(len, token_ids(BYTE_VOCABULARY, texts, END_OF_TEXT_ID))
+    found = flat_token_counts(spark, str(tmp_path)).select("position", "n_tokens")
+    assert sorted(rows_of(found)) == list(enumerate([*lengths, 8]))
 
 
 @settings(deadline=None, database=None)
