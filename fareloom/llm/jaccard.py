@@ -5,16 +5,18 @@ All n-grams stand in one global order, rare ones first. The order is cut into fr
 is counted in each fragment separately, and the counts are summed. That is done only for pairs that pass filters which
 lose no link: the two must share an n-gram early enough in both, and their parity sketches must be close enough.
 
-The result is classes, so a pair is skipped once other links connect it. Documents with equal sets are one node. Each
-other node is first compared with the most central one that shares an n-gram with it, which connects a group of near
+Documents with equal sets are one node. Where only classes are asked for, a pair is skipped once other links connect
+it: each node is first compared with the most central one that shares an n-gram with it, which connects a group of near
 copies in linear work. Only the nodes left outside are compared with all the others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +54,7 @@ def similarity_classes(
     """
     corpus = Corpus(docs, id_column, text_column)
     rows = corpus.rows.join(_classes(corpus, words, threshold), KEY)
-    return corpus.restored(rows, {"n_shingles": F.col("size"), "component_id": F.nullif("first.doc", F.lit(NULL_ID))})
+    return corpus.restored(rows, {"n_shingles": F.col("size"), "component_id": _as_id(F.col("first.doc"))})
 
 
 def drop_near_duplicates(
@@ -64,6 +66,58 @@ def drop_near_duplicates(
     return corpus.restored(corpus.rows.join(firsts, KEY, "left_semi").dropDuplicates(KEY), {})
 
 
+class Links(NamedTuple):
+    """The whole result of the join: which set each row has, and which different sets are linked."""
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def similarity_links(
+    docs: DataFrame, words: int = 5, threshold: float = 0.8, id_column: str = "doc_id", text_column: str = "text"
+) -> Links:
+    """Find every link behind the `similarity_classes`. Documents with equal sets are never expanded into pairs.
+
+    `members` adds `n_shingles`, `representative_id` (the smallest id with the same set) and `n_links` (other rows
+    linked directly) to every row. `pairs` has one row for each link between different sets: their representatives
+    `id_a` and `id_b` in ascending order with nulls last, their `overlap` and their `similarity`.
+
+    A text that is null or has no words represents itself and has no links. Repeated rows link with each other. See
+    `fareloom.llm.corpus` for tied ids, clashing names, long texts and empty tables.
+
+    No task is unbounded, but the links among different near copies grow with the square of their number. Use this to
+    review matches or choose a threshold, and `similarity_classes` to deduplicate.
+    """
+    corpus = Corpus(docs, id_column, text_column)
+    with _joining(corpus, words, threshold) as (work, join):
+        equal = join.sets.where("size > 0").groupBy("digest")
+        distinct = equal.agg(F.min("node").alias("node"), F.min("doc").alias("first"), F.count("*").alias("copies"))
+        distinct = work.table(distinct)
+        links = join.links(join.open_pairs(join.postings(distinct).withColumn("component", F.col("node"))))
+        for end in ("a", "b"):
+            links = links.join(distinct.drop("digest").toDF(end, f"first_{end}", f"copies_{end}"), end)
+        links = work.result(links)
+
+        ends = links.selectExpr("stack(2, a, copies_b, b, copies_a) as (node, others)")
+        counted = distinct.join(ends.groupBy("node").agg(F.sum("others").alias("others")), "node", "left")
+        counted = work.table(counted.selectExpr("digest", "first", "copies - 1 + nvl(others, 0) as links"))
+        documents = work.table(join.sets.select(*KEY, "size", "digest").distinct())
+        members = work.result(documents.join(counted, "digest", "left").drop("digest"))
+
+    added = {
+        "n_shingles": F.col("size"),
+        "representative_id": _as_id(F.coalesce("first", "doc")),
+        "n_links": F.coalesce("links", F.lit(0)),
+    }
+    pairs = links.select(
+        _as_id(F.least("first_a", "first_b")).alias("id_a"),
+        _as_id(F.greatest("first_a", "first_b")).alias("id_b"),
+        "overlap",
+        F.expr("overlap / (sizes - overlap)").alias("similarity"),
+    )
+    return Links(corpus.restored(corpus.rows.join(members, KEY), added), pairs)
+
+
 @dataclass(frozen=True)
 class _Shingler:
     """Turns texts into sets of n-grams, each sorted in the global order."""
@@ -177,10 +231,10 @@ class _Join:
         return pairs.where("a.size <= b.reach and b.size <= a.reach").selectExpr("a.node as a", "b.node as b")
 
     def links(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that reach the threshold, by their overlaps in each fragment."""
+        """The pairs that reach the threshold, with the sum of their `sizes` and their `overlap` over all fragments."""
         pairs = self._work.table(self._close_in_sketch(pairs.distinct()))
         if pairs.isEmpty():
-            return pairs.select("a", "b")
+            return pairs.withColumn("overlap", F.lit(0).cast("long"))
         wanted = self.sets.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
         texts = self._texts.join(wanted.select(*KEY, "node"), KEY).dropDuplicates(KEY)
         fragments = self._work.table(texts.mapInArrow(self._shingler.fragments, _FRAGMENTS))
@@ -189,8 +243,7 @@ class _Join:
         both = both.join(fragments.toDF("b", "fragment", "of_b"), ["b", "fragment"])
         overlap = F.sum(F.size(F.array_intersect("of_a", "of_b"))).alias("overlap")
         overlaps = both.groupBy("a", "b", "sizes").agg(overlap)
-        linked = overlaps.where(f"overlap * {self._below} >= (sizes - overlap) * {self._above}")
-        return self._work.table(linked.select("a", "b"))
+        return self._work.table(overlaps.where(f"overlap * {self._below} >= (sizes - overlap) * {self._above}"))
 
     def _close_in_sketch(self, pairs: DataFrame) -> DataFrame:
         sketches = self.sets.select("node", "size", "sketch")
@@ -201,14 +254,23 @@ class _Join:
         return pairs.where(close).select("a", "b", "sizes")
 
 
-def _classes(corpus: Corpus, words: int, threshold: float) -> DataFrame:
-    """For each document's key, the `size` of its set and the key of the `first` document of its class."""
+@contextmanager
+def _joining(corpus: Corpus, words: int, threshold: float) -> Iterator[tuple[Workspace, _Join]]:
+    """The sets of a corpus in their global order, for the duration of the block."""
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("words must be at least 1, and threshold above 0 and at most 1.")
     shingler = _Shingler(words, Fraction(threshold).limit_denominator(10**6))
     tiers = corpus.spark.sparkContext.broadcast(_frequency_tiers(corpus.texts, shingler))
-    with Workspace(corpus.spark, "classes") as work:
-        join = _Join(work, corpus.texts, replace(shingler, tiers=tiers))
+    try:
+        with Workspace(corpus.spark, "similarity") as work:
+            yield work, _Join(work, corpus.texts, replace(shingler, tiers=tiers))
+    finally:
+        tiers.destroy()
+
+
+def _classes(corpus: Corpus, words: int, threshold: float) -> DataFrame:
+    """For each document's key, the `size` of its set and the key of the `first` document of its class."""
+    with _joining(corpus, words, threshold) as (work, join):
         distinct = work.table(join.sets.where("size > 0").groupBy("digest").agg(F.min("node").alias("node")))
 
         centred = work.table(join.with_centres(join.postings(distinct)))
@@ -227,9 +289,11 @@ def _classes(corpus: Corpus, words: int, threshold: float) -> DataFrame:
         members = documents.join(distinct, "digest", "left")
         members = work.table(members.select(*KEY, "size", F.coalesce("component", "node").alias("component")))
         firsts = work.table(members.groupBy("component").agg(F.min(F.struct(*KEY)).alias("first")))
-        classes = work.result(members.join(firsts, "component").drop("component"))
-    tiers.destroy()
-    return classes
+        return work.result(members.join(firsts, "component").drop("component"))
+
+
+def _as_id(doc: Column) -> Column:
+    return F.nullif(doc, F.lit(NULL_ID))
 
 
 def _frequency_tiers(texts: DataFrame, shingler: _Shingler) -> np.ndarray:

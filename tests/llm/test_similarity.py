@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from fareloom.llm import jaccard
 from fareloom.llm.embedding_dedup import Quantised, embedding_classes
 from tests.llm.support import CLASHING, classes, documents, in_order, odd_documents, prose, table
+from tests.support import rows_of
 
 
 def shingles(text: str | None, width: int) -> set[tuple]:
@@ -53,6 +56,28 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch, width, percent):
     assert [row["component_id"] for row in found] == [smallest(ids, group) for group in classes(len(rows), are_linked)]
 
 
+def test_links_equal_those_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE_NODES", 5)
+    rows = [*odd_documents(), *enumerate(drifting_copies(0), start=1000)]
+    ids, sets = [doc_id for doc_id, _ in rows], [frozenset(shingles(text, 3)) for _, text in rows]
+    representatives = {one: smallest(ids, [row for row, other in enumerate(sets) if other == one]) for one in sets}
+
+    def are_linked(a: frozenset, b: frozenset) -> bool:
+        overlap = len(a & b)
+        return overlap > 0 and 10 * overlap >= 7 * (len(a) + len(b) - overlap)
+
+    def described(a: frozenset, b: frozenset) -> tuple:
+        ends = sorted((representatives[a], representatives[b]), key=lambda end: (end is None, end))
+        return *ends, len(a & b), round(len(a & b) / len(a | b), 9)
+
+    members, pairs = jaccard.similarity_links(documents(spark, rows), 3, 0.7)
+    expected = Counter(described(a, b) for a, b in combinations(representatives, 2) if are_linked(a, b))
+    assert Counter(rows_of(pairs)) == expected and len(expected) > 1000
+    for row, one in zip(in_order(members), sets, strict=True):
+        assert row["representative_id"] == (representatives[one] if one else row["doc_id"])
+        assert row["n_links"] == sum(are_linked(one, other) for other in sets) - bool(one)
+
+
 def test_one_row_of_each_class_stays(spark):
     text = prose(random.Random(0), 99)
     rows = [(5, text), (2, text + "more"), (2, text + "more"), (None, text), (7, None), (8, None), (9, "other")]
@@ -94,5 +119,6 @@ def test_the_bound_of_quantised_products_holds_and_is_tight(length):
     assert 0 <= slack.min() and slack.max() < 0.03
 
 
-def test_no_documents_give_no_classes(spark):
+def test_no_documents_give_no_classes_and_no_links(spark):
     assert in_order(jaccard.similarity_classes(documents(spark, []))) == []
+    assert list(map(rows_of, jaccard.similarity_links(documents(spark, [])))) == [[], []]
