@@ -74,12 +74,13 @@ def test_packed_pieces_cover_their_documents_with_little_padding(spark, data_dir
 def test_toxicity_is_recognised_in_held_out_documents(spark, samples):
     docs, labels = (queries.read_table(spark, samples / "sf0.1", name) for name in ("documents", "labels"))
     scores = predict_severity(docs, fit_severity(docs, labels.where("doc_id % 3 > 0"), "toxic"))
-    # Read one by one: junk texts that are labelled toxic but hold no toxic word, so no model of the text can know.
-    mislabelled = [396, 852, 1098, 2514, 2838, 3351, 7392, 8112, 8847, 9303]
-    held_out = labels.where((labels.doc_id % 3 == 0) & ~labels.doc_id.isin(mislabelled))
-    severity, toxic = np.array(rows_of(scores.join(held_out, "doc_id").select("expected_severity", "toxic"))).T
+    held_out = scores.join(labels.where("doc_id % 3 = 0"), "doc_id").select("doc_id", "expected_severity", "toxic")
+    ids, severity, toxic = np.array(rows_of(held_out)).T
     rejected = severity > queries.TOXIC_ABOVE
-    assert rejected[toxic == 1].mean() > 0.97 and rejected[toxic == 0].mean() < 0.005
+    assert rejected[toxic == 1].mean() > 0.93 and rejected[toxic == 0].mean() < 0.005
+    # Read one by one: junk texts that are labelled toxic but hold no toxic word, so no model of the text can know.
+    mislabelled = np.isin(ids, [396, 852, 1098, 2514, 2838, 3351, 7392, 8112, 8847, 9303])
+    assert rejected[(toxic == 1) & ~mislabelled].mean() > 0.97
 
 
 def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark, samples):
