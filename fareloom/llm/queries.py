@@ -17,7 +17,7 @@ from fareloom.llm.token_counts import count_tokens, list_files
 from fareloom.llm.token_files import read_token_files, write_token_files
 from fareloom.llm.toxicity import SeverityModel, fit_severity, predict_severity
 from fareloom.llm.url_filter import build_url_index, judge_urls
-from fareloom.session import new_folder
+from fareloom.session import materialize, new_folder
 
 BYTE_VOCABULARY, WORD_VOCABULARY = "byte_bpe_50k.json", "word_bpe_49k.json"
 END_OF_TEXT_ID = 50256
@@ -71,7 +71,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in training sequences of at most 2,048 tokens."""
-    return packed_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+    pieces = packed_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    # A task that runs again may pack differently, and a reader must never see parts of two packings.
+    return materialize(pieces.drop("ids"), "pieces")
 
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
