@@ -19,7 +19,8 @@ class Model:
     """A named table. `build` takes its `inputs` in order, and then the as-of date if it `needs_as_of`.
 
     A model `follows` others whose rules it applies in its own plan instead of reading their tables. It is rebuilt and
-    held back with them, just as with its inputs. `redated` brings its stored rows to another as-of date.
+    held back with them, just as with its inputs. `redated` brings its stored rows to another as-of date. A model that
+    `keeps_layout` only adds columns to its first input and is dated alike, so its rows need no shuffle to be stored.
 
     `control_column` is summed after every build, so that runs and layers can be reconciled with each other.
     """
@@ -34,6 +35,7 @@ class Model:
     control_column: str | None = None
     sorted_by: str | None = None
     dated_by: str | None = None
+    keeps_layout: bool = False
     needs_as_of: bool = False
     redated: Callable[[DataFrame, date], DataFrame] | None = None
     is_view: bool = False
@@ -69,6 +71,7 @@ _MODELS = (
     Model(
         "int_trips_enriched", "intermediate", trips.enriched_trips, domain="operations",
         inputs=("stg_trips", "stg_cities"), key=("trip_id",), control_column="base_fare", dated_by="updated_at",
+        keeps_layout=True,
     ),
     Model(
         "int_surge_thresholds", "intermediate", fraud.surge_thresholds, domain="operations",

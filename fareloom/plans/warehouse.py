@@ -87,7 +87,8 @@ class Warehouse:
             return stored.read(current)
         versions: dict[str, int] = {}
         rows = self._derive(name, {}, versions)
-        draft = stored.draft(rows, notes={**versions, "build_id": build_id, "as_of": self.as_of.isoformat()})
+        notes = {**versions, "build_id": build_id, "as_of": self.as_of.isoformat()}
+        draft = stored.draft(rows, notes, grouped=MODELS[name].keeps_layout and MODELS[name].inputs[0] in versions)
         rows = stored.read(draft)
         audit(rows)
         stored.publish(draft)

@@ -107,10 +107,13 @@ class StoredTable:
         """Make the rows the whole table."""
         return self.publish(self.draft(rows, notes))
 
-    def draft(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> Version:
-        """Write the rows as a whole new table that can be read and checked, but that nobody else sees yet."""
+    def draft(self, rows: DataFrame, notes: Mapping[str, Any] | None = None, grouped: bool = False) -> Version:
+        """Write the rows as a whole new table that can be read and checked, but that nobody else sees yet.
+
+        Rows that already come `grouped` by period are written without a shuffle.
+        """
         number = newest_number(self._folder) + 1
-        folders = self._write(rows.withColumn(WRITTEN_IN, F.lit(number)), _new_part(number), sign=1)
+        folders = self._write(rows.withColumn(WRITTEN_IN, F.lit(number)), _new_part(number), sign=1, grouped=grouped)
         layout = {"key": self.key, "sorted_by": self.sorted_by, "dated_by": self.dated_by}
         return Version(number, dict(rows.dtypes), folders, layout, dict(notes or {}), replaced_in=number)
 
@@ -239,7 +242,7 @@ class StoredTable:
             written += self._write(self._unmatched(version, chosen, -1, None), part, sign=-1)
         return replace(version, folders=[*kept, *written], dropped_columns=version.dropped_columns if kept else [])
 
-    def _write(self, rows: DataFrame, part: str, sign: int, by_range: bool = False) -> list[str]:
+    def _write(self, rows: DataFrame, part: str, sign: int, by_range: bool = False, grouped: bool = False) -> list[str]:
         """Write rows and return their folders. Spark splits a large period over as many tasks as it needs."""
         periods = [PERIOD] if self.dated_by else []
         if self.dated_by:
@@ -250,7 +253,7 @@ class StoredTable:
         if by_range and order:
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         elif order and (periods or sign < 0):
-            rows = rows.hint("rebalance", *periods).sortWithinPartitions(*order)
+            rows = (rows if grouped else rows.hint("rebalance", *periods)).sortWithinPartitions(*order)
         rows.drop(SIGN).write.parquet(f"{self.path}/parts/{part}/{SIGN}={sign}", partitionBy=periods)
         return self._folders_of(part, sign)
 

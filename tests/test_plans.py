@@ -6,6 +6,7 @@ import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fareloom.jobs import JOBS
 from fareloom.models import staging
@@ -45,6 +46,19 @@ def test_the_facts_take_one_join_and_reports_drop_the_joins_they_do_not_need(spa
     assert operators(plan_of(JOBS["driver_churn_tracking"](spark, empty_dir)), "Window") == 0
 
 
+def test_stored_trips_are_enriched_and_written_without_a_shuffle(spark, messy_dir, monkeypatch):
+    warehouse, write, plans = Warehouse(spark, messy_dir), DataFrameWriter.parquet, []
+    warehouse.publish("stg_trips")
+
+    def explain_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    warehouse.publish("int_trips_enriched")
+    assert re.findall(r"partitioning\((\w+)", plans[0]) == ["city_id"]
+
+
 @pytest.mark.parametrize("name", ["checks_sources", "checks_staging"])
 def test_checks_read_each_table_once_and_join_nothing(spark, empty_dir, name):
     plan = plan_of(JOBS[name](spark, empty_dir))
