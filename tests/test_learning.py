@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from fareloom.learning import churn
 from fareloom.learning.anomalies import fraud_anomaly_scores
 from fareloom.learning.churn import driver_churn_prediction
 from fareloom.learning.classifier import fit
@@ -85,6 +86,24 @@ def test_churn_is_predicted_for_exactly_the_known_drivers_with_a_recent_trip(spa
     assert all(0 <= row[3] <= 1 for row in found)
 
 
+@pytest.mark.parametrize("least_days_covered, learned_from", [(24, [1, 2]), (0, [1, 2, 3])])
+def test_a_period_that_the_records_barely_cover_is_learned_from_only_on_request(
+    spark, tmp_path, monkeypatch, least_days_covered, learned_from
+):
+    # The records begin five days before the end of the third period back.
+    times = [datetime(2025, 6, 1) - timedelta(days=days) for days in (1, 58, 88, 95)]
+    trips = [{"trip_id": number, "driver_id": 1, "requested_at": time} for number, time in enumerate(times)]
+    periods = []
+
+    def note_and_fit(examples, *arguments):
+        periods.extend(period for (period,) in rows_of(examples.select("period")))
+        return fit(examples, *arguments)
+
+    monkeypatch.setattr(churn, "fit", note_and_fit)
+    driver_churn_prediction(spark, land(tmp_path, trips_raw=trips), least_days_covered=least_days_covered)
+    assert sorted(periods) == learned_from
+
+
 def test_segments_are_tight_and_numbered_by_spend(spark, samples):
     riders = as_pandas(rider_segments(spark, samples / "sf0.01"))
     spend = riders.total_spent.astype(float).fillna(0).clip(lower=0)
