@@ -11,13 +11,15 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareloom.functions.times import instant
 from fareloom.operators.joins import join_on, lookup
 from fareloom.operators.keysets import KeySet
 from fareloom.operators.latest import newer_than
 from fareloom.operators.unions import stack
+from fareloom.session import materialize
 from fareloom.sources.tables import DAY, PERIOD, SIGN, Selection, StoredTable, from_day
 
 
@@ -134,29 +136,66 @@ def refresh_intervals(
     """Keep `target` equal to `build(source)`, whose rows last from a source row's time until its owner's next.
 
     Both tables have the same key. The source is dated by its time, and the target by its end, which is null where
-    there is no next row yet. An owner's intervals are built again from their earliest change on. Of the earlier ones,
-    only the one that reaches that change gets a new end.
+    there is no next row yet. Only the days on which an owner's rows changed are built again, however long ago they
+    were. Of the other intervals, only those that reach into such a day can get a new end.
     """
     backlog = _Backlog(target, [source])
     if backlog.needs_rebuild:
         target.replace(build(backlog.rows(source)), backlog.notes)
-    elif changes := backlog.changes():
-        changed, time, end, since = changes[source], source.dated_by, target.dated_by, F.col("_since")
-        first_changes = changed.groupBy(owner).agg(F.min(time).alias("_since"))
-        is_recent = from_day(changed.agg(F.min(time)).collect()[0][0])
-
-        def with_first_change(rows: DataFrame) -> DataFrame:
-            return lookup(rows, first_changes, [owner], _finer_key(source, [owner]), null_matches=True)
-
-        def affected(intervals: DataFrame) -> DataFrame:
-            candidates = intervals.where(is_recent | (F.col(PERIOD).isNull() & F.col(DAY).isNull()))
-            return with_first_change(candidates).where(F.coalesce(end, since) >= since)
-
-        tail = backlog.rows(source, lambda rows: with_first_change(rows.where(is_recent)).where(F.col(time) >= since))
-        reaching = target.read(only=lambda intervals: affected(intervals).where(F.col(start) < since))
-        new_ends = tail.groupBy(owner).agg(F.min(time).alias(end))
-        mended = join_on(reaching.drop(end), new_ends, [owner], "left", null_matches=True)
-        target.upsert(build(tail).unionByName(mended), affected, backlog.notes)
+        return
+    if not (changes := backlog.changes()):
+        return
+    time, end, spread_by = source.dated_by, target.dated_by, _finer_key(source, [owner])
+    changed = changes[source].dropna(subset=time)
+    first_day = changed.agg(F.min(F.col(time).cast("date"))).collect()[0][0]
+    is_recent, owners = from_day(first_day), KeySet(changed.select(owner))
+    recent = backlog.rows(source, lambda rows: owners.pick(rows.where(is_recent), spread_by))
+    days = materialize(_days_to_mend(changed, recent, owner, time), "days")
+
+    def with_day(rows: DataFrame, moment: str) -> DataFrame:
+        return rows.withColumn("_on", F.when(F.col(moment) >= instant(first_day), F.col(moment).cast("date")))
+
+    def on_those_days(rows: DataFrame, moment: str) -> DataFrame:
+        matched = lookup(with_day(rows, moment), days, [owner, "_on"], spread_by, null_matches=True)
+        return matched.where("_changed is not null")
+
+    ends_that_day = F.col(end).cast("date") == F.col("_on")
+    new_end = F.when(ends_that_day, F.col(end)).otherwise(F.col("_next"))
+
+    def outdated(intervals: DataFrame) -> DataFrame:
+        candidates = intervals.where(is_recent | (F.col(PERIOD).isNull() & F.col(DAY).isNull()))
+        return on_those_days(candidates, start).where(F.col("_changed") | ~new_end.eqNullSafe(F.col(end)))
+
+    rebuilt = build(backlog.rows(source, lambda rows: on_those_days(rows.where(is_recent), time).where("_changed")))
+    reaching = target.read(only=lambda intervals: outdated(intervals).where("not _changed"))
+    # Only the last interval of a day needs its match. The others are spread out, so that a busy day is no hot key.
+    salt = F.when(ends_that_day, F.hash(spread_by)).otherwise(0)
+    mended = with_day(rebuilt.unionByName(reaching), start).withColumn("_salt", salt)
+    mended = join_on(mended, days.withColumn("_salt", F.lit(0)), [owner, "_on", "_salt"], "left", null_matches=True)
+    target.upsert(mended.withColumn(end, new_end).select(*rebuilt.columns), outdated, backlog.notes)
+
+
+def _days_to_mend(changed: DataFrame, recent: DataFrame, owner: str, time: str) -> DataFrame:
+    """The days `_on` which an owner's rows `_changed`, and the owner's last day before each, with the `_next` time.
+
+    That is the time of the owner's first row after the day. A null day stands for all before the `recent` rows. The
+    window sees one row per day, however busy the owner is.
+    """
+    day = F.col(time).cast("date")
+    entries = stack([
+        recent.select(owner, day.alias("_on"), time, F.lit(False).alias("_changed")),
+        changed.select(owner, day.alias("_on"), F.lit(None).alias(time), F.lit(True).alias("_changed")),
+        changed.select(owner, F.lit(None).alias("_on"), F.lit(None).alias(time), F.lit(False).alias("_changed")),
+    ])
+    backwards = Window.partitionBy(owner).orderBy(F.desc_nulls_last("_on"))
+    return (
+        entries.groupBy(owner, "_on")
+        .agg(F.min(time).alias(time), F.bool_or("_changed").alias("_changed"))
+        .withColumn("_next", F.min(time).over(backwards.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("_before_change", F.lag("_changed").over(backwards))
+        .where("_changed or _before_change")
+        .select(owner, "_on", "_changed", "_next")
+    )
 
 
 def _finer_key(table: StoredTable, group: Sequence[str]) -> str | None:

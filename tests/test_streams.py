@@ -13,6 +13,7 @@ import pytest
 from fareloom.jobs import JOBS
 from fareloom.plans.warehouse import Warehouse
 from fareloom.session import in_parallel
+from fareloom.sources.tables import find_tables
 from fareloom.streaming import drivers, ingest, trips
 from fareloom.streaming.ingest import Pace
 from tests.messy import messy_tables
@@ -83,6 +84,22 @@ def test_late_and_corrected_reports_mend_stored_sessions(spark, tmp_path, wareho
     assert after((2, 7, "offline", at(60)), (4, 7, "online", None)) == [(1, 20)]
 
 
+def test_late_reports_rewrite_only_the_sessions_beside_them(spark, tmp_path, warehouse_dir):
+    def after(*reports):
+        columns = ("event_id", "driver_id", "status", "event_timestamp")
+        raw_dir = land(tmp_path, driver_status_events_raw=[dict(zip(columns, report)) for report in reports])
+        sessions = drivers.stream_driver_sessions(spark, raw_dir, warehouse_dir)
+        assert_same(sessions, defined(raw_dir, "stream_driver_sessions"))
+        table = next(table for table in find_tables(spark, warehouse_dir) if table.name == "driver_sessions")
+        written = table.changes(table.version(), since=table.version().number - 1)
+        return {event_id for (event_id,) in rows_of(written.select("event_id"))}
+
+    day = 24 * 60
+    assert after(*((number, 7, "online", at(2 * number * day)) for number in range(40))) == set(range(40))
+    assert after((100, 7, "offline", at(3 * day)), (101, 7, "offline", at(78 * day + 5))) == {1, 39}
+    assert after((10, 8, "online", at(90 * day)), (11, 7, "online", at(61 * day))) == {9, 10, 11, 30}
+
+
 def test_revenue_follows_a_moved_trip_and_a_rebooked_payment(spark, tmp_path, warehouse_dir):
     trip = {"trip_id": 1, "city_id": 1, "status": "completed", "requested_at": at(0), "actual_fare": Decimal(10)}
     payment = {"payment_id": 1, "trip_id": 1, "payment_status": "success", "fee": Decimal(1), "created_at": at(0)}
