@@ -22,6 +22,9 @@ from fareloom.operators.unions import stack
 from fareloom.session import materialize
 from fareloom.sources.tables import DAY, PERIOD, SIGN, Selection, StoredTable, from_day
 
+# A cached batch keeps all its shuffle partitions however small it is, and each of them would write its own files.
+ROWS_PER_WRITER = 200_000
+
 
 class _Backlog:
     """What a derived table has yet to take in from its sources, each pinned to its newest version."""
@@ -56,8 +59,9 @@ def merge_newest(
         return
     newest.persist()
     try:
-        held = table.read(only=KeySet(newest.select(*table.key)).pick)
-        table.upsert(newer_than(newest, held, table.key, order_by), notes=notes)
+        keys = KeySet(newest.select(*table.key))
+        newer = newer_than(newest, table.read(only=keys.pick), table.key, order_by)
+        table.upsert(newer.coalesce(keys.count // ROWS_PER_WRITER + 1), notes=notes)
     finally:
         newest.unpersist()
 

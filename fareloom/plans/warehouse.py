@@ -88,7 +88,7 @@ class Warehouse:
         versions: dict[str, int] = {}
         rows = self._derive(name, {}, versions)
         notes = {**versions, "build_id": build_id, "as_of": self.as_of.isoformat()}
-        draft = stored.draft(rows, notes, grouped=MODELS[name].keeps_layout and MODELS[name].inputs[0] in versions)
+        draft = stored.draft(rows, notes)
         rows = stored.read(draft)
         audit(rows)
         stored.publish(draft)

@@ -59,7 +59,7 @@ class StoredTable:
     """A table with at most one row per key. A null key is a key like any other.
 
     A table that is `dated_by` a date is partitioned by it, so any filter on that column skips files. One that is dated
-    by a time is partitioned by its month. Within a period the rows are sorted by key, or by `sorted_by`.
+    by a time is partitioned by its month. Within a file the rows are sorted by key, or by `sorted_by`.
     """
 
     def __init__(
@@ -107,13 +107,10 @@ class StoredTable:
         """Make the rows the whole table."""
         return self.publish(self.draft(rows, notes))
 
-    def draft(self, rows: DataFrame, notes: Mapping[str, Any] | None = None, grouped: bool = False) -> Version:
-        """Write the rows as a whole new table that can be read and checked, but that nobody else sees yet.
-
-        Rows that already come `grouped` by period are written without a shuffle.
-        """
+    def draft(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> Version:
+        """Write the rows as a whole new table that can be read and checked, but that nobody else sees yet."""
         number = newest_number(self._folder) + 1
-        folders = self._write(rows.withColumn(WRITTEN_IN, F.lit(number)), _new_part(number), sign=1, grouped=grouped)
+        folders = self._write(rows.withColumn(WRITTEN_IN, F.lit(number)), _new_part(number), sign=1)
         layout = {"key": self.key, "sorted_by": self.sorted_by, "dated_by": self.dated_by}
         return Version(number, dict(rows.dtypes), folders, layout, dict(notes or {}), replaced_in=number)
 
@@ -242,18 +239,22 @@ class StoredTable:
             written += self._write(self._unmatched(version, chosen, -1, None), part, sign=-1)
         return replace(version, folders=[*kept, *written], dropped_columns=version.dropped_columns if kept else [])
 
-    def _write(self, rows: DataFrame, part: str, sign: int, by_range: bool = False, grouped: bool = False) -> list[str]:
-        """Write rows and return their folders. Spark splits a large period over as many tasks as it needs."""
+    def _write(self, rows: DataFrame, part: str, sign: int, by_range: bool = False) -> list[str]:
+        """Write rows and return their folders.
+
+        Months are few, so each task writes its own rows, as one file per month. Days would cut those files too small,
+        and removed rows are thinly spread, so these are gathered first, in as many tasks as a period needs.
+        """
         periods = [PERIOD] if self.dated_by else []
+        is_daily = dict(rows.dtypes).get(self.dated_by) == "date"
         if self.dated_by:
             day = F.col(self.dated_by).cast("date")
-            is_daily = dict(rows.dtypes)[self.dated_by] == "date"
             rows = rows.withColumns({DAY: day, PERIOD: day if is_daily else floor_month(day)})
         order = [*periods, *filter(None, [self.sorted_by]), *self.key]
         if by_range and order:
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         elif order and (periods or sign < 0):
-            rows = (rows if grouped else rows.hint("rebalance", *periods)).sortWithinPartitions(*order)
+            rows = (rows.hint("rebalance", *periods) if is_daily or sign < 0 else rows).sortWithinPartitions(*order)
         rows.drop(SIGN).write.parquet(f"{self.path}/parts/{part}/{SIGN}={sign}", partitionBy=periods)
         return self._folders_of(part, sign)
 
