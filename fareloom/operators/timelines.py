@@ -30,9 +30,10 @@ def with_next(rows: DataFrame, key: str, order: Sequence[str], values: Mapping[s
     copies = sliced.select(
         *rows.columns, "_slice", F.explode(F.when(is_cut, F.lit([0, 1])).otherwise(F.lit([0]))).alias("_lent")
     )
-    window = Window.partitionBy(key, F.col("_slice") - F.col("_lent")).orderBy(*order)
+    window = Window.partitionBy(key, "_slice").orderBy(*order)
     return (
-        copies.withColumns({name: F.lead(value).over(window) for name, value in values.items()})
+        copies.withColumn("_slice", F.col("_slice") - F.col("_lent"))
+        .withColumns({name: F.lead(value).over(window) for name, value in values.items()})
         .where(F.col("_lent") == 0)
         .drop("_slice", "_lent")
     )

@@ -40,6 +40,9 @@ logger = logging.getLogger(__name__)
 # In any one period.
 MAX_PARTS = 32
 
+# Most of a table is ids and times, which Snappy, the default, hardly shrinks.
+CODEC = "zstd"
+
 # Every stored row carries the version that wrote it, which tells it from other rows that once had its key.
 WRITTEN_IN = "_written_in"
 
@@ -156,13 +159,14 @@ class StoredTable:
     def compact(self, whole: bool = False) -> Version:
         """Fold the periods that hold removed rows, so that readers have nothing to subtract. The others are left alone.
 
-        With `whole`, all periods are folded into one part, which any Parquet reader can use as the table.
+        With `whole`, all periods are folded into one part, which any Parquet reader can use as the table. Only then are
+        the rows also sorted across files.
         """
         current = self._newest()
         chosen = _split_by_removals(current.folders)[1]
         if whole and len(_grouped(current.folders, _part_of)) > 1:
             chosen = current.folders
-        return self.publish(self._merged(current.successor(current.notes), chosen)) if chosen else current
+        return self.publish(self._merged(current.successor(current.notes), chosen, whole)) if chosen else current
 
     def part_folders(self, version: Version) -> list[str]:
         """The Parquet data sets that make up a version, one for each part."""
@@ -230,11 +234,11 @@ class StoredTable:
                 chosen += [folder for part in parts[next(outgrown, len(sizes) - 2) :] for folder in part]
         return self._merged(version, chosen) if chosen else version
 
-    def _merged(self, version: Version, chosen: Sequence[str]) -> Version:
+    def _merged(self, version: Version, chosen: Sequence[str], by_range: bool = True) -> Version:
         """Rewrite the latest folders of some periods as one part. It keeps the removed rows that earlier ones added."""
         part, merged = _new_part(version.number), set(chosen)
         kept = [folder for folder in version.folders if folder not in merged]
-        written = self._write(self._live_rows(version, chosen), part, sign=1, by_range=True)
+        written = self._write(self._live_rows(version, chosen), part, sign=1, by_range=by_range)
         if _grouped(kept, _period_of).keys() & _grouped(chosen, _period_of).keys():
             written += self._write(self._unmatched(version, chosen, -1, None), part, sign=-1)
         return replace(version, folders=[*kept, *written], dropped_columns=version.dropped_columns if kept else [])
@@ -255,7 +259,7 @@ class StoredTable:
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         elif order and (periods or sign < 0):
             rows = (rows.hint("rebalance", *periods) if is_daily or sign < 0 else rows).sortWithinPartitions(*order)
-        rows.drop(SIGN).write.parquet(f"{self.path}/parts/{part}/{SIGN}={sign}", partitionBy=periods)
+        rows.drop(SIGN).write.parquet(f"{self.path}/parts/{part}/{SIGN}={sign}", partitionBy=periods, compression=CODEC)
         return self._folders_of(part, sign)
 
     def _folders_of(self, part: str, sign: int) -> list[str]:

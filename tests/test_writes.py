@@ -44,3 +44,10 @@ def test_a_lookback_gathers_only_the_daily_facts_by_period(spark, raw_dir, shuff
     JOBS["incremental_trip_models_lookback"](spark, raw_dir, runs=RUNS)
     assert shuffles["stg_trips"] == [{"trip_id"}] * 2
     assert [name for name, writes in shuffles.items() if "_period" in set().union(*writes)] == ["fct_trips"]
+
+
+def test_a_scheduled_run_folds_months_without_a_shuffle_into_compact_files(spark, raw_dir, warehouse_dir, shuffles):
+    JOBS["warehouse_scheduled_run"](spark, raw_dir, warehouse_dir, RUNS)
+    assert shuffles["stg_trips"] == [{"trip_id"}, {"trip_id"}, set()]
+    files = Path(warehouse_dir, "staging", "stg_trips").rglob("*.parquet")
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
