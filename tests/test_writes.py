@@ -51,3 +51,8 @@ def test_a_scheduled_run_folds_months_without_a_shuffle_into_compact_files(spark
     assert shuffles["stg_trips"] == [{"trip_id"}, {"trip_id"}, set()]
     files = Path(warehouse_dir, "staging", "stg_trips").rglob("*.parquet")
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_a_test_run_shuffles_staged_rows_only_by_their_key(spark, raw_dir, shuffles):
+    JOBS["warehouse_test_run"](spark, raw_dir)
+    assert (shuffles["stg_payments"], shuffles["stg_driver_status_events"]) == ([{"payment_id"}], [{"event_id"}])
