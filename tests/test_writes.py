@@ -56,3 +56,8 @@ def test_a_scheduled_run_folds_months_without_a_shuffle_into_compact_files(spark
 def test_a_test_run_shuffles_staged_rows_only_by_their_key(spark, raw_dir, shuffles):
     JOBS["warehouse_test_run"](spark, raw_dir)
     assert (shuffles["stg_payments"], shuffles["stg_driver_status_events"]) == ([{"payment_id"}], [{"event_id"}])
+
+
+def test_a_gated_build_shuffles_its_drafts_only_by_their_key(spark, raw_dir, shuffles):
+    JOBS["warehouse_gated_build"](spark, raw_dir)
+    assert (shuffles["stg_trips"], shuffles["stg_riders"]) == ([{"trip_id"}], [{"rider_id"}])
