@@ -61,3 +61,8 @@ def test_a_test_run_shuffles_staged_rows_only_by_their_key(spark, raw_dir, shuff
 def test_a_gated_build_shuffles_its_drafts_only_by_their_key(spark, raw_dir, shuffles):
     JOBS["warehouse_gated_build"](spark, raw_dir)
     assert (shuffles["stg_trips"], shuffles["stg_riders"]) == ([{"trip_id"}], [{"rider_id"}])
+
+
+def test_a_repair_shuffles_its_loads_and_its_refresh_only_by_key(spark, raw_dir, shuffles):
+    JOBS["full_refresh_repair"](spark, raw_dir, runs=RUNS)
+    assert shuffles["stg_trips"] == [{"trip_id"}] * 3
