@@ -13,7 +13,7 @@ from pyspark.sql import DataFrameWriter
 
 from fareloom.defaults import MONTHLY_RUNS
 from fareloom.jobs import JOBS
-from tests.support import land, plan_of
+from tests.support import land, plan_of, setting
 
 RUNS = MONTHLY_RUNS[:2]
 
@@ -66,3 +66,9 @@ def test_a_gated_build_shuffles_its_drafts_only_by_their_key(spark, raw_dir, shu
 def test_a_repair_shuffles_its_loads_and_its_refresh_only_by_key(spark, raw_dir, shuffles):
     JOBS["full_refresh_repair"](spark, raw_dir, runs=RUNS)
     assert shuffles["stg_trips"] == [{"trip_id"}] * 3
+
+
+def test_a_full_build_stores_revenue_straight_from_its_join(spark, raw_dir, shuffles):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        JOBS["warehouse_full_build"](spark, raw_dir)
+    assert shuffles["int_trips_revenue"] == [{"trip_id"}]
