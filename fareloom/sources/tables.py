@@ -43,6 +43,9 @@ MAX_PARTS = 32
 # Most of a table is ids and times, which Snappy, the default, hardly shrinks.
 CODEC = "zstd"
 
+# This version of Parquet stores ids and times as differences from the row before, which are small in sorted files.
+ENCODING = {"parquet.writer.version": "v2"}
+
 # Every stored row carries the version that wrote it, which tells it from other rows that once had its key.
 WRITTEN_IN = "_written_in"
 
@@ -259,7 +262,8 @@ class StoredTable:
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         elif order and (periods or sign < 0):
             rows = (rows.hint("rebalance", *periods) if is_daily or sign < 0 else rows).sortWithinPartitions(*order)
-        rows.drop(SIGN).write.parquet(f"{self.path}/parts/{part}/{SIGN}={sign}", partitionBy=periods, compression=CODEC)
+        writer = rows.drop(SIGN).write.options(**ENCODING)
+        writer.parquet(f"{self.path}/parts/{part}/{SIGN}={sign}", partitionBy=periods, compression=CODEC)
         return self._folders_of(part, sign)
 
     def _folders_of(self, part: str, sign: int) -> list[str]:

@@ -72,3 +72,15 @@ def test_a_full_build_stores_revenue_straight_from_its_join(spark, raw_dir, shuf
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         JOBS["warehouse_full_build"](spark, raw_dir)
     assert shuffles["int_trips_revenue"] == [{"trip_id"}]
+
+
+def test_a_test_run_stores_ids_and_times_as_differences(spark, tmp_path, warehouse_dir):
+    times = [datetime(2025, 4, 9, 0, *divmod(second, 60)) for second in range(2000)]
+    trips = [{"trip_id": trip_id, "updated_at": time, "synced_at": time} for trip_id, time in enumerate(times)]
+    JOBS["warehouse_test_run"](spark, land(tmp_path / "raw", trips_raw=trips), warehouse_dir)
+    files = [pq.ParquetFile(file) for file in Path(warehouse_dir, "staging", "stg_trips").rglob("*.parquet")]
+    for name in ("trip_id", "updated_at"):
+        chunks = [file.metadata.row_group(0).column(file.schema.names.index(name)) for file in files]
+        assert all("DELTA_BINARY_PACKED" in chunk.encodings for chunk in chunks)
+        stored = [value for file in files for value in file.read()[name].to_pylist()]
+        assert sorted(stored) == [trip[name] for trip in trips]
