@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,18 +28,20 @@ DRIVER_COLUMNS = (
 )
 
 
-def trip_facts(trips: DataFrame, payments: DataFrame, thresholds: DataFrame) -> DataFrame:
+def trip_facts(
+    trips: DataFrame,
+    payments: DataFrame,
+    thresholds: DataFrame,
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """One row per staged trip with its measures, revenue and fraud signals.
 
     All three follow from a trip and its payments, so the rules are applied to one join. Joining the finished
-    revenue and fraud tables instead would shuffle every trip three times.
+    revenue and fraud tables instead would shuffle every trip three times. The rules about double a row's width, so
+    a caller that needs the rows in some order can `arrange` them before that.
     """
-    paid_trips = with_measures(with_payments(trips, payments))
-    return (
-        with_signals(with_revenue(paid_trips), surge_limit(thresholds))
-        .withColumn("trip_date", F.col("requested_at").cast("date"))
-        .select(*FACT_COLUMNS)
-    )
+    paid_trips = arrange(with_payments(trips, payments).withColumn("trip_date", F.col("requested_at").cast("date")))
+    return with_signals(with_revenue(with_measures(paid_trips)), surge_limit(thresholds)).select(*FACT_COLUMNS)
 
 
 def driver_dimension(drivers: DataFrame, trip_summary: DataFrame, activity: DataFrame) -> DataFrame:

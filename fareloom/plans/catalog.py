@@ -21,6 +21,8 @@ class Model:
     A model `follows` others whose rules it applies in its own plan instead of reading their tables. It is rebuilt and
     held back with them, just as with its inputs. `redated` brings its stored rows to another as-of date.
 
+    The `build` of a daily model that `arranges_early` takes the step that orders its rows for storage as `arrange`.
+
     `control_column` is summed after every build, so that runs and layers can be reconciled with each other.
     """
 
@@ -34,12 +36,13 @@ class Model:
     control_column: str | None = None
     sorted_by: str | None = None
     dated_by: str | None = None
+    arranges_early: bool = False
     needs_as_of: bool = False
     redated: Callable[[DataFrame, date], DataFrame] | None = None
     is_view: bool = False
 
-    def rows(self, inputs: Sequence[DataFrame], as_of: date) -> DataFrame:
-        return self.build(*inputs, as_of) if self.needs_as_of else self.build(*inputs)
+    def rows(self, inputs: Sequence[DataFrame], as_of: date, **steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return self.build(*inputs, as_of, **steps) if self.needs_as_of else self.build(*inputs, **steps)
 
     @property
     def area(self) -> str:
@@ -102,7 +105,7 @@ _MODELS = (
         "fct_trips", "marts", marts.trip_facts,
         inputs=("stg_trips", "stg_payments", "int_surge_thresholds"),
         follows=("int_trips_enriched", "int_trips_revenue", "int_trips_flagged"),
-        key=("trip_id",), control_column="net_revenue", dated_by="trip_date",
+        key=("trip_id",), control_column="net_revenue", dated_by="trip_date", arranges_early=True,
     ),
     Model(
         "dim_drivers", "marts", marts.driver_dimension,

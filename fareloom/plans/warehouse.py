@@ -86,9 +86,10 @@ class Warehouse:
         if build_id and (current := stored.version()) and current.notes.get("build_id") == build_id:
             return stored.read(current)
         versions: dict[str, int] = {}
-        rows = self._derive(name, {}, versions)
+        steps = {"arrange": stored.by_day} if MODELS[name].arranges_early else {}
+        rows = self._derive(name, {}, versions, **steps)
         notes = {**versions, "build_id": build_id, "as_of": self.as_of.isoformat()}
-        draft = stored.draft(rows, notes)
+        draft = stored.draft(rows, notes, arranged=MODELS[name].arranges_early)
         rows = stored.read(draft)
         audit(rows)
         stored.publish(draft)
@@ -158,6 +159,6 @@ class Warehouse:
             rows = self._derive(name, resolved, versions)
         return resolved.setdefault(name, rows)
 
-    def _derive(self, name: str, resolved: dict[str, DataFrame], versions: dict[str, int]) -> DataFrame:
+    def _derive(self, name: str, resolved: dict[str, DataFrame], versions: dict[str, int], **steps) -> DataFrame:
         inputs = [self._resolve(source, resolved, versions) for source in MODELS[name].inputs]
-        return MODELS[name].rows(inputs, self.as_of)
+        return MODELS[name].rows(inputs, self.as_of, **steps)

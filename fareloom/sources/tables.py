@@ -113,10 +113,18 @@ class StoredTable:
         """Make the rows the whole table."""
         return self.publish(self.draft(rows, notes))
 
-    def draft(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> Version:
-        """Write the rows as a whole new table that can be read and checked, but that nobody else sees yet."""
+    def by_day(self, rows: DataFrame) -> DataFrame:
+        """Gather and sort rows as a daily table stores them. Columns that are added afterwards are spared both."""
+        order = filter(None, [self.dated_by, self.sorted_by, *self.key])
+        return rows.hint("rebalance", self.dated_by).sortWithinPartitions(*order)
+
+    def draft(self, rows: DataFrame, notes: Mapping[str, Any] | None = None, arranged: bool = False) -> Version:
+        """Write the rows as a whole new table that can be read and checked, but that nobody else sees yet.
+
+        Rows that are already `arranged`, as `by_day` leaves them, are written as they come.
+        """
         number = newest_number(self._folder) + 1
-        folders = self._write(rows.withColumn(WRITTEN_IN, F.lit(number)), _new_part(number), sign=1)
+        folders = self._write(rows.withColumn(WRITTEN_IN, F.lit(number)), _new_part(number), sign=1, arranged=arranged)
         layout = {"key": self.key, "sorted_by": self.sorted_by, "dated_by": self.dated_by}
         return Version(number, dict(rows.dtypes), folders, layout, dict(notes or {}), replaced_in=number)
 
@@ -246,7 +254,9 @@ class StoredTable:
             written += self._write(self._unmatched(version, chosen, -1, None), part, sign=-1)
         return replace(version, folders=[*kept, *written], dropped_columns=version.dropped_columns if kept else [])
 
-    def _write(self, rows: DataFrame, part: str, sign: int, by_range: bool = False) -> list[str]:
+    def _write(
+        self, rows: DataFrame, part: str, sign: int, by_range: bool = False, arranged: bool = False
+    ) -> list[str]:
         """Write rows and return their folders.
 
         Months are few, so each task writes its own rows, as one file per month. Days would cut those files too small,
@@ -257,7 +267,7 @@ class StoredTable:
         if self.dated_by:
             day = F.col(self.dated_by).cast("date")
             rows = rows.withColumns({DAY: day, PERIOD: day if is_daily else floor_month(day)})
-        order = [*periods, *filter(None, [self.sorted_by]), *self.key]
+        order = [] if arranged else [*periods, *filter(None, [self.sorted_by]), *self.key]
         if by_range and order:
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         elif order and (periods or sign < 0):

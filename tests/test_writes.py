@@ -84,3 +84,29 @@ def test_a_test_run_stores_ids_and_times_as_differences(spark, tmp_path, warehou
         assert all("DELTA_BINARY_PACKED" in chunk.encodings for chunk in chunks)
         stored = [value for file in files for value in file.read()[name].to_pylist()]
         assert sorted(stored) == [trip[name] for trip in trips]
+
+
+@pytest.fixture
+def fact_plans(monkeypatch) -> list[str]:
+    """The plan of each write to the fact table."""
+    write, found = DataFrameWriter.parquet, []
+
+    def explain_and_write(writer, path, **options):
+        if "/fct_trips/" in path:
+            found.append(plan_of(writer._df))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return found
+
+
+def columns_entering(plan: str, operator: str) -> set[str]:
+    inputs = re.findall(rf"^\(\d+\) {operator}\b.*\nInput (.*)", plan, re.MULTILINE)
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
+def test_a_gated_build_shuffles_no_derived_column_of_the_facts(spark, raw_dir, fact_plans):
+    JOBS["warehouse_gated_build"](spark, raw_dir, tolerances={"*": 100})
+    (plan,) = fact_plans
+    shuffled = columns_entering(plan, "Exchange")
+    assert "trip_date" in shuffled and shuffled.isdisjoint({"base_fare", "net_revenue", "risk_tier"})
