@@ -11,6 +11,7 @@ The jobs carry out a sequence of `runs`. A scheduler passes one run at a time.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -31,6 +32,9 @@ from fareloom.sources.versions import Version
 
 LOOKBACK_HOURS = 72
 
+# What a refresh can record beside each row. These stay in its files, but never become columns of the table.
+_REPAIR_COLUMNS = {"_change_type": "string", "_cursor_before": "timestamp_ntz"}
+
 
 def load(
     warehouse: Warehouse,
@@ -39,11 +43,12 @@ def load(
     full_refresh: bool = False,
     omit: Sequence[str] = (),
     run_number: int | None = None,
+    record_repairs: bool = False,
 ) -> StoredTable:
     """Load one staging table, without the columns in `omit`. A full refresh ignores the mark and replaces the table.
 
     Only the raw files that reach the mark are opened. With a `run_number`, the new version notes all that the load
-    log needs to know about it.
+    log needs to know about it. With `record_repairs`, a full refresh records which rows it added or corrected.
     """
     table = warehouse.stored(staged.name)
     mark = None if full_refresh else high_water_mark(table)
@@ -54,7 +59,8 @@ def load(
         before = table.version()
         rows_taken = taken.dropna(subset=staged.key).count()
         notes |= {"run_number": run_number, "rows_taken": rows_taken, "before": before.number if before else 0}
-    write = table.replace if full_refresh else table.upsert
+    refresh = partial(_replace_recording_repairs, table, staged) if record_repairs else table.replace
+    write = refresh if full_refresh else table.upsert
     write(staged.stage(taken).drop(*omit), notes=notes)
     return table
 
@@ -192,8 +198,8 @@ def full_refresh_repair(
 
     def repair(staged: Staging) -> DataFrame:
         _loads(warehouse, staged, runs)
-        before = warehouse.stored(staged.name).version()
-        return labelled(_repairs(load(warehouse, staged, full_refresh=True), before, staged), model=staged.name)
+        refreshed = load(warehouse, staged, full_refresh=True, record_repairs=True)
+        return labelled(_repairs(refreshed, staged), model=staged.name)
 
     return stack(in_parallel(spark, (partial(repair, staged) for staged in staging.INCREMENTAL)))
 
@@ -277,18 +283,35 @@ def _log_entry(table: StoredTable, version: Version) -> DataFrame:
     return labelled(counts, model=table.name, run_number=run_number, mark=instant(_noted_mark(version)))
 
 
-def _repairs(table: StoredTable, earlier: Version | None, staged: Staging) -> DataFrame:
-    after = table.read()
-    before = with_columns_of(after, table.read(earlier)) if earlier else after.where("false")
-    record_id, record = F.col(staged.key).alias("record_id"), F.struct(*after.columns)
+def _replace_recording_repairs(table: StoredTable, staged: Staging, rows: DataFrame, notes: dict) -> Version:
+    """Replace a table, and compare each row with the stored one on its way to the files.
+
+    Staging has just shuffled the rows by key, so only the old ones have to move. Comparing the two tables afterwards
+    would shuffle both.
+    """
+    stored = with_columns_of(rows, table.read()) if table.version() else rows.where("false")
+    old = {name: f"_old_{name}" for name in rows.columns}
+    is_same = F.expr(" and ".join(f"`{name}` <=> `{old[name]}`" for name in rows.columns))
+    change_type = F.when(F.col(old[staged.key]).isNull(), "added").when(~is_same, "corrected")
+    compared = rows.join(stored.withColumnsRenamed(old), F.col(staged.key) == F.col(old[staged.key]), "left").select(
+        *rows.columns,
+        change_type.alias("_change_type"),
+        F.when(~is_same, F.col(old[staged.cursor])).alias("_cursor_before"),
+    )
+    draft = table.draft(compared, notes)
+    return table.publish(replace(draft, columns=dict(rows.dtypes), dropped_columns=list(_REPAIR_COLUMNS)))
+
+
+def _repairs(table: StoredTable, staged: Staging) -> DataFrame:
+    """The repairs that were recorded by the refresh which wrote the newest version."""
+    version = table.version()
     return (
-        after.select(record_id, record.alias("after"))
-        .join(before.select(record_id, record.alias("before")), "record_id", "left")
-        .where(~F.col("after").eqNullSafe(F.col("before")))
+        table.read(replace(version, columns=version.columns | _REPAIR_COLUMNS))
+        .where(F.col("_change_type").isNotNull())
         .select(
-            "record_id",
-            F.when(F.col("before").isNull(), "added").otherwise("corrected").alias("change_type"),
-            F.col("before")[staged.cursor].alias("cursor_before"),
-            F.col("after")[staged.cursor].alias("cursor_after"),
+            F.col(staged.key).alias("record_id"),
+            F.col("_change_type").alias("change_type"),
+            F.col("_cursor_before").alias("cursor_before"),
+            F.col(staged.cursor).alias("cursor_after"),
         )
     )

@@ -13,7 +13,7 @@ from fareloom.jobs import JOBS
 from fareloom.models import staging
 from fareloom.plans import incremental, loads
 from fareloom.plans.warehouse import Warehouse
-from tests.support import assert_same, defined, land, rows_of, scan_metric, stopped_before, versions
+from tests.support import assert_same, defined, land, plan_of, rows_of, scan_metric, stopped_before, versions
 
 ONE_RUN = [Run(AS_OF)]
 
@@ -134,3 +134,25 @@ def test_a_second_schema_sync_keeps_the_new_column(spark, messy_dir, warehouse_d
     for _ in range(2):
         staged = loads.incremental_schema_sync(spark, messy_dir, warehouse_dir)
         assert_same(staged, defined(messy_dir, "incremental_schema_sync"))
+
+
+def test_a_repair_finds_every_difference_without_shuffling_the_refreshed_tables(spark, tmp_path, warehouse_dir):
+    early, time, late = datetime(2025, 4, 1), datetime(2025, 4, 9), datetime(2025, 5, 9)
+    landed = [
+        (1, time, None, time), (2, time, None, time), (3, None, 7, time), (4, None, None, time),
+        (2, time, 7, late), (3, early, 7, late), (5, None, None, late), (None, time, 7, late),
+    ]
+    trips = [dict(zip(("trip_id", "updated_at", "rider_id", "synced_at"), row)) for row in landed * 2]
+    raw_dir = land(tmp_path / "raw", trips_raw=trips)
+    repairs = loads.full_refresh_repair(spark, raw_dir, warehouse_dir, MONTHLY_RUNS[:2])
+    assert sorted(rows_of(repairs)) == [
+        ("stg_trips", 2, "corrected", time, time),
+        ("stg_trips", 3, "corrected", None, early),
+        ("stg_trips", 5, "added", None, None),
+    ]
+    assert "Exchange" not in plan_of(repairs)
+
+    land(raw_dir, trips_raw=[{"trip_id": 2, "updated_at": late, "synced_at": late}])
+    warehouse, fresh = Warehouse(spark, raw_dir, warehouse_dir), Warehouse(spark, raw_dir).table("stg_trips")
+    assert warehouse.table("stg_trips").columns == fresh.columns
+    assert_same(loads.load(warehouse, staging.TRIPS).read(), fresh)
