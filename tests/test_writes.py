@@ -110,3 +110,19 @@ def test_a_gated_build_shuffles_no_derived_column_of_the_facts(spark, raw_dir, f
     (plan,) = fact_plans
     shuffled = columns_entering(plan, "Exchange")
     assert "trip_date" in shuffled and shuffled.isdisjoint({"base_fare", "net_revenue", "risk_tier"})
+
+
+def test_a_full_build_sorts_the_facts_before_it_derives_their_columns(spark, tmp_path, warehouse_dir, fact_plans):
+    days = [datetime(2025, 4, 9), datetime(2025, 4, 10), None]
+    trips = [
+        {"trip_id": n, "requested_at": days[n % 3], "updated_at": datetime(2025, 6 - n % 2, 1), "synced_at": days[0]}
+        for n in reversed(range(60))
+    ]
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        JOBS["warehouse_full_build"](spark, land(tmp_path / "raw", trips_raw=trips), warehouse_dir)
+    files = sorted(Path(warehouse_dir, "marts", "fct_trips").rglob("*.parquet"))
+    stored = [pq.ParquetFile(file).read()["trip_id"].to_pylist() for file in files]
+    assert stored == [list(range(first, 60, 3)) for first in range(3)]
+    (plan,) = fact_plans
+    in_sorts = columns_entering(plan, "Sort")
+    assert "trip_date" in in_sorts and in_sorts.isdisjoint({"base_fare", "net_revenue", "risk_tier"})
