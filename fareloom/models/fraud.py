@@ -75,7 +75,12 @@ def with_signals(paid_trips: DataFrame, limit: Column) -> DataFrame:
 
 def flagged_trips(enriched: DataFrame, payments: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Every enriched trip with its fraud signals, score and tier."""
-    return with_signals(with_payments(enriched, payments), surge_limit(thresholds)).select(*FLAGGED_COLUMNS)
+    return flags_of(with_payments(enriched, payments), thresholds)
+
+
+def flags_of(paid_trips: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """The same from enriched trips that already carry their payments."""
+    return with_signals(paid_trips, surge_limit(thresholds)).select(*FLAGGED_COLUMNS)
 
 
 def _percentile(percent: int) -> Column:

@@ -40,8 +40,15 @@ def trip_facts(
     revenue and fraud tables instead would shuffle every trip three times. The rules about double a row's width, so
     a caller that needs the rows in some order can `arrange` them before that.
     """
-    paid_trips = arrange(with_payments(trips, payments).withColumn("trip_date", F.col("requested_at").cast("date")))
-    return with_signals(with_revenue(with_measures(paid_trips)), surge_limit(thresholds)).select(*FACT_COLUMNS)
+    return facts_of(with_payments(trips, payments), thresholds, arrange)
+
+
+def facts_of(
+    paid_trips: DataFrame, thresholds: DataFrame, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """The same from trips that already carry their payments."""
+    arranged = arrange(paid_trips.withColumn("trip_date", F.col("requested_at").cast("date")))
+    return with_signals(with_revenue(with_measures(arranged)), surge_limit(thresholds)).select(*FACT_COLUMNS)
 
 
 def driver_dimension(drivers: DataFrame, trip_summary: DataFrame, activity: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.numbers import MONEY, is_true
-from fareloom.models.trips import is_completed
+from fareloom.models.trips import duration_minutes, is_completed
 
 REVENUE_COLUMNS = (
     "trip_id", "rider_id", "driver_id", "city_id", "city_name", "city_country",
@@ -15,6 +15,12 @@ REVENUE_COLUMNS = (
     "gross_revenue", "payment_fee", "net_revenue", "is_revenue_realised", "surge_revenue_impact", "base_fare",
 )
 
+# What the fraud rules and the facts need of a trip and its payments beyond those, and the name each is stored under.
+CARRIED_COLUMNS = {
+    name: f"_{name}"
+    for name in ("pickup_at", "dropoff_at", "created_at", "updated_at", "estimated_fare", "payment_count")
+}
+
 
 def collapse_attempts(payments: DataFrame) -> DataFrame:
     """One row per trip: the number of its payment attempts and the greatest value of each of their columns.
@@ -63,6 +69,22 @@ def trip_revenue(enriched: DataFrame, payments: DataFrame) -> DataFrame:
     return with_revenue(with_payments(enriched, payments)).select(*REVENUE_COLUMNS)
 
 
+def carrying_revenue(enriched: DataFrame, payments: DataFrame) -> DataFrame:
+    """The same with the CARRIED_COLUMNS, so that other models can start from its join.
+
+    There are about as many payments as trips, however small their files look, so they are never broadcast.
+    """
+    carried = (F.col(name).alias(stored) for name, stored in CARRIED_COLUMNS.items())
+    return with_revenue(with_payments(enriched.hint("merge"), payments)).select(*REVENUE_COLUMNS, *carried)
+
+
+def paid_trips_of(carrying: DataFrame) -> DataFrame:
+    """The trips with their measures and payments, from the rows of `carrying_revenue`."""
+    names = {stored: name for name, stored in CARRIED_COLUMNS.items()}
+    trips = carrying.withColumnsRenamed({**names, "trip_status": "status", "gross_revenue": "actual_fare"})
+    return trips.withColumn("trip_duration_minutes", duration_minutes())
+
+
 def realised(amount: str) -> Column:
     """An amount of a trip whose revenue is realised; null for any other trip."""
     return F.when(F.col("is_revenue_realised"), F.col(amount))

@@ -13,6 +13,9 @@ from fareloom.models import fraud, lifetime, marts, revenue, sessions, staging,
 # The team that owns each domain of the intermediate layer. A team can rebuild its own models by this tag.
 DOMAIN_TAGS = {"operations": "operations", "drivers": "operations", "finance": "finance", "riders": "finance"}
 
+# The model whose files hold the join of trips and payments, in a build that shares it.
+JOINED_IN = "int_trips_revenue"
+
 
 @dataclass(frozen=True)
 class Model:
@@ -23,6 +26,9 @@ class Model:
 
     The `build` of a daily model that `arranges_early` takes the step that orders its rows for storage as `arrange`.
 
+    `after_join` is the rest of a `build` that begins by joining trips and payments, its first two inputs. It takes the
+    joined rows in their place.
+
     `control_column` is summed after every build, so that runs and layers can be reconciled with each other.
     """
 
@@ -37,6 +43,7 @@ class Model:
     sorted_by: str | None = None
     dated_by: str | None = None
     arranges_early: bool = False
+    after_join: Callable[..., DataFrame] | None = None
     needs_as_of: bool = False
     redated: Callable[[DataFrame, date], DataFrame] | None = None
     is_view: bool = False
@@ -77,16 +84,16 @@ _MODELS = (
         "int_surge_thresholds", "intermediate", fraud.surge_thresholds, domain="operations",
         inputs=("stg_trips",),
     ),
-    Model(
-        "int_trips_flagged", "intermediate", fraud.flagged_trips, domain="operations",
-        inputs=("int_trips_enriched", "stg_payments", "int_surge_thresholds"), key=("trip_id",),
-        control_column="fraud_signal_score", dated_by="requested_at",
-    ),
     Model(
         "int_trips_revenue", "intermediate", revenue.trip_revenue, domain="finance",
         inputs=("int_trips_enriched", "stg_payments"), key=("trip_id",), control_column="net_revenue",
         dated_by="requested_at",
     ),
+    Model(
+        "int_trips_flagged", "intermediate", fraud.flagged_trips, domain="operations",
+        inputs=("int_trips_enriched", "stg_payments", "int_surge_thresholds"), key=("trip_id",),
+        control_column="fraud_signal_score", dated_by="requested_at", after_join=fraud.flags_of,
+    ),
     Model(
         "int_driver_trip_summary", "intermediate", lifetime.driver_trip_summary, domain="drivers",
         inputs=("stg_trips",), follows=("int_trips_enriched",), key=("driver_id",), control_column="total_revenue",
@@ -106,6 +113,7 @@ _MODELS = (
         inputs=("stg_trips", "stg_payments", "int_surge_thresholds"),
         follows=("int_trips_enriched", "int_trips_revenue", "int_trips_flagged"),
         key=("trip_id",), control_column="net_revenue", dated_by="trip_date", arranges_early=True,
+        after_join=marts.facts_of,
     ),
     Model(
         "dim_drivers", "marts", marts.driver_dimension,

@@ -5,14 +5,16 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor, wait
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.defaults import AS_OF, Run
+from fareloom.models.revenue import CARRIED_COLUMNS, carrying_revenue, paid_trips_of
 from fareloom.models.staging import Staging
-from fareloom.plans.catalog import MODELS, upstream
+from fareloom.plans.catalog import JOINED_IN, MODELS, upstream
 from fareloom.session import new_folder
 from fareloom.sources import landings, raw
 from fareloom.sources.tables import StoredTable, find_tables
@@ -69,13 +71,17 @@ class Warehouse:
         return [self._resolve(name, resolved, {}) for name in names]
 
     def publish(
-        self, name: str, audit: Callable[[DataFrame], object] = lambda rows: None, build_id: str | None = None
+        self,
+        name: str,
+        audit: Callable[[DataFrame], object] = lambda rows: None,
+        build_id: str | None = None,
+        shares_join: bool = False,
     ) -> DataFrame:
         """Replace a model's table, or register its view under the model's name, and return its rows.
 
         `audit` sees the new rows before anyone else does; if it raises, the old table stays. A table that was already
         published under the same `build_id` is kept. The table notes the versions it was built from, so that an
-        incremental job can carry on from it.
+        incremental job can carry on from it. For `shares_join`, see `attempt`.
         """
         if MODELS[name].is_view:
             rows = self._derive(name, {}, {})
@@ -87,9 +93,13 @@ class Warehouse:
             return stored.read(current)
         versions: dict[str, int] = {}
         steps = {"arrange": stored.by_day} if MODELS[name].arranges_early else {}
-        rows = self._derive(name, {}, versions, **steps)
+        rows = self._derive(name, {}, versions, shares_join, **steps)
         notes = {**versions, "build_id": build_id, "as_of": self.as_of.isoformat()}
         draft = stored.draft(rows, notes, arranged=MODELS[name].arranges_early)
+        if shares_join and name == JOINED_IN:
+            columns = dict(draft.columns)
+            carried = {column: columns.pop(column) for column in CARRIED_COLUMNS.values()}
+            draft = replace(draft, columns=columns, dropped_columns=list(carried), notes={**notes, "carried": carried})
         rows = stored.read(draft)
         audit(rows)
         stored.publish(draft)
@@ -113,7 +123,12 @@ class Warehouse:
 
         It is written as soon as the tables it reads are there, but audited and shown only once all that it depends
         on are published. Its audit also waits until the models it is `audited_after` have succeeded or failed.
+
+        If revenue, fraud flags and facts are all among the models, trips and payments are joined only once. The
+        revenue files then hold a few columns that their readers don't see, and the other two start from those files.
         """
+        names = set(names)
+        shares_join = JOINED_IN in names and all(name in names for name in MODELS if MODELS[name].after_join)
         outcomes: dict[str, Future[DataFrame]] = {}
 
         def outcomes_of(models: Iterable[str]) -> list[Future[DataFrame]]:
@@ -129,10 +144,12 @@ class Warehouse:
             inputs = MODELS.keys() & MODELS[name].inputs
             for outcome in outcomes_of(inputs.union(*map(upstream, inputs))):
                 outcome.result()
-            return self.publish(name, approve, build_id)
+            if shares_join and MODELS[name].after_join:
+                wait(outcomes_of([JOINED_IN]))
+            return self.publish(name, approve, build_id, shares_join)
 
         with ThreadPoolExecutor(max_workers=len(MODELS)) as pool:
-            for name in sorted(set(names), key=list(MODELS).index):
+            for name in sorted(names, key=list(MODELS).index):
                 outcomes[name] = pool.submit(inheritable_thread_target(self.spark)(publish_in_turn), name)
         return outcomes
 
@@ -159,6 +176,26 @@ class Warehouse:
             rows = self._derive(name, resolved, versions)
         return resolved.setdefault(name, rows)
 
-    def _derive(self, name: str, resolved: dict[str, DataFrame], versions: dict[str, int], **steps) -> DataFrame:
-        inputs = [self._resolve(source, resolved, versions) for source in MODELS[name].inputs]
-        return MODELS[name].rows(inputs, self.as_of, **steps)
+    def _derive(
+        self, name: str, resolved: dict[str, DataFrame], versions: dict[str, int], shares_join: bool = False, **steps
+    ) -> DataFrame:
+        model = MODELS[name]
+        inputs = [self._resolve(source, resolved, versions) for source in model.inputs]
+        if shares_join and name == JOINED_IN:
+            return carrying_revenue(*inputs)
+        if shares_join and model.after_join and (joined := self._stored_join(model.inputs[:2], versions)) is not None:
+            return model.after_join(joined, *inputs[2:], **steps)
+        return model.rows(inputs, self.as_of, **steps)
+
+    def _stored_join(self, sources: Sequence[str], versions: Mapping[str, int]) -> DataFrame | None:
+        """The paid trips in the revenue files; None unless those were made from just these versions of the sources."""
+        table = self.stored(JOINED_IN)
+        version = table.version()
+        if not version or version.replaced_in != version.number or "carried" not in version.notes:
+            return None
+        made_from, trips = version.notes, MODELS[JOINED_IN].inputs[0]
+        if trips in made_from:
+            made_from = {**self.stored(trips).version(made_from[trips]).notes, **made_from}
+        if not all(source in versions and versions[source] == made_from.get(source) for source in sources):
+            return None
+        return paid_trips_of(table.read(replace(version, columns={**version.columns, **version.notes["carried"]})))
