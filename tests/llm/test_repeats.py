@@ -11,8 +11,10 @@ from hypothesis import strategies as st
 
 from fareloom.llm import arrays, repeats
 from fareloom.llm.recompression import remove_repeated_words, widest_inner_symbols
+from fareloom.llm.runtime import INPUT_BYTES_PER_WRITER, Workspace, useful_writers
 from fareloom.llm.suffix_dedup import longest_previous_factors, remove_repeated_bytes
 from tests.llm.support import covered, documents, in_order, odd_documents
+from tests.support import setting
 
 
 @pytest.mark.parametrize("length, keep_first, per_anchor", [(70, False, 3), (24, True, 2048)])
@@ -39,6 +41,36 @@ def test_repeated_words_equal_brute_force(spark, monkeypatch, length, keep_first
         assert mask.any() or row["kept_text"] == (row["text"] or "")
 
 
+@pytest.mark.parametrize("remove, length", [(remove_repeated_bytes, 70), (remove_repeated_words, 6)])
+def test_wide_shuffles_do_not_scatter_a_small_corpus_over_many_files(spark, monkeypatch, as_if_large, remove, length):
+    docs, cores = documents(spark, odd_documents()), spark.sparkContext.defaultParallelism
+    expected, write, files = in_order(remove(docs, length)), Workspace._written, []
+
+    def counted(*arguments):
+        table = write(*arguments)
+        files.append(len(table.inputFiles()))
+        return table
+
+    monkeypatch.setattr(Workspace, "_written", counted)
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", str(4 * cores)),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        found = in_order(remove(docs, length).selectExpr("*", "spark_partition_id() as part"))
+    parts = {row.pop("part") for row in found}
+    assert found == expected
+    assert max(files) <= cores and len(parts) <= cores
+
+
+def test_writers_grow_with_the_input_and_an_unknown_size_merges_nothing(spark):
+    cores, longs_per_writer = spark.sparkContext.defaultParallelism, INPUT_BYTES_PER_WRITER // 8
+    assert useful_writers(spark.range(0)) == cores
+    assert useful_writers(spark.range(100 * cores * longs_per_writer)) == 100 * cores
+    unsized = spark.createDataFrame(spark.sparkContext.emptyRDD(), "id long")
+    with Workspace(spark, "unsized", useful_writers(unsized)) as work:
+        assert len(work.table(spark.range(2 * cores, numPartitions=2 * cores)).inputFiles()) == 2 * cores
+
+
 def test_a_character_goes_as_a_whole_and_an_output_column_is_replaced(spark):
     # The two accented letters begin with the same byte.
     docs = documents(spark, [(1, "same é"), (2, "same è!")]).selectExpr("*", "7 as kept_bytes")
